@@ -25,6 +25,7 @@ from clubflow.sinks.warehouse import Warehouse
 from clubflow.sources.csv_files import csv_records
 from clubflow.sources.tables import read_table
 from clubflow.sources.ticket_pages import CHAIN, parse_ticket_pages, ticket_records, unusable_pages
+from clubflow.storage import materialized
 from clubflow.streaming.replay import replay
 from clubflow.streaming.runner import TIME_BUDGET_SECONDS, run_stream
 
@@ -41,14 +42,7 @@ def _run(
     name: str,
     time_budget_seconds: float,
 ) -> bool:
-    def store_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            store(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = rows.writeStream.outputMode("update").foreachBatch(store_cached)
+    writer = rows.writeStream.outputMode("update").foreachBatch(store)
     checkpoint = warehouse.folder(f"{name}/checkpoint")
     return run_stream(warehouse.spark, writer, checkpoint, time_budget_seconds)
 
@@ -96,15 +90,16 @@ def keep_tickets_current(
     keyed = changes.withColumn("keyless_id", F.expr("nvl2(sale_id, NULL, change_id)"))
     latest = latest_per_key(keyed, ["sale_id", "keyless_id"], ["transaction_date", "change_id"])
 
-    def store(winners: DataFrame, batch_id: int) -> None:
-        keyless = winners.where("sale_id IS NULL").drop("keyless_id")
-        tickets, staged = warehouse.table_or("tickets", ledger), winners.where("sale_id IS NOT NULL")
-        merged = upsert(tickets, staged, ["sale_id"], F.col("is_deleted"))
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.append_once("tickets_rejects", keyless, batch_id),
-            lambda: warehouse.replace("tickets", merged),
-        )
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch) as winners:
+            keyless = winners.where("sale_id IS NULL").drop("keyless_id")
+            tickets, staged = warehouse.table_or("tickets", ledger), winners.where("sale_id IS NOT NULL")
+            merged = upsert(tickets, staged, ["sale_id"], F.col("is_deleted"))
+            run_together(
+                warehouse.spark,
+                lambda: warehouse.append_once("tickets_rejects", keyless, batch_id),
+                lambda: warehouse.replace("tickets", merged),
+            )
 
     return _run(latest, store, warehouse, "tickets", time_budget_seconds)
 
@@ -229,8 +224,9 @@ def count_admissions(
         .selectExpr("product_id", "window.start AS quarter_start", "n_admitted")
     )
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        warehouse.upsert("admission_counts", changed, ["product_id", "quarter_start"])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch) as changed:
+            warehouse.upsert("admission_counts", changed, ["product_id", "quarter_start"])
 
     return _run(counts, store, warehouse, "admission_counts", time_budget_seconds)
 

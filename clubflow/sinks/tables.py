@@ -22,11 +22,10 @@ from clubflow.sinks.layout import STYLE_PROPERTY, Layout
 from clubflow.storage import (
     Written,
     data_files,
-    exists,
-    file_system,
     make_folder,
     observed,
     qualified,
+    remove_own_folder,
     unique_name,
 )
 
@@ -133,7 +132,7 @@ class TableStore:
             else:
                 written = write_validated(rows, folder, model)
         except Exception:
-            _remove(folder)
+            remove_own_folder(folder)
             raise
         self._publish(name, folder, rows.schema, layout)
         # The version before this one stays for queries that are still reading it. Folders that
@@ -141,7 +140,7 @@ class TableStore:
         own = self._published[name]
         own.append(folder)
         while len(own) > 2:
-            _remove(own.pop(0))
+            remove_own_folder(own.pop(0))
         return written
 
     def replace_several(
@@ -268,9 +267,3 @@ class TableStore:
             and (recorded and recorded.properties) == (layout and layout.properties)
             and self.table(name).schema.simpleString() == schema.simpleString()
         )
-
-
-def _remove(own_folder: str) -> None:
-    if exists(own_folder):
-        system, path = file_system(own_folder)
-        system.delete_dir(path)

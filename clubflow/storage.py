@@ -4,7 +4,8 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyarrow import fs as arrow_fs
@@ -99,6 +100,13 @@ def make_folder(uri: str) -> None:
     system.create_dir(path)
 
 
+def remove_own_folder(uri: str) -> None:
+    """Remove a folder that this run has made under a name of its own."""
+    if exists(uri):
+        system, path = file_system(uri)
+        system.delete_dir(path)
+
+
 def data_files(folder: str) -> dict[str, int]:
     """Size by relative path of the files that Spark has committed below a folder it writes to."""
     system, root = file_system(folder)
@@ -122,11 +130,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later steps then see the same rows however often they are retried, read only the columns they
     need, and are planned with the real size instead of an estimate.
     """
-    folder = new_folder(rows.sparkSession, "stage")
+    return _write_and_read(rows, new_folder(rows.sparkSession, "stage"))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for rows that are needed only inside a block. The copy is removed afterwards."""
+    folder = new_folder(rows.sparkSession, "stage")
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        remove_own_folder(folder)
+
+
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """`materialize`, together with aggregates that cost no second pass."""
     folder = new_folder(rows.sparkSession, "stage")
