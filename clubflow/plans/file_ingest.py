@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clubflow.functions.values import MONEY
 from clubflow.operators.joins import lookup_table
 from clubflow.operators.validation import Model
+from clubflow.plans.warehouse_jobs import with_tickets
 from clubflow.session import run_together
 from clubflow.sinks.exports import export_files
 from clubflow.sinks.warehouse import Warehouse, require_parquet
@@ -137,13 +138,11 @@ def staged_folder_copy(
 ) -> DataFrame:
     """Append each folder below `staging` to `tickets`, by column position, wholly or not at all."""
     require_parquet(file_format)
-    warehouse = warehouse or Warehouse.scratch(spark)
-
-    def store_ledger() -> None:
-        if not warehouse.exists("tickets"):
-            warehouse.replace("tickets", read_table(spark, data_dir, "ticket_ledger"))
-
-    files, _ = run_together(spark, lambda: _files(spark, data_dir, folder, "staging/"), store_ledger)
+    files, warehouse = run_together(
+        spark,
+        lambda: _files(spark, data_dir, folder, "staging/"),
+        lambda: with_tickets(spark, data_dir, warehouse),
+    )
     loads = files.where("file_path LIKE '%/%/%'").withColumn(
         "load", F.substring_index("file_path", "/", 2)
     )

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from clubflow.functions.json_text import to_json_with_nulls
 from clubflow.functions.values import money_total
-from clubflow.operators.merge import latest_per_key, upsert
+from clubflow.operators.merge import latest_per_key
 from clubflow.plans.file_ingest import PARKING_COLUMNS, PARKING_FORMAT
 from clubflow.plans.game_reports import admissions, milestone
+from clubflow.plans.ticket_feeds import apply_changes
 from clubflow.session import run_together
 from clubflow.sinks.outbox import Destination, Outbox
 from clubflow.sinks.warehouse import Warehouse
@@ -93,12 +94,10 @@ def keep_tickets_current(
     def store(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as winners:
             keyless = winners.where("sale_id IS NULL").drop("keyless_id")
-            tickets, staged = warehouse.table_or("tickets", ledger), winners.where("sale_id IS NOT NULL")
-            merged = upsert(tickets, staged, ["sale_id"], F.col("is_deleted"))
             run_together(
                 warehouse.spark,
                 lambda: warehouse.append_once("tickets_rejects", keyless, batch_id),
-                lambda: warehouse.replace("tickets", merged),
+                lambda: apply_changes(warehouse, winners.where("sale_id IS NOT NULL"), ledger),
             )
 
     return _run(latest, store, warehouse, "tickets", time_budget_seconds)

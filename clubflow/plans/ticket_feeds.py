@@ -17,6 +17,7 @@ from clubflow.operators.nested import explode_records, widen_map
 from clubflow.operators.validation import Model, filled
 from clubflow.plans import DEFAULT_RUN_TIME
 from clubflow.session import run_together
+from clubflow.sinks.layout import KeyRanges
 from clubflow.sinks.warehouse import Warehouse
 from clubflow.sources.tables import TICKET_COLUMNS, read_table
 from clubflow.sources.ticket_pages import (
@@ -28,9 +29,10 @@ from clubflow.sources.ticket_pages import (
     unusable_pages,
     with_clean_fields,
 )
-from clubflow.storage import materialize, no_rows
+from clubflow.storage import Written, materialize, no_rows
 
 TICKETS = Model(TICKET_COLUMNS)
+BY_SALE_ID = KeyRanges("sale_id")
 SALE_FIELDS = {
     **{"id" if name == "sale_id" else name: kind for name, kind in TICKET_COLUMNS.items()},
     "is_deleted": "boolean",
@@ -111,25 +113,40 @@ def ticket_sales_sync(
         parsed = materialize(parse_ticket_pages(pages))
         records = _sale_records(parsed)
         keyless = records.where("sale_id IS NULL").selectExpr(*_PLACE, "record", "'no_id' AS reason")
-        changes = _SALE_CHANGES.project(records.where("sale_id IS NOT NULL"))
-        if warehouse.exists("sales_changes"):
-            changes = changes.union(warehouse.table("sales_changes"))
-        latest = latest_per_key(changes, ["sale_id"], _CHANGE_ORDER)
-        run_together(
+        latest, *_ = run_together(
             spark,
-            lambda: warehouse.replace("sales_changes", latest, _SALE_CHANGES),
+            lambda: _keep_latest_changes(warehouse, records.where("sale_id IS NOT NULL")),
             lambda: warehouse.upsert("sales_rejected_pages", unusable_pages(parsed), ["page_id"]),
             lambda: warehouse.upsert("sales_rejected_records", keyless, ["page_id"]),
         )
-        tickets = warehouse.table_or("tickets", read_table(spark, data_dir, "ticket_ledger"))
-        merged = upsert(tickets, warehouse.table("sales_changes"), ["sale_id"], F.col("is_deleted"))
-        outcome.written = warehouse.replace("tickets", merged, TICKETS)
+        outcome.written = apply_changes(warehouse, latest, read_table(spark, data_dir, "ticket_ledger"))
         outcome.n_rows = outcome.written.n_rows
         applied = parsed.where("reason IS NULL").select(*CHAIN, "page_id", "cursor")
         warehouse.append("sales_cursors", applied)
     return warehouse.table("tickets")
 
 
+def _keep_latest_changes(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """The validated latest change of each ticket among the records, also saved in `sales_changes`."""
+    changes = _SALE_CHANGES.project(records)
+    if not warehouse.exists("sales_changes"):
+        latest = latest_per_key(changes, ["sale_id"], _CHANGE_ORDER)
+        warehouse.replace("sales_changes", latest, _SALE_CHANGES, BY_SALE_ID)
+        return warehouse.table("sales_changes")
+    new = materialize(latest_per_key(changes, ["sale_id"], _CHANGE_ORDER))
+    known = warehouse.table("sales_changes").join(new, "sale_id", "left_semi")
+    latest = _SALE_CHANGES.checked_copy(latest_per_key(new.union(known), ["sale_id"], _CHANGE_ORDER))
+    warehouse.upsert("sales_changes", latest, ["sale_id"])
+    return latest
+
+
+def apply_changes(warehouse: Warehouse, changes: DataFrame, ledger: DataFrame) -> Written:
+    """Upsert changes into `tickets`, which starts as the ledger. A deleted change removes its ticket."""
+    return warehouse.upsert(
+        "tickets", changes, ["sale_id"], F.col("is_deleted"), TICKETS, initial=ledger, layout=BY_SALE_ID
+    )
+
+
 def ticket_revenue_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets and revenue by status, as they stand once the sales feed is applied to the ledger."""
     records = _sale_records(parse_ticket_pages(_pages(spark, data_dir, "sales")))
@@ -205,7 +222,7 @@ def ticket_accounts_sync(
         latest = materialize(newer)
     run_together(
         spark,
-        lambda: warehouse.upsert("ticket_accounts", latest, ["id"], model=_ACCOUNTS),
+        lambda: warehouse.upsert("ticket_accounts", latest, ["id"], model=_ACCOUNTS, layout=KeyRanges("id")),
         lambda: warehouse.upsert("accounts_rejected_pages", unusable_pages(parsed), ["page_id"]),
         lambda: warehouse.upsert("accounts_rejected_records", keyless, ["page_id"]),
     )
@@ -264,8 +281,10 @@ def ticket_cursor_resume(
     parsed = materialize(parse_ticket_pages(read_table(spark, data_dir, "ticket_pages")))
     saved = warehouse.table_or("ticket_cursors", no_rows(spark, _CURSOR_SCHEMA))
     path = materialize(_cursor_path(parsed, saved, warehouse))
-    read = parsed.join(path.where("NOT is_last").select("page_id", "page_seq"), "page_id")
-    warehouse.upsert("ticket_landed_pages", read.drop("body", "reason"), [*CHAIN, "page_seq"])
+    read = path.where("NOT is_last").select("page_id", "page_seq")
+    if warehouse.exists("ticket_landed_pages"):
+        read = delete_matching_keys(read, warehouse.table("ticket_landed_pages"), ["page_id"])
+    warehouse.append("ticket_landed_pages", parsed.drop("body", "reason").join(read, "page_id"))
 
     reached = path.groupBy(*CHAIN).agg(
         F.expr("count_if(NOT is_last) AS new_pages"),

@@ -11,9 +11,9 @@ from clubflow.operators.columns import blanks_to_null, require_storable_names
 from clubflow.operators.merge import since_mark
 from clubflow.operators.validation import Model, filled
 from clubflow.plans import DEFAULT_RUN_TIME
-from clubflow.plans.ticket_feeds import TICKETS
+from clubflow.plans.ticket_feeds import BY_SALE_ID, TICKETS
 from clubflow.sinks.exports import export_csv
-from clubflow.sinks.layout import Layout, with_stored_place
+from clubflow.sinks.layout import Distribution, with_stored_place
 from clubflow.sinks.warehouse import Warehouse
 from clubflow.sources.csv_files import read_standard_csv
 from clubflow.sources.tables import read_table, table_path
@@ -92,11 +92,11 @@ def _with_inputs(
     return warehouse
 
 
-def _with_tickets(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
+def with_tickets(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
     """The warehouse, in which `tickets` has been stored from the ledger if it was missing."""
     warehouse = warehouse or Warehouse.scratch(spark)
     if not warehouse.exists("tickets"):
-        warehouse.replace("tickets", read_table(spark, data_dir, "ticket_ledger"), TICKETS)
+        warehouse.replace("tickets", read_table(spark, data_dir, "ticket_ledger"), TICKETS, BY_SALE_ID)
     return warehouse
 
 
@@ -104,7 +104,7 @@ def ticket_table_upsert(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace every ticket that has staged changes by all of its staged rows."""
-    warehouse = _with_tickets(spark, data_dir, warehouse)
+    warehouse = with_tickets(spark, data_dir, warehouse)
     warehouse.upsert("tickets", read_table(spark, data_dir, "ticket_updates"), ["sale_id"])
     return warehouse.table("tickets")
 
@@ -113,7 +113,7 @@ def ticket_upsert_with_deletes(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Upsert the staged changes, of which one marked as deleted only removes its ticket."""
-    warehouse = _with_tickets(spark, data_dir, warehouse)
+    warehouse = with_tickets(spark, data_dir, warehouse)
     staged = read_table(spark, data_dir, "ticket_updates")
     warehouse.upsert("tickets", staged, ["sale_id"], tombstone=F.col("is_deleted"))
     return warehouse.table("tickets")
@@ -145,7 +145,7 @@ def incremental_since_mark(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Append the new tickets from each game's latest stored sale on, and list what was appended."""
-    warehouse = _with_tickets(spark, data_dir, warehouse)
+    warehouse = with_tickets(spark, data_dir, warehouse)
     changes = read_table(spark, data_dir, "ticket_updates")
     kept = materialize(
         since_mark(changes, warehouse.table("tickets"), "product_id", "transaction_date", "sale_id")
@@ -285,7 +285,7 @@ def table_layout_write(
 ) -> DataFrame:
     """Store the ledger bucketed by account and sorted by date, and show where each row lies."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    layout = Layout(key="account_id", sort_by=["transaction_date"], n_slices=n_slices)
+    layout = Distribution(key="account_id", sort_by=["transaction_date"], n_slices=n_slices)
     ledger = read_table(spark, data_dir, "ticket_ledger")
     warehouse.replace("tickets_by_account", ledger, TICKETS, layout)
     placed = with_stored_place(warehouse.table("tickets_by_account"))

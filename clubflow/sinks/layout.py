@@ -1,9 +1,10 @@
 """How a stored table's rows are spread over files and ordered within them."""
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubflow.functions.names import quoted
@@ -11,11 +12,74 @@ from clubflow.operators.ordering import spread_in_order
 from clubflow.storage import unique_name
 
 STYLES = ("even", "all")
-STYLE_PROPERTY = "layout.style"
+# The partition column of tables that have one. It is not part of their rows.
+PART_COLUMN = "_part"
+
+_PROPERTY = "clubflow.layout"
+_TASKS_PER_RANGE = 16
+
+
+@dataclass(frozen=True)
+class TableLayout:
+    """The plain layout: rows are stored as they come."""
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def write(self, arranged: DataFrame, folder: str, database: str) -> None:
+        arranged.write.parquet(folder)
+
+    @property
+    def clause(self) -> str:
+        """The layout's part of a CREATE TABLE statement."""
+        return ""
+
+    @property
+    def properties(self) -> dict[str, str]:
+        """The layout as it is recorded in the catalog."""
+        return {_PROPERTY: json.dumps({"kind": type(self).__name__, **asdict(self)})}
+
+
+def recorded_layout(properties: Mapping[str, str]) -> TableLayout | None:
+    """The layout in a table's catalog properties; None for a table that was made elsewhere."""
+    if _PROPERTY not in properties:
+        return None
+    settings = json.loads(properties[_PROPERTY])
+    kinds = {kind.__name__: kind for kind in (TableLayout, Distribution, KeyRanges)}
+    return kinds[settings.pop("kind")](**settings)
+
+
+@dataclass(frozen=True)
+class KeyRanges(TableLayout):
+    """Partitions of `width` consecutive ids, so that an upsert rewrites only those it touches.
+
+    Changes mostly concern recent ids, and so few ranges. Ranges wrap around after `max_ranges`,
+    which bounds the number of partitions however sparse the ids are.
+    """
+
+    key: str
+    width: int = 2**24
+    max_ranges: int = 4096
+
+    def range_no(self) -> Column:
+        wrapped = f"pmod({quoted(self.key)} div {self.width:d}, {self.max_ranges:d})"
+        return F.expr(f"nvl({wrapped}, {self.max_ranges:d}) AS {PART_COLUMN}")
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Gather each range into a few tasks, and so few files. Rebalancing splits a hot key further."""
+        lane = F.expr(f"pmod(xxhash64({quoted(self.key)}), {_TASKS_PER_RANGE}) AS _lane")
+        return rows.select("*", self.range_no(), lane).hint("rebalance", PART_COLUMN, "_lane").drop("_lane")
+
+    def write(self, arranged: DataFrame, folder: str, database: str) -> None:
+        arranged.write.partitionBy(PART_COLUMN).parquet(folder)
+
+    @property
+    def clause(self) -> str:
+        return f"PARTITIONED BY ({PART_COLUMN} bigint)"
 
 
 @dataclass(frozen=True)
-class Layout:
+class Distribution(TableLayout):
     """With a `key`, equal keys share one of `n_slices` buckets, so joins on it need no shuffle.
 
     Without one, `style` decides: 'even' spreads rows over `n_slices` files, and 'all' marks a small
@@ -34,10 +98,10 @@ class Layout:
             raise ValueError("a table has at least one slice")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Partition the rows for writing.
+        """Tasks take ranges of slice and sort key, not whole slices.
 
-        Tasks take ranges of slice and sort key, not whole slices. The slice of a hot key is thus
-        written by many tasks, as files that follow one another in sort order.
+        The slice of a hot key is thus written by many tasks, as files that follow one another in
+        sort order.
         """
         if self.key:
             # The same function by which Spark assigns buckets.
@@ -52,7 +116,7 @@ class Layout:
             arranged.write.parquet(folder)
             return
         # Spark writes buckets only through a table. Dropping this external one keeps the files.
-        carrier = f"{database}.{unique_name('buckets')}"
+        carrier = f"{quoted(database)}.{unique_name('buckets')}"
         writer = arranged.write.format("parquet").bucketBy(self.n_slices, self.key)
         if self.sort_by:
             writer = writer.sortBy(*self.sort_by)
@@ -62,45 +126,21 @@ class Layout:
             arranged.sparkSession.sql(f"DROP TABLE IF EXISTS {carrier}")
 
     @property
-    def properties(self) -> dict[str, str]:
-        """The layout as it is recorded in the catalog."""
-        return {
-            STYLE_PROPERTY: "key" if self.key else self.style,
-            "layout.distribution": self.key or "",
-            "layout.sort_by": ",".join(self.sort_by),
-            "layout.slices": str(self.n_slices),
-        }
-
-    @classmethod
-    def recorded_in(cls, properties: Mapping[str, str]) -> "Layout | None":
-        if STYLE_PROPERTY not in properties:
-            return None
-        return cls(
-            key=properties["layout.distribution"] or None,
-            style=properties[STYLE_PROPERTY],
-            sort_by=tuple(filter(None, properties["layout.sort_by"].split(","))),
-            n_slices=int(properties["layout.slices"]),
-        )
-
-    @property
-    def clauses(self) -> str:
-        """The layout's part of a CREATE TABLE statement."""
-        recorded = ", ".join(f"{name!r} = {value!r}" for name, value in self.properties.items())
+    def clause(self) -> str:
         if not self.key:
-            return f"TBLPROPERTIES ({recorded})"
+            return ""
         order = f"SORTED BY ({', '.join(map(quoted, self.sort_by))})" if self.sort_by else ""
-        buckets = f"CLUSTERED BY ({quoted(self.key)}) {order} INTO {self.n_slices} BUCKETS"
-        return f"{buckets} TBLPROPERTIES ({recorded})"
+        return f"CLUSTERED BY ({quoted(self.key)}) {order} INTO {self.n_slices} BUCKETS"
 
 
 def with_stored_place(table: DataFrame) -> DataFrame:
-    """Add to a table that has a layout key each row's `slice_no` and `row_no`, both from 1.
+    """Add to a table that is distributed by a key each row's `slice_no` and `row_no`, both from 1.
 
     A file's name holds its bucket, and the number of the task that wrote it, which rises with the
     sort key.
     """
     rows = table.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
-    earlier = Window.partitionBy("slice_no").orderBy("_task", "_file")
+    so_far = F.sum("_rows").over(Window.partitionBy("slice_no").orderBy("_task", "_file"))
     files = (
         rows.groupBy("_file")
         .agg(F.count("*").alias("_rows"))
@@ -110,7 +150,7 @@ def with_stored_place(table: DataFrame) -> DataFrame:
                 "_task": F.regexp_extract("_file", r"\Apart-(\d+)", 1).cast("int"),
             }
         )
-        .select("_file", "slice_no", (F.sum("_rows").over(earlier) - F.col("_rows")).alias("_before"))
+        .select("_file", "slice_no", (so_far - F.col("_rows")).alias("_before"))
     )
     return rows.join(files, "_file").selectExpr(
         *map(quoted, table.columns), "slice_no", "_before + _index + 1 AS row_no"

@@ -1,4 +1,4 @@
-"""Parquet tables in Spark's catalog that are replaced all at once or not at all.
+"""Parquet tables in Spark's catalog that change all at once or not at all.
 
 New contents go to a new folder and are validated there. Only then is the table pointed at that
 folder, so readers see the old rows or the new ones and a failed job changes nothing. A table must
@@ -8,7 +8,7 @@ have one writer at a time.
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from clubflow.functions.names import quoted
 from clubflow.operators.merge import upsert
 from clubflow.operators.validation import Model, cast_or_fail
-from clubflow.sinks.layout import STYLE_PROPERTY, Layout
+from clubflow.sinks.layout import PART_COLUMN, Distribution, KeyRanges, TableLayout, recorded_layout
 from clubflow.storage import (
     Written,
     data_files,
@@ -29,14 +29,9 @@ from clubflow.storage import (
     unique_name,
 )
 
-BATCH_COLUMN = "_batch"
 MAX_REPLICATED_BYTES = 32 * 1024**2
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def write_validated(
     rows: DataFrame,
     folder: str,
@@ -47,14 +42,11 @@ def write_validated(
 
     Row checks are counted during the write. Only uniqueness needs a second look, at its own columns.
     """
-    counts = model.failure_counts() if model else {}
-    if model:
-        model.require_schema(rows)
+    model = model or Model({})
     write = write or (lambda frame: frame.write.parquet(folder))
-    measured = observed(rows, write, {**counts, "_rows": F.count("*")})
-    if model:
-        stored = rows.sparkSession.read.schema(rows.schema).parquet(folder) if model.unique else rows
-        model.finish_validation(stored, measured)
+    measured = observed(model.require_schema(rows), write, {**model.failure_counts(), "_rows": F.count("*")})
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder) if model.unique else rows
+    model.finish_validation(stored, measured)
     sizes = data_files(folder)
     return Written(folder, measured["_rows"], len(sizes), sum(sizes.values()))
 
@@ -65,7 +57,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark, self.database = spark, database
         self.location = qualified(spark, location)
-        self._published: dict[str, list[str]] = defaultdict(list)
+        self._own_folders: dict[str, set[str]] = defaultdict(set)
+        self._last_folders: dict[str, set[str]] = defaultdict(set)
         if not spark.catalog.databaseExists(database):
             if data_files(self.location):
                 raise RuntimeError(
@@ -87,24 +80,23 @@ class TableStore:
         return self.spark.catalog.tableExists(self.full_name(name))
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(self.full_name(name)).drop(BATCH_COLUMN)
+        return self.spark.table(self.full_name(name)).drop(PART_COLUMN)
 
     def table_or(self, name: str, initial: DataFrame) -> DataFrame:
         """The table, or the rows that it starts from if it has not been stored yet."""
         return self.table(name) if self.exists(name) else initial
 
+    def layout(self, name: str) -> TableLayout | None:
+        return recorded_layout(self._describe(name).get("table_properties", {}))
+
     def join_side(self, name: str) -> DataFrame:
-        """The table, to be broadcast if its layout style is 'all' and it really is small."""
-        details = self.describe(name)
-        if details.get("table_properties", {}).get(STYLE_PROPERTY) == "all":
-            if sum(data_files(unquote(details["location"])).values()) <= MAX_REPLICATED_BYTES:
+        """The table, to be broadcast if its distribution style is 'all' and it really is small."""
+        layout = self.layout(name)
+        if isinstance(layout, Distribution) and not layout.key and layout.style == "all":
+            if sum(data_files(self._folder_of(name)).values()) <= MAX_REPLICATED_BYTES:
                 return F.broadcast(self.table(name))
         return self.table(name)
 
-    def describe(self, name: str) -> dict:
-        statement = f"DESCRIBE TABLE EXTENDED {self.full_name(name)} AS JSON"
-        return json.loads(self.spark.sql(statement).first()[0])
-
     def attach(self, name: str, path: str) -> None:
         """Make Parquet data that lies elsewhere readable under a name, without copying it."""
         source = f"parquet.{quoted(qualified(self.spark, path))}"
@@ -119,29 +111,10 @@ class TableStore:
         )
 
     def replace(
-        self, name: str, rows: DataFrame, model: Model | None = None, layout: Layout | None = None
+        self, name: str, rows: DataFrame, model: Model | None = None, layout: TableLayout | None = None
     ) -> Written:
         """Make the rows the table's whole contents. They may be derived from the table itself."""
-        folder = self._new_folder(name)
-        try:
-            if layout:
-                database = quoted(self.database)
-                written = write_validated(
-                    layout.arrange(rows), folder, model, lambda df: layout.write(df, folder, database)
-                )
-            else:
-                written = write_validated(rows, folder, model)
-        except Exception:
-            remove_own_folder(folder)
-            raise
-        self._publish(name, folder, rows.schema, layout)
-        # The version before this one stays for queries that are still reading it. Folders that
-        # earlier runs wrote are left to the storage's retention rules.
-        own = self._published[name]
-        own.append(folder)
-        while len(own) > 2:
-            remove_own_folder(own.pop(0))
-        return written
+        return self._write_version(name, rows, model, layout or TableLayout(), {})
 
     def replace_several(
         self, rows: DataFrame, table_of: Column, columns: Mapping[str, Sequence[str]]
@@ -151,10 +124,10 @@ class TableStore:
         `table_of` names each row's table, and `columns` lists by table the columns that it shows.
         """
         folder = self._new_folder(next(iter(columns)))
-        rows.withColumn("part", table_of).write.partitionBy("part").parquet(folder)
+        rows.withColumn("_table", table_of).write.partitionBy("_table").parquet(folder)
         for name, shown in columns.items():
             schema = StructType([rows.schema[column] for column in shown])
-            self._publish(name, f"{folder}/part={name}", schema, None)
+            self._publish(name, f"{folder}/_table={name}", schema, TableLayout(), {})
 
     def replace_with_rejects(
         self, name: str, rows: DataFrame, model: Model, reject_columns: Sequence[str]
@@ -172,14 +145,16 @@ class TableStore:
         """Add rows that have exactly the table's columns, in any order. Creates a missing table."""
         if not self.exists(name):
             return self.replace(name, rows, model)
-        own = Model(dict(self.table(name).dtypes), strict=True)
+        own, table = Model(dict(self.table(name).dtypes), strict=True), self.full_name(name)
         rows = own.project(own.require_schema(model.validate(rows) if model else rows))
-        folder = unquote(self.describe(name)["location"])
+        layout = self.layout(name) or TableLayout()
+        # A table in key ranges has its partitions in the folders of several versions.
+        folder = self._versions(name) if isinstance(layout, KeyRanges) else self._folder_of(name)
         before = data_files(folder)
         measured = observed(
-            rows, lambda df: df.write.insertInto(self.full_name(name)), {"n_rows": F.count("*")}
+            layout.arrange(rows), lambda frame: frame.write.insertInto(table), {"n_rows": F.count("*")}
         )
-        self.spark.catalog.refreshTable(self.full_name(name))
+        self.spark.catalog.refreshTable(table)
         added = [size for path, size in data_files(folder).items() if path not in before]
         return Written(folder, measured["n_rows"], len(added), sum(added))
 
@@ -188,15 +163,14 @@ class TableStore:
 
         The batch becomes visible in one step, as a partition, so a stream can safely replay it.
         """
-        table, partition = self.full_name(name), f"PARTITION ({BATCH_COLUMN} = {batch_id:d})"
+        table, is_batch = self.full_name(name), f"{PART_COLUMN} = {batch_id:d}"
         if not self.exists(name):
-            root = self._new_folder(name)
-            self.create(name, rows.schema, root, f"PARTITIONED BY ({BATCH_COLUMN} bigint)")
-        if not self.spark.sql(f"SHOW PARTITIONS {table} {partition}").collect():
+            self.create(name, rows.schema, self._new_folder(name), f"PARTITIONED BY ({PART_COLUMN} bigint)")
+        if not self.spark.sql(f"SHOW PARTITIONS {table} PARTITION ({is_batch})").collect():
             folder = self._new_folder(name)
             rows.write.parquet(folder)
-            self.spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION {_literal(folder)}")
-        return self.spark.table(table).where(f"{BATCH_COLUMN} = {batch_id:d}").drop(BATCH_COLUMN)
+            self._add_partitions(name, {batch_id: folder})
+        return self.spark.table(table).where(is_batch).drop(PART_COLUMN)
 
     def upsert(
         self,
@@ -205,18 +179,29 @@ class TableStore:
         keys: Sequence[str],
         tombstone: Column | None = None,
         model: Model | None = None,
+        initial: DataFrame | None = None,
+        layout: TableLayout | None = None,
     ) -> Written:
-        """Replace the rows whose key is staged by the staged rows, keeping the table's layout.
+        """Replace the rows whose key is staged by the staged rows.
 
-        `staged` is read twice, so it should be stored or cheap. A missing table starts empty, with
-        the model's columns or else the staged ones.
+        A table in `KeyRanges` has only the touched ranges read and rewritten; any other is rewritten
+        whole. `staged` is read more than once, so it should be stored or cheap.
+
+        A missing table starts from the `initial` rows, in the given `layout`. By default it starts
+        empty, with the model's columns or else the staged ones.
         """
-        if self.exists(name):
-            target = self.table(name)
-            layout = Layout.recorded_in(self.describe(name).get("table_properties", {}))
-        else:
-            target, layout = (model.project(staged) if model else staged).limit(0), None
-        return self.replace(name, upsert(target, staged, keys, tombstone), model, layout)
+        if not self.exists(name):
+            if initial is None:
+                initial = (model.project(staged) if model else staged).limit(0)
+            return self.replace(name, upsert(initial, staged, keys, tombstone), model, layout)
+        target, layout, kept = self.spark.table(self.full_name(name)), self.layout(name), {}
+        if isinstance(layout, KeyRanges) and layout.key in keys:
+            touched = {row[0] for row in staged.select(layout.range_no()).distinct().collect()}
+            stored = _partition_folders(map(unquote, target.inputFiles()))
+            kept = {number: folder for number, folder in stored.items() if number not in touched}
+            target = target.where(F.col(PART_COLUMN).isin(touched))
+        merged = upsert(target.drop(PART_COLUMN), staged, keys, tombstone)
+        return self._write_version(name, merged, model, layout or TableLayout(), kept)
 
     def first_fill(self, name: str, rows: DataFrame, base_table: str | None) -> Written:
         """Recreate the table with the base table's column names and types, filled by position."""
@@ -228,42 +213,96 @@ class TableStore:
 
     def delete_where(self, name: str, condition: Column) -> Written:
         """Remove the rows for which the condition is true; those for which it is null stay."""
-        layout = Layout.recorded_in(self.describe(name).get("table_properties", {}))
-        return self.replace(name, self.table(name).where(~condition.eqNullSafe(True)), None, layout)
+        kept = self.table(name).where(~condition.eqNullSafe(True))
+        return self.replace(name, kept, layout=self.layout(name))
 
-    def _new_folder(self, name: str) -> str:
+    def _describe(self, name: str) -> dict:
+        statement = f"DESCRIBE TABLE EXTENDED {self.full_name(name)} AS JSON"
+        return json.loads(self.spark.sql(statement).collect()[0][0])
+
+    def _folder_of(self, name: str) -> str:
+        return unquote(self._describe(name)["location"])
+
+    def _versions(self, name: str) -> str:
         self.full_name(name)
-        return f"{self.location}/{name}.versions/{unique_name('version')}"
+        return f"{self.location}/{name}.versions"
 
-    def _publish(self, name: str, folder: str, schema: StructType, layout: Layout | None) -> None:
-        table, clauses = self.full_name(name), layout.clauses if layout else ""
-        if not self.exists(name):
-            self.create(name, schema, folder, clauses)
-        elif self._is_defined_as(name, schema, layout):
+    def _new_folder(self, name: str) -> str:
+        return f"{self._versions(name)}/{unique_name('version')}"
+
+    def _write_version(
+        self, name: str, rows: DataFrame, model: Model | None, layout: TableLayout, kept: dict[int, str]
+    ) -> Written:
+        """Store the rows and publish them, together with the `kept` partitions of earlier versions."""
+        folder = self._new_folder(name)
+
+        def write(checked: DataFrame) -> None:
+            layout.write(checked, folder, self.database)
+
+        try:
+            written = write_validated(layout.arrange(rows), folder, model, write)
+        except Exception:
+            remove_own_folder(folder)
+            raise
+        partitions = kept | _partition_folders(f"{folder}/{path}" for path in data_files(folder))
+        self._publish(name, folder, rows.schema, layout, partitions)
+
+        # The version before this one stays for queries that are still reading it. Folders that
+        # earlier runs wrote are never removed here.
+        in_use = {folder.rpartition("/")[2], *(path.split("/")[-2] for path in kept.values())}
+        for unused in self._own_folders[name] - in_use - self._last_folders[name]:
+            remove_own_folder(f"{self._versions(name)}/{unused}")
+            self._own_folders[name].remove(unused)
+        self._own_folders[name].add(folder.rpartition("/")[2])
+        self._last_folders[name] = in_use
+        return written
+
+    def _publish(
+        self, name: str, folder: str, schema: StructType, layout: TableLayout, partitions: dict[int, str]
+    ) -> None:
+        table, is_new = self.full_name(name), not self.exists(name)
+        if not is_new and not isinstance(layout, KeyRanges) and self._is_defined_as(name, schema, layout):
             make_folder(folder)
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
-        else:
-            staging_name = unique_name(f"{name}_staging")
-            self.create(staging_name, schema, folder, clauses)
-            staging, retired = self.full_name(staging_name), self.full_name(unique_name(name))
-            try:
-                self.spark.sql(f"ALTER TABLE {table} RENAME TO {retired}")
-                self.spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
-            finally:
-                if not self.exists(name):
-                    self.spark.sql(f"ALTER TABLE {retired} RENAME TO {table}")
-                self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
-                self.spark.sql(f"DROP TABLE IF EXISTS {retired}")
-
-    def _is_defined_as(self, name: str, schema: StructType, layout: Layout | None) -> bool:
+            return
+        declared = name if is_new and not partitions else unique_name(f"{name}_staging")
+        recorded = ", ".join(f"{_literal(key)} = {_literal(text)}" for key, text in layout.properties.items())
+        self.create(declared, schema, folder, f"{layout.clause} TBLPROPERTIES ({recorded})")
+        if declared == name:
+            return
+        staging, retired = self.full_name(declared), unique_name(f"{name}_retired")
+        try:
+            self._add_partitions(declared, partitions)
+            if not is_new:
+                self.spark.sql(f"ALTER TABLE {table} RENAME TO {self.full_name(retired)}")
+            self.spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+        except BaseException:
+            if self.exists(retired) and not self.exists(name):
+                self.spark.sql(f"ALTER TABLE {self.full_name(retired)} RENAME TO {table}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+            raise
+        if not is_new:
+            self.spark.sql(f"DROP TABLE {self.full_name(retired)}")
+
+    def _is_defined_as(self, name: str, schema: StructType, layout: TableLayout) -> bool:
         """Whether the table's definition can stay, so that only its location has to change."""
-        details = self.describe(name)
-        recorded = Layout.recorded_in(details.get("table_properties", {}))
-        return (
-            details["type"] == "EXTERNAL"
-            and details.get("provider") == "parquet"
-            and not details.get("partition_columns")
-            and bool(details.get("num_buckets")) == bool(layout and layout.key)
-            and (recorded and recorded.properties) == (layout and layout.properties)
-            and self.table(name).schema.simpleString() == schema.simpleString()
-        )
+        recorded = self.layout(name)
+        same_columns = self.table(name).schema.simpleString() == schema.simpleString()
+        return recorded is not None and recorded.properties == layout.properties and same_columns
+
+    def _add_partitions(self, name: str, folders: Mapping[int, str]) -> None:
+        if folders:
+            partitions = " ".join(
+                f"PARTITION ({PART_COLUMN} = {number:d}) LOCATION {_literal(folder)}"
+                for number, folder in folders.items()
+            )
+            self.spark.sql(f"ALTER TABLE {self.full_name(name)} ADD {partitions}")
+
+
+def _partition_folders(files: Iterable[str]) -> dict[int, str]:
+    found = (re.fullmatch(rf"(.*/{PART_COLUMN}=(\d+))/[^/]+", file) for file in files)
+    return {int(match[2]): match[1] for match in found if match}
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

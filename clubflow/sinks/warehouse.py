@@ -12,7 +12,7 @@ from clubflow.functions.names import quoted
 from clubflow.operators.columns import STAMP_COLUMN, blanks_to_null, require_storable_names, stamp
 from clubflow.operators.validation import Model, ValidationError
 from clubflow.sinks.audit import AuditLog
-from clubflow.sinks.layout import Layout
+from clubflow.sinks.layout import PART_COLUMN, TableLayout
 from clubflow.sinks.tables import TableStore, write_validated
 from clubflow.storage import exists, new_folder, qualified, unique_name
 
@@ -53,7 +53,7 @@ class Warehouse(TableStore):
         *,
         append: bool = False,
         run_time: datetime | None = None,
-        layout: Layout | None = None,
+        layout: TableLayout | None = None,
     ) -> DataFrame:
         """Replace the table, or append to it, and return it.
 
@@ -87,7 +87,7 @@ class Warehouse(TableStore):
     def sql(self, text: str, args: Mapping[str, object] | None = None) -> DataFrame:
         """Spark SQL in which plain table names mean this warehouse's. Nothing is logged."""
         with self._as_current_database():
-            return self.spark.sql(text, args and dict(args))
+            return self.spark.sql(text, args and dict(args)).drop(PART_COLUMN)
 
     def query(
         self,

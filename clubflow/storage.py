@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SCHEME = re.compile(r"([A-Za-z][\w+.-]*):(?=/)")
+# Spark skips names that start with a dot, or with an underscore unless they name a partition.
+_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))")
 # Hadoop's names for the file systems that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _DEFAULT_FILE_SYSTEMS: dict[str, str] = {}
@@ -112,7 +114,7 @@ def data_files(folder: str) -> dict[str, int]:
     system, root = file_system(folder)
     found = system.get_file_info(arrow_fs.FileSelector(root, allow_not_found=True, recursive=True))
     sizes = {entry.path[len(root) + 1 :]: entry.size for entry in found if entry.is_file}
-    return {path: size for path, size in sizes.items() if not re.search(r"(^|/)[._]", path)}
+    return {path: size for path, size in sizes.items() if not _HIDDEN.search(path)}
 
 
 def observed(
