@@ -6,15 +6,19 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clubflow import plans
 from clubflow.session import build_session
 from clubflow.sinks.warehouse import Warehouse
+from clubflow.storage import removing_intermediate_results
 
 Job = Callable[..., DataFrame]
 
+_JOB_OPTIONS = ("warehouse", "folder", "outbox", "run_time")
+
 
 def find_jobs() -> dict[str, Job]:
     """By name, every public function of the `plans` package that starts with (spark, data_dir)."""
@@ -40,11 +44,12 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("data_dir", help="the folder with the input tables")
-    run.add_argument("--warehouse", metavar="FOLDER", help="keep tables here, in the Hive metastore's catalog")
+    run.add_argument("--warehouse", metavar="FOLDER", help="keep tables here, under the Hive metastore")
     run.add_argument("--schema", default="custom", help="the warehouse's schema (default: custom)")
     run.add_argument("--folder", help="the folder that a file job reads or writes")
+    run.add_argument("--outbox", metavar="FOLDER", help="where a delivery leaves its payloads")
     run.add_argument("--run-time", type=_instant, help="the ISO time to stamp on rows (default: now)")
-    run.add_argument("--output", metavar="FOLDER", help="write the result here instead of showing some of it")
+    run.add_argument("--output", metavar="FOLDER", help="write the result here instead of showing it")
     return parser
 
 
@@ -59,7 +64,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     job = jobs[options.job]
     accepted = inspect.signature(job).parameters
-    given = {name: value for name in ("warehouse", "folder", "run_time") if (value := getattr(options, name))}
+    given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name))}
     if unknown := sorted(set(given) - set(accepted)):
         parser.error(f"{options.job} takes no {' or '.join(unknown)}")
     if "run_time" in accepted:
@@ -68,8 +73,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     spark = spark or build_session(settings=persistent)
     if options.warehouse:
         given["warehouse"] = Warehouse(spark, options.warehouse, options.schema)
-    result = job(spark, options.data_dir, **given)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    if options.outbox:
+        kind_of_outbox = get_args(accepted["outbox"].annotation)[0]
+        given["outbox"] = kind_of_outbox(spark, options.outbox)
+    with removing_intermediate_results():
+        result = job(spark, options.data_dir, **given)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show()

@@ -28,3 +28,11 @@ def join_nulls_equal(
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+
+
+def inner_join_from(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join that never broadcasts its left side, for rows that are small but costly to expand.
+
+    Once broadcast, they would be expanded by the few tasks that the narrow right side has.
+    """
+    return left.join(right, key, "left_semi").join(right, key, "left")

@@ -19,6 +19,7 @@ from clubflow.session import run_together
 from clubflow.sinks.exports import export_files
 from clubflow.sinks.warehouse import Warehouse, require_parquet
 from clubflow.sources.csv_files import CsvFormat, csv_records
+from clubflow.sources.csv_splits import split_large_files
 from clubflow.sources.files import (
     describe_files,
     folder_sizes,
@@ -75,7 +76,7 @@ def parking_csv_ingest(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the car parks' exports: Windows-1252, two title lines and columns in any order."""
-    files = _files(spark, data_dir, folder, "parking/", ".csv").drop("n_bytes")
+    files = split_large_files(_files(spark, data_dir, folder, "parking/", ".csv"), PARKING_FORMAT)
     records = csv_records(files, PARKING_COLUMNS, PARKING_FORMAT)
     return _store(warehouse, "parking", records, PARKING_COLUMNS)
 
@@ -85,7 +86,7 @@ def merch_csv_repair_ingest(
 ) -> DataFrame:
     """Load the shop tills' receipts, whose text has to be repaired before it is CSV."""
     columns = {"receipt_id": "bigint", "description": "string", "quantity": "int", "price": MONEY}
-    files = _files(spark, data_dir, folder, "merch/", ".csv").drop("n_bytes")
+    files = split_large_files(_files(spark, data_dir, folder, "merch/", ".csv"), MERCH_FORMAT)
     return _store(warehouse, "merch", csv_records(files, columns, MERCH_FORMAT), columns)
 
 

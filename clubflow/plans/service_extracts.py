@@ -16,10 +16,12 @@ from clubflow.functions.times import birth_date, http_date_in_zone, seconds_betw
 from clubflow.functions.values import MONEY, digits_or, read_as
 from clubflow.operators.chains import COMPLETE
 from clubflow.operators.columns import rename_reserved
+from clubflow.operators.joins import inner_join_from, lookup_table
 from clubflow.operators.merge import latest_per_key
 from clubflow.operators.nested import explode_records, read_records, widen_map, zip_headers
 from clubflow.operators.shapes import find_records
 from clubflow.operators.validation import Model, filled
+from clubflow.operators.warehouse_types import conform_types, warehouse_types
 from clubflow.session import run_together
 from clubflow.sinks.warehouse import Warehouse
 from clubflow.sources.api.catalogue import FEEDS, WEB_METRICS
@@ -31,6 +33,7 @@ from clubflow.sources.api.pulls import (
     response_problem,
     whole_pulls,
 )
+from clubflow.sources.api.records import inferred_records
 from clubflow.sources.csv_files import csv_records
 from clubflow.sources.tables import read_table
 from clubflow.storage import materialize
@@ -38,6 +41,7 @@ from clubflow.storage import materialize
 ARENA_ZONE = "America/New_York"
 # The concession service's codes for orders that count as sales.
 PAID_STATUSES = "payment_status BETWEEN 1 AND 8"
+SKIPPED_FORM_NAMES = ("TEST",)
 
 _CONTEXT_TYPES = {
     "request_key": "string",
@@ -94,6 +98,19 @@ def extract_feed(
     return _store(warehouse, source, records, _model(context, fields), pulls.failures)
 
 
+def undeclared_feed_extract(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, source: str = "stock_items"
+) -> DataFrame:
+    """Load any feed without declaring its fields, with a column for each that some record has.
+
+    Types are inferred from all records, and are text where they conflict. Lists become JSON text.
+    """
+    pulls = whole_pulls(_pages(spark, data_dir), FEEDS[source])
+    records = inferred_records(pulls.pages, FEEDS[source])
+    flat = conform_types(records, warehouse_types(records))
+    return _store(warehouse, f"{source}_inferred", flat, Model(dict(flat.dtypes)), pulls.failures)
+
+
 def gate_attendance_extract(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -101,9 +118,14 @@ def gate_attendance_extract(
     pulls = whole_pulls(_pages(spark, data_dir), FEEDS["gate_attendance"])
     identifiers = {"member_no": "fbMemberID", "account_no": "accountID", "seat": "seat"}
     fields = {"scanID": "bigint", "productCode": "string", "scanTime": "timestamp_ntz"}
-    answered = http_date_in_zone(F.col("first_response_date"), ARENA_ZONE).alias("response_datetime")
+    first_answers = lookup_table(
+        pulls.responses.where("usable AND page_no = 1"),
+        ["request_key"],
+        response_datetime=http_date_in_zone(F.max_by("headers.date", "page_id"), ARENA_ZONE),
+    )
+    pages = pulls.pages.join(first_answers, "request_key", "left")
     scans = (
-        _records(pulls.pages, {**fields, **dict.fromkeys(identifiers.values(), "string")}, answered)
+        _records(pages, {**fields, **dict.fromkeys(identifiers.values(), "string")}, "response_datetime")
         .withColumns({name: digits_or(F.col(sent)) for name, sent in identifiers.items()})
         .withColumnsRenamed(
             {"scanID": "scan_id", "productCode": "productcode", "scanTime": "scan_time"}
@@ -158,7 +180,8 @@ def shop_order_products_fetch(
         lambda: whole_pulls(pages, FEEDS["shop_order_products"]),
     )
     fields = {"id": "bigint", "name": "string", "quantity": "int", "price": MONEY}
-    lines = _records(pulls.pages.join(orders, "request_key"), fields, "order_id")
+    wanted = pulls.pages.join(orders, "request_key", "left_semi")
+    lines = _records(wanted, fields, F.col("request_key").try_cast("bigint").alias("order_id"))
     model = Model(
         {"order_id": "bigint", "page_id": "bigint", "record_no": "int", **fields}, filled("order_id")
     )
@@ -207,7 +230,7 @@ def form_folder_extract(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    skip_names: Collection[str] = ("TEST",),
+    skip_names: Collection[str] = SKIPPED_FORM_NAMES,
     skip_ids: Collection[int] = (),
     answers: Sequence[str] = ("email", "rating", "comment", "section"),
 ) -> DataFrame:
@@ -225,7 +248,7 @@ def form_folder_extract(
     values = F.transform_values(members(F.col("data")), lambda _, answer: member(answer, "value"))
     own = ["folder_id", "form_id", "page_id", "record_no", "id", "submitted_at"]
     submissions = materialize(
-        _records(pulls.pages.join(forms, "request_key"), fields, "folder_id", "form_id")
+        _records(inner_join_from(pulls.pages, forms, "request_key"), fields, "folder_id", "form_id")
         .withColumnRenamed("timestamp", "submitted_at")
         .select(*own, values.alias("other_answers"))
     )
@@ -481,10 +504,11 @@ def payout_report_backfill(
 ) -> DataFrame:
     """The rows of every finished payment report. Its CSV file is kept in `payout_files`."""
     warehouse, pages = warehouse or Warehouse.scratch(spark), _pages(spark, data_dir)
-    files = (
-        pages.where("source = 'payout_files' AND status = 200")
-        .groupBy(F.col("request_key").alias("file_url"))
-        .agg(F.expr("max_by(binary(body), page_id) AS content"))
+    downloads = pages.where("source = 'payout_files' AND status = 200")
+    files = lookup_table(
+        downloads.withColumnRenamed("request_key", "file_url"),
+        ["file_url"],
+        content=F.expr("max_by(binary(body), page_id)"),
     )
     runs = report_runs(pages, FEEDS["payout_runs"]).join(files, "file_url", "left")
     warehouse.replace_several(

@@ -113,7 +113,8 @@ SHOP_PRODUCTS_EXTRACT = f"""
     SELECT request_key, page_id, record_no, {_field("id", "BIGINT")}, {_field("name")},
            {_field("price", _MONEY)}, {_field("inventory_level", "INT")},
            CASE WHEN json_type(r, '$.categories') = 'ARRAY'
-                THEN coalesce(array_to_string(r ->> '$.categories[*]', ','), '') END AS categories
+                THEN coalesce(array_to_string(TRY_CAST(r ->> '$.categories[*]' AS BIGINT[]), ','), '')
+           END AS categories
     FROM records
 """
 
@@ -216,15 +217,18 @@ FAN_ACTIVITIES_EXTRACT = f"""
     FROM records
 """
 
-FORM_FOLDER_EXTRACT = f"""
-    WITH {_counted("form_submissions", "$.submissions", "coalesce(TRY_CAST(doc ->> '$.pages' AS INT), 1)")},
+FORMS_AND_SUBMISSIONS = f"""
+    {_counted("form_submissions", "$.submissions", "coalesce(TRY_CAST(doc ->> '$.pages' AS INT), 1)")},
     lists AS (
         SELECT * FROM documents WHERE source = 'form_list' AND json_type(doc, '$.forms') = 'ARRAY'
         QUALIFY page_id = max(page_id) OVER (PARTITION BY request_key, page_no)),
     forms AS (
         SELECT folder_id, {_field("id", "BIGINT", "form_id")}
         FROM (SELECT request_key AS folder_id, unnest(doc -> '$.forms[*]') AS r FROM lists)
-        GROUP BY ALL HAVING count(*) FILTER ((r ->> '$.name') = 'TEST') = 0)
+        GROUP BY ALL HAVING count(*) FILTER ((r ->> '$.name') = 'TEST') = 0)"""
+
+FORM_FOLDER_EXTRACT = f"""
+    WITH {FORMS_AND_SUBMISSIONS}
     SELECT folder_id, form_id, page_id, record_no, {_field("id", "BIGINT")},
            {_field("timestamp", "TIMESTAMP", "submitted_at")},
            {_field("data.email.value", name="email_value")},

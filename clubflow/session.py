@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Many jobs share the shape of their stages, and can share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4096",
     # Recording the Python call site of every Column more than triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,7 +6,6 @@ Joined in order they are the payload, and only the first has the header.
 """
 
 import json
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,12 +26,10 @@ from clubflow.operators.ordering import with_group_position
 from clubflow.sinks.outbox import Outbox
 from clubflow.sources.csv_files import csv_records
 from clubflow.storage import materialize
-from clubflow.transport import Request, Response, Transport
 
 OPERATIONS = ("insert", "upsert", "update", "delete", "hardDelete")
 NULL_TOKEN = "#N/A"
 
-_JOBS_URL = "jobs/ingest"
 # One record of CSV that this module wrote: quoted stretches and other text, up to a line feed.
 _RECORD = r'((?:"[^"]*+"|[^"\n]++)*+)\n'
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -167,47 +164,3 @@ def bulk_rejects(outbox: Outbox, names: list[str]) -> DataFrame:
     return records.select(
         "part_no", "outcome", column("sf__Error").alias("error_text"), *map(quoted, names), "raw_fields"
     )
-
-
-@dataclass(frozen=True)
-class BulkJobReceiver:
-    """Carries out the three steps against the CRM's bulk interface."""
-
-    transport: Transport
-    poll_seconds: float = 5.0
-    max_polls: int = 720
-
-    def __call__(self, row: dict) -> Response:
-        if row["step"] == "open":
-            return self._call("POST", _JOBS_URL, row, row["payload"])
-        job_url = f"{_JOBS_URL}/{json.loads(row['opened'])['id']}"
-        if row["step"] == "upload":
-            piece = {"piece": row["piece_no"]} if row["n_pieces"] > 1 else {}
-            headers = {"Content-Type": "text/csv", "Idempotency-Key": row["idempotency_key"]}
-            return self.transport(Request("PUT", f"{job_url}/batches", piece, row["payload"], headers))
-        return self._finish(job_url, row)
-
-    def _call(self, method: str, url: str, row: dict, body: str) -> Response:
-        headers = {"Content-Type": "application/json", "Idempotency-Key": row["idempotency_key"]}
-        return self.transport(Request(method, url, {}, body, headers))
-
-    def _finish(self, job_url: str, row: dict) -> Response:
-        """Close the job unless an earlier attempt did, wait for it, and fetch what it rejected."""
-        for _ in range(self.max_polls):
-            status = self.transport(Request("GET", job_url))
-            if status.ok and json.loads(status.text)["state"] == "Open":
-                status = self._call("PATCH", job_url, row, '{"state": "UploadComplete"}')
-            if not status.ok:
-                return status
-            if json.loads(status.text)["state"] in ("JobComplete", "Failed", "Aborted"):
-                break
-            time.sleep(self.poll_seconds)
-        else:
-            return Response(None, failure="the job is still running")
-        rejects = {}
-        for outcome, report in (("failed", "failedResults"), ("unprocessed", "unprocessedRecords")):
-            response = self.transport(Request("GET", f"{job_url}/{report}/"))
-            if not response.ok:
-                return response
-            rejects[outcome] = response.text
-        return Response(200, json.dumps(rejects).encode())

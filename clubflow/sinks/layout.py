@@ -66,8 +66,8 @@ class KeyRanges(TableLayout):
         return F.expr(f"nvl({wrapped}, {self.max_ranges:d}) AS {PART_COLUMN}")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each range into a few tasks, and so few files. Rebalancing splits a hot key further."""
-        lane = F.expr(f"pmod(xxhash64({quoted(self.key)}), {_TASKS_PER_RANGE}) AS _lane")
+        """Share each range, and each hot key, among a few tasks. Rebalancing adds more if need be."""
+        lane = F.expr(f"pmod(xxhash64({quoted(self.key)}, spark_partition_id()), {_TASKS_PER_RANGE}) AS _lane")
         return rows.select("*", self.range_no(), lane).hint("rebalance", PART_COLUMN, "_lane").drop("_lane")
 
     def write(self, arranged: DataFrame, folder: str, database: str) -> None:

@@ -23,7 +23,7 @@ from clubflow.storage import (
     write_once,
 )
 from clubflow.tasks import map_partitions
-from clubflow.transport import Pacer, Quota, Request, Response, Retry, Transport, answered
+from clubflow.transport import Pacer, Quota, Response, Retry, answered
 
 # Takes one outbox row, with its `idempotency_key`, and returns the destination's answer.
 Receiver = Callable[[dict], Response]
@@ -54,17 +54,6 @@ def outbox_only(row: dict) -> Response:
     return Response(202)
 
 
-@dataclass(frozen=True)
-class HttpReceiver:
-    """Sends each JSON `payload` with its own `method` to its own `url`."""
-
-    transport: Transport
-
-    def __call__(self, row: dict) -> Response:
-        headers = {"Content-Type": "application/json", "Idempotency-Key": row["idempotency_key"]}
-        return self.transport(Request(row["method"], row["url"], {}, row["payload"], headers))
-
-
 @dataclass(frozen=True)
 class Destination:
     """Who gets the payloads, how often a passing failure is retried, and how fast they may come."""

@@ -2,18 +2,17 @@
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubflow.operators.joins import lookup_table
 from clubflow.sinks.outbox import RECEIPT_SCHEMA, Outbox
-from clubflow.storage import append_as_tasks_finish, read_if_present, unique_name
+from clubflow.storage import append_as_tasks_finish, read_if_present
 from clubflow.tasks import map_partitions
 from clubflow.transport import Pacer
 
 EVENTS_PER_WAVE = 100_000
 
-_JOURNAL_SCHEMA = f"{RECEIPT_SCHEMA}, run_id string, sequence string, sequence_no bigint, payload string"
+_JOURNAL_SCHEMA = f"{RECEIPT_SCHEMA}, sequence string, sequence_no bigint, payload string"
 
 
 class SequenceOutbox(Outbox):
@@ -29,30 +28,27 @@ class SequenceOutbox(Outbox):
         accepted = self.receipts().where("accepted")
         return accepted.select("sequence", "sequence_no", "payload_id", "payload").distinct()
 
-    def publish(
-        self, build: Callable[[], DataFrame], events_per_wave: int = EVENTS_PER_WAVE
-    ) -> DataFrame:
+    def publish(self, build: Callable[[], DataFrame], events_per_wave: int = EVENTS_PER_WAVE) -> DataFrame:
         """Send the sequences side by side, and return the payloads with their `state`.
 
         That is 'sent', 'failed' for a sequence's first refusal, or 'not_sent' behind it. Sending in
         order cannot be shared among tasks, so a long sequence goes in waves, each of which handles
         a bounded stretch of it and stores its receipts before the next begins.
         """
-        queue, run_id = self.stage(build), unique_name("run")
-        longest = queue.agg(F.max("sequence_no")).first()[0] or 0
+        queue, place = self.stage(build), F.col("sequence_no")
+        longest = queue.agg(F.max(place)).first()[0] or 0
         for before in range(0, longest, events_per_wave):
-            wave = queue.where(F.col("sequence_no").between(before + 1, before + events_per_wave))
-            refused = self._outcomes(F.col("run_id") == run_id).where("NOT accepted")
-            self._send_in_order(self.unsent(wave).join(refused, "sequence", "left_anti"), run_id)
-        outcomes = self._outcomes(F.lit(True)).drop("sequence")
+            in_wave = place.between(before + 1, before + events_per_wave)
+            accepted = self.receipts().where("accepted")
+            pending = queue.where(in_wave).join(accepted.where(in_wave), "payload_id", "left_anti")
+            if before:
+                pending = pending.join(accepted.where(place == before), "sequence", "left_semi")
+            self._send_in_order(pending)
+        outcomes = self.receipts().groupBy("payload_id").agg(F.bool_or("accepted").alias("accepted"))
         state = "CASE WHEN accepted THEN 'sent' WHEN NOT accepted THEN 'failed' ELSE 'not_sent' END"
         return queue.join(outcomes, "payload_id", "left").withColumn("state", F.expr(state))
 
-    def _outcomes(self, among: Column) -> DataFrame:
-        receipts = self.receipts().where(among)
-        return lookup_table(receipts, ["sequence", "payload_id"], accepted=F.bool_or("accepted"))
-
-    def _send_in_order(self, pending: DataFrame, run_id: str) -> None:
+    def _send_in_order(self, pending: DataFrame) -> None:
         destination, folder = self.destination, self.folder
 
         def offer_all(rows: Iterator[dict]) -> Iterator[tuple]:
@@ -60,9 +56,9 @@ class SequenceOutbox(Outbox):
             for row in rows:
                 if row["sequence"] == stopped:
                     continue
-                place = (run_id, row["sequence"], row["sequence_no"])
                 for receipt in destination.offer(row, folder, pacer):
-                    yield *receipt, *place, row["payload"] if receipt.accepted else None
+                    kept = row["payload"] if receipt.accepted else None
+                    yield *receipt, row["sequence"], row["sequence_no"], kept
                     stopped = None if receipt.accepted else row["sequence"]
 
         quota = destination.quota

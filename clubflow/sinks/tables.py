@@ -194,14 +194,10 @@ class TableStore:
             if initial is None:
                 initial = (model.project(staged) if model else staged).limit(0)
             return self.replace(name, upsert(initial, staged, keys, tombstone), model, layout)
-        target, layout, kept = self.spark.table(self.full_name(name)), self.layout(name), {}
+        target, layout, kept = self.table(name), self.layout(name) or TableLayout(), {}
         if isinstance(layout, KeyRanges) and layout.key in keys:
-            touched = {row[0] for row in staged.select(layout.range_no()).distinct().collect()}
-            stored = _partition_folders(map(unquote, target.inputFiles()))
-            kept = {number: folder for number, folder in stored.items() if number not in touched}
-            target = target.where(F.col(PART_COLUMN).isin(touched))
-        merged = upsert(target.drop(PART_COLUMN), staged, keys, tombstone)
-        return self._write_version(name, merged, model, layout or TableLayout(), kept)
+            target, kept = self._touched_ranges(name, layout, staged)
+        return self._write_version(name, upsert(target, staged, keys, tombstone), model, layout, kept)
 
     def first_fill(self, name: str, rows: DataFrame, base_table: str | None) -> Written:
         """Recreate the table with the base table's column names and types, filled by position."""
@@ -213,8 +209,26 @@ class TableStore:
 
     def delete_where(self, name: str, condition: Column) -> Written:
         """Remove the rows for which the condition is true; those for which it is null stay."""
-        kept = self.table(name).where(~condition.eqNullSafe(True))
-        return self.replace(name, kept, layout=self.layout(name))
+        target, layout, kept = self.table(name), self.layout(name) or TableLayout(), {}
+        if isinstance(layout, KeyRanges):
+            target, kept = self._touched_ranges(name, layout, target.where(condition))
+        return self._write_version(name, target.where(~condition.eqNullSafe(True)), None, layout, kept)
+
+    def unused_folders(self, name: str) -> list[str]:
+        """The table's version folders that no table reads any more, for a retention job to remove."""
+        read = {part for table in self.names() for file in self.table(table).inputFiles() for part in file.split("/")}
+        stored = {path.partition("/")[0] for path in data_files(self._versions(name))}
+        return [f"{self._versions(name)}/{version}" for version in sorted(stored - read)]
+
+    def _touched_ranges(
+        self, name: str, layout: KeyRanges, changes: DataFrame
+    ) -> tuple[DataFrame, dict[int, str]]:
+        """The table's rows in the ranges of the changes, and the folders of its other ranges."""
+        table = self.spark.table(self.full_name(name))
+        touched = {row[0] for row in changes.select(layout.range_no()).distinct().collect()}
+        folders = _partition_folders(map(unquote, table.inputFiles()))
+        kept = {number: folder for number, folder in folders.items() if number not in touched}
+        return table.where(F.col(PART_COLUMN).isin(touched)).drop(PART_COLUMN), kept
 
     def _describe(self, name: str) -> dict:
         statement = f"DESCRIBE TABLE EXTENDED {self.full_name(name)} AS JSON"

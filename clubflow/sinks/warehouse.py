@@ -14,7 +14,7 @@ from clubflow.operators.validation import Model, ValidationError
 from clubflow.sinks.audit import AuditLog
 from clubflow.sinks.layout import PART_COLUMN, TableLayout
 from clubflow.sinks.tables import TableStore, write_validated
-from clubflow.storage import exists, new_folder, qualified, unique_name
+from clubflow.storage import exists, new_folder, qualified, stage_folder, unique_name
 
 STATEMENT_KINDS = ("delete", "create-table", "create-table-as", "drop", "statement")
 
@@ -103,7 +103,7 @@ class Warehouse(TableStore):
         """
         with self.audit.operation("query-unload" if unload else "query", statement=text) as outcome:
             result = self.sql(text, args)
-            folder = self.folder(unique_name("unload")) if unload else new_folder(self.spark, "result")
+            folder = self.folder(unique_name("unload")) if unload else stage_folder(self.spark)
             written = write_validated(result, folder, model)
             outcome.n_rows, outcome.written = written.n_rows, written if unload else None
             if not unload:

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubflow.operators.columns import add_if_absent
@@ -64,18 +64,23 @@ class Fetcher:
         only the requests that never got a good answer.
         """
         spark, run_id = pulls.sparkSession, unique_name("run")
-        folder, first = qualified(spark, folder), self._first_requests(pulls)
+        folder = qualified(spark, folder)
+        landed = read_if_present(spark, folder, LANDED_SCHEMA)
+        wanted = self._first_requests(pulls).unionByName(_following_requests(landed))
         while True:
-            landed = read_if_present(spark, folder, LANDED_SCHEMA)
             done = landed.where(F.col("settled") | (F.col("run_id") == run_id)).select(*REQUEST_KEY)
-            wanted = first.unionByName(_following_requests(landed))
             pending, measured = materialize_measured(
                 join_nulls_equal(wanted, done, REQUEST_KEY, "left_anti").dropDuplicates(REQUEST_KEY),
                 n_requests=F.count("*"),
             )
             if not measured["n_requests"]:
                 return landed
-            self._fetch(self._spread(spark, pending, measured["n_requests"]), run_id, folder)
+            # Ids start from the clock, so they rise from wave to wave and from folder to folder.
+            first_id = time.time_ns()
+            responses = self._fetch(self._spread(pending, measured["n_requests"]), run_id, first_id)
+            append_as_tasks_finish(responses, folder)
+            landed = read_if_present(spark, folder, LANDED_SCHEMA)
+            wanted = _following_requests(landed.where(F.col("page_id") >= first_id))
 
     def _by_source(self, kind: str, value_of: Callable[[Feed], object]) -> Column:
         """A property of each row's feed. A row with an unknown source fails the job."""
@@ -97,19 +102,17 @@ class Fetcher:
             "params",
         )
 
-    def _spread(self, spark: SparkSession, pending: DataFrame, n_requests: int) -> DataFrame:
+    def _spread(self, pending: DataFrame, n_requests: int) -> DataFrame:
         """Partition so that no service is called by more tasks than its quota is divided among."""
-        n_tasks = max(spark.sparkContext.defaultParallelism, n_requests // _REQUESTS_PER_TASK)
+        n_cores = pending.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(n_cores, n_requests // _REQUESTS_PER_TASK)
         limits = {service: quota.max_tasks for service, quota in self.quotas.items()}
         n_lanes = self._by_source("int", lambda feed: limits.get(feed.service, n_tasks))
         service = self._by_source("string", lambda feed: feed.service)
         lane = F.pmod(F.xxhash64(*REQUEST_KEY), n_lanes) + F.pmod(F.xxhash64(service), F.lit(n_tasks))
         return pending.withColumn("n_tasks", F.lit(n_tasks)).repartitionById(n_tasks, lane.cast("int"))
 
-    def _fetch(self, requests: DataFrame, run_id: str, folder: str) -> None:
-        # Ids start from the clock, so they rise from wave to wave and from folder to folder.
-        first_id = time.time_ns()
-
+    def _fetch(self, requests: DataFrame, run_id: str, first_id: int) -> DataFrame:
         def fetch(rows: Iterator[dict]) -> Iterator[tuple]:
             pacers = {service: Pacer(self.quotas.get(service)) for service in self.transports}
             page_id = first_id + TaskContext.get().partitionId()
@@ -118,7 +121,7 @@ class Fetcher:
                     yield page_id, *response
                     page_id += row["n_tasks"]
 
-        append_as_tasks_finish(map_partitions(requests, fetch, LANDED_SCHEMA), folder)
+        return map_partitions(requests, fetch, LANDED_SCHEMA)
 
     def _follow(self, row: dict, run_id: str, pacers: Mapping[str, Pacer]) -> Iterator[tuple]:
         """The responses to one request and to those that must follow it one by one."""

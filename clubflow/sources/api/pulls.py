@@ -2,7 +2,7 @@
 
 A request may have been answered several times, and its page is the latest usable answer. Bodies are
 parsed once and stored. The decisions then use only a few narrow columns, and the records meet them
-again in a single join on `page_id`, which has no hot key.
+again in a join on `page_id`, which has no hot key.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType
 from clubflow.functions.json_text import TEXT, TEXTS, is_document, parse_document
 from clubflow.functions.names import quoted
 from clubflow.operators.chains import BROKEN, COMPLETE, follow_chains
-from clubflow.operators.joins import join_nulls_equal
+from clubflow.operators.joins import inner_join_from, join_nulls_equal
 from clubflow.operators.merge import latest_per_key
 from clubflow.operators.nested import explode_records
 from clubflow.sources.api.feed import Feed
@@ -29,8 +29,9 @@ REQUEST_KEY = ["source", "request_key", "request_date", "page_no", "page_token"]
 
 @dataclass(frozen=True)
 class Pulls:
-    """The `pages` of all whole pulls, each with its `page_seq`, and a `report` row for every pull."""
+    """All parsed `responses`, the `pages` of whole pulls with their `page_seq`, and a `report` per pull."""
 
+    responses: DataFrame
     pages: DataFrame
     report: DataFrame
 
@@ -42,6 +43,8 @@ class Pulls:
 def response_problem(expects_json: Column) -> Column:
     """Why the response in `status` and `body` cannot be used, or null if nothing is wrong with it."""
     status, body = F.col("status"), F.col("body")
+    # Spares most bodies a second parse. A key could also be spelled with escapes.
+    may_have_message = body.contains('"message"') | body.contains("\\u00")
     return (
         F.when(status.isNull(), "no_response")
         .when(status.isin(204, 404), "no_data")
@@ -49,7 +52,7 @@ def response_problem(expects_json: Column) -> Column:
         .when(body.isNull() | (body == ""), "empty_body")
         .when(~expects_json, None)
         .when(~is_document(body), "bad_json")
-        .when(F.array_contains(F.json_object_keys(body), "message"), "error_body")
+        .when(may_have_message & F.array_contains(F.json_object_keys(body), "message"), "error_body")
     )
 
 
@@ -121,18 +124,16 @@ def whole_pulls(
     """
     parsed = materialize(parse_pages(pages, feed, envelope))
     if isinstance(feed.paging, Chained):
-        accepted, report = _judge_chains(parsed, feed, start_tokens)
-    else:
-        accepted, report = _judge_numbered(parsed, feed)
-    return Pulls(parsed.join(accepted, "page_id"), report)
+        return _judge_chains(parsed, feed, start_tokens)
+    return _judge_numbered(parsed, feed)
 
 
 def numbered_report(parsed: DataFrame, feed: Feed) -> DataFrame:
     """Per pull of parsed pages: `state`, `last_page`, `first_missing` and what was tried."""
-    return _judge_numbered(parsed, feed)[1]
+    return _judge_numbered(parsed, feed).report
 
 
-def _judge_numbered(parsed: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
+def _judge_numbered(parsed: DataFrame, feed: Feed) -> Pulls:
     """Find each pull's first missing page with two aggregates, however long the pull.
 
     Every usable page vouches for its own place and asks for the next, and every response asks for
@@ -148,7 +149,6 @@ def _judge_numbered(parsed: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame
             F.when(F.col("usable") & place.isNotNull(), F.col("page_id")).alias("usable_id"),
             F.col("status").isin(*paging.end_statuses).alias("says_end"),
             paging.last_page().cast("bigint").alias("claim"),
-            F.col("headers.date").alias("response_date"),
         )
         .selectExpr(
             "*",
@@ -158,7 +158,6 @@ def _judge_numbered(parsed: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame
         .agg(
             F.expr("max(usable_id) FILTER (WHERE role = 0) AS page_id"),
             F.expr("max_by(claim, usable_id) FILTER (WHERE role = 0) AS claim"),
-            F.expr("max_by(response_date, usable_id) FILTER (WHERE role = 0) AS response_date"),
             F.expr("bool_or(says_end AND own = page_seq) AS says_end"),
             F.expr("count_if(role = 0) AS n_responses"),
             F.expr("max(fetched_at) AS last_attempt"),
@@ -172,20 +171,14 @@ def _judge_numbered(parsed: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame
         F.expr(f"{first_missing} AS first_missing"),
         F.expr("sum(n_responses) AS n_responses"),
         F.expr("max(last_attempt) AS last_attempt"),
-        F.expr("max(response_date) FILTER (WHERE page_seq = 1) AS first_response_date"),
-    )
-    whole = report.where(f"state = '{COMPLETE}'").select(*key, "last_page", "first_response_date")
-    accepted = (
-        join_nulls_equal(places, whole, key)
-        .where("page_seq <= last_page")
-        .selectExpr("page_id", "int(page_seq) AS page_seq", "first_response_date")
     )
-    return accepted, report
+    whole = report.where(f"state = '{COMPLETE}'").select(*key, "last_page")
+    accepted = join_nulls_equal(places, whole, key).where("page_seq <= last_page").select("page_id")
+    pages = parsed.join(accepted, "page_id", "left_semi").withColumn("page_seq", place.cast("int"))
+    return Pulls(parsed, pages, report)
 
 
-def _judge_chains(
-    parsed: DataFrame, feed: Feed, start_tokens: DataFrame | None
-) -> tuple[DataFrame, DataFrame]:
+def _judge_chains(parsed: DataFrame, feed: Feed, start_tokens: DataFrame | None) -> Pulls:
     key, paging = feed.pull_key, feed.paging
     answers = parsed.where("usable").select(
         *key,
@@ -216,7 +209,7 @@ def _judge_chains(
         )
     )
     accepted = path.where(f"ending = '{COMPLETE}'").selectExpr("page_id", "int(step) AS page_seq")
-    return accepted, report
+    return Pulls(parsed, inner_join_from(parsed, accepted, "page_id"), report)
 
 
 def page_verdicts(pages: DataFrame, expects_json: Column) -> DataFrame:

@@ -9,12 +9,12 @@ from clubflow.operators.nested import explode_records, explode_with_parents
 from clubflow.operators.shapes import find_records
 from clubflow.sources.api.feed import Feed
 from clubflow.sources.api.pulls import envelope_parents
-from clubflow.storage import new_folder
+from clubflow.storage import stage_folder
 
 
 def infer_schema(records: DataFrame, text: str = "record") -> StructType:
     """The struct that fits all JSON objects in a column; where types conflict it has strings."""
-    folder = new_folder(records.sparkSession, "records")
+    folder = stage_folder(records.sparkSession)
     # Valid JSON has line breaks only between tokens, so each record can be put on one line.
     objects = records.where(F.col(text).rlike(r"\A\s*\{"))
     objects.select(F.translate(text, "\r\n", "  ")).write.text(folder)

@@ -1,8 +1,8 @@
 """Folders of files as tables.
 
-A file table has a relative `file_path` and either the file's `uri` or its `content`. Spark's own
-file sources are not used to make one: they leave out empty files and names that start with a dot or
-an underscore, and they hold the whole listing in one process.
+A file table has a relative `file_path` and either the file's `content` or its `uri`, perhaps with the
+`byte_ranges` to read from it. Spark's own file sources are not used to make one: they leave out empty
+files and names that start with a dot or an underscore, and they hold the whole listing in one process.
 """
 
 import io
@@ -98,12 +98,15 @@ def open_file(file: dict) -> BinaryIO:
     if "content" in file:
         return io.BytesIO(file["content"] or b"")
     system, path = file_system(file["uri"])
-    return system.open_input_file(path)
+    if not file.get("byte_ranges"):
+        return system.open_input_file(path)
+    with system.open_input_file(path) as whole:
+        return io.BytesIO(b"".join(whole.read_at(end - start, start) for start, end in file["byte_ranges"]))
 
 
 def carried_schema(files: DataFrame) -> StructType:
     """The columns of a file table that are repeated on every row read from the file."""
-    return StructType([field for field in files.schema if field.name not in ("uri", "content")])
+    return StructType([field for field in files.schema if field.name not in ("uri", "byte_ranges", "content")])
 
 
 def read_each(

@@ -1,9 +1,11 @@
 """One sheet from each of many XLSX workbooks. Only stored cell values are read."""
 
+import io
 import posixpath
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from lzma import LZMAError
 from typing import BinaryIO
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
@@ -16,7 +18,7 @@ from clubflow.functions.values import read_as
 from clubflow.sources.files import read_each
 from clubflow.sources.xml_files import XML_ERRORS, elements_at_depth, local_name
 
-_UNREADABLE = (BadZipFile, zlib.error, EOFError, NotImplementedError, *XML_ERRORS)
+_UNREADABLE = (BadZipFile, zlib.error, LZMAError, EOFError, OSError, RuntimeError, *XML_ERRORS)
 
 
 def workbook_rows(
@@ -32,9 +34,10 @@ def workbook_rows(
 
     def parse(stream: BinaryIO) -> list[tuple]:
         # The file format limits a sheet to about a million rows, so one fits in a task's memory.
-        found, places = [], {}
+        # With the bytes already read, any error below is the file's fault and not the storage's.
+        content, found, places = io.BytesIO(stream.read()), [], {}
         try:
-            for number, cells in _sheet_cells(ZipFile(stream), sheet):
+            for number, cells in _sheet_cells(ZipFile(content), sheet):
                 if number == skip_rows + 1:
                     places = {text: place for place, text in reversed(cells.items())}
                 elif number > skip_rows and cells:

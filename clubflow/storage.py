@@ -20,6 +20,7 @@ _HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))")
 # Hadoop's names for the file systems that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _DEFAULT_FILE_SYSTEMS: dict[str, str] = {}
+_REMOVAL_LISTS: list[list[str]] = []
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/clubflow/{unique_name(label)}"
 
 
+def stage_folder(spark: SparkSession) -> str:
+    """A new path for an intermediate result."""
+    folder = new_folder(spark, "stage")
+    if _REMOVAL_LISTS:
+        _REMOVAL_LISTS[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def removing_intermediate_results() -> Iterator[None]:
+    """Remove, at the end of a block, the intermediate results that this process stored during it.
+
+    A job's result can still be reading from them, so it has to be used inside the block too.
+    """
+    _REMOVAL_LISTS.append([])
+    try:
+        yield
+    finally:
+        for folder in _REMOVAL_LISTS.pop():
+            remove_own_folder(folder)
+
+
 def file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system that serves `uri`, and the path within it."""
     scheme = _SCHEME.match(uri)
@@ -132,7 +155,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later steps then see the same rows however often they are retried, read only the columns they
     need, and are planned with the real size instead of an estimate.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "stage"))
+    return _write_and_read(rows, stage_folder(rows.sparkSession))
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
@@ -152,7 +175,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """`materialize`, together with aggregates that cost no second pass."""
-    folder = new_folder(rows.sparkSession, "stage")
+    folder = stage_folder(rows.sparkSession)
     measured = observed(rows, lambda frame: frame.write.parquet(folder), metrics)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), measured
 

@@ -7,6 +7,7 @@ from clubflow.session import session_settings
 
 TIME_BUDGET_SECONDS = 300
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 # State is kept on disk, and each batch saves only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,7 +28,9 @@ def run_stream(
     A batch's position is saved only after its sink has finished. Once the budget is spent, the batch
     under way is completed before stopping, so every run makes progress.
     """
-    with session_settings(spark, _STATE_SETTINGS):
+    # State partitions are never merged, so Spark's default of 200 suits few clusters.
+    n_partitions = spark.conf.get(_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {**_STATE_SETTINGS, _PARTITIONS: n_partitions}):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         if query.awaitTermination(max(time_budget_seconds, 0.001)):

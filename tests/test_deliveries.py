@@ -6,13 +6,15 @@ import json
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from decimal import Decimal
+from urllib.parse import parse_qsl
 
 import pytest
 
 from clubflow.plans import deliveries
-from clubflow.sinks.bulk_jobs import BulkJob, BulkJobReceiver, bulk_rejects, csv_pieces, deliver_bulk, sent_rows
-from clubflow.sinks.outbox import DeliveryError, Destination, HttpReceiver, Outbox
+from clubflow.sinks.bulk_jobs import BulkJob, bulk_rejects, csv_pieces, deliver_bulk, sent_rows
+from clubflow.sinks.outbox import DeliveryError, Destination, Outbox
 from clubflow.sinks.payloads import AGENT_FIELDS, item_payloads
+from clubflow.sinks.receivers import AudienceReceiver, BulkJobReceiver, JsonReceiver, MarketingReceiver
 from clubflow.sinks.sequences import SequenceOutbox
 from clubflow.transport import Quota, Response, Retry
 from tests.helpers import CallLog, bag, frame, input_rows, values, write_tables
@@ -67,7 +69,7 @@ def test_failures_are_retried_recorded_and_alone_sent_again(spark, outbox_with,
         first.deliver(lambda: item_payloads(rows, ["id"], "fans", "upsert", size=1))
     assert Counter(values(first.receipts(), "error")) == {None: 2, "TimeoutError: timed out": 5, "status 400": 1}
     for _ in range(2):
-        outbox_with(HttpReceiver(service), quota=Quota(100, 1)).deliver(lambda: pytest.fail("built again"))
+        outbox_with(JsonReceiver(service), quota=Quota(100, 1)).deliver(lambda: pytest.fail("built again"))
     url = "data/v1/async/dataextensions/key:fans/rows"
     assert sorted(calls.entries(), key=str) == [["PUT", url, {"items": [{"id": n, "score": None}]}] for n in (1, 2)]
 
@@ -100,6 +102,25 @@ def test_the_flagged_batch_waits_for_all_others_and_the_session_survives(spark,
     assert calls.entries()[2:] == [[1744696800, 2, False], [1744696800, 3, True]]
 
 
+def test_the_audience_receiver_sends_batch_and_session_as_form_fields():
+    row = {"method": "POST", "url": "7/usersreplace", "idempotency_key": "k"}
+    request = AudienceReceiver(lambda request: request)({**row, "payload": '{"data": [], "session": {}}'})
+    assert dict(parse_qsl(request.body)) == {"payload": '{"data": []}', "session": "{}"}
+
+
+def test_the_marketing_receiver_waits_for_the_results_without_sending_twice():
+    bodies = [b'{"requestId": "r"}', b'{"requestStatus": "Pending"}', None, b'{"requestStatus": "Done"}', b"[]"]
+    asked = []
+
+    def service(request):
+        asked.append(request.url.rpartition("/")[2])
+        return Response(200 if bodies[0] else 503, bodies.pop(0))
+
+    row = {"method": "POST", "url": "rows", "idempotency_key": "k", "payload": "{}"}
+    assert MarketingReceiver(service, poll_seconds=0)(row).text == "[]"
+    assert asked == ["rows", "status", "status", "status", "results"]
+
+
 def notes(spark, n_rows):
     texts = ['say "hi"', "a,b", "two\r\nlines\n", "", None, " ", '"', "x" * 50_000 + '"' * 20_000]
     at = datetime(2024, 3, 5, 19, 4, 5, 120)

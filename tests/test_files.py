@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
@@ -22,6 +23,7 @@ from clubflow.operators.columns import ColumnNameError
 from clubflow.plans import DEFAULT_RUN_TIME, file_exports, file_ingest, service_extracts, streams
 from clubflow.sinks.exports import export_csv, export_files, export_parquet, export_xml
 from clubflow.sources.csv_files import CsvFormat, csv_records, read_standard_csv, replace_across
+from clubflow.sources.csv_splits import split_large_files
 from clubflow.sources.files import list_files
 from clubflow.sources.tables import SCHEMAS, TICKET_COLUMNS
 from clubflow.sources.workbooks import workbook_rows
@@ -260,6 +262,21 @@ def test_odd_csv_files(spark):
     )
 
 
+@pytest.mark.parametrize("block_bytes", [37, 400])
+def test_splitting_large_csv_files_changes_no_record(spark, tmp_path, block_bytes):
+    chance = random.Random(block_bytes)
+    pieces = [b"a", b"\xe9", b"|~|", b"|~|", b'"', b'\\"', b"\n", b"\r\n", b"1|~|2\n", b'3|~|"x\ny"\n']
+    header = b'a "title\n\n"first\nname"|~|b\n'
+    files = {f"{n}.csv": header + b"".join(chance.choices(pieces, k=n * 100)) for n in range(4)}
+    files["long field.csv"] = header + b'1|~|"' + b"line\n" * 200 + b'"\n2|~|end'
+    files["small.csv"] = b"title\nb\n5"
+    dialect = CsvFormat("cp1252", file_ingest.MERCH_FORMAT.replacements, skip_lines=1)
+    listing, columns = list_files(spark, write_files(tmp_path, files)), {"first\nname": "string", "b": "string"}
+    split = split_large_files(listing, dialect, block_bytes)
+    assert split.count() > len(files)
+    assert bag(csv_records(split, columns, dialect)) == bag(csv_records(listing.drop("n_bytes"), columns, dialect))
+
+
 def test_odd_xml_files(spark, warehouse, tmp_path):
     files = {
         "suites/named.xml": b"""<all xmlns="urn:x"><one><suite> 007 </suite><guests>many</guests>

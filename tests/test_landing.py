@@ -16,6 +16,7 @@ import pytest
 
 from clubflow import transport
 from clubflow.operators.nested import explode_records, read_records
+from clubflow.plans.fetching import daily_pulls, ticket_pulls
 from clubflow.sources.api.catalogue import FEEDS
 from clubflow.sources.api.landing import Fetcher, download
 from clubflow.sources.api.pulls import report_runs, whole_pulls
@@ -144,11 +145,19 @@ def test_all_tasks_together_keep_to_a_services_quota(spark, tmp_path):
 
 
 def test_a_ticket_feed_goes_on_from_a_saved_cursor(spark, tmp_path):
-    pulls = frame(spark, "source string, request_key string, page_token string", [("ticket_sales", "main", "4")])
+    saved = [("main", "sales", "4", "caught_up"), ("other", "sales", None, "loop")]
+    pulls = ticket_pulls(frame(spark, "box_office string, endpoint string, resume_cursor string, state string", saved))
     pages = as_ticket_pages(fetcher(serve).land(pulls, str(tmp_path / "pages")))
     assert bag(pages.select("box_office", "endpoint", "request_cursor")) == bag([("main", "sales", "4"), ("main", "sales", "5")])
 
 
+def test_a_daily_feed_is_asked_once_for_each_day(spark, tmp_path):
+    pulls = daily_pulls(pulls_of(spark, "wifi_visitors"), date(2024, 3, 9), date(2024, 3, 11))
+    echo = fetcher(lambda request: ok({"data": {"visitors": [request.params["from"]]}}))
+    pages = whole_pulls(echo.land(pulls, str(tmp_path / "pages")), FEEDS["wifi_visitors"]).pages
+    assert values(pages, "records") == [["20240309"], ["20240310"], ["20240311"]]
+
+
 def test_a_report_is_started_polled_and_fetched(spark, tmp_path):
     def reports(request):
         if request.method == "POST":

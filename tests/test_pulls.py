@@ -218,3 +218,10 @@ def test_undeclared_records_agree_with_pandas(spark):
     expected = pd.json_normalize(reports, ["mediums", "channels"], ["day", ["mediums", "medium"]], sep="_")
     own = found.drop("request_key", "request_date", "page_id")
     assert own.toArrow().to_pylist() == expected.rename(columns={"tag": "tag_column"}).to_dict("records")
+
+
+def test_inferring_a_feed_gives_the_values_that_declaring_it_does(spark, data_dir):
+    declared = service_extracts.stock_items_extract(spark, data_dir).drop("record_no")
+    inferred = service_extracts.undeclared_feed_extract(spark, data_dir)
+    assert set(inferred.columns) - set(declared.columns) == {"allergens"}
+    assert bag(inferred.select(*(inferred[name].cast(kind) for name, kind in declared.dtypes))) == bag(declared)

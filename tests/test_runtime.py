@@ -11,8 +11,8 @@ from clubflow import cli, storage
 from clubflow.operators.enrichment import AnswerStore
 from clubflow.plans import fan_reports, game_reports, page_reports, run_reports, ticket_feeds
 from clubflow.session import run_together, session_settings
-from clubflow.sinks.bulk_jobs import BulkJobReceiver
 from clubflow.sinks.outbox import Destination
+from clubflow.sinks.receivers import BulkJobReceiver
 from clubflow.sources.api.landing import Fetcher
 from clubflow.transport import HttpTransport
 from tests.helpers import plan_of, values
@@ -23,6 +23,14 @@ def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_the_intermediate_results_of_a_block_are_removed_after_it(spark):
+    [earlier] = storage.materialize(spark.range(1, numPartitions=1)).inputFiles()
+    with storage.removing_intermediate_results():
+        [inside] = storage.materialize(spark.range(1, numPartitions=1)).inputFiles()
+        assert storage.exists(inside)
+    assert storage.exists(earlier) and not storage.exists(inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -79,5 +87,7 @@ def test_command_line(spark, small_data_dir, tmp_path, capsys):
     assert (tmp_path / "20260102-contacts-csv").is_dir()
     cli.main(["run", "game_timeline", small_data_dir, "--output", str(tmp_path / "games")], spark)
     assert "puck_drop" in spark.read.parquet(str(tmp_path / "games")).columns
+    cli.main(["run", "member_app_delivery", small_data_dir, "--outbox", str(tmp_path / "outbox")], spark)
+    assert sorted(path.name for path in (tmp_path / "outbox").iterdir()) == ["payloads", "receipts"]
     with pytest.raises(SystemExit):
         cli.main(["run", "game_timeline", small_data_dir, "--folder", "unused"], spark)

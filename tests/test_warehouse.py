@@ -79,6 +79,8 @@ def test_versions_from_an_earlier_run_are_never_removed(spark, tmp_path):
         later.upsert("t", ids(spark, key), ["id"])
     assert values(later.table("t"), "id") == [1, 2, 3, 11, 12]
     assert earlier_files <= set(data_files(later.location))
+    unused = [folder.rpartition("/")[2] for folder in later.unused_folders("t")]
+    assert len(unused) == 2 and not any(name in file for name in unused for file in later.table("t").inputFiles())
     with pytest.raises(RuntimeError, match="persistent catalog"):
         Warehouse(spark, location, unique_name("forgetful"))
 
