@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 # The words that the SQL warehouse reserves, and so refuses as column names.
 RESERVED_WORDS = frozenset(
     """
-    aes128 aes256 all allowoverwrite analyse analyze and any array as asc authorization az64
-    backup between binary blanksasnull both bytedict bzip2 case cast check collate column connect
-    constraint create credentials cross current_date current_time current_timestamp current_user
-    current_user_id default deferrable deflate defrag delta delta32k desc disable distinct do else
-    emptyasnull enable encode encrypt encryption end except explicit false for foreign freeze from
-    full globaldict256 globaldict64k grant group gzip having identity ignore ilike in initially
-    inner intersect interval into is isnull join language leading left like limit localtime
-    localtimestamp lun luns lzo lzop minus mostly16 mostly32 mostly8 natural new not notnull null
-    nulls off offline offset oid old on only open or order outer overlaps parallel partition
-    percent permissions pivot placing primary raw readratio recover references rejectlog resort
-    respect restore right select session_user similar snapshot some start sysdate system table tag
-    tdes text255 text32k then timestamp to top trailing true truncatecolumns union unique unnest
-    unpivot user using verbose wallet when where with without
+    AES128 AES256 ALL ALLOWOVERWRITE ANALYSE ANALYZE AND ANY ARRAY AS ASC AUTHORIZATION AZ64
+    BACKUP BETWEEN BINARY BLANKSASNULL BOTH BYTEDICT BZIP2 CASE CAST CHECK COLLATE COLUMN CONNECT
+    CONSTRAINT CREATE CREDENTIALS CROSS CURRENT_DATE CURRENT_TIME CURRENT_TIMESTAMP CURRENT_USER
+    CURRENT_USER_ID DEFAULT DEFERRABLE DEFLATE DEFRAG DELTA DELTA32K DESC DISABLE DISTINCT DO ELSE
+    EMPTYASNULL ENABLE ENCODE ENCRYPT ENCRYPTION END EXCEPT EXPLICIT FALSE FOR FOREIGN FREEZE FROM
+    FULL GLOBALDICT256 GLOBALDICT64K GRANT GROUP GZIP HAVING IDENTITY IGNORE ILIKE IN INITIALLY
+    INNER INTERSECT INTERVAL INTO IS ISNULL JOIN LANGUAGE LEADING LEFT LIKE LIMIT LOCALTIME
+    LOCALTIMESTAMP LUN LUNS LZO LZOP MINUS MOSTLY16 MOSTLY32 MOSTLY8 NATURAL NEW NOT NOTNULL NULL
+    NULLS OFF OFFLINE OFFSET OID OLD ON ONLY OPEN OR ORDER OUTER OVERLAPS PARALLEL PARTITION
+    PERCENT PERMISSIONS PIVOT PLACING PRIMARY RAW READRATIO RECOVER REFERENCES REJECTLOG RESORT
+    RESPECT RESTORE RIGHT SELECT SESSION_USER SIMILAR SNAPSHOT SOME START SYSDATE SYSTEM TABLE TAG
+    TDES TEXT255 TEXT32K THEN TIMESTAMP TO TOP TRAILING TRUE TRUNCATECOLUMNS UNION UNIQUE UNNEST
+    UNPIVOT USER USING VERBOSE WALLET WHEN WHERE WITH WITHOUT
     """.split()
 )
 RESERVED_SUFFIX = "_column"
@@ -38,9 +38,7 @@ def column(name: str) -> Column:
 
 def clean_field_name(name: Column) -> Column:
     """Remove one leading underscore, or else all double quotes, never both."""
-    return F.when(name.startswith("_"), F.substr(name, F.lit(2))).otherwise(
-        F.replace(name, F.lit('"'))
-    )
+    return F.when(name.startswith("_"), F.substr(name, F.lit(2))).otherwise(F.replace(name, F.lit('"')))
 
 
 def name_verdict(name: Column, reserved: Collection[str] = RESERVED_WORDS) -> Column:

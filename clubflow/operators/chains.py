@@ -75,9 +75,7 @@ def _walk_in_tasks(links: DataFrame, chain: Sequence[str]) -> DataFrame:
 
 
 def _walk_by_doubling(links: DataFrame, chain: Sequence[str], link_id: str) -> DataFrame:
-    successors = links.select(
-        *chain, F.col("token").alias("next_token"), F.col(link_id).alias("_successor")
-    )
+    successors = links.select(*chain, F.col("token").alias("next_token"), F.col(link_id).alias("_successor"))
     linked = materialize(
         join_nulls_equal(links, successors, [*chain, "next_token"], "left").withColumn(
             "_successor", F.when(~F.col("is_last"), F.col("_successor"))

@@ -99,9 +99,7 @@ def rename_columns(rows: DataFrame, rename: Callable[[str], str]) -> DataFrame:
 
 def clean_column_names(rows: DataFrame) -> DataFrame:
     """Remove one leading underscore, or else all double quotes. Of equal names the last wins."""
-    sources = {
-        name[1:] if name.startswith("_") else name.replace('"', ""): name for name in rows.columns
-    }
+    sources = {name[1:] if name.startswith("_") else name.replace('"', ""): name for name in rows.columns}
     return rows.select(*(column(source).alias(name) for name, source in sources.items()))
 
 
@@ -111,9 +109,7 @@ def rename_reserved(rows: DataFrame, reserved: Collection[str] = RESERVED_WORDS)
     return rename_columns(rows, lambda name: name + RESERVED_SUFFIX * (name.lower() in words))
 
 
-def require_storable_names(
-    rows: DataFrame, reserved: Collection[str] = RESERVED_WORDS
-) -> DataFrame:
+def require_storable_names(rows: DataFrame, reserved: Collection[str] = RESERVED_WORDS) -> DataFrame:
     """Raise if a column name is reserved, in any case, or holds white space."""
     words = {word.lower() for word in reserved}
     refused = [name for name in rows.columns if name.lower() in words or re.search(r"\s", name)]
@@ -122,9 +118,7 @@ def require_storable_names(
     return rows
 
 
-def storable_names(
-    keys: Iterable[str], suffix: str = "", taken: Collection[str] = ()
-) -> dict[str, str]:
+def storable_names(keys: Iterable[str], suffix: str = "", taken: Collection[str] = ()) -> dict[str, str]:
     """A distinct, storable column name for each key that was found in data.
 
     A key that needs no change has the first claim on its name; others are numbered if they clash.
@@ -132,7 +126,7 @@ def storable_names(
 
     def plain(key: str) -> str:
         name = (re.sub(r"\W+", "_", key).lower() + suffix) or "unnamed"
-        return name + RESERVED_SUFFIX if name in RESERVED_WORDS else name
+        return name + RESERVED_SUFFIX if name.upper() in RESERVED_WORDS else name
 
     names, used = {}, {name.lower() for name in taken}
     for key in sorted(set(keys), key=lambda key: (plain(key) != key + suffix, key)):

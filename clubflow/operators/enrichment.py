@@ -67,7 +67,8 @@ class AnswerStore:
     def with_answers(self, rows: DataFrame, question: Column) -> DataFrame:
         """Add `answer` and `error`. Both are null for a null question, else exactly one is."""
         spark = rows.sparkSession
-        folder, question_id = qualified(spark, self.folder), F.unhex(F.sha2(question, 256))
+        folder = qualified(spark, self.folder)
+        question_id = F.unhex(F.sha2(question, 256))
         known = read_if_present(spark, folder, _ANSWER_SCHEMA)
         if self.retry_failed:
             known = known.where("error IS NULL")
@@ -100,13 +101,16 @@ class AnswerStore:
     def _ask_all(self, questions: Iterator[dict]) -> Iterator[tuple]:
         pacer = Pacer(self.quota)
         for row in questions:
-            for attempt in self.retry:
-                pacer.wait()
-                try:
-                    answer, error = self.client(row["question"]), "the model gave no answer"
-                except Exception as failure:
-                    answer, error = None, f"{type(failure).__name__}: {failure}"
-                if answer is not None:
-                    error = None
-                    break
-            yield row["_question_id"], answer, error, attempt
+            yield row["_question_id"], *self._ask(row["question"], pacer)
+
+    def _ask(self, question: str, pacer: Pacer) -> tuple[str | None, str | None, int]:
+        """The answer or the last error, and the number of attempts."""
+        for attempt in self.retry:
+            pacer.wait()
+            try:
+                if (answer := self.client(question)) is not None:
+                    return answer, None, attempt
+                error = "the model gave no answer"
+            except Exception as failure:
+                error = f"{type(failure).__name__}: {failure}"
+        return None, error, attempt

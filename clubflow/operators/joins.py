@@ -21,9 +21,7 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], **values: Column) -> Data
     return grouped.select("_key.*", *values)
 
 
-def join_nulls_equal(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named keys in which null matches null."""
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]

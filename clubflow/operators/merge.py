@@ -41,16 +41,12 @@ def upsert(
     return delete_matching_keys(target, staged, keys).union(added.to(target.schema.toNullable()))
 
 
-def since_mark(
-    source: DataFrame, target: DataFrame, group: str, clock: str, record_id: str
-) -> DataFrame:
+def since_mark(source: DataFrame, target: DataFrame, group: str, clock: str, record_id: str) -> DataFrame:
     """The source rows that the target lacks, from each group's high-water `mark` on.
 
     The mark is the group's greatest `clock` value in the target. Rows at the mark pass, because
     more of them can arrive after a load; `record_id` keeps the loaded ones from coming twice.
     """
     marks = lookup_table(target, [group], mark=F.max(clock))
-    recent = source.join(marks, group, "left").where(
-        F.col("mark").isNull() | (F.col(clock) >= F.col("mark"))
-    )
+    recent = source.join(marks, group, "left").where(F.col("mark").isNull() | (F.col(clock) >= F.col("mark")))
     return delete_matching_keys(recent, target, [record_id])

@@ -118,9 +118,7 @@ def widen_map(
     return wide.withColumn(entries, F.map_filter(values, lambda key, _: ~key.isin(*names))), names
 
 
-def zip_headers(
-    rows: DataFrame, headers: Column, values: Column, wanted: Mapping[str, str]
-) -> DataFrame:
+def zip_headers(rows: DataFrame, headers: Column, values: Column, wanted: Mapping[str, str]) -> DataFrame:
     """Add columns that take their value from the place of their header.
 
     `wanted` gives the header of each new column. Of equal headers the last with a value wins.

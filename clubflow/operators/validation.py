@@ -48,10 +48,6 @@ class Model:
     optional: Collection[str] = ()
     strict: bool = False
 
-    @property
-    def ddl(self) -> str:
-        return ", ".join(f"{quoted(name)} {kind}" for name, kind in self.columns.items())
-
     def with_columns(self, **columns: str) -> "Model":
         return replace(self, columns={**self.columns, **columns})
 
@@ -104,9 +100,7 @@ class Model:
             parts.append(totals.unpivot("n_rows", None, "check_name", "n_failed"))
         if not parts:
             return no_rows(rows.sparkSession, _REPORT_SCHEMA)
-        return union_by_name(parts).selectExpr(
-            "check_name", "n_rows", "n_failed", "n_failed = 0 AS passed"
-        )
+        return union_by_name(parts).selectExpr("check_name", "n_rows", "n_failed", "n_failed = 0 AS passed")
 
     def validate(self, rows: DataFrame) -> DataFrame:
         """Check every row and raise on any violation."""
@@ -123,7 +117,7 @@ class Model:
         return self.finish_validation(stored, n_failed)
 
     def finish_validation(self, stored: DataFrame, measured: Mapping[str, int]) -> DataFrame:
-        """Judge the `failure_counts` that were gathered during a write, and check uniqueness."""
+        """Act on the `failure_counts` that were gathered during a write, and check uniqueness."""
         raise_on_failures({check: measured[check] for check in self.checks})
         return replace(self, checks={}).validate(stored)
 

@@ -105,9 +105,7 @@ def marketing_items_delivery(
     return items.selectExpr("batch_no", "row_no AS item_no", "item.*")
 
 
-def member_app_delivery(
-    spark: SparkSession, data_dir: str, *, outbox: Outbox | None = None
-) -> DataFrame:
+def member_app_delivery(spark: SparkSession, data_dir: str, *, outbox: Outbox | None = None) -> DataFrame:
     """Send every contact, with their service agent, to the fan app. Returns one row per batch."""
     members = read_table(spark, data_dir, "fan_contacts").select(
         "account_id", "email", "first_name", "last_name", *AGENT_FIELDS
@@ -122,9 +120,7 @@ def member_app_delivery(
     )
 
 
-def group_list_delivery(
-    spark: SparkSession, data_dir: str, *, outbox: Outbox | None = None
-) -> DataFrame:
+def group_list_delivery(spark: SparkSession, data_dir: str, *, outbox: Outbox | None = None) -> DataFrame:
     """Send the addresses of each group's current members to the fan app."""
     contacts = read_table(spark, data_dir, "fan_contacts").where("email != ''")
     members = (
@@ -230,9 +226,7 @@ def change_event_publish(
     spark: SparkSession, data_dir: str, *, outbox: SequenceOutbox | None = None
 ) -> DataFrame:
     """Publish each account's ticket changes in order, up to the first that is refused."""
-    outbox = outbox or SequenceOutbox(
-        spark, new_folder(spark, "outbox"), Destination(refuse_without_sale_id)
-    )
+    outbox = outbox or SequenceOutbox(spark, new_folder(spark, "outbox"), Destination(refuse_without_sale_id))
     events = read_table(spark, data_dir, "ticket_updates").select(
         "change_id",
         "account_id",

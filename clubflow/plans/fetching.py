@@ -24,7 +24,8 @@ def outstanding_pulls(
     These are days missing from a daily feed, orders without all their lines, listed forms without all
     their submissions, and finished reports whose file has not been downloaded.
     """
-    pages, submissions = read_table(spark, data_dir, "vendor_pages"), FEEDS["form_submissions"]
+    pages = read_table(spark, data_dir, "vendor_pages")
+    submissions = FEEDS["form_submissions"]
     whole_forms = numbered_report(parse_pages(pages, submissions), submissions).where(f"state = '{COMPLETE}'")
     forms = listed_forms(pages, skip_forms).select("request_key").distinct()
     urls = report_runs(pages, FEEDS["payout_runs"]).selectExpr("file_url AS request_key").dropna().distinct()

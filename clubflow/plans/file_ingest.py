@@ -56,16 +56,12 @@ def _restore(spark: SparkSession, data_dir: str, below: str = "") -> str:
     return export_files(archived, new_folder(spark, "transfer"))
 
 
-def _files(
-    spark: SparkSession, data_dir: str, folder: str | None, below: str, ending: str = ""
-) -> DataFrame:
+def _files(spark: SparkSession, data_dir: str, folder: str | None, below: str, ending: str = "") -> DataFrame:
     files = list_files(spark, folder or _restore(spark, data_dir, below), below=below)
     return files.where(F.col("file_path").endswith(ending))
 
 
-def _store(
-    warehouse: Warehouse | None, table: str, records: DataFrame, columns: dict[str, str]
-) -> DataFrame:
+def _store(warehouse: Warehouse | None, table: str, records: DataFrame, columns: dict[str, str]) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(records.sparkSession)
     model = Model({"file_path": "string", **columns})
     details = [name for name in ("file_path", "problem", "raw_fields") if name in records.columns]
@@ -144,9 +140,7 @@ def staged_folder_copy(
         lambda: _files(spark, data_dir, folder, "staging/"),
         lambda: with_tickets(spark, data_dir, warehouse),
     )
-    loads = files.where("file_path LIKE '%/%/%'").withColumn(
-        "load", F.substring_index("file_path", "/", 2)
-    )
+    loads = files.where("file_path LIKE '%/%/%'").withColumn("load", F.substring_index("file_path", "/", 2))
     copy_loads(warehouse, "tickets", loads)
     return warehouse.table("tickets")
 

@@ -24,9 +24,7 @@ COMMON_RESERVED_WORDS = tuple(
 )
 
 
-def page_triage(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
-) -> DataFrame:
+def page_triage(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Sort all responses into `usable_pages` and `rejected_pages`, and give each one's verdict.
 
     A request has at most one usable page, its latest good answer; a later failure does not count.
@@ -35,11 +33,11 @@ def page_triage(
     pages = read_table(spark, data_dir, "vendor_pages")
     file_sources = [source for source, feed in FEEDS.items() if not feed.is_json]
     rejects = page_verdicts(pages, expects_json=~F.col("source").isin(file_sources))
-    judged = pages.join(rejects, "page_id", "left").fillna({"verdict": "usable"})
+    tested = pages.join(rejects, "page_id", "left").fillna({"verdict": "usable"})
     warehouse.replace_several(
-        judged,
+        tested,
         F.expr("if(verdict = 'usable', 'usable_pages', 'rejected_pages')"),
-        {"usable_pages": judged.columns, "rejected_pages": judged.columns},
+        {"usable_pages": tested.columns, "rejected_pages": tested.columns},
     )
     stored = warehouse.table("usable_pages").union(warehouse.table("rejected_pages"))
     return stored.select("page_id", "source", "verdict")
@@ -138,7 +136,8 @@ def backfill_window_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known orders whose product lines are not complete, and the page to ask for next."""
-    pages, feed = read_table(spark, data_dir, "vendor_pages"), FEEDS["shop_order_products"]
+    pages = read_table(spark, data_dir, "vendor_pages")
+    feed = FEEDS["shop_order_products"]
     progress = numbered_report(parse_pages(pages, feed), feed)
     return (
         known_orders(pages)

@@ -100,9 +100,7 @@ def warehouse_type_check(
     return width_report(rows, warehouse_types(rows, wide, overrides))
 
 
-def sample_validation(
-    spark: SparkSession, data_dir: str, *, size: int = 1000, seed: int = 0
-) -> DataFrame:
+def sample_validation(spark: SparkSession, data_dir: str, *, size: int = 1000, seed: int = 0) -> DataFrame:
     """Estimate from a sample how complete the contacts are, as a quick look before a full load."""
     contacts = CONTACT_COMPLETENESS.project(read_table(spark, data_dir, "fan_contacts"))
     return CONTACT_COMPLETENESS.report(draw_sample(contacts, "account_id", size, seed)).selectExpr(

@@ -543,8 +543,8 @@ def dashboard_group_users_extract(
     # An object with a message can be a record here, as any other object can.
     reason = F.nullif(response_problem(F.lit(True)), F.lit("error_body")).alias("reason")
     responses = _pages(spark, data_dir).where("source = 'dashboard_groups'")
-    judged = materialize(responses.select("request_key", "page_id", "status", "body", reason))
-    usable = judged.where("reason IS NULL").select("request_key", "page_id", "body")
+    tested = materialize(responses.select("request_key", "page_id", "status", "body", reason))
+    usable = tested.where("reason IS NULL").select("request_key", "page_id", "body")
     pages = find_records(latest_per_key(usable, ["request_key"], ["page_id"])).withColumn(
         "names_groups",
         F.expr("exists(records, record -> array_contains(json_object_keys(record), 'group_id'))"),
@@ -557,6 +557,6 @@ def dashboard_group_users_extract(
     run_together(
         spark,
         lambda: warehouse.replace("group_users", model.project(users), model),
-        lambda: warehouse.replace("group_users_rejected_pages", judged.where("reason IS NOT NULL")),
+        lambda: warehouse.replace("group_users_rejected_pages", tested.where("reason IS NOT NULL")),
     )
     return warehouse.table("group_users")

@@ -68,7 +68,12 @@ def until_no_content(source: str) -> str:
 
 
 def _chained(
-    source: str, array: str, following: str, is_last: str, first: str = "NULL", day: str = "1"
+    source: str,
+    array: str,
+    following: str,
+    is_last: str = "following IS NULL",
+    first: str = "NULL",
+    day: str = "1",
 ) -> str:
     return f"""RECURSIVE {_answers(source, array, f"{day}, page_token")},
     links AS (
@@ -180,7 +185,7 @@ FAN_PROFILES_EXTRACT = f"""
 """
 
 SOCIAL_POSTS_EXTRACT = f"""
-    WITH {_chained("social_posts", "$.posts", "doc ->> '$.next_page'", "following IS NULL", day="request_date")}
+    WITH {_chained("social_posts", "$.posts", "doc ->> '$.next_page'", day="request_date")}
     SELECT request_key, page_id, page_seq, record_no, request_date, {_field("id", "BIGINT")},
            {_field("medium")}, {_field("text")}, {_field("engagement.likes", "BIGINT")},
            {_field("engagement.shares", "BIGINT")}
@@ -190,7 +195,7 @@ SOCIAL_POSTS_EXTRACT = f"""
 _NEXT_LINK = """nullif(regexp_extract(headers.link, '<([^>]*)>; *rel="next"', 1), '')"""
 
 JOB_APPLICATIONS_EXTRACT = f"""
-    WITH {_chained("job_applications", "$", _NEXT_LINK, "following IS NULL")}
+    WITH {_chained("job_applications", "$", _NEXT_LINK)}
     SELECT request_key, page_id, page_seq, record_no, {_field("id", "BIGINT")}, {_field("status")},
            {_field("job.title")}
     FROM records
@@ -203,7 +208,7 @@ def _first_answer(name: str) -> str:
 
 
 AD_LEADS_EXTRACT = f"""
-    WITH {_chained("ad_leads", "$.data", "doc ->> '$.paging.next'", "following IS NULL")}
+    WITH {_chained("ad_leads", "$.data", "doc ->> '$.paging.next'")}
     SELECT request_key, page_id, page_seq, record_no, {_field("id")},
            timezone('UTC', TRY_CAST(r ->> '$.created_time' AS TIMESTAMPTZ)) AS created_time,
            {_first_answer("email")}, {_first_answer("interest")}
@@ -261,8 +266,7 @@ SOCIAL_ASSETS_EXTRACT = f"""
 
 
 def _metric(header: str, name: str) -> str:
-    places = f"list_filter(range(1, len(texts) + 1), lambda i: names[i] = '{header}' AND texts[i] IS NOT NULL)"
-    return f"texts[{places}[-1]] AS {name}"
+    return f"list_filter(texts, lambda text, i: names[i] = '{header}' AND text IS NOT NULL)[-1] AS {name}"
 
 
 WEB_REPORT_EXTRACT = f"""

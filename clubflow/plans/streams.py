@@ -105,7 +105,8 @@ def keep_tickets_current(
 
 def ticket_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket table after a stream of changes with late rows, tombstones and replays."""
-    warehouse, ledger = Warehouse.scratch(spark), read_table(spark, data_dir, "ticket_ledger")
+    warehouse = Warehouse.scratch(spark)
+    ledger = read_table(spark, data_dir, "ticket_ledger")
     job = partial(keep_tickets_current, warehouse=warehouse, ledger=ledger)
     replay(read_table(spark, data_dir, "ticket_updates"), "change_id", warehouse.folder("replay"), job)
     return warehouse.table("tickets")
@@ -232,7 +233,8 @@ def count_admissions(
 
 def gate_scan_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions per game and quarter hour, with how many were in by then."""
-    warehouse, games = Warehouse.scratch(spark), read_table(spark, data_dir, "game_schedule")
+    warehouse = Warehouse.scratch(spark)
+    games = read_table(spark, data_dir, "game_schedule")
     job = partial(count_admissions, warehouse=warehouse, games=games)
     replay(read_table(spark, data_dir, "gate_scans"), "scan_id", warehouse.folder("replay"), job)
     so_far = F.sum("n_admitted").over(Window.partitionBy("product_id").orderBy("quarter_start"))

@@ -95,9 +95,7 @@ def _sale_records(parsed: DataFrame) -> DataFrame:
     return ticket_records(parsed, SALE_FIELDS).withColumnRenamed("id", "sale_id")
 
 
-def ticket_sales_sync(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
-) -> DataFrame:
+def ticket_sales_sync(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Bring the ticket table up to date from the sales feed: update, insert and delete.
 
     The table starts as the ledger. A run reads only the pages that no earlier run has applied, and
@@ -106,7 +104,7 @@ def ticket_sales_sync(
     last; a run that stops before that is simply repeated, with the same outcome.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    with warehouse.audit.operation("write", table="tickets") as outcome:
+    with warehouse.audit.operation("upsert", table="tickets") as outcome:
         pages = _pages(spark, data_dir, "sales")
         if warehouse.exists("sales_cursors"):
             pages = delete_matching_keys(pages, warehouse.table("sales_cursors"), ["page_id"])

@@ -83,9 +83,7 @@ TICKET_DETAILS = Model(
 )
 
 
-def _with_inputs(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, *names: str
-) -> Warehouse:
+def _with_inputs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, *names: str) -> Warehouse:
     warehouse = warehouse or Warehouse.scratch(spark)
     for name in names:
         warehouse.attach(name, table_path(data_dir, _INPUT_TABLES[name]))
@@ -119,9 +117,7 @@ def ticket_upsert_with_deletes(
     return warehouse.table("tickets")
 
 
-def ticket_first_fill(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
-) -> DataFrame:
+def ticket_first_fill(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Start `daily_tickets` anew in the ledger's shape, from the staged changes dated by day.
 
     The query's columns are matched by position, so neither their names nor their types have to agree.
@@ -252,9 +248,7 @@ def warehouse_statement_run(
     return warehouse.table("admissions")
 
 
-def audited_load_run(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
-) -> DataFrame:
+def audited_load_run(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Reload `tickets` in five logged steps, and return the log.
 
     The steps write the ledger, append the changes, count the sold tickets, copy in late files and

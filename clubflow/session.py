@@ -19,9 +19,7 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs give the same rows on any session."""
     builder = SparkSession.builder.appName("clubflow")
     if master:

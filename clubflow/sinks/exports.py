@@ -32,9 +32,7 @@ def dated_name(name: str, day: date) -> str:
 
 def _export(rows: DataFrame, folder: str, file_format: str, options: Mapping[str, str]) -> Written:
     folder = qualified(rows.sparkSession, folder)
-    return write_validated(
-        rows, folder, write=lambda frame: frame.write.save(folder, file_format, **options)
-    )
+    return write_validated(rows, folder, write=lambda frame: frame.write.save(folder, file_format, **options))
 
 
 def export_csv(rows: DataFrame, folder: str) -> Written:

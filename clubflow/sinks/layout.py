@@ -67,7 +67,9 @@ class KeyRanges(TableLayout):
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Share each range, and each hot key, among a few tasks. Rebalancing adds more if need be."""
-        lane = F.expr(f"pmod(xxhash64({quoted(self.key)}, spark_partition_id()), {_TASKS_PER_RANGE}) AS _lane")
+        lane = F.expr(
+            f"pmod(xxhash64({quoted(self.key)}, spark_partition_id()), {_TASKS_PER_RANGE}) AS _lane"
+        )
         return rows.select("*", self.range_no(), lane).hint("rebalance", PART_COLUMN, "_lane").drop("_lane")
 
     def write(self, arranged: DataFrame, folder: str, database: str) -> None:

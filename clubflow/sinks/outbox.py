@@ -68,7 +68,8 @@ class Destination:
         receipts = []
         for attempt in self.retry:
             pacer.wait()
-            sent_at, started = datetime.now(UTC).replace(tzinfo=None), time.perf_counter()
+            sent_at = datetime.now(UTC).replace(tzinfo=None)
+            started = time.perf_counter()
             response = answered(self.receiver, {**row, "idempotency_key": key})
             elapsed = time.perf_counter() - started
             outcome = (response.ok, response.status, response.error, response.text)
@@ -82,7 +83,9 @@ class Outbox:
     """The payloads and receipts of one delivery. Running it again means using the same folder."""
 
     def __init__(self, spark: SparkSession, folder: str, destination: Destination = Destination()):
-        self.spark, self.folder, self.destination = spark, qualified(spark, folder), destination
+        self.spark = spark
+        self.folder = qualified(spark, folder)
+        self.destination = destination
 
     def stage(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored payloads. `build` is called only if no earlier run has stored any."""

@@ -100,9 +100,7 @@ def member_payloads(members: DataFrame, key: str, size: int = MEMBERS_PER_BATCH)
     )
 
 
-def group_list_payloads(
-    members: DataFrame, order_by: Order, size: int = ADDRESSES_PER_BATCH
-) -> DataFrame:
+def group_list_payloads(members: DataFrame, order_by: Order, size: int = ADDRESSES_PER_BATCH) -> DataFrame:
     """`{"groupName", "emailAddresses"}` from the columns `group_name` and `email`."""
     return pack(
         assign_batches(members, size, order_by, ["group_name"]),

@@ -145,7 +145,8 @@ class TableStore:
         """Add rows that have exactly the table's columns, in any order. Creates a missing table."""
         if not self.exists(name):
             return self.replace(name, rows, model)
-        own, table = Model(dict(self.table(name).dtypes), strict=True), self.full_name(name)
+        own = Model(dict(self.table(name).dtypes), strict=True)
+        table = self.full_name(name)
         rows = own.project(own.require_schema(model.validate(rows) if model else rows))
         layout = self.layout(name) or TableLayout()
         # A table in key ranges has its partitions in the folders of several versions.
@@ -216,7 +217,12 @@ class TableStore:
 
     def unused_folders(self, name: str) -> list[str]:
         """The table's version folders that no table reads any more, for a retention job to remove."""
-        read = {part for table in self.names() for file in self.table(table).inputFiles() for part in file.split("/")}
+        read = {
+            part
+            for table in self.names()
+            for file in self.table(table).inputFiles()
+            for part in file.split("/")
+        }
         stored = {path.partition("/")[0] for path in data_files(self._versions(name))}
         return [f"{self._versions(name)}/{version}" for version in sorted(stored - read)]
 

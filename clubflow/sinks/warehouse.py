@@ -105,7 +105,8 @@ class Warehouse(TableStore):
             result = self.sql(text, args)
             folder = self.folder(unique_name("unload")) if unload else stage_folder(self.spark)
             written = write_validated(result, folder, model)
-            outcome.n_rows, outcome.written = written.n_rows, written if unload else None
+            outcome.n_rows = written.n_rows
+            outcome.written = written if unload else None
             if not unload:
                 return self.spark.read.schema(result.schema).parquet(folder)
             stored = self.spark.read.parquet(folder)

@@ -81,7 +81,8 @@ class Feed:
         if self.params_in == "json":
             body, content_type = json.dumps(params), "application/json"
         else:
-            body, content_type = urlencode(params, doseq=True), "application/x-www-form-urlencoded"
+            body = urlencode(params, doseq=True)
+            content_type = "application/x-www-form-urlencoded"
         return Request(self.method, url, paging, body, {"Content-Type": content_type}, context)
 
     def _filled_params(self, key: str, day: date | None) -> dict[str, object]:

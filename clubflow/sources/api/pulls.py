@@ -56,9 +56,7 @@ def response_problem(expects_json: Column) -> Column:
     )
 
 
-def parse_pages(
-    pages: DataFrame, feed: Feed, envelope: Mapping[str, DataType] | None = None
-) -> DataFrame:
+def parse_pages(pages: DataFrame, feed: Feed, envelope: Mapping[str, DataType] | None = None) -> DataFrame:
     """The feed's responses, with `body` replaced by what it holds.
 
     That is: whether it is `usable`, its `records` as JSON texts, `n_records`, and an `envelope`
@@ -94,7 +92,7 @@ def parse_pages(
 
 
 def all_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Every `record` of every good response of several feeds, in one scan and without judging pulls."""
+    """Every `record` of every good response of several feeds, in one scan. Pulls need not be whole."""
     arrays = []
     for feed in feeds:
         root = parse_document(F.col("body"), {feed.records: TEXTS})["root"]
@@ -118,22 +116,22 @@ def whole_pulls(
     envelope: Mapping[str, DataType] | None = None,
     start_tokens: DataFrame | None = None,
 ) -> Pulls:
-    """Judge every pull of the feed. One with a page missing contributes no pages at all.
+    """Assess every pull of the feed. One with a page missing contributes no pages at all.
 
     `start_tokens` names, by pull, a `start_token` at which its chain begins instead of the usual.
     """
     parsed = materialize(parse_pages(pages, feed, envelope))
     if isinstance(feed.paging, Chained):
-        return _judge_chains(parsed, feed, start_tokens)
-    return _judge_numbered(parsed, feed)
+        return _assess_chains(parsed, feed, start_tokens)
+    return _assess_numbered(parsed, feed)
 
 
 def numbered_report(parsed: DataFrame, feed: Feed) -> DataFrame:
     """Per pull of parsed pages: `state`, `last_page`, `first_missing` and what was tried."""
-    return _judge_numbered(parsed, feed).report
+    return _assess_numbered(parsed, feed).report
 
 
-def _judge_numbered(parsed: DataFrame, feed: Feed) -> Pulls:
+def _assess_numbered(parsed: DataFrame, feed: Feed) -> Pulls:
     """Find each pull's first missing page with two aggregates, however long the pull.
 
     Every usable page vouches for its own place and asks for the next, and every response asks for
@@ -178,7 +176,7 @@ def _judge_numbered(parsed: DataFrame, feed: Feed) -> Pulls:
     return Pulls(parsed, pages, report)
 
 
-def _judge_chains(parsed: DataFrame, feed: Feed, start_tokens: DataFrame | None) -> Pulls:
+def _assess_chains(parsed: DataFrame, feed: Feed, start_tokens: DataFrame | None) -> Pulls:
     key, paging = feed.pull_key, feed.paging
     answers = parsed.where("usable").select(
         *key,
@@ -187,7 +185,8 @@ def _judge_chains(parsed: DataFrame, feed: Feed, start_tokens: DataFrame | None)
         paging.next_token().alias("next_token"),
         paging.is_last().alias("is_last"),
     )
-    links, start = latest_per_key(answers, [*key, "token"], ["page_id"]), F.lit(paging.first.token)
+    links = latest_per_key(answers, [*key, "token"], ["page_id"])
+    start = F.lit(paging.first.token)
     if start_tokens is not None:
         links = join_nulls_equal(links, start_tokens.select(*key, "start_token"), key, "left")
         start = F.coalesce("start_token", start)
@@ -214,10 +213,10 @@ def _judge_chains(parsed: DataFrame, feed: Feed, start_tokens: DataFrame | None)
 
 def page_verdicts(pages: DataFrame, expects_json: Column) -> DataFrame:
     """`page_id` and `verdict` of the responses to set aside: failures and superseded answers."""
-    judged = materialize(
+    tested = materialize(
         pages.select("page_id", *REQUEST_KEY, response_problem(expects_json).alias("verdict"))
     )
-    good = judged.where("verdict IS NULL")
+    good = tested.where("verdict IS NULL")
     repeated = (
         good.groupBy(*REQUEST_KEY)
         .agg(F.count("*").alias("n_answers"), F.max("page_id").alias("latest"))
@@ -228,7 +227,7 @@ def page_verdicts(pages: DataFrame, expects_json: Column) -> DataFrame:
         .where("page_id < latest")
         .selectExpr("page_id", "'superseded' AS verdict")
     )
-    return judged.where("verdict IS NOT NULL").select("page_id", "verdict").union(superseded)
+    return tested.where("verdict IS NOT NULL").select("page_id", "verdict").union(superseded)
 
 
 def report_runs(pages: DataFrame, feed: Feed) -> DataFrame:

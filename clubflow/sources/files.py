@@ -106,12 +106,12 @@ def open_file(file: dict) -> BinaryIO:
 
 def carried_schema(files: DataFrame) -> StructType:
     """The columns of a file table that are repeated on every row read from the file."""
-    return StructType([field for field in files.schema if field.name not in ("uri", "byte_ranges", "content")])
+    return StructType(
+        [field for field in files.schema if field.name not in ("uri", "byte_ranges", "content")]
+    )
 
 
-def read_each(
-    files: DataFrame, parse: Callable[[BinaryIO], Iterable[tuple]], schema: str
-) -> DataFrame:
+def read_each(files: DataFrame, parse: Callable[[BinaryIO], Iterable[tuple]], schema: str) -> DataFrame:
     """The rows that `parse` yields for each file, after the file's own columns."""
     carried = carried_schema(files)
     names = carried.names

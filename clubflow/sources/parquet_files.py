@@ -17,9 +17,7 @@ from clubflow.functions.names import quoted
 from clubflow.sources.files import carried_schema, open_file, read_each
 
 
-def check_parquet_files(
-    files: DataFrame, columns: Mapping[str, str], by_position: bool = False
-) -> DataFrame:
+def check_parquet_files(files: DataFrame, columns: Mapping[str, str], by_position: bool = False) -> DataFrame:
     """Decode every file in full, and add its `n_rows` and its `problem`, if it has one.
 
     By name, a file may lack columns or have more, but those it shares must be of the declared
@@ -56,9 +54,7 @@ def _spark_type(kind: pa.DataType) -> str:
         return str(kind)
 
 
-def parquet_rows(
-    files: DataFrame, columns: Mapping[str, str], by_position: bool = False
-) -> DataFrame:
+def parquet_rows(files: DataFrame, columns: Mapping[str, str], by_position: bool = False) -> DataFrame:
     """All rows of files that passed `check_parquet_files`. Rows stay in Arrow batches throughout."""
     carried = carried_schema(files)
     declared = StructType.fromDDL(", ".join(f"{quoted(n)} {kind}" for n, kind in columns.items()))

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -140,9 +139,7 @@ def data_files(folder: str) -> dict[str, int]:
     return {path: size for path, size in sizes.items() if not _HIDDEN.search(path)}
 
 
-def observed(
-    rows: DataFrame, action: Callable[[DataFrame], object], metrics: Mapping[str, Column]
-) -> dict:
+def observed(rows: DataFrame, action: Callable[[DataFrame], object], metrics: Mapping[str, Column]) -> dict:
     """Run `action` on the rows and return aggregates that were gathered in the same pass."""
     observation = Observation()
     action(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))

@@ -41,7 +41,9 @@ def test_reserved_names_are_renamed_unless_that_collides(spark):
 
 
 def test_keys_from_data_get_distinct_names():
-    names = columns.storable_names(["Rating", "rating", "seat.view", "seat view", "user", "", "id"], taken=["id"])
+    names = columns.storable_names(
+        ["Rating", "rating", "seat.view", "seat view", "user", "", "id"], taken=["id"]
+    )
     assert names["rating"] == "rating" and names["user"] == "user_column"
     assert len({*names.values(), "id"}) == 8
 
@@ -72,19 +74,25 @@ def test_projection_orders_drops_casts_and_fills(spark):
 
 
 def test_coercion_fails_on_a_value_that_does_not_fit(spark):
-    assert bag(PEOPLE.project(frame(spark, "id string", [("1",), (None,)]), coerce=True)) == bag([(1,), (None,)])
+    assert bag(
+        PEOPLE.project(frame(spark, "id string", [("1",), (None,)]), coerce=True)
+    ) == bag([(1,), (None,)])
     with pytest.raises(PySparkException, match="not a bigint"):
         PEOPLE.project(frame(spark, "id string", [("one",)]), coerce=True).collect()
 
 
 def test_schema_problems_are_all_named(spark):
-    with pytest.raises(ValidationError, match="id is int, not bigint; code is missing; extra is not expected"):
+    with pytest.raises(
+        ValidationError, match="id is int, not bigint; code is missing; extra is not expected"
+    ):
         Model({"id": "bigint", "code": "string"}, strict=True).require_schema(named(spark, "id", "extra"))
     Model({"id": "LONG"}).require_schema(spark.range(1))
 
 
 def test_report_validation_and_row_verdicts_agree(spark):
-    rows = frame(spark, "id bigint, code string", [(1, "a"), (1, "long"), (None, None), (None, "b"), (2, None)])
+    rows = frame(
+        spark, "id bigint, code string", [(1, "a"), (1, "long"), (None, None), (None, "b"), (2, None)]
+    )
     assert bag(PEOPLE.report(rows)) == bag(
         [("id_filled", 5, 2, False), ("code_short", 5, 1, False), ("id_unique", 5, 2, False)]
     )
@@ -131,11 +139,15 @@ def test_quarantined_contacts_stay_unchanged(spark, warehouse, tmp_path):
             (6, "email_format", "quarantine"),
         ]
     )
-    assert values(warehouse.table("quarantined_contacts"), "email") == sorted(c["email"] for c in contacts[1:])
+    assert values(warehouse.table("quarantined_contacts"), "email") == sorted(
+        c["email"] for c in contacts[1:]
+    )
 
 
 def test_widths_are_bytes_not_characters(spark):
-    rows = frame(spark, "n smallint, name string, notes string", [(1, "é" * 129, "é" * 129), (None, "", None)])
+    rows = frame(
+        spark, "n smallint, name string, notes string", [(1, "é" * 129, "é" * 129), (None, "", None)]
+    )
     assert bag(width_report(rows, warehouse_types(rows, wide=["notes"]))) == bag(
         [
             ("n", 1, "INT", 1, None, None),

@@ -24,11 +24,21 @@ def embedded_database():
 def test_a_divided_query_reads_every_row_once(spark, tmp_path):
     path, at = tmp_path / "crm.sqlite", datetime(2024, 3, 10, 2, 30, 0, 120)
     with closing(sqlite3.connect(path)) as connection, connection:
-        connection.execute("CREATE TABLE FANS (ID INTEGER, NAME TEXT, SPEND TEXT, OK BOOLEAN, SEEN TEXT, PHOTO BLOB)")
-        connection.executemany("INSERT INTO FANS VALUES (?, ' é', '1.50', 1, ?, x'00ff')", [(k, str(at)) for k in KEYS])
+        connection.execute(
+            "CREATE TABLE FANS (ID INTEGER, NAME TEXT, SPEND TEXT, OK BOOLEAN, SEEN TEXT, PHOTO BLOB)"
+        )
+        connection.executemany(
+            "INSERT INTO FANS VALUES (?, ' é', '1.50', 1, ?, x'00ff')", [(k, str(at)) for k in KEYS]
+        )
     kinds = ["bigint", "string", "decimal(18,2)", "boolean", "timestamp_ntz", "binary"]
     columns = dict(zip(["id", "name", "spend", "ok", "seen", "photo"], kinds))
-    read = partial(read_database, spark, partial(sqlite3.connect, f"file:{path}?mode=ro", uri=True), "SELECT * FROM FANS", "ID")
+    read = partial(
+        read_database,
+        spark,
+        partial(sqlite3.connect, f"file:{path}?mode=ro", uri=True),
+        "SELECT * FROM FANS",
+        "ID",
+    )
     fans = read(Model(columns), n_ranges=4)
     assert bag(fans) == bag((key, " é", Decimal("1.50"), True, at, b"\x00\xff") for key in KEYS)
     assert max(n for _, n in fans.groupBy("_metadata.file_name").count().collect()) < len(KEYS) / 3
@@ -37,7 +47,9 @@ def test_a_divided_query_reads_every_row_once(spark, tmp_path):
 
 
 def test_jdbc_round_trip(spark, embedded_database):
-    fans = frame(spark, "ID bigint, NAME string, SPEND decimal(18,2)", [(key, "é ", Decimal("1.50")) for key in KEYS])
+    fans = frame(
+        spark, "ID bigint, NAME string, SPEND decimal(18,2)", [(key, "é ", Decimal("1.50")) for key in KEYS]
+    )
     export_jdbc(fans, embedded_database, "FANS")
     read = read_jdbc(spark, embedded_database, "SELECT * FROM FANS", "ID", bounds=[7, 20, 7])
     assert read.columns == ["id", "name", "spend"] and bag(read) == bag(fans)

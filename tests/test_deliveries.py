@@ -67,11 +67,17 @@ def test_failures_are_retried_recorded_and_alone_sent_again(spark, outbox_with,
     first = outbox_with(troubled)
     with pytest.raises(DeliveryError, match="2 payloads"):
         first.deliver(lambda: item_payloads(rows, ["id"], "fans", "upsert", size=1))
-    assert Counter(values(first.receipts(), "error")) == {None: 2, "TimeoutError: timed out": 5, "status 400": 1}
+    assert Counter(values(first.receipts(), "error")) == {
+        None: 2,
+        "TimeoutError: timed out": 5,
+        "status 400": 1,
+    }
     for _ in range(2):
         outbox_with(JsonReceiver(service), quota=Quota(100, 1)).deliver(lambda: pytest.fail("built again"))
     url = "data/v1/async/dataextensions/key:fans/rows"
-    assert sorted(calls.entries(), key=str) == [["PUT", url, {"items": [{"id": n, "score": None}]}] for n in (1, 2)]
+    assert sorted(calls.entries(), key=str) == [
+        ["PUT", url, {"items": [{"id": n, "score": None}]}] for n in (1, 2)
+    ]
 
 
 def test_unknown_methods_and_operations_are_refused(spark):
@@ -109,7 +115,13 @@ def test_the_audience_receiver_sends_batch_and_session_as_form_fields():
 
 
 def test_the_marketing_receiver_waits_for_the_results_without_sending_twice():
-    bodies = [b'{"requestId": "r"}', b'{"requestStatus": "Pending"}', None, b'{"requestStatus": "Done"}', b"[]"]
+    bodies = [
+        b'{"requestId": "r"}',
+        b'{"requestStatus": "Pending"}',
+        None,
+        b'{"requestStatus": "Done"}',
+        b"[]",
+    ]
     asked = []
 
     def service(request):
@@ -139,16 +151,23 @@ def test_pieces_join_into_one_standard_csv_payload_per_part(spark):
     rows = notes(spark, 29)
     pieces = csv_pieces(rows, "id", BulkJob("Note", "insert", single_part_rows=20, piece_rows=3))
     parts = [list(csv.reader(io.StringIO(payload, newline=""))) for payload in whole_payloads(pieces)]
-    assert [len(part) - 1 for part in parts] == [4, 4, 4, 4, 4, 9] and all(part[0] == rows.columns for part in parts)
+    assert [len(part) - 1 for part in parts] == [4, 4, 4, 4, 4, 9] and all(
+        part[0] == rows.columns for part in parts
+    )
     times = ["2024-03-05T19:04:05.000120", "2024-03-05T19:04:05.000120+0000"]
-    expected = [[str(n), "#N/A" if note is None else note, "5.00", *times] for n, note in rows.select("id", "note").collect()]
+    expected = [
+        [str(n), "#N/A" if note is None else note, "5.00", *times]
+        for n, note in rows.select("id", "note").collect()
+    ]
     assert [record for part in parts for record in part[1:]] == expected
     numbered = [(p, r, *record) for p, part in enumerate(parts, 1) for r, record in enumerate(part) if r]
     assert bag(sent_rows(pieces, rows.columns)) == bag(numbered)
 
 
 def test_a_byte_limit_makes_as_many_parts_as_it_needs(spark):
-    payloads = whole_payloads(csv_pieces(spark.range(1000), "id", BulkJob("Note", "delete", max_part_bytes=300)))
+    payloads = whole_payloads(
+        csv_pieces(spark.range(1000), "id", BulkJob("Note", "delete", max_part_bytes=300))
+    )
     assert max(map(len, payloads)) <= 300
     assert [int(line) for payload in payloads for line in payload.split()[1:]] == list(range(1000))
 
@@ -167,9 +186,14 @@ def test_each_part_is_one_job_and_the_rejects_of_all_are_kept(spark, outbox_with
                 calls.add([request.method, job, request.body])
                 return Response(200, b'{"state": "UploadComplete"}')
             if request.url.endswith(job):
-                return Response(200, json.dumps({"state": "JobComplete" if own[-1][0] == "PATCH" else "Open"}).encode())
-            ids = [int(line) for entry in own if entry[0] == "PUT" for line in entry[2].split() if line != "id"]
-            failed, unprocessed = f"sf__Error,id\nlocked,{min(ids)}\n", f"id\n{max(ids)}\n"
+                return Response(
+                    200, json.dumps({"state": "JobComplete" if own[-1][0] == "PATCH" else "Open"}).encode()
+                )
+            ids = [
+                int(line) for entry in own if entry[0] == "PUT" for line in entry[2].split() if line != "id"
+            ]
+            failed = f"sf__Error,id\nlocked,{min(ids)}\n"
+            unprocessed = f"id\n{max(ids)}\n"
             return Response(200, (failed if "failed" in request.url else unprocessed).encode())
 
         return outbox_with(BulkJobReceiver(call, poll_seconds=0))
@@ -180,7 +204,11 @@ def test_each_part_is_one_job_and_the_rejects_of_all_are_kept(spark, outbox_with
     assert Counter(entry[0] for entry in calls.entries()) == {"open": 6, "PUT": 11, "PATCH": 5}
     deliver_bulk(crm(None), spark.range(12), "id", job)
     assert Counter(entry[0] for entry in calls.entries()) == {"open": 6, "PUT": 12, "PATCH": 6}
-    assert calls.entries()[0][1].items() >= {"object": "Contact", "operation": "upsert", "externalIdFieldName": "id"}.items()
+    assert calls.entries()[0][1].items() >= {
+        "object": "Contact",
+        "operation": "upsert",
+        "externalIdFieldName": "id",
+    }.items()
     assert bag(bulk_rejects(crm(None), ["id"]).drop("raw_fields")) == bag(
         (n // 2 + 1, *(("unprocessed", None) if n % 2 else ("failed", "locked")), str(n)) for n in range(12)
     )
@@ -196,7 +224,9 @@ def test_a_refusal_stops_its_own_sequence_across_waves_and_a_restart_goes_on(spa
 
     events = [(name, n, f"{name}{n}", f"{name}{n}") for name in "ab" for n in range(5, 0, -1)]
     queue = frame(spark, "sequence string, sequence_no bigint, payload_id string, payload string", events)
-    states = dict(refusing("a2").publish(lambda: queue, events_per_wave=3).select("payload", "state").collect())
+    states = dict(
+        refusing("a2").publish(lambda: queue, events_per_wave=3).select("payload", "state").collect()
+    )
     assert [states[f"a{n}"] for n in range(1, 6)] == ["sent", "failed", "not_sent", "not_sent", "not_sent"]
     assert {states[f"b{n}"] for n in range(1, 6)} == {"sent"}
 

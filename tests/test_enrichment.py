@@ -19,36 +19,55 @@ def test_each_prompt_is_asked_once_and_failures_keep_their_rows(spark, tmp_path)
         prompt = json.loads(request.body)["contents"][0]["parts"][0]["text"]
         calls.add(prompt)
         candidates = [{"content": {"parts": [{"text": text}]}} for text in (prompt.upper(), "second")]
-        return Response(500) if "bad" in prompt else Response(200, json.dumps({"candidates": candidates}).encode())
+        return Response(500 if "bad" in prompt else 200, json.dumps({"candidates": candidates}).encode())
 
-    contacts = [{"account_id": n, "notes": notes} for n, notes in enumerate(["ok", "ok", "bad", "bad", "", None])]
+    contacts = [
+        {"account_id": n, "notes": notes} for n, notes in enumerate(["ok", "ok", "bad", "bad", "", None])
+    ]
     data_dir = write_tables(tmp_path / "data", fan_contacts=contacts)
     answers = AnswerStore(TextModel(service, "small"), str(tmp_path / "answers"), Retry(5, 0))
     for _ in range(2):
         result = model_columns.generate_text_column(spark, data_dir, answers=answers)
-        outcomes = [("Summarise: ok", "SUMMARISE: OK", None), ("Summarise: bad", None, "ConnectionError: status 500")]
+        outcomes = [
+            ("Summarise: ok", "SUMMARISE: OK", None),
+            ("Summarise: bad", None, "ConnectionError: status 500"),
+        ]
         assert bag(result.drop("account_id")) == bag([*outcomes, (None, None, None)] * 2)
         assert Counter(calls.entries()) == {"Summarise: ok": 1, "Summarise: bad": 5}
-    mended = model_columns.generate_text_column(spark, data_dir, answers=replace(answers, client=str.lower, retry_failed=True))
-    assert bag(mended.select("answer", "error")) == bag([("SUMMARISE: OK", None), ("summarise: bad", None), (None, None)] * 2)
+    mended = model_columns.generate_text_column(
+        spark, data_dir, answers=replace(answers, client=str.lower, retry_failed=True)
+    )
+    assert bag(mended.select("answer", "error")) == bag(
+        [("SUMMARISE: OK", None), ("summarise: bad", None), (None, None)] * 2
+    )
 
 
 def test_an_answer_of_the_wrong_shape_is_an_error(spark, tmp_path):
     def service(request):
-        return Response(200, b'[{"score": 0.5}]' if json.loads(request.body) == {"inputs": None} else b"<html>")
+        return Response(
+            200, b'[{"score": 0.5}]' if json.loads(request.body) == {"inputs": None} else b"<html>"
+        )
 
     answers = AnswerStore(InferenceModel(service, "rater"), str(tmp_path / "answers"))
     rows = frame(spark, "inputs string", [(None,), ("x",)])
     rated = answers.with_inference(rows, F.struct("inputs"), "array<struct<score: double>>")
-    assert bag(rated.select("inputs", "answer.score", "error")) == bag([(None, [0.5], None), ("x", None, "unexpected answer: <html>")])
+    assert bag(rated.select("inputs", "answer.score", "error")) == bag(
+        [(None, [0.5], None), ("x", None, "unexpected answer: <html>")]
+    )
 
 
 def test_every_contact_gets_the_answer_to_its_own_question(spark, data_dir):
     contacts = input_rows(data_dir, "fan_contacts")
     prompts = {c["account_id"]: f"Summarise: {c['notes']}" if c["notes"] else None for c in contacts}
     assert bag(model_columns.generate_text_column(spark, data_dir)) == bag(
-        (key, prompt, prompt and model_columns.offline_summary(prompt), None) for key, prompt in prompts.items()
+        (key, prompt, prompt and model_columns.offline_summary(prompt), None)
+        for key, prompt in prompts.items()
+    )
+    payloads = [json.dumps({"inputs": {"lifetime_spend": float(c["lifetime_spend"] or 0)}}) for c in contacts]
+    ratings = [json.loads(model_columns.offline_segment(payload)) for payload in payloads]
+    rated = model_columns.model_inference_column(spark, data_dir).select(
+        "account_id", "label", "score", "error"
+    )
+    assert bag(rated) == bag(
+        (c["account_id"], *rating.values(), None) for c, rating in zip(contacts, ratings)
     )
-    ratings = (json.loads(model_columns.offline_segment(json.dumps({"inputs": {"lifetime_spend": float(c["lifetime_spend"] or 0)}}))) for c in contacts)
-    rated = model_columns.model_inference_column(spark, data_dir).select("account_id", "label", "score", "error")
-    assert bag(rated) == bag((c["account_id"], *rating.values(), None) for c, rating in zip(contacts, ratings))

@@ -32,13 +32,15 @@ from tests.helpers import arrow_table, bag, frame, input_rows, run_sql, values,
 
 AWKWARD_TEXTS = [
     *["a\rb", "a\r\nb", "\n", " ", " a ", "\t", 'a"b', '"', '""', "a\\", '\\"', "#x", "NA", "a,b"],
-    *["<&>]]>", "\x85 ", "😀", "x" * 100_000],
+    *["<&>]]>", "\x85\u2028", "😀", "x" * 100_000],
 ]
 
 
 def archived(data_dir, folder, ending):
     files = {row["file_path"]: row["content"] for row in input_rows(data_dir, "drop_files")}
-    return {path: content for path, content in files.items() if path.startswith(folder) and path.endswith(ending)}
+    return {
+        path: content for path, content in files.items() if path.startswith(folder) and path.endswith(ending)
+    }
 
 
 def attempt(read, text):
@@ -67,8 +69,13 @@ def test_parking_matches_a_plain_parse(spark, data_dir, warehouse):
     for path, content in archived(data_dir, "parking/", ".csv").items():
         n_rejected += parking_records(content).count(None)
         for record in filter(None, parking_records(content)):
-            text = {name: value for name, value in record.items() if value not in ("", "NA", "N/A", "#N/A", "null", "None")}
-            number, time = attempt(int, text.get("transaction_id")), attempt(datetime.fromisoformat, text.get("entered_at"))
+            text = {
+                name: value
+                for name, value in record.items()
+                if value not in ("", "NA", "N/A", "#N/A", "null", "None")
+            }
+            number = attempt(int, text.get("transaction_id"))
+            time = attempt(datetime.fromisoformat, text.get("entered_at"))
             amount = attempt(cents, text.get("amount", "").replace(",", ""))
             expected.append((path, number, text.get("lot"), time, amount, text.get("remark")))
     assert bag(file_ingest.parking_csv_ingest(spark, data_dir, warehouse=warehouse)) == bag(expected)
@@ -86,9 +93,17 @@ def test_the_streamed_register_matches_a_plain_parse(spark, data_dir):
 
 def test_merch_matches_a_plain_parse(spark, data_dir):
     expected = [
-        (path, attempt(int, r["receipt_id"]), r["description"] or None, attempt(int, r["quantity"]), attempt(cents, r["price"]))
+        (
+            path,
+            attempt(int, r["receipt_id"]),
+            r["description"] or None,
+            attempt(int, r["quantity"]),
+            attempt(cents, r["price"]),
+        )
         for path, content in archived(data_dir, "merch/", ".csv").items()
-        for r in whole_text_records(content.decode().replace("\0", "").replace("|~|", ",").replace('\\"', '""'))
+        for r in whole_text_records(
+            content.decode().replace("\0", "").replace("|~|", ",").replace('\\"', '""')
+        )
         if r
     ]
     assert bag(file_ingest.merch_csv_repair_ingest(spark, data_dir)) == bag(expected)
@@ -115,8 +130,16 @@ def test_payouts_match_a_plain_parse(spark, data_dir, warehouse):
         for record in filter(None, whole_text_records(body or ""))
     ]
     assert bag(service_extracts.payout_report_backfill(spark, data_dir, warehouse=warehouse)) == bag(expected)
-    runs = {page["request_key"] for page in input_rows(data_dir, "vendor_pages") if page["source"] == "payout_runs"}
-    accounted = [run for name in ("payout_files", "payouts_failed_pulls") for run in values(warehouse.table(name), "run_id")]
+    runs = {
+        page["request_key"]
+        for page in input_rows(data_dir, "vendor_pages")
+        if page["source"] == "payout_runs"
+    }
+    accounted = [
+        run
+        for name in ("payout_files", "payouts_failed_pulls")
+        for run in values(warehouse.table(name), "run_id")
+    ]
     assert sorted(accounted) == sorted(runs)
 
 
@@ -129,7 +152,10 @@ def test_suites_match_a_plain_parse(spark, data_dir):
         except ExpatError:
             continue
         for row in (child for child in children if child.nodeType == child.ELEMENT_NODE):
-            texts = {field.nodeName: "".join(part.data for part in field.childNodes).strip() for field in row.childNodes}
+            texts = {
+                field.nodeName: "".join(part.data for part in field.childNodes).strip()
+                for field in row.childNodes
+            }
             expected.append((path, *(attempt(read, texts.get(name)) for name, read in readers.items())))
     assert bag(file_ingest.suite_xml_ingest(spark, data_dir)) == bag(expected)
 
@@ -137,12 +163,17 @@ def test_suites_match_a_plain_parse(spark, data_dir):
 def budget_cells(content):
     """By row and column letter, read with regular expressions that suit the sample workbooks only."""
     try:
-        parts = {name: ZipFile(io.BytesIO(content)).read(name).decode() for name in ZipFile(io.BytesIO(content)).namelist()}
+        parts = {
+            name: ZipFile(io.BytesIO(content)).read(name).decode()
+            for name in ZipFile(io.BytesIO(content)).namelist()
+        }
     except BadZipFile:
         return {}
     rows = {}
     for link in re.findall(r'<sheet name="Budget"[^>]*r:id="(\w+)"', parts["xl/workbook.xml"]):
-        sheet = re.search(rf'Id="{link}"[^>]*Target="/?(?:xl/)?([^"]+)"', parts["xl/_rels/workbook.xml.rels"])[1]
+        sheet = re.search(
+            rf'Id="{link}"[^>]*Target="/?(?:xl/)?([^"]+)"', parts["xl/_rels/workbook.xml.rels"]
+        )[1]
         shared = re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.S)
         cells = re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/{sheet}"], re.S)
         for letter, number, kind, inner in cells:
@@ -158,20 +189,36 @@ def test_budgets_match_a_plain_parse(spark, data_dir):
         rows = budget_cells(content)
         for number in (number for number in rows if number > 3):
             cell = {name: rows[number].get(letter) for letter, name in rows[3].items()}.get
-            expected.append((path, number, attempt(int, cell("line_id")), cell("division"), cell("item"), attempt(cents, cell("amount"))))
+            expected.append(
+                (
+                    path,
+                    number,
+                    attempt(int, cell("line_id")),
+                    cell("division"),
+                    cell("item"),
+                    attempt(cents, cell("amount")),
+                )
+            )
     assert bag(file_ingest.budget_workbook_ingest(spark, data_dir)) == bag(expected)
 
 
 def test_notes_are_read_whole(spark, data_dir):
-    texts = {path: content.decode("utf-8", "replace") for path, content in archived(data_dir, "notes/", ".txt").items()}
-    assert bag(file_ingest.note_text_scan(spark, data_dir)) == bag((path, text, len(text)) for path, text in texts.items())
+    texts = {
+        path: content.decode("utf-8", "replace")
+        for path, content in archived(data_dir, "notes/", ".txt").items()
+    }
+    assert bag(file_ingest.note_text_scan(spark, data_dir)) == bag(
+        (path, text, len(text)) for path, text in texts.items()
+    )
 
 
 def test_invalid_bytes_and_hidden_or_empty_notes(spark, tmp_path):
     contents = [b"", b"\xef\xbb\xbfa\r\n", b"caf\xe9", b"\xf0\x9f\x98", b"\xed\xa0\x80", b"\xc0\x80\x00"]
     files = {f"notes/_in/.{n}.txt": content for n, content in enumerate(contents)}
     notes = file_ingest.note_text_scan(spark, "", folder=write_files(tmp_path, files))
-    assert bag(notes.drop("n_chars")) == bag((path, content.decode("utf-8", "replace")) for path, content in files.items())
+    assert bag(notes.drop("n_chars")) == bag(
+        (path, content.decode("utf-8", "replace")) for path, content in files.items()
+    )
 
 
 def staged_chunks(data_dir):
@@ -183,9 +230,13 @@ def staged_chunks(data_dir):
 
 def test_chunks_are_united_by_name(spark, data_dir, warehouse):
     chunks, names = staged_chunks(data_dir), [*TICKET_COLUMNS, "id", "amount"]
-    expected = [(path, *map(row.get, names)) for path, chunk in chunks.items() if chunk for row in chunk.to_pylist()]
+    expected = [
+        (path, *map(row.get, names)) for path, chunk in chunks.items() if chunk for row in chunk.to_pylist()
+    ]
     assert bag(file_ingest.parquet_folder_union(spark, data_dir, warehouse=warehouse)) == bag(expected)
-    assert values(warehouse.table("unreadable_chunks"), "file_path") == sorted(p for p in chunks if chunks[p] is None)
+    assert values(warehouse.table("unreadable_chunks"), "file_path") == sorted(
+        p for p in chunks if chunks[p] is None
+    )
 
 
 def parquet_bytes(schema, rows, **options):
@@ -207,11 +258,16 @@ def test_a_staged_folder_is_copied_wholly_or_not_at_all(spark, warehouse, tmp_pa
         "staging/text/a.csv": b"sale_id\n7\n",
         "staging/loose.parquet": parquet_bytes(ledger, [(8,)]),
     }
-    data_dir, folder = write_tables(tmp_path / "data", ticket_ledger=[(1,)]), write_files(tmp_path / "drop", files)
+    data_dir = write_tables(tmp_path / "data", ticket_ledger=[(1,)])
+    folder = write_files(tmp_path / "drop", files)
     copied = file_ingest.staged_folder_copy(spark, data_dir, folder=folder, warehouse=warehouse)
     assert values(copied, "sale_id") == [1, 2, 3, 3]
-    logged = warehouse.audit.rows().selectExpr("substr(s3_folder, 9)", "is_successful", "error IS NULL", "s3_num_files")
-    failed = [(name, False, False, n) for name, n in [("narrow", 2), ("retyped", 1), ("damaged", 1), ("text", 1)]]
+    logged = warehouse.audit.rows().selectExpr(
+        "substr(s3_folder, 9)", "is_successful", "error IS NULL", "s3_num_files"
+    )
+    failed = [
+        (name, False, False, n) for name, n in [("narrow", 2), ("retyped", 1), ("damaged", 1), ("text", 1)]
+    ]
     assert bag(logged) == bag([("good", True, True, 2), *failed])
     with pytest.raises(ValueError, match="only Parquet"):
         file_ingest.staged_folder_copy(spark, data_dir, file_format="csv")
@@ -227,23 +283,37 @@ def test_a_tree_is_listed_whole_when_it_takes_several_waves(spark, tmp_path):
 
 def test_inventory_and_folder_sizes(spark, tmp_path):
     kinds = {"a/b/x.tar.gz": "gz", "a/bc/.env": "", "a/README": "", "a/..x.PNG": "PNG", "a/Cache/end.": ""}
-    files = {**dict.fromkeys([*kinds, "loose.txt", "a/cache/x", "a/x.pgp"], b""), "a/b/x.tar.gz": bytes(131_072)}
+    files = {
+        **dict.fromkeys([*kinds, "loose.txt", "a/cache/x", "a/x.pgp"], b""),
+        "a/b/x.tar.gz": bytes(131_072),
+    }
     folder = write_files(tmp_path, files)
-    assert dict(file_ingest.file_inventory(spark, "", folder=folder).select("file_path", "file_type").collect()) == kinds
+    assert dict(
+        file_ingest.file_inventory(spark, "", folder=folder).select("file_path", "file_type").collect()
+    ) == kinds
     eighth = Decimal("0.12")
     assert bag(file_ingest.folder_size_stats(spark, "", folder=folder)) == bag(
-        [("a", 7, 131_072, eighth), ("a/b", 1, 131_072, eighth), *((f"a/{n}", 1, 0, 0) for n in ("bc", "Cache", "cache"))]
+        [
+            ("a", 7, 131_072, eighth),
+            ("a/b", 1, 131_072, eighth),
+            *((f"a/{n}", 1, 0, 0) for n in ("bc", "Cache", "cache")),
+        ]
     )
 
 
-@given(st.lists(st.text("ab|", max_size=4)), st.text("ab|", min_size=1, max_size=3), st.text("ab", max_size=2))
+@given(
+    st.lists(st.text("ab|", max_size=4)), st.text("ab|", min_size=1, max_size=3), st.text("ab", max_size=2)
+)
 def test_replacing_in_chunks_equals_replacing_in_the_whole(chunks, old, new):
     assert "".join(replace_across(iter(chunks), old, new)) == "".join(chunks).replace(old, new)
 
 
 def test_odd_csv_files(spark):
     files = {
-        "reordered": b'an "open quote\r\n\r\nnote,n\r\n"two\r\nlines, ""quoted""","1,200"\r\n\r\nback\\,NA\r\n caf\xe9 ,x',
+        "reordered": (
+            b'an "open quote\r\n\r\nnote,n\r\n'
+            b'"two\r\nlines, ""quoted""","1,200"\r\n\r\nback\\,NA\r\n caf\xe9 ,x'
+        ),
         "ragged": b"\n\nn,other\n1\n2,a,b\n3,a\n",
         "title only": b"one\ntwo\n",
         "empty": b"",
@@ -271,10 +341,16 @@ def test_splitting_large_csv_files_changes_no_record(spark, tmp_path, block_byte
     files["long field.csv"] = header + b'1|~|"' + b"line\n" * 200 + b'"\n2|~|end'
     files["small.csv"] = b"title\nb\n5"
     dialect = CsvFormat("cp1252", file_ingest.MERCH_FORMAT.replacements, skip_lines=1)
-    listing, columns = list_files(spark, write_files(tmp_path, files)), {"first\nname": "string", "b": "string"}
+    listing = list_files(spark, write_files(tmp_path, files))
+    columns = {
+        "first\nname": "string",
+        "b": "string",
+    }
     split = split_large_files(listing, dialect, block_bytes)
     assert split.count() > len(files)
-    assert bag(csv_records(split, columns, dialect)) == bag(csv_records(listing.drop("n_bytes"), columns, dialect))
+    assert bag(csv_records(split, columns, dialect)) == bag(
+        csv_records(listing.drop("n_bytes"), columns, dialect)
+    )
 
 
 def test_odd_xml_files(spark, warehouse, tmp_path):
@@ -285,8 +361,12 @@ def test_odd_xml_files(spark, warehouse, tmp_path):
         "suites/empty.xml": b"",
         "suites/encoding.xml": b'<?xml version="1.0" encoding="made-up"?><data/>',
     }
-    bookings = file_ingest.suite_xml_ingest(spark, "", folder=write_files(tmp_path, files), warehouse=warehouse)
-    assert bag(bookings.select("suite", "company", "guests")) == bag([("007", "A & <B>", None), (None, None, None)])
+    bookings = file_ingest.suite_xml_ingest(
+        spark, "", folder=write_files(tmp_path, files), warehouse=warehouse
+    )
+    assert bag(bookings.select("suite", "company", "guests")) == bag(
+        [("007", "A & <B>", None), (None, None, None)]
+    )
     assert values(warehouse.table("suite_bookings_rejects"), "file_path") == sorted(files)[:3]
 
 
@@ -297,31 +377,50 @@ def test_odd_workbooks(spark):
         <row r="9"><c r="A9" t="s"><v>1</v></c><c r="B9"><v>2.5</v></c></row></sheetData></worksheet>"""
     stream = io.BytesIO()
     with ZipFile(stream, "w") as book:
-        book.writestr("xl/workbook.xml", '<w xmlns:r="urn:r"><sheets><sheet name="Data" r:id="a"/></sheets></w>')
+        book.writestr(
+            "xl/workbook.xml", '<w xmlns:r="urn:r"><sheets><sheet name="Data" r:id="a"/></sheets></w>'
+        )
         book.writestr(
             "xl/_rels/workbook.xml.rels",
             '<R><L Id="a" Target="/xl/x.xml"/><L Id="b" Type="x/sharedStrings" Target="s.xml"/></R>',
         )
         book.writestr("xl/x.xml", sheet)
-        book.writestr("xl/s.xml", "<sst><si><t>item</t></si><si><r><t>ri</t></r><r><t>ch </t></r><rPh><t>!</t></rPh></si></sst>")
-    table = frame(spark, "file_path string, content binary", [("good", stream.getvalue()), ("cut", stream.getvalue()[:300])])
+        book.writestr(
+            "xl/s.xml",
+            "<sst><si><t>item</t></si><si><r><t>ri</t></r><r><t>ch </t></r><rPh><t>!</t></rPh></si></sst>",
+        )
+    table = frame(
+        spark,
+        "file_path string, content binary",
+        [("good", stream.getvalue()), ("cut", stream.getvalue()[:300])],
+    )
     rows = workbook_rows(table, {"item": "string", "n": "int", "day": "date"}, "Data", skip_rows=1)
     assert bag(rows.where("problem IS NULL").drop("problem")) == bag(
         [("good", 3, None, 2, date(2024, 3, 5)), ("good", 9, "rich ", None, None)]
     )
-    assert values(workbook_rows(table, {"n": "int"}, "Other").where("problem IS NOT NULL"), "file_path") == ["cut", "good"]
+    assert values(
+        workbook_rows(table, {"n": "int"}, "Other").where("problem IS NOT NULL"), "file_path"
+    ) == ["cut", "good"]
 
 
 def awkward_rows(spark, *more):
     texts = [*AWKWARD_TEXTS, "", None, *more]
-    return frame(spark, "id int, text string, at timestamp_ntz", [(n, text, datetime(2024, 3, 10, 2, 30, 0, n)) for n, text in enumerate(texts)])
+    return frame(
+        spark,
+        "id int, text string, at timestamp_ntz",
+        [(n, text, datetime(2024, 3, 10, 2, 30, 0, n)) for n, text in enumerate(texts)],
+    )
 
 
 def test_csv_exports_survive_spark_and_a_standard_reader(spark, tmp_path):
     rows, folder = awkward_rows(spark, "a\0b"), str(tmp_path / "out")
     written = export_csv(rows, folder)
     assert bag(read_standard_csv(spark, folder, rows.schema)) == bag(rows.replace("", None))
-    records = [record for path in Path(folder).glob("*.csv") for record in whole_text_records(path.read_bytes().decode())]
+    records = [
+        record
+        for path in Path(folder).glob("*.csv")
+        for record in whole_text_records(path.read_bytes().decode())
+    ]
     assert bag((int(record["id"]), record["text"]) for record in records) == bag(rows.fillna("").drop("at"))
     assert written.n_rows == len(records)
     with pytest.raises(AnalysisException):
@@ -330,19 +429,25 @@ def test_csv_exports_survive_spark_and_a_standard_reader(spark, tmp_path):
 
 def test_xml_exports_are_well_formed_and_lose_only_forbidden_characters(spark, tmp_path):
     folder = tmp_path / "out"
-    export_xml(awkward_rows(spark, "a\0\x0bb￿"), str(folder))
+    export_xml(awkward_rows(spark, "a\0\x0bb\uffff"), str(folder))
     expected = awkward_rows(spark, "ab").replace("", None)
     assert bag(read_standard_xml(spark, str(folder), expected.schema)) == bag(expected)
     assert {minidom.parse(str(path)).documentElement.tagName for path in folder.glob("*.xml")} == {"data"}
 
 
 def test_parquet_chunks_are_small_compressed_and_logged(spark, data_dir, warehouse, tmp_path):
-    rows = file_exports.parquet_chunk_export(spark, data_dir, folder=str(tmp_path), warehouse=warehouse, chunk_rows=5000)
+    rows = file_exports.parquet_chunk_export(
+        spark, data_dir, folder=str(tmp_path), warehouse=warehouse, chunk_rows=5000
+    )
     ledger = input_rows(data_dir, "ticket_ledger")
-    expected = [(*(None if value == "" else value for value in row.values()), DEFAULT_RUN_TIME) for row in ledger]
+    expected = [
+        (*(None if value == "" else value for value in row.values()), DEFAULT_RUN_TIME) for row in ledger
+    ]
     assert bag(rows.drop("file_name")) == bag(expected)
     chunks = {path.name: pq.ParquetFile(path) for path in tmp_path.glob("20250415-*/*.parquet")}
-    assert dict(rows.groupBy("file_name").count().collect()) == {name: c.metadata.num_rows for name, c in chunks.items()}
+    assert dict(rows.groupBy("file_name").count().collect()) == {
+        name: c.metadata.num_rows for name, c in chunks.items()
+    }
     for chunk in chunks.values():
         assert chunk.metadata.num_rows <= 5000 and chunk.metadata.row_group(0).column(0).compression == "ZSTD"
         assert chunk.schema_arrow.field("processed_date").type == pa.timestamp("us", "UTC")
@@ -353,5 +458,7 @@ def test_parquet_chunks_are_small_compressed_and_logged(spark, data_dir, warehou
 
 def test_exported_files_stay_inside_their_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="plain relative path"):
-        export_files(frame(spark, "file_path string, content binary", [("../out", b"")]), str(tmp_path / "in"))
+        export_files(
+            frame(spark, "file_path string, content binary", [("../out", b"")]), str(tmp_path / "in")
+        )
     assert not (tmp_path / "out").exists()

@@ -28,7 +28,7 @@ def test_digits_or_placeholder(spark):
 
 def test_blank_text(spark):
     check(spark, values.empty_as_null, {"": None, " ": " ", None: None})
-    check(spark, values.blank_as_null, {" \t\r\n": None, "": None, " a ": " a ", " ": " "})
+    check(spark, values.blank_as_null, {" \t\r\n": None, "": None, " a ": " a ", "\u00a0": "\u00a0"})
 
 
 def test_hashes_are_of_the_text_as_it_is(spark):
@@ -85,7 +85,11 @@ def test_http_dates_follow_summer_time(spark):
     ],
 )
 def test_wall_times_are_written_as_they_are(spark, pattern, evening, skipped_hour):
-    cases = {datetime(2024, 3, 5, 19, 4, 5, 120): evening, datetime(2024, 3, 10, 2, 30): skipped_hour, None: None}
+    cases = {
+        datetime(2024, 3, 5, 19, 4, 5, 120): evening,
+        datetime(2024, 3, 10, 2, 30): skipped_hour,
+        None: None,
+    }
     check(spark, lambda time: times.format_time(time, pattern), cases, "timestamp_ntz")
 
 
@@ -107,7 +111,7 @@ def test_day_window(spark):
 def test_field_names(spark):
     check(spark, names.clean_field_name, {"_id": "id", "__x": "_x", '"a"': "a", '_"b"': '"b"', "_": ""})
     verdicts = {"user": "reserved", "USER": "reserved", "first name": "white_space", "user_id": "ok"}
-    check(spark, names.name_verdict, {**verdicts, "no break": "white_space"})
+    check(spark, names.name_verdict, {**verdicts, "no\u00a0break": "white_space"})
 
 
 # Deliberately damaged JSON, made up for these tests.

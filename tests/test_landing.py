@@ -34,12 +34,18 @@ PAGED = [
 
 
 def ok(body, **headers):
-    return Response(200, json.dumps(body).encode(), {name.replace("_", "-"): text for name, text in headers.items()})
+    return Response(
+        200, json.dumps(body).encode(), {name.replace("_", "-"): text for name, text in headers.items()}
+    )
 
 
 def serve(request):
     """Page n of every feed holds the one record with id 10 * n."""
-    source, sent = request.context["source"], {**dict(parse_qsl(urlsplit(request.url).query)), **request.params}
+    source = request.context["source"]
+    sent = {
+        **dict(parse_qsl(urlsplit(request.url).query)),
+        **request.params,
+    }
     sent |= json.loads(request.body or "{}")
     n = int(sent.get("page") or sent.get("pageNumber") or sent.get("PageNumber") or sent.get("cursor") or 1)
     n += sent.get("offset", 0) // 1000 + int(sent.get("min_activity_id", 0)) // 10
@@ -51,7 +57,11 @@ def serve(request):
     if source == "shop_orders" and not records:
         return Response(204)
     if FEEDS[source].records == "":
-        return ok(records, link=link and f'<{link}>; rel="next"', x_pagination=json.dumps({"nextPageLink": link or ""}))
+        return ok(
+            records,
+            link=link and f'<{link}>; rel="next"',
+            x_pagination=json.dumps({"nextPageLink": link or ""}),
+        )
     return ok(
         {
             **dict.fromkeys(["data", "results", "members", "posts"], records),
@@ -70,11 +80,15 @@ def serve(request):
 
 
 def fetcher(service, **settings):
-    return Fetcher({feed.service: service for feed in FEEDS.values()}, **{"quotas": {}, "retry": AT_ONCE, **settings})
+    return Fetcher(
+        {feed.service: service for feed in FEEDS.values()}, **{"quotas": {}, "retry": AT_ONCE, **settings}
+    )
 
 
 def pulls_of(spark, *sources, keys=("a",)):
-    return frame(spark, "source string, request_key string", [(source, key) for source in sources for key in keys])
+    return frame(
+        spark, "source string, request_key string", [(source, key) for source in sources for key in keys]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +104,9 @@ def landed(spark, tmp_path_factory):
             return [Response(429), Response(200, b'{"data": ['), ok({"message": "busy"})][len(calls) % 3]
         return serve(request)
 
-    return fetcher(flaky, pages_per_wave=2).land(pulls_of(spark, *PAGED, *PAGED), str(tmp_path_factory.mktemp("l") / "pages"))
+    return fetcher(flaky, pages_per_wave=2).land(
+        pulls_of(spark, *PAGED, *PAGED), str(tmp_path_factory.mktemp("l") / "pages")
+    )
 
 
 @pytest.mark.parametrize("source", PAGED)
@@ -107,7 +123,9 @@ def test_every_attempt_is_kept_under_an_id_of_its_own(landed):
 
 
 def test_a_restart_asks_only_for_what_is_missing(spark, tmp_path):
-    calls, pulls, folder = CallLog(tmp_path / "calls"), pulls_of(spark, "shop_products", "ad_leads"), str(tmp_path / "pages")
+    calls = CallLog(tmp_path / "calls")
+    pulls = pulls_of(spark, "shop_products", "ad_leads")
+    folder = str(tmp_path / "pages")
 
     def down_at_page_3(request):
         return Response(503) if b'"id": 30' in serve(request).content else serve(request)
@@ -118,7 +136,12 @@ def test_a_restart_asks_only_for_what_is_missing(spark, tmp_path):
 
     assert fetcher(down_at_page_3).land(pulls, folder).where("NOT settled").count() == 2 * AT_ONCE.attempts
     fetcher(logged).land(pulls, folder)
-    assert sorted(calls.entries()) == [["ad_leads", 30], ["ad_leads", 40], ["ad_leads", 50], ["shop_products", 30]]
+    assert sorted(calls.entries()) == [
+        ["ad_leads", 30],
+        ["ad_leads", 40],
+        ["ad_leads", 50],
+        ["shop_products", 30],
+    ]
 
 
 @pytest.mark.parametrize("pages_per_wave", [1, 100])
@@ -126,7 +149,9 @@ def test_a_cursor_that_repeats_ends_the_pull_and_is_reported(spark, tmp_path, pa
     def circle(request):
         return ok({"posts": [], "next_page": "y" if request.params.get("cursor") == "x" else "x"})
 
-    pages = fetcher(circle, pages_per_wave=pages_per_wave).land(pulls_of(spark, "social_posts"), str(tmp_path / "pages"))
+    pages = fetcher(circle, pages_per_wave=pages_per_wave).land(
+        pulls_of(spark, "social_posts"), str(tmp_path / "pages")
+    )
     assert values(pages, "page_token") == [None, "x", "y"]
     assert values(whole_pulls(pages, FEEDS["social_posts"]).failures, "state") == ["loop"]
 
@@ -146,9 +171,13 @@ def test_all_tasks_together_keep_to_a_services_quota(spark, tmp_path):
 
 def test_a_ticket_feed_goes_on_from_a_saved_cursor(spark, tmp_path):
     saved = [("main", "sales", "4", "caught_up"), ("other", "sales", None, "loop")]
-    pulls = ticket_pulls(frame(spark, "box_office string, endpoint string, resume_cursor string, state string", saved))
+    pulls = ticket_pulls(
+        frame(spark, "box_office string, endpoint string, resume_cursor string, state string", saved)
+    )
     pages = as_ticket_pages(fetcher(serve).land(pulls, str(tmp_path / "pages")))
-    assert bag(pages.select("box_office", "endpoint", "request_cursor")) == bag([("main", "sales", "4"), ("main", "sales", "5")])
+    assert bag(pages.select("box_office", "endpoint", "request_cursor")) == bag(
+        [("main", "sales", "4"), ("main", "sales", "5")]
+    )
 
 
 def test_a_daily_feed_is_asked_once_for_each_day(spark, tmp_path):
@@ -162,18 +191,26 @@ def test_a_report_is_started_polled_and_fetched(spark, tmp_path):
     def reports(request):
         if request.method == "POST":
             sent = dict(parse_qsl(request.body))
-            return ok({"id": f"{sent['report_type']}-{sent['parameters[interval_end]']}", "status": "pending"})
+            return ok(
+                {"id": f"{sent['report_type']}-{sent['parameters[interval_end]']}", "status": "pending"}
+            )
         if request.url.startswith("https://"):
             return Response(200, f"run\n{request.url.rpartition('/')[2]}\n".encode())
         done = {"status": "succeeded", "result": {"url": f"https://files.example/{request.url}"}}
         return ok(done if request.context["page_no"] == 3 else {"status": "pending"})
 
     runs = replace(FEEDS["payout_runs"], paging=replace(FEEDS["payout_runs"].paging, poll_seconds=0))
-    land, folder = fetcher(reports, feeds={**FEEDS, runs.source: runs}).land, str(tmp_path / "pages")
+    land = fetcher(reports, feeds={**FEEDS, runs.source: runs}).land
+    folder = str(tmp_path / "pages")
     schema = "source string, request_key string, request_date date, params map<string,string>"
-    polls = land(frame(spark, schema, [(runs.source, "a", date(1970, 1, 2), {"report_type": "fees"})]), folder)
-    pages = land(report_runs(polls, runs).selectExpr("'payout_files' AS source", "file_url AS request_key"), folder)
-    assert values(pages.where("source = 'payout_files'"), "body") == ["run\nfees-172799\n"] and pages.count() == 4
+    polls = land(
+        frame(spark, schema, [(runs.source, "a", date(1970, 1, 2), {"report_type": "fees"})]), folder
+    )
+    pages = land(
+        report_runs(polls, runs).selectExpr("'payout_files' AS source", "file_url AS request_key"), folder
+    )
+    assert values(pages.where("source = 'payout_files'"), "body") == ["run\nfees-172799\n"]
+    assert pages.count() == 4
 
 
 def test_an_unknown_source_fails(spark, tmp_path):
@@ -183,7 +220,9 @@ def test_an_unknown_source_fails(spark, tmp_path):
 
 def test_attachments_are_downloaded_as_bytes(spark):
     links = frame(spark, "url string", [("cv",), ("cv",), ("gone",), (None,)])
-    files = download(links, lambda request: Response(200, b"\xff") if request.url == "cv" else Response(404, b"no"))
+    files = download(
+        links, lambda request: Response(200, b"\xff") if request.url == "cv" else Response(404, b"no")
+    )
     assert bag(files) == bag([("cv", b"\xff", None), ("gone", None, "status 404")])
 
 
@@ -191,7 +230,9 @@ def test_attachments_are_downloaded_as_bytes(spark):
 def test_every_feed_makes_a_request_without_placeholders(day):
     for feed in FEEDS.values():
         request = feed.request("a/b", day, feed.paging.first)
-        assert not any(mark in f"{request.url}{request.params}{request.body}" for mark in ("{key", "{day", "{start"))
+        assert not any(
+            mark in f"{request.url}{request.params}{request.body}" for mark in ("{key", "{day", "{start")
+        )
     trackers = FEEDS["fan_trackers"].request("a", day, FEEDS["fan_trackers"].paging.first)
     assert trackers.params.get("min_creation_date") == (day and "03/05/24")
 

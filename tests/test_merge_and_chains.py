@@ -11,7 +11,14 @@ from tests.helpers import bag, frame, plan_of, values
 
 def test_upsert_with_tombstones_repeats_and_null_keys(spark):
     target = frame(spark, "v string, k int", [("a", 1), ("b", 2), ("b2", 2), ("c", 3), ("n", None)])
-    changes = [(2, "B", False), (3, "C", True), (4, "D", False), (4, "D2", None), (5, "E", True), (None, "N", False)]
+    changes = [
+        (2, "B", False),
+        (3, "C", True),
+        (4, "D", False),
+        (4, "D2", None),
+        (5, "E", True),
+        (None, "N", False),
+    ]
     staged = frame(spark, "k int, v string, gone boolean", changes)
     once = upsert(target, staged, ["k"], F.col("gone"))
     assert bag(once) == bag([("a", 1), ("B", 2), ("D", 4), ("D2", 4), ("n", None), ("N", None)])
@@ -19,14 +26,18 @@ def test_upsert_with_tombstones_repeats_and_null_keys(spark):
 
 
 def test_latest_row_keeps_its_nulls_and_null_is_oldest(spark):
-    rows = frame(spark, "k int, at int, n int, v string", [(1, 5, 1, "x"), (1, 5, 2, None), (1, None, 9, "y")])
+    rows = frame(
+        spark, "k int, at int, n int, v string", [(1, 5, 1, "x"), (1, 5, 2, None), (1, None, 9, "y")]
+    )
     assert bag(latest_per_key(rows, ["k"], ["at", "n"])) == bag([(1, 5, 2, None)])
 
 
 def test_rows_at_the_mark_pass_unless_already_loaded(spark):
     schema = "id int, game string, at int"
     target = frame(spark, schema, [(1, "a", 10), (2, "b", None), (3, None, 99)])
-    source = frame(spark, schema, [(1, "a", 10), (4, "a", 10), (5, "a", 9), (6, "a", None), (7, "b", None), (8, None, 1)])
+    source = frame(
+        spark, schema, [(1, "a", 10), (4, "a", 10), (5, "a", 9), (6, "a", None), (7, "b", None), (8, None, 1)]
+    )
     assert values(since_mark(source, target, "game", "at", "id"), "id") == [4, 7, 8]
 
 

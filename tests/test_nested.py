@@ -22,7 +22,10 @@ REPORTS = [
         "entity": {
             "name": "club",
             "mediums": [
-                {"medium": "video", "channels": [{"id": 1, "size": {"fans": 5}}, {"id": 2, "size": {"fans": 6}}]},
+                {
+                    "medium": "video",
+                    "channels": [{"id": 1, "size": {"fans": 5}}, {"id": 2, "size": {"fans": 6}}],
+                },
                 {"medium": "photo", "channels": []},
             ],
         },
@@ -47,7 +50,8 @@ def test_flattening_refuses_to_lose_a_column(spark):
 
 
 def test_exploding_with_parents_agrees_with_pandas(spark):
-    path, parents = ["entity", "mediums", "channels"], ["day", "entity.name", "entity.mediums.medium"]
+    path = ["entity", "mediums", "channels"]
+    parents = ["day", "entity.name", "entity.mediums.medium"]
     flat = explode_with_parents(frame(spark, REPORT_SCHEMA, REPORTS), path, parents)
     expected = pd.json_normalize(REPORTS, path, [parent.split(".") for parent in parents], sep="_")
     assert flat.toArrow().to_pylist() == expected.to_dict("records")
@@ -78,13 +82,25 @@ def test_widening_keeps_the_keys_that_get_no_column(spark):
     rows = frame(spark, "id int, answers map<string,string>", answers)
     wide, names = widen_map(rows, "answers", "_value", required=["unseen"])
     assert names == {"a": "a_value", "unseen": "unseen_value", "A": "a_value_2", "rare key": "rare_key_value"}
-    assert bag(wide) == bag([(1, "1", None, "2", None), (2, "3", None, "4", "5"), (3, None, None, None, None)])
+    assert bag(wide) == bag(
+        [(1, "1", None, "2", None), (2, "3", None, "4", "5"), (3, None, None, None, None)]
+    )
     narrow, _ = widen_map(rows, "answers", max_columns=2)
-    assert narrow.where("id = 2").first().asDict() == {"id": 2, "answers": {"rare key": "5"}, "a": "3", "a_2": "4"}
+    assert narrow.where("id = 2").first().asDict() == {
+        "id": 2,
+        "answers": {"rare key": "5"},
+        "a": "3",
+        "a_2": "4",
+    }
 
 
 def test_values_follow_their_headers(spark):
-    reports = [(["b", "a"], ["1", "2"]), (["a", "b", "a"], ["1", "2", "3"]), (["a", "b", "a"], ["1"]), (None, ["1"])]
+    reports = [
+        (["b", "a"], ["1", "2"]),
+        (["a", "b", "a"], ["1", "2", "3"]),
+        (["a", "b", "a"], ["1"]),
+        (None, ["1"]),
+    ]
     rows = frame(spark, "headers array<string>, texts array<string>", reports)
     zipped = zip_headers(rows, F.col("headers"), F.col("texts"), {"first": "a", "second": "b"})
     assert bag(zipped.select("first", "second")) == bag([("2", "1"), ("3", "2"), ("1", None), (None, None)])
@@ -116,7 +132,12 @@ def test_flattening_text_keeps_numbers_as_written(spark):
 
 
 def test_leaves_are_counted_at_any_depth(spark):
-    document = {"a": {"b": 1}, "a.b": 2.5, "list": [["1", None], [], {}], "deep": json.loads("[" * 40 + "true" + "]" * 40)}
+    document = {
+        "a": {"b": 1},
+        "a.b": 2.5,
+        "list": [["1", None], [], {}],
+        "deep": json.loads("[" * 40 + "true" + "]" * 40),
+    }
     [leaves] = evaluate(spark, "string", [json.dumps(document)], leaf_counts)
     assert {(leaf["path"], leaf["kind"]): leaf["n_values"] for leaf in leaves} == {
         ("a.b", "number"): 2,

@@ -8,7 +8,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clubflow.operators.batching import assign_batches, assign_byte_batches, split_even_parts
-from clubflow.operators.ordering import spread_in_order, with_group_position, with_position, with_running_total
+from clubflow.operators.ordering import (
+    spread_in_order,
+    with_group_position,
+    with_position,
+    with_running_total,
+)
 from clubflow.plans.deliveries import byte_capped_batches
 from tests.helpers import bag, frame, input_rows, many_partitions
 
@@ -50,7 +55,9 @@ def test_copies_of_one_row_do_not_meet_in_one_task(spark):
 
 @pytest.mark.parametrize(("n_rows", "sizes"), [(0, {}), (25, {1: 25}), (26, {1: 25, 2: 1})])
 def test_no_batch_is_empty(spark, n_rows, sizes):
-    assert dict(assign_batches(spark.range(n_rows), 25, ["id"]).groupBy("batch_no").count().collect()) == sizes
+    assert dict(
+        assign_batches(spark.range(n_rows), 25, ["id"]).groupBy("batch_no").count().collect()
+    ) == sizes
 
 
 @pytest.mark.parametrize(("n_rows", "sizes"), [(300_000, [300_000]), (300_005, [50_000] * 5 + [50_005])])
@@ -84,7 +91,9 @@ def test_byte_batches_respect_the_cap(spark, sizes):
 
 def test_byte_batches_do_not_depend_on_row_order(spark):
     rows = spark.range(1000).withColumn("size", F.col("id") * 37 % 120)
-    cuts = [bag(assign_byte_batches(part, "size", 100, ["id"])) for part in (rows, rows.repartition(7, "size"))]
+    cuts = [
+        bag(assign_byte_batches(part, "size", 100, ["id"])) for part in (rows, rows.repartition(7, "size"))
+    ]
     assert cuts[0] == cuts[1]
 
 

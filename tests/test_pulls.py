@@ -1,4 +1,4 @@
-"""Judging stored pages. The failures and cut-off bodies here are made up for the tests."""
+"""Assessing stored pages. The failures and cut-off bodies here are made up for the tests."""
 
 from datetime import date, datetime
 
@@ -25,7 +25,10 @@ def counted(total):
 
 
 def jobs(records, number=None, total=None):
-    return {"jobs": {"job": records}, "pagination": {"pageNumber": number, "pageSize": "2", "totalAvailable": total}}
+    return {
+        "jobs": {"job": records},
+        "pagination": {"pageNumber": number, "pageSize": "2", "totalAvailable": total},
+    }
 
 
 def header(name, text):
@@ -56,10 +59,17 @@ CASES = {
         [2, 3],
         {"gap", "uncounted", "huge", "unnumbered"},
     ),
-    "raffle_sales": ([("one", 1, {"items": ONE}), ("one", 2, {"items": ONE}), ("late", 2, {"items": ONE})], [1], {"late"}),
+    "raffle_sales": (
+        [("one", 1, {"items": ONE}), ("one", 2, {"items": ONE}), ("late", 2, {"items": ONE})],
+        [1],
+        {"late"},
+    ),
     "mail_members": (
         [
-            *(("full", offset, {"members": ONE, "total_items": 2000}) for offset in (0, 500, 1000, 2000, -1000)),
+            *(
+                ("full", offset, {"members": ONE, "total_items": 2000})
+                for offset in (0, 500, 1000, 2000, -1000)
+            ),
             ("nobody", 0, {"members": ONE, "total_items": 0}),
             ("short", 0, {"members": ONE, "total_items": 1001}),
         ],
@@ -83,17 +93,32 @@ CASES = {
         {"gap", "far"},
     ),
     "concession_orders": (
-        [("a", 1, {"results": ONE, "end": False}), ("a", 2, {"results": []}), ("a", 3, {"results": ONE, "end": True}), ("b", 1, {"results": ONE})],
+        [
+            ("a", 1, {"results": ONE, "end": False}),
+            ("a", 2, {"results": []}),
+            ("a", 3, {"results": ONE, "end": True}),
+            ("b", 1, {"results": ONE}),
+        ],
         [1, 2],
         {"b"},
     ),
     "dashboard_jobs": (
-        [("a", 1, jobs(ONE * 1000)), ("a", 2, jobs(ONE, 2, 5)), ("a", 3, jobs(ONE, 3, 6)), ("a", 4, jobs(ONE)), ("b", 1, jobs(ONE, 1, 3))],
+        [
+            ("a", 1, jobs(ONE * 1000)),
+            ("a", 2, jobs(ONE, 2, 5)),
+            ("a", 3, jobs(ONE, 3, 6)),
+            ("a", 4, jobs(ONE)),
+            ("b", 1, jobs(ONE, 1, 3)),
+        ],
         [1, 2, 3],
         {"b"},
     ),
     "stock_items": (
-        [("a", 1, ONE, header("x_pagination", '{"nextPageLink":""')), ("a", 2, ONE, header("x_pagination", '{"nextPageLink":""}')), ("b", 1, [])],
+        [
+            ("a", 1, ONE, header("x_pagination", '{"nextPageLink":""')),
+            ("a", 2, ONE, header("x_pagination", '{"nextPageLink":""}')),
+            ("b", 1, []),
+        ],
         [1, 2],
         {"b"},
     ),
@@ -114,14 +139,27 @@ CASES = {
     ),
     "job_applications": (
         [
-            ("a", None, ONE, header("link", '<u?f=a,b&p=1>; rel="first", <u?f=a,b&p=2>; title="x"; rel="next", <v>; rel="next"')),
+            (
+                "a",
+                None,
+                ONE,
+                header(
+                    "link",
+                    '<u?f=a,b&p=1>; rel="first", <u?f=a,b&p=2>; title="x"; rel="next", <v>; rel="next"',
+                ),
+            ),
             ("a", "u?f=a,b&p=2", ONE, header("link", '<u?f=a,b&p=1>; rel="first"')),
         ],
         [1, 2],
         set(),
     ),
     "fan_activities": (
-        [("a", "1", activities(ONE, 7)), ("a", "7", activities([], None)), ("b", "1", activities(ONE, None)), ("b", None, activities([], None))],
+        [
+            ("a", "1", activities(ONE, 7)),
+            ("a", "7", activities([], None)),
+            ("b", "1", activities(ONE, None)),
+            ("b", None, activities([], None)),
+        ],
         [1, 2],
         {"b"},
     ),
@@ -138,7 +176,12 @@ def test_only_whole_pulls_are_accepted(spark, source):
 
 def test_a_report_run_is_decided_by_its_first_final_answer(spark):
     done = {"status": "succeeded", "result": {"url": "file"}}
-    polls = [("a", 1, {"status": "pending"}), ("a", 3, {"status": "failed"}), ("a", 2, done), ("slow", 11, done)]
+    polls = [
+        ("a", 1, {"status": "pending"}),
+        ("a", 3, {"status": "failed"}),
+        ("a", 2, done),
+        ("slow", 11, done),
+    ]
     runs = report_runs(page_table(spark, "payout_runs", *polls), FEEDS["payout_runs"])
     assert bag(runs) == bag([("a", None, "succeeded", "file"), ("slow", None, None, None)])
 
@@ -149,13 +192,22 @@ def test_scans_get_the_first_pages_time_and_an_incomplete_pull_is_reported(spark
 
     pages = vendor_pages(
         "gate_attendance",
-        ("a", 1, page(fbMemberID="007", accountID=12, seat=1.0), header("date", "Mon, 01 Jul 2024 12:00:00 GMT")),
+        (
+            "a",
+            1,
+            page(fbMemberID="007", accountID=12, seat=1.0),
+            header("date", "Mon, 01 Jul 2024 12:00:00 GMT"),
+        ),
         ("a", 2, page(seat="5"), header("date", "Tue, 02 Jul 2024 12:00:00 GMT")),
         ("b", 1, page(seat="6")),
     )
-    scans = service_extracts.gate_attendance_extract(spark, write_tables(tmp_path, vendor_pages=pages), warehouse=warehouse)
+    scans = service_extracts.gate_attendance_extract(
+        spark, write_tables(tmp_path, vendor_pages=pages), warehouse=warehouse
+    )
     morning = datetime(2024, 7, 1, 8)
-    assert bag(scans.select(scans.columns[-4:])) == bag([("007", "12", "999", morning), ("999", "999", "5", morning)])
+    assert bag(scans.select(scans.columns[-4:])) == bag(
+        [("007", "12", "999", morning), ("999", "999", "5", morning)]
+    )
     failed = warehouse.table("gate_attendance_failed_pulls")
     assert bag(failed.select("request_key", "last_page", "first_missing")) == bag([("b", 2, 2)])
 
@@ -169,11 +221,15 @@ def test_forms_get_a_column_for_every_answer_field(spark, warehouse, tmp_path):
         ("1", 1, {"submissions": [{"id": 10, "data": answers}, {"id": 11, "data": []}]}),
         ("2", 1, {"submissions": ONE}),
     )
-    result = service_extracts.form_folder_extract(spark, write_tables(tmp_path, vendor_pages=pages), warehouse=warehouse)
+    result = service_extracts.form_folder_extract(
+        spark, write_tables(tmp_path, vendor_pages=pages), warehouse=warehouse
+    )
     assert bag(result.select("id", "rating_value", "email_value")) == bag([(10, "5", None), (11, None, None)])
     wide = warehouse.table("form_submissions").where("id = 10").first()
     assert (wide.rating_value_2, wide.seat_view_value, wide.odd_value) == ("yes", "1", None)
-    assert bag(warehouse.table("form_submissions_failed_pulls").select("form_id", "state")) == bag([(3, "not_asked")])
+    assert bag(
+        warehouse.table("form_submissions_failed_pulls").select("form_id", "state")
+    ) == bag([(3, "not_asked")])
 
 
 def test_activities_resume_from_the_highest_stored_id(spark, warehouse, tmp_path):
@@ -200,8 +256,17 @@ def test_triage_keeps_bodies_and_colliding_records_are_reported(spark, warehouse
     pages = vendor_pages("stock_items", *(("a", 1, body) for body in bodies))
     data_dir = write_tables(tmp_path, vendor_pages=pages)
     verdicts = page_reports.page_triage(spark, data_dir, warehouse=warehouse).orderBy("page_id").collect()
-    assert [row.verdict for row in verdicts] == ["superseded", "usable", "bad_json", "empty_body", "bad_json", "error_body"]
-    assert values(warehouse.table("rejected_pages"), "body") == sorted(p["body"] for p in pages if p["page_id"] != 2)
+    assert [row.verdict for row in verdicts] == [
+        "superseded",
+        "usable",
+        "bad_json",
+        "empty_body",
+        "bad_json",
+        "error_body",
+    ]
+    assert values(warehouse.table("rejected_pages"), "body") == sorted(
+        p["body"] for p in pages if p["page_id"] != 2
+    )
     fields = page_reports.record_flatten_depth(spark, data_dir, warehouse=warehouse)
     assert bag(fields) == bag([(1, 1, "id", "1"), (2, 2, "a.b", "3")])
     assert bag(warehouse.table("colliding_records").select("page_id", "record_no")) == bag([(2, 1)])
@@ -209,8 +274,14 @@ def test_triage_keeps_bodies_and_colliding_records_are_reported(spark, warehouse
 
 def test_undeclared_records_agree_with_pandas(spark):
     reports = [
-        {"day": "mon", "mediums": [{"medium": "video", "channels": [{"id": 1, "size": {"fans": 5}, "tag": "x"}]}]},
-        {"day": "tue", "mediums": [{"medium": "photo", "channels": [{"id": 2, "size": {"fans": 6}, "tag": "y"}]}]},
+        {
+            "day": "mon",
+            "mediums": [{"medium": "video", "channels": [{"id": 1, "size": {"fans": 5}, "tag": "x"}]}],
+        },
+        {
+            "day": "tue",
+            "mediums": [{"medium": "photo", "channels": [{"id": 2, "size": {"fans": 6}, "tag": "y"}]}],
+        },
     ]
     feed = FEEDS["social_audience"]
     pages = page_table(spark, feed.source, *((report["day"], 1, report) for report in reports))
@@ -224,4 +295,6 @@ def test_inferring_a_feed_gives_the_values_that_declaring_it_does(spark, data_di
     declared = service_extracts.stock_items_extract(spark, data_dir).drop("record_no")
     inferred = service_extracts.undeclared_feed_extract(spark, data_dir)
     assert set(inferred.columns) - set(declared.columns) == {"allergens"}
-    assert bag(inferred.select(*(inferred[name].cast(kind) for name, kind in declared.dtypes))) == bag(declared)
+    assert bag(
+        inferred.select(*(inferred[name].cast(kind) for name, kind in declared.dtypes))
+    ) == bag(declared)

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from clubflow.operators.statistics import distinct_bounds, exact_summary, trailing_distinct
 from clubflow.plans import fan_reports, fan_reports_sql, game_reports, run_reports, run_reports_sql
-from tests.helpers import NOON, assert_matches_sql, bag, frame, input_rows, many_partitions, run_sql, write_tables
+from tests.helpers import (
+    NOON,
+    assert_matches_sql,
+    bag,
+    frame,
+    input_rows,
+    many_partitions,
+    run_sql,
+    write_tables,
+)
 
 
 def test_medians_are_exact_for_large_small_and_tied_groups(spark):
@@ -21,7 +30,10 @@ def test_medians_are_exact_for_large_small_and_tied_groups(spark):
         None: [4.0, 1.0],
         "single": [7.0],
     }
-    rows = [(name, value) for name, group in groups.items() for value in group] + [("empty", None), ("single", None)]
+    rows = [(name, value) for name, group in groups.items() for value in group] + [
+        ("empty", None),
+        ("single", None),
+    ]
     with many_partitions(spark):
         summary = exact_summary(frame(spark, "name string, v double", rows).repartition(5), ["name"], "v")
         medians = dict(summary.select("name", "median").collect())
@@ -66,7 +78,9 @@ def test_visitor_estimates_are_near_the_true_counts(spark, data_dir):
 
 
 def test_large_sketches_ignore_row_order_and_repeats(spark):
-    rows = spark.range(400_000).selectExpr("'site' AS site", "date_add('2025-01-01', int(id % 2) * 27) AS day", "id")
+    rows = spark.range(400_000).selectExpr(
+        "'site' AS site", "date_add('2025-01-01', int(id % 2) * 27) AS day", "id"
+    )
     shuffled = rows.union(rows.where("id < 9000")).repartition(5, F.xxhash64("id"))
     trailing = [bag(trailing_distinct(part, ["site"], "day", "id", 28)) for part in (rows, shuffled)]
     bounds = [bag(distinct_bounds(part, ["site"], "id")) for part in (rows, shuffled)]
@@ -85,7 +99,8 @@ def test_audience_bounds_hold_the_true_size(spark, data_dir):
            FROM group_members JOIN fan_contacts USING (account_id)
            WHERE removed_at IS NULL AND opted_in AND contains(email, '@') GROUP BY ALL""",
     )
-    sizes, bounds = dict(list(bag(true))), fan_reports.audience_size_bounds(spark, data_dir).collect()
+    sizes = dict(list(bag(true)))
+    bounds = fan_reports.audience_size_bounds(spark, data_dir).collect()
     assert len(bounds) == len(sizes)
     for name, lower, upper in bounds:
         assert lower <= sizes[name] <= upper <= lower + 0.1 * sizes[name] + 4
@@ -98,8 +113,11 @@ def test_sessions_end_only_after_more_than_half_an_hour(spark, tmp_path):
         at = datetime(2025, 3, 8, 22)
         for _ in range(150):
             at += timedelta(seconds=chance.choice(gaps))
-            name, channel = chance.choice(["page_view", "purchase", "scroll", None]), chance.choice(["ad"] * 5 + [None])
-            hits += [(len(hits), 1, visitor, at, name, channel, chance.choice([None, 2]))] * chance.choice([1, 2])
+            name = chance.choice(["page_view", "purchase", "scroll", None])
+            channel = chance.choice(["ad"] * 5 + [None])
+            hits += [
+                (len(hits), 1, visitor, at, name, channel, chance.choice([None, 2]))
+            ] * chance.choice([1, 2])
     data_dir = write_tables(tmp_path, web_hits=hits)
     report = fan_reports.daily_traffic_report(spark, data_dir)
     assert_matches_sql(report, data_dir, fan_reports_sql.DAILY_TRAFFIC_REPORT)
@@ -114,8 +132,12 @@ def test_timeline_wraps_past_midnight_and_phases_have_exact_edges(spark, tmp_pat
     ]
     games = [("late", "G1", "Visitors", start), ("open", None, None, None)]
     data_dir = write_tables(tmp_path, game_schedule=games, gate_scans=scans * 2)
-    timeline = game_reports.game_timeline(spark, data_dir).drop("productcode", "full_opponent", "event_datetime")
-    assert bag(timeline) == bag([("late", "Tuesday", "10:30 PM", "9:45 PM", "10:45 PM", "12:15 AM"), ("open", *[None] * 5)])
+    timeline = game_reports.game_timeline(spark, data_dir).drop(
+        "productcode", "full_opponent", "event_datetime"
+    )
+    assert bag(timeline) == bag(
+        [("late", "Tuesday", "10:30 PM", "9:45 PM", "10:45 PM", "12:15 AM"), ("open", *[None] * 5)]
+    )
     phases = dict(game_reports.game_entry_phases(spark, data_dir).select("phase", "n_scans").collect())
     assert phases == {"before_doors": 1, "pregame": 2, "in_game": 2, "after_close": 1}
 
@@ -130,7 +152,11 @@ def test_load_health_breaks_ties_by_log_id(spark, tmp_path):
         ("f", "never", "append", False, 1, "down"),
     ]
     names = ("log_id", "table_name", "operation", "is_successful", "num_rows", "error")
-    data_dir = write_tables(tmp_path, load_audit=[dict(zip(names, load), processed_date=NOON) for load in loads])
+    data_dir = write_tables(
+        tmp_path, load_audit=[dict(zip(names, load), processed_date=NOON) for load in loads]
+    )
     report = run_reports.load_health_report(spark, data_dir)
-    assert bag(report) == bag([(None, "t", 5, 2, NOON, 1, 5, None), (None, "never", 1, 1, None, 1, None, "down")])
+    assert bag(report) == bag(
+        [(None, "t", 5, 2, NOON, 1, 5, None), (None, "never", 1, 1, None, 1, None, "down")]
+    )
     assert_matches_sql(report, data_dir, run_reports_sql.LOAD_HEALTH_REPORT)

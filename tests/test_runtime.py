@@ -45,14 +45,18 @@ def test_the_remains_of_an_interrupted_write_are_not_taken_for_a_result(spark, t
 
 
 def test_settings_are_put_back_and_parallel_errors_surface(spark):
-    with pytest.raises(ZeroDivisionError), session_settings(spark, {"spark.sql.shuffle.partitions": "3", "own.key": "1"}):
+    with pytest.raises(ZeroDivisionError), session_settings(
+        spark, {"spark.sql.shuffle.partitions": "3", "own.key": "1"}
+    ):
         run_together(spark, lambda: 1, lambda: 1 / 0)
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("own.key", None)) == ("8", None)
 
 
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     transport = HttpTransport("https://service.example")
-    shipped = cloudpickle.dumps([Fetcher({"shop": transport}), Destination(BulkJobReceiver(transport)), AnswerStore(str, "")])
+    shipped = cloudpickle.dumps(
+        [Fetcher({"shop": transport}), Destination(BulkJobReceiver(transport)), AnswerStore(str, "")]
+    )
     load = "import pickle, sys; sys.modules['clubflow'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
 
@@ -72,18 +76,29 @@ def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
 )
 def test_reports_stay_in_the_jvm_and_never_gather_rows_in_one_task(spark, small_data_dir, capsys, job):
     plan = plan_of(job(spark, small_data_dir), capsys)
-    assert not [word for word in ("Python", "MapInArrow", "SinglePartition", "Cartesian", "NestedLoop") if word in plan]
+    assert not [
+        word
+        for word in ("Python", "MapInArrow", "SinglePartition", "Cartesian", "NestedLoop")
+        if word in plan
+    ]
 
 
 def test_filters_reach_the_scan_and_limits_come_before_the_shuffle(spark, small_data_dir, capsys):
-    assert "EqualTo(endpoint,payments)" in plan_of(ticket_feeds.ticket_payment_reconciliation(spark, small_data_dir), capsys)
-    assert "row_number(), 5, Partial" in plan_of(run_reports.delivery_reject_summary(spark, small_data_dir), capsys)
+    assert "EqualTo(endpoint,payments)" in plan_of(
+        ticket_feeds.ticket_payment_reconciliation(spark, small_data_dir), capsys
+    )
+    assert "row_number(), 5, Partial" in plan_of(
+        run_reports.delivery_reject_summary(spark, small_data_dir), capsys
+    )
 
 
 def test_command_line(spark, small_data_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "ticket_sales_sync" in capsys.readouterr().out
-    cli.main(["run", "contacts_csv_export", small_data_dir, "--folder", str(tmp_path), "--run-time", "2026-01-02"], spark)
+    cli.main(
+        ["run", "contacts_csv_export", small_data_dir, "--folder", str(tmp_path), "--run-time", "2026-01-02"],
+        spark,
+    )
     assert (tmp_path / "20260102-contacts-csv").is_dir()
     cli.main(["run", "game_timeline", small_data_dir, "--output", str(tmp_path / "games")], spark)
     assert "puck_drop" in spark.read.parquet(str(tmp_path / "games")).columns

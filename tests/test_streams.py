@@ -46,13 +46,23 @@ def crash_after_storing(monkeypatch, job):
 
 def change(change_id, sale_id, day, is_deleted=None):
     date = day and datetime(2025, 3, day)
-    return {"change_id": change_id, "sale_id": sale_id, "status": f"change {change_id}", "transaction_date": date, "is_deleted": is_deleted}
+    return {
+        "change_id": change_id,
+        "sale_id": sale_id,
+        "status": f"change {change_id}",
+        "transaction_date": date,
+        "is_deleted": is_deleted,
+    }
 
 
 def test_late_changes_and_replays_neither_overwrite_nor_revive(spark, warehouse, arrive, monkeypatch):
-    ledger = frame(spark, SCHEMAS["ticket_ledger"], [{"sale_id": key, "status": "old"} for key in (1, 2, 2, 3, None)])
+    ledger = frame(
+        spark, SCHEMAS["ticket_ledger"], [{"sale_id": key, "status": "old"} for key in (1, 2, 2, 3, None)]
+    )
     job = partial(streams.keep_tickets_current, warehouse=warehouse, ledger=ledger)
-    first = arrive("ticket_updates", [change(1, 2, 9), change(2, 3, 9, True), change(3, None, 9), change(4, None, 9)])
+    first = arrive(
+        "ticket_updates", [change(1, 2, 9), change(2, 3, 9, True), change(3, None, 9), change(4, None, 9)]
+    )
     crash_after_storing(monkeypatch, lambda: job(first))
     assert values(warehouse.table("tickets"), "sale_id") == [None, 1, 2]
     assert job(arrive("ticket_updates", [change(5, 2, 1), change(6, 3, None), change(7, 4, None)]))
@@ -85,8 +95,14 @@ def test_events_are_neither_lost_nor_doubled(warehouse, arrive, tmp_path):
     changes = arrive("ticket_updates", [change(1, 7, 1), change(2, 7, 1), change(3, None, 1)])
     with pytest.raises(StreamingQueryException, match="1 payloads were not accepted"):
         streams.publish_change_events(changes, warehouse, refusing("ticket-2"))
-    streams.publish_change_events(arrive("ticket_updates", [change(2, 7, 1), change(4, 7, 1)]), warehouse, refusing(None))
-    assert calls.entries() == values(warehouse.table("event_outbox"), "payload_id") == ["ticket-1", "ticket-2", "ticket-4"]
+    streams.publish_change_events(
+        arrive("ticket_updates", [change(2, 7, 1), change(4, 7, 1)]), warehouse, refusing(None)
+    )
+    assert calls.entries() == values(warehouse.table("event_outbox"), "payload_id") == [
+        "ticket-1",
+        "ticket-2",
+        "ticket-4",
+    ]
     assert values(warehouse.table("event_rejects"), "change_id") == [3]
 
 
@@ -96,16 +112,24 @@ def test_a_scan_counts_once_however_late_its_repeat_comes(spark, warehouse, arri
 
     games = frame(spark, SCHEMAS["game_schedule"], [("game", "G1", None, NOON)])
     job = partial(streams.count_admissions, warehouse=warehouse, games=games)
-    crash_after_storing(monkeypatch, lambda: job(arrive("gate_scans", [scan(1, -6000), scan(2, 105), scan(3, 106)])))
+    crash_after_storing(
+        monkeypatch, lambda: job(arrive("gate_scans", [scan(1, -6000), scan(2, 105), scan(3, 106)]))
+    )
     job(arrive("gate_scans", [scan(1, -6000), scan(4, -5986)]))
     counts = warehouse.table("admission_counts").drop("product_id")
     assert bag(counts) == bag([(NOON - timedelta(minutes=6000), 2), (NOON + timedelta(minutes=105), 1)])
 
 
 def test_a_replayed_file_is_loaded_once(warehouse, arrive, monkeypatch):
-    files = arrive("drop_files", [("parking/a.csv", NOON, b'\n\namount\n"1,000"\n1,2\n'), ("notes/b.csv", NOON, b"")])
+    files = arrive(
+        "drop_files", [("parking/a.csv", NOON, b'\n\namount\n"1,000"\n1,2\n'), ("notes/b.csv", NOON, b"")]
+    )
     crash_after_storing(monkeypatch, lambda: streams.load_parking_files(files, warehouse))
-    streams.load_parking_files(arrive("drop_files", [("parking/empty.csv", datetime(1999, 1, 1), b"")]), warehouse)
-    assert bag(warehouse.table("parking_register")) == bag([("parking/a.csv", 1, 1, 1000), ("parking/empty.csv", 0, 0, 0)])
+    streams.load_parking_files(
+        arrive("drop_files", [("parking/empty.csv", datetime(1999, 1, 1), b"")]), warehouse
+    )
+    assert bag(warehouse.table("parking_register")) == bag(
+        [("parking/a.csv", 1, 1, 1000), ("parking/empty.csv", 0, 0, 0)]
+    )
     assert values(warehouse.table("parking_arrivals"), "amount") == [1000]
     assert values(warehouse.table("parking_arrivals_rejects"), "raw_fields") == [["1", "2"]]

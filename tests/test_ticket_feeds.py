@@ -15,11 +15,15 @@ def sale(sale_id, status, day, **more):
 
 LEDGER = [{"sale_id": sale_id, "status": "old"} for sale_id in (1, 2, 2, 3, None)]
 FIRST_PAGES = [
-    ticket_page(1, [sale(2, "early", 5), sale(2, "kept", 5), sale(2, "undated", None), sale(None, "x", 1)], cursor="a"),
+    ticket_page(
+        1, [sale(2, "early", 5), sale(2, "kept", 5), sale(2, "undated", None), sale(None, "x", 1)], cursor="a"
+    ),
     ticket_page(2, [sale(3, "gone", 9, is_deleted=True), sale(4, "new", 1)], asked="a", cursor="b"),
     ticket_page(3, '{"data": [{"_id": 1', asked="b"),
 ]
-LATE_PAGE = ticket_page(4, [sale(2, "late", 1), sale(3, "late", 1), sale(4, "newer", 2)], asked="b", cursor="c")
+LATE_PAGE = ticket_page(
+    4, [sale(2, "late", 1), sale(3, "late", 1), sale(4, "newer", 2)], asked="b", cursor="c"
+)
 
 
 def tickets(table):
@@ -38,13 +42,19 @@ def test_records_are_cleaned_and_the_last_of_equal_names_wins(spark, warehouse,
         "total_price": "-$1,234.50",
         "transaction_date": "2024-03-05T19:04:05.9999999-05:00",
     }
-    pages = [ticket_page(1, [sale(9, "superseded", 1)]), ticket_page(2, [record, None]), ticket_page(3, "<html>")]
+    pages = [
+        ticket_page(1, [sale(9, "superseded", 1)]),
+        ticket_page(2, [record, None]),
+        ticket_page(3, "<html>"),
+    ]
     data_dir = write_tables(tmp_path, ticket_pages=pages)
     for _ in range(2):
         sales = ticket_feeds.ticket_sales_extract(spark, data_dir, warehouse=warehouse)
     clean = (2, None, None, "sold", None, None, Decimal("-1234.50"), datetime(2024, 3, 5, 19, 4, 5), None)
     assert bag(sales) == bag([("main", 2, 1, *clean), ("main", 2, 2, *[None] * 9)])
-    assert bag(warehouse.table("ticket_sales_rejected_pages").select("body", "reason")) == bag([("<html>", "bad_json")])
+    assert bag(warehouse.table("ticket_sales_rejected_pages").select("body", "reason")) == bag(
+        [("<html>", "bad_json")]
+    )
 
 
 def test_a_later_run_applies_new_pages_without_letting_late_records_win(spark, warehouse, tmp_path):
@@ -69,7 +79,10 @@ def test_a_stopped_sync_loses_and_doubles_nothing(spark, warehouse, tmp_path, mo
 
     data_dir = write_tables(tmp_path, ticket_pages=[*FIRST_PAGES, LATE_PAGE], ticket_ledger=LEDGER)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(*((ticket_feeds, "apply_changes") if failing_step == "publishing" else (warehouse, "append")), stop)
+        patch.setattr(
+            *((ticket_feeds, "apply_changes") if failing_step == "publishing" else (warehouse, "append")),
+            stop,
+        )
         ticket_feeds.ticket_sales_sync(spark, data_dir, warehouse=warehouse)
     assert not warehouse.exists("sales_cursors")
     synced = ticket_feeds.ticket_sales_sync(spark, data_dir, warehouse=warehouse)
@@ -79,7 +92,10 @@ def test_a_stopped_sync_loses_and_doubles_nothing(spark, warehouse, tmp_path, mo
 
 
 def test_an_older_page_does_not_overwrite_a_stored_account(spark, warehouse, tmp_path):
-    for page_id, accounts in [(5, [{"_id": 1, "language": "fr"}]), (4, [{"_id": 1, "name": "Old"}, {"_id": 2}, {"_id": "x"}])]:
+    for page_id, accounts in [
+        (5, [{"_id": 1, "language": "fr"}]),
+        (4, [{"_id": 1, "name": "Old"}, {"_id": 2}, {"_id": "x"}]),
+    ]:
         data_dir = write_tables(tmp_path, ticket_pages=[ticket_page(page_id, accounts, "clients")])
         stored = ticket_feeds.ticket_accounts_sync(spark, data_dir, warehouse=warehouse)
     assert bag(stored.select("id", "name", "language_column")) == bag([(1, None, "fr"), (2, None, None)])
@@ -89,10 +105,16 @@ def test_an_older_page_does_not_overwrite_a_stored_account(spark, warehouse, tmp
 def test_undeclared_feeds_get_a_table_each(spark, warehouse, tmp_path):
     time = "2025-03-01T10:00:00.5Z"
     records = [{"_id": 1, "__x": [1, 2], "Seat Number": "", "group": None, "creation_datetime": time}]
-    data_dir = write_tables(tmp_path, ticket_pages=[ticket_page(1, records, "manifests"), ticket_page(2, records, "pricing")])
+    data_dir = write_tables(
+        tmp_path, ticket_pages=[ticket_page(1, records, "manifests"), ticket_page(2, records, "pricing")]
+    )
     assert ticket_feeds.ticket_other_feeds_extract(spark, data_dir, warehouse=warehouse).count() == 10
     fields = {"id": "1", "_x": "[1,2]", "seat_number": "", "group_column": None, "record_no": 1}
-    assert warehouse.table("ticket_manifests").first().asDict() == {**fields, "page_id": 1, "creation_datetime": time[:19]}
+    assert warehouse.table("ticket_manifests").first().asDict() == {
+        **fields,
+        "page_id": 1,
+        "creation_datetime": time[:19],
+    }
     assert warehouse.table("ticket_pricing").first().creation_datetime == time
     with pytest.raises(ValueError, match="refunds"):
         ticket_feeds.ticket_other_feeds_extract(spark, data_dir, endpoints=["refunds"])
@@ -113,7 +135,10 @@ def test_resuming_from_saved_cursors_equals_reading_everything_at_once(spark, wa
         ("cut", "a", one, "b", False),
         ("will circle", "b", one, "a", True),
     ]
-    pages = [ticket_page(n, records, "sales", office, asked, *rest) for n, (office, asked, records, *rest) in enumerate(links)]
+    pages = [
+        ticket_page(n, records, "sales", office, asked, *rest)
+        for n, (office, asked, records, *rest) in enumerate(links)
+    ]
     for known in (pages[:8], pages, pages):
         data_dir = write_tables(tmp_path, ticket_pages=known)
         cursors = ticket_feeds.ticket_cursor_resume(spark, data_dir, warehouse=warehouse)

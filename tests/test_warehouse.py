@@ -37,7 +37,11 @@ def n_versions(warehouse, name):
 def test_a_failed_write_leaves_the_old_table_and_nothing_else(spark, warehouse, layout):
     warehouse.replace("t", ids(spark, 1, 2), IDS, layout)
     failing = spark.range(100, numPartitions=4).selectExpr("if(id = 99, raise_error('disk full'), id) AS id")
-    for rows, message in [(ids(spark, None), "id_filled"), (ids(spark, 3, 3), "id_unique"), (failing, "disk full")]:
+    for rows, message in [
+        (ids(spark, None), "id_filled"),
+        (ids(spark, 3, 3), "id_unique"),
+        (failing, "disk full"),
+    ]:
         with pytest.raises(Exception, match=message):
             warehouse.replace("t", rows, IDS, layout)
     with pytest.raises(Exception, match="disk full"):
@@ -80,7 +84,9 @@ def test_versions_from_an_earlier_run_are_never_removed(spark, tmp_path):
     assert values(later.table("t"), "id") == [1, 2, 3, 11, 12]
     assert earlier_files <= set(data_files(later.location))
     unused = [folder.rpartition("/")[2] for folder in later.unused_folders("t")]
-    assert len(unused) == 2 and not any(name in file for name in unused for file in later.table("t").inputFiles())
+    assert len(unused) == 2 and not any(
+        name in file for name in unused for file in later.table("t").inputFiles()
+    )
     with pytest.raises(RuntimeError, match="persistent catalog"):
         Warehouse(spark, location, unique_name("forgetful"))
 
@@ -89,12 +95,16 @@ def test_an_upsert_rewrites_only_the_key_ranges_it_touches(spark, warehouse):
     rows = frame(spark, "id bigint, v string", [(key, "old") for key in (1, 2, 11, 21, -15, None)])
     warehouse.replace("t", rows, layout=KeyRanges("id", width=10))
     before = set(warehouse.table("t").inputFiles())
-    staged = frame(spark, "id bigint, v string, gone boolean", [(2, "new", False), (21, None, True), (31, "new", None)])
+    staged = frame(
+        spark, "id bigint, v string, gone boolean", [(2, "new", False), (21, None, True), (31, "new", None)]
+    )
     for _ in range(3):
         written = warehouse.upsert("t", staged, ["id"], F.col("gone"))
     untouched = {path for path in before if "=0/" not in path and "=2/" not in path}
     assert written.n_rows == 3 and before & set(warehouse.table("t").inputFiles()) == untouched
-    assert warehouse.append("t", frame(spark, "v string, id bigint", [("added", 12), ("added", 99)])).n_files == 2
+    assert warehouse.append(
+        "t", frame(spark, "v string, id bigint", [("added", 12), ("added", 99)])
+    ).n_files == 2
     warehouse.delete_where("t", F.col("id") == 1)
     assert bag(warehouse.table("t")) == bag(
         [(2, "new"), (11, "old"), (-15, "old"), (None, "old"), (31, "new"), (12, "added"), (99, "added")]
@@ -110,7 +120,8 @@ def test_a_batch_is_appended_once(spark, warehouse):
 
 
 def test_loads_are_cleaned_stamped_and_logged(spark, warehouse):
-    model, run_time = Model({"id": "bigint", "code": "string", "note": "string"}), datetime(2025, 1, 1, tzinfo=UTC)
+    model = Model({"id": "bigint", "code": "string", "note": "string"})
+    run_time = datetime(2025, 1, 1, tzinfo=UTC)
     rows = frame(spark, "note string, extra int, code int, id bigint", [("", 0, 7, 1), (" ", 0, None, 2)])
     for append in (False, False, True):
         stored = warehouse.load("t", rows, model, append=append, run_time=run_time)
@@ -174,10 +185,18 @@ def test_queries_and_statements_are_logged_even_when_they_fail(spark, warehouse)
 
 
 def test_statement_run_can_be_repeated_and_leaves_no_working_table(spark, small_data_dir, warehouse):
-    results = [bag(warehouse_jobs.warehouse_statement_run(spark, small_data_dir, warehouse=warehouse)) for _ in range(2)]
+    results = [
+        bag(warehouse_jobs.warehouse_statement_run(spark, small_data_dir, warehouse=warehouse))
+        for _ in range(2)
+    ]
     assert results[0] == results[1]
     assert warehouse.names() == ["admissions", "load_audit", "scans"]
-    assert log(warehouse, "operation")[:4] == [("create-table-as",), ("delete",), ("create-table-as",), ("drop",)]
+    assert log(warehouse, "operation")[:4] == [
+        ("create-table-as",),
+        ("delete",),
+        ("create-table-as",),
+        ("drop",),
+    ]
 
 
 def test_audited_run_logs_what_it_really_did(spark, small_data_dir, warehouse):
@@ -223,7 +242,9 @@ def test_slices_hold_whole_accounts_in_date_order_across_several_files(spark, da
     assert len(stored.inputFiles()) >= 8
     assert "Exchange" not in plan_of(stored.groupBy("account_id").count(), capsys)
     account = next(filter(None, homes))
-    assert stored.where(F.col("account_id") == account).count() == ledger.where(F.col("account_id") == account).count()
+    assert stored.where(F.col("account_id") == account).count() == ledger.where(
+        F.col("account_id") == account
+    ).count()
 
 
 def test_distribution_styles(spark, warehouse, capsys, monkeypatch):
