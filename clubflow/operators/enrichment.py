@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubflow.functions.json_text import to_json_with_nulls
+from clubflow.journal import TaskJournal, read_journal, run_journaled
 from clubflow.operators.joins import lookup_table
-from clubflow.storage import append_as_tasks_finish, qualified, read_if_present
-from clubflow.tasks import map_partitions
+from clubflow.storage import qualified
 from clubflow.transport import Pacer, Quota, Request, Retry, Transport
 
 # Takes a question and returns the answer, or raises.
@@ -69,7 +69,7 @@ class AnswerStore:
         spark = rows.sparkSession
         folder = qualified(spark, self.folder)
         question_id = F.unhex(F.sha2(question, 256))
-        known = read_if_present(spark, folder, _ANSWER_SCHEMA)
+        known = read_journal(spark, folder, _ANSWER_SCHEMA)
         if self.retry_failed:
             known = known.where("error IS NULL")
         n_tasks = self.quota.max_tasks if self.quota else spark.sparkContext.defaultParallelism
@@ -80,10 +80,10 @@ class AnswerStore:
             .join(known, "_question_id", "left_anti")
             .repartition(n_tasks, "_question_id")
         )
-        append_as_tasks_finish(map_partitions(new, self._ask_all, _ANSWER_SCHEMA), folder)
+        run_journaled(new, self._ask_all, folder, _ANSWER_SCHEMA)
         # Null sorts first, so an answer wins over a failure.
         best = lookup_table(
-            read_if_present(spark, folder, _ANSWER_SCHEMA),
+            read_journal(spark, folder, _ANSWER_SCHEMA),
             ["_question_id"],
             outcome=F.min(F.struct("error", "answer")),
         ).select("_question_id", "outcome.answer", "outcome.error")
@@ -98,10 +98,13 @@ class AnswerStore:
             {"answer": parsed, "error": F.coalesce("error", misfit)}
         )
 
-    def _ask_all(self, questions: Iterator[dict]) -> Iterator[tuple]:
-        pacer = Pacer(self.quota)
+    def _ask_all(self, questions: Iterator[dict], journal: TaskJournal) -> int:
+        pacer, done, n_asked = Pacer(self.quota), set(journal.earlier("_question_id")), 0
         for row in questions:
-            yield row["_question_id"], *self._ask(row["question"], pacer)
+            if (row["_question_id"],) not in done:
+                journal.record([(row["_question_id"], *self._ask(row["question"], pacer))])
+                n_asked += 1
+        return n_asked
 
     def _ask(self, question: str, pacer: Pacer) -> tuple[str | None, str | None, int]:
         """The answer or the last error, and the number of attempts."""

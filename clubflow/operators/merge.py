@@ -30,6 +30,16 @@ def delete_matching_keys(target: DataFrame, staged: DataFrame, keys: Sequence[st
     return kept.select(*map(quoted, target.columns))
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The rows whose rising id is not in `seen`, for wide tables of which most has been seen.
+
+    The lowest such id is found from the id column alone, and lets the scan skip the files below it.
+    """
+    lowest = delete_matching_keys(rows.select(key), seen, [key]).agg(F.min(key)).first()[0]
+    is_recent = F.col(key) >= F.lit(lowest)
+    return delete_matching_keys(rows.where(is_recent), seen.where(is_recent), [key])
+
+
 def upsert(
     target: DataFrame, staged: DataFrame, keys: Sequence[str], tombstone: Column | None = None
 ) -> DataFrame:

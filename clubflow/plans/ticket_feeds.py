@@ -12,7 +12,7 @@ from clubflow.functions.values import MONEY, money_total
 from clubflow.operators.chains import BROKEN, COMPLETE, LOOP, follow_chains
 from clubflow.operators.columns import STAMP_COLUMN, rename_reserved, require_storable_names
 from clubflow.operators.joins import join_nulls_equal
-from clubflow.operators.merge import delete_matching_keys, latest_per_key, upsert
+from clubflow.operators.merge import delete_matching_keys, latest_per_key, unseen_rows, upsert
 from clubflow.operators.nested import explode_records, widen_map
 from clubflow.operators.validation import Model, filled
 from clubflow.plans import DEFAULT_RUN_TIME
@@ -72,7 +72,7 @@ _CHANGE_ORDER = ["transaction_date", *_PLACE]
 _ACCOUNTS = Model(
     {
         "id": "bigint",
-        "page_id": "bigint",
+        **_PLACE,
         "name": "string",
         "email": "string",
         "language_column": "string",
@@ -107,35 +107,46 @@ def ticket_sales_sync(spark: SparkSession, data_dir: str, *, warehouse: Warehous
     with warehouse.audit.operation("upsert", table="tickets") as outcome:
         pages = _pages(spark, data_dir, "sales")
         if warehouse.exists("sales_cursors"):
-            pages = delete_matching_keys(pages, warehouse.table("sales_cursors"), ["page_id"])
+            pages = unseen_rows(pages, warehouse.table("sales_cursors"), "page_id")
         parsed = materialize(parse_ticket_pages(pages))
         records = _sale_records(parsed)
-        keyless = records.where("sale_id IS NULL").selectExpr(*_PLACE, "record", "'no_id' AS reason")
-        latest, *_ = run_together(
+        latest, _ = run_together(
             spark,
-            lambda: _keep_latest_changes(warehouse, records.where("sale_id IS NOT NULL")),
-            lambda: warehouse.upsert("sales_rejected_pages", unusable_pages(parsed), ["page_id"]),
-            lambda: warehouse.upsert("sales_rejected_records", keyless, ["page_id"]),
+            lambda: _keep_latest(
+                warehouse, "sales_changes", _SALE_CHANGES, records, "sale_id", _CHANGE_ORDER
+            ),
+            lambda: _quarantine(warehouse, "sales", parsed, records, "sale_id"),
         )
         outcome.written = apply_changes(warehouse, latest, read_table(spark, data_dir, "ticket_ledger"))
         outcome.n_rows = outcome.written.n_rows
-        applied = parsed.where("reason IS NULL").select(*CHAIN, "page_id", "cursor")
-        warehouse.append("sales_cursors", applied)
+        done = parsed.selectExpr(*CHAIN, "page_id", "nvl2(reason, NULL, cursor) AS cursor")
+        warehouse.append("sales_cursors", done)
     return warehouse.table("tickets")
 
 
-def _keep_latest_changes(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """The validated latest change of each ticket among the records, also saved in `sales_changes`."""
-    changes = _SALE_CHANGES.project(records)
-    if not warehouse.exists("sales_changes"):
-        latest = latest_per_key(changes, ["sale_id"], _CHANGE_ORDER)
-        warehouse.replace("sales_changes", latest, _SALE_CHANGES, BY_SALE_ID)
-        return warehouse.table("sales_changes")
-    new = materialize(latest_per_key(changes, ["sale_id"], _CHANGE_ORDER))
-    known = warehouse.table("sales_changes").join(new, "sale_id", "left_semi")
-    latest = _SALE_CHANGES.checked_copy(latest_per_key(new.union(known), ["sale_id"], _CHANGE_ORDER))
-    warehouse.upsert("sales_changes", latest, ["sale_id"])
-    return latest
+def _keep_latest(
+    warehouse: Warehouse, name: str, model: Model, records: DataFrame, key: str, order_by: Sequence[str]
+) -> DataFrame:
+    """Upsert each key's latest record into a table, unless the table has a later one. Returns the winners."""
+    new = latest_per_key(model.project(records.where(F.col(key).isNotNull())), [key], order_by)
+    if not warehouse.exists(name):
+        warehouse.replace(name, new, model, KeyRanges(key))
+        return warehouse.table(name)
+    new = materialize(new)
+    rivals = new.union(warehouse.rows_with_keys(name, new, key))
+    winners = model.checked_copy(latest_per_key(rivals, [key], order_by))
+    warehouse.upsert(name, winners, [key])
+    return winners
+
+
+def _quarantine(warehouse: Warehouse, feed: str, parsed: DataFrame, records: DataFrame, key: str) -> None:
+    """Set unusable pages and records without a key aside. Doing so twice changes nothing."""
+    keyless = records.where(F.col(key).isNull()).selectExpr(*_PLACE, "record", "'no_id' AS reason")
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.upsert(f"{feed}_rejected_pages", unusable_pages(parsed), ["page_id"]),
+        lambda: warehouse.upsert(f"{feed}_rejected_records", keyless, ["page_id"]),
+    )
 
 
 def apply_changes(warehouse: Warehouse, changes: DataFrame, ledger: DataFrame) -> Written:
@@ -212,19 +223,12 @@ def ticket_accounts_sync(
     warehouse = warehouse or Warehouse.scratch(spark)
     parsed = materialize(parse_ticket_pages(_pages(spark, data_dir, "clients")))
     records = require_storable_names(rename_reserved(ticket_records(parsed, ACCOUNT_FIELDS)))
-    keyless = records.where("id IS NULL").selectExpr(*_PLACE, "record", "'no_id' AS reason")
-    latest = latest_per_key(records.where("id IS NOT NULL").drop("record"), ["id"], list(_PLACE))
-    if warehouse.exists("ticket_accounts"):
-        stored = warehouse.table("ticket_accounts").selectExpr("id", "page_id AS stored_page_id")
-        newer = latest.join(stored, "id", "left").where("page_id >= nvl(stored_page_id, page_id)")
-        latest = materialize(newer)
     run_together(
         spark,
-        lambda: warehouse.upsert("ticket_accounts", latest, ["id"], model=_ACCOUNTS, layout=KeyRanges("id")),
-        lambda: warehouse.upsert("accounts_rejected_pages", unusable_pages(parsed), ["page_id"]),
-        lambda: warehouse.upsert("accounts_rejected_records", keyless, ["page_id"]),
+        lambda: _keep_latest(warehouse, "ticket_accounts", _ACCOUNTS, records, "id", list(_PLACE)),
+        lambda: _quarantine(warehouse, "accounts", parsed, records, "id"),
     )
-    return warehouse.table("ticket_accounts")
+    return warehouse.table("ticket_accounts").drop("record_no")
 
 
 def ticket_other_feeds_extract(
@@ -252,7 +256,8 @@ def ticket_other_feeds_extract(
     )
     answers = latest_answers(parsed).select("endpoint", "page_id", "records")
     records = materialize(
-        with_clean_fields(explode_records(answers)).select("endpoint", *_PLACE, fields.alias("fields"))
+        with_clean_fields(explode_records(answers)).select("endpoint", *_PLACE, fields.alias("fields")),
+        partition_by=["endpoint"],
     )
 
     def store(endpoint: str) -> None:

@@ -8,14 +8,13 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clubflow.sinks.tables import TableStore
 from clubflow.sources.tables import SCHEMAS
-from clubflow.storage import Written, file_system
+from clubflow.storage import Written, add_parquet_file
 
 AUDIT_TABLE = "load_audit"
 
@@ -84,12 +83,7 @@ class AuditLog:
 
     def _append(self, entry: dict) -> None:
         """Write the row without a Spark job, which could fail for the same cause as the operation."""
-        row = pa.Table.from_pylist([entry], to_arrow_schema(self._ensure_table()))
-        system, folder = file_system(self._folder)
-        name = f"{entry['log_id']}.parquet"
-        # Readers skip names that start with a dot, and so never see half a file.
-        pq.write_table(row, f"{folder}/.{name}", filesystem=system)
-        system.move(f"{folder}/.{name}", f"{folder}/{name}")
+        add_parquet_file(self._folder, pa.Table.from_pylist([entry], to_arrow_schema(self._ensure_table())))
         self._store.spark.catalog.refreshTable(self._store.full_name(AUDIT_TABLE))
 
     def _ensure_table(self) -> StructType:

@@ -69,10 +69,14 @@ def export_files(files: DataFrame, folder: str) -> str:
             steps = row["file_path"].split("/")
             if {"", ".", ".."} & set(steps):
                 raise ValueError(f"{row['file_path']!r} is not a plain relative path")
-            system.create_dir("/".join([root, *steps[:-1]]))
+            path, content = "/".join([root, *steps]), row["content"] or b""
+            # A straggling attempt of this task must not truncate what another has finished.
+            if system.get_file_info(path).size == len(content):
+                continue
+            system.create_dir(path.rpartition("/")[0])
             # Without this, Arrow would compress a file whose name ends in '.gz'.
-            with system.open_output_stream("/".join([root, *steps]), compression=None) as stream:
-                stream.write(row["content"] or b"")
+            with system.open_output_stream(path, compression=None) as stream:
+                stream.write(content)
         yield from ()
 
     written = map_partitions(files.select("file_path", "content"), write, "file_path string")

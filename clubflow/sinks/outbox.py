@@ -2,7 +2,7 @@
 
 Payloads are stored before any is sent, and every attempt leaves a receipt. A restart finds the same
 payloads and sends only those without an accepted receipt. If an executor is lost between a call and
-its receipt, the call is repeated under the same idempotency key.
+the storing of its receipt, the call is repeated under the same idempotency key.
 """
 
 import hashlib
@@ -15,14 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubflow.storage import (
-    append_as_tasks_finish,
-    observed,
-    qualified,
-    read_if_present,
-    write_once,
-)
-from clubflow.tasks import map_partitions
+from clubflow.journal import TaskJournal, read_journal, run_journaled
+from clubflow.storage import qualified, write_once
 from clubflow.transport import Pacer, Quota, Response, Retry, answered
 
 # Takes one outbox row, with its `idempotency_key`, and returns the destination's answer.
@@ -79,6 +73,10 @@ class Destination:
         return receipts
 
 
+def accepted_earlier(journal: TaskJournal) -> set[str]:
+    return {payload_id for payload_id, accepted in journal.earlier("payload_id", "accepted") if accepted}
+
+
 class Outbox:
     """The payloads and receipts of one delivery. Running it again means using the same folder."""
 
@@ -92,7 +90,7 @@ class Outbox:
         return write_once(self.spark, f"{self.folder}/payloads", build)
 
     def receipts(self) -> DataFrame:
-        return read_if_present(self.spark, f"{self.folder}/receipts", RECEIPT_SCHEMA)
+        return read_journal(self.spark, f"{self.folder}/receipts", RECEIPT_SCHEMA)
 
     def unsent(self, payloads: DataFrame) -> DataFrame:
         return payloads.join(self.receipts().where("accepted"), "payload_id", "left_anti")
@@ -104,16 +102,16 @@ class Outbox:
         if destination.quota:
             pending = pending.repartition(destination.quota.max_tasks, "payload_id")
 
-        def offer_all(rows: Iterator[dict]) -> Iterator[tuple]:
-            pacer = Pacer(destination.quota)
+        def offer_all(rows: Iterator[dict], journal: TaskJournal) -> int:
+            pacer, done, n_failed = Pacer(destination.quota), accepted_earlier(journal), 0
             for row in rows:
-                yield from destination.offer(row, folder, pacer)
+                if row["payload_id"] not in done:
+                    receipts = destination.offer(row, folder, pacer)
+                    journal.record(receipts)
+                    n_failed += not receipts[-1].accepted
+            return n_failed
 
-        return observed(
-            map_partitions(pending, offer_all, RECEIPT_SCHEMA),
-            lambda receipts: append_as_tasks_finish(receipts, f"{folder}/receipts"),
-            {"n_failed": F.expr("count_if(attempt = 1) - count_if(accepted)")},
-        )["n_failed"]
+        return run_journaled(pending, offer_all, f"{folder}/receipts", RECEIPT_SCHEMA)
 
     def deliver(self, build: Callable[[], DataFrame], last: str | None = None) -> DataFrame:
         """Stage and send the payloads, and return them. Raises once all have been tried.

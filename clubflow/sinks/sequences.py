@@ -1,13 +1,14 @@
 """Publishing payloads in order per key, where an error must stop everything behind it."""
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubflow.sinks.outbox import RECEIPT_SCHEMA, Outbox
-from clubflow.storage import append_as_tasks_finish, read_if_present
-from clubflow.tasks import map_partitions
+from clubflow.journal import TaskJournal, read_journal, run_journaled
+from clubflow.sinks.outbox import RECEIPT_SCHEMA, Outbox, accepted_earlier
 from clubflow.transport import Pacer
 
 EVENTS_PER_WAVE = 100_000
@@ -22,7 +23,7 @@ class SequenceOutbox(Outbox):
     """
 
     def receipts(self) -> DataFrame:
-        return read_if_present(self.spark, f"{self.folder}/receipts", _JOURNAL_SCHEMA)
+        return read_journal(self.spark, f"{self.folder}/receipts", _JOURNAL_SCHEMA)
 
     def published(self) -> DataFrame:
         accepted = self.receipts().where("accepted")
@@ -48,20 +49,30 @@ class SequenceOutbox(Outbox):
         state = "CASE WHEN accepted THEN 'sent' WHEN NOT accepted THEN 'failed' ELSE 'not_sent' END"
         return queue.join(outcomes, "payload_id", "left").withColumn("state", F.expr(state))
 
-    def _send_in_order(self, pending: DataFrame) -> None:
+    def _send_in_order(self, pending: DataFrame) -> int:
+        """Returns how many payloads were accepted."""
         destination, folder = self.destination, self.folder
 
-        def offer_all(rows: Iterator[dict]) -> Iterator[tuple]:
-            pacer, stopped = Pacer(destination.quota), None
-            for row in rows:
-                if row["sequence"] == stopped:
-                    continue
-                for receipt in destination.offer(row, folder, pacer):
-                    kept = row["payload"] if receipt.accepted else None
-                    yield *receipt, row["sequence"], row["sequence_no"], kept
-                    stopped = None if receipt.accepted else row["sequence"]
+        def offer_all(rows: Iterator[dict], journal: TaskJournal) -> int:
+            pacer, done, n_accepted = Pacer(destination.quota), accepted_earlier(journal), 0
+            for sequence, events in groupby(rows, itemgetter("sequence")):
+                for event in (event for event in events if event["payload_id"] not in done):
+                    receipts = destination.offer(event, folder, pacer)
+                    journal.record(
+                        (
+                            *receipt,
+                            sequence,
+                            event["sequence_no"],
+                            event["payload"] if receipt.accepted else None,
+                        )
+                        for receipt in receipts
+                    )
+                    if not receipts[-1].accepted:
+                        break
+                    n_accepted += 1
+            return n_accepted + len(done)
 
         quota = destination.quota
         n_tasks = quota.max_tasks if quota else self.spark.sparkContext.defaultParallelism
         ordered = pending.repartition(n_tasks, "sequence").sortWithinPartitions("sequence", "sequence_no")
-        append_as_tasks_finish(map_partitions(ordered, offer_all, _JOURNAL_SCHEMA), f"{folder}/receipts")
+        return run_journaled(ordered, offer_all, f"{folder}/receipts", _JOURNAL_SCHEMA)

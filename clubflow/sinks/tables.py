@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clubflow.functions.names import quoted
+from clubflow.operators.joins import lookup_table
 from clubflow.operators.merge import upsert
 from clubflow.operators.validation import Model, cast_or_fail
 from clubflow.sinks.layout import PART_COLUMN, Distribution, KeyRanges, TableLayout, recorded_layout
@@ -200,6 +201,13 @@ class TableStore:
             target, kept = self._touched_ranges(name, layout, staged)
         return self._write_version(name, upsert(target, staged, keys, tombstone), model, layout, kept)
 
+    def rows_with_keys(self, name: str, changes: DataFrame, key: str) -> DataFrame:
+        """The table's rows whose key is among the changes, read from the ranges that can hold them."""
+        rows, layout = self.table(name), self.layout(name)
+        if isinstance(layout, KeyRanges) and layout.key == key:
+            rows, _ = self._touched_ranges(name, layout, changes)
+        return rows.join(lookup_table(changes, [key]), key, "left_semi").select(*map(quoted, rows.columns))
+
     def first_fill(self, name: str, rows: DataFrame, base_table: str | None) -> Written:
         """Recreate the table with the base table's column names and types, filled by position."""
         if not base_table or not self.exists(base_table):

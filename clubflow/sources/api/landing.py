@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubflow.operators.columns import add_if_absent
@@ -23,13 +23,7 @@ from clubflow.sources.api.feed import Feed
 from clubflow.sources.api.paging import Place
 from clubflow.sources.api.pulls import REQUEST_KEY
 from clubflow.sources.tables import SCHEMAS
-from clubflow.storage import (
-    append_as_tasks_finish,
-    materialize_measured,
-    qualified,
-    read_if_present,
-    unique_name,
-)
+from clubflow.storage import exists, materialize_measured, no_rows, qualified, unique_name
 from clubflow.tasks import map_partitions
 from clubflow.transport import Pacer, Quota, Request, Retry, Transport, answered
 
@@ -39,6 +33,8 @@ LANDED_SCHEMA = f"""
 """
 
 _REQUESTS_PER_TASK = 10_000
+# What finished tasks wrote stays even if the job then fails, so a restart does not repeat their calls.
+_KEEP_FINISHED_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 @dataclass(frozen=True)
@@ -65,7 +61,7 @@ class Fetcher:
         """
         spark, run_id = pulls.sparkSession, unique_name("run")
         folder = qualified(spark, folder)
-        landed = read_if_present(spark, folder, LANDED_SCHEMA)
+        landed = landed_pages(spark, folder)
         wanted = self._first_requests(pulls).unionByName(_following_requests(landed))
         while True:
             done = landed.where(F.col("settled") | (F.col("run_id") == run_id)).select(*REQUEST_KEY)
@@ -78,8 +74,8 @@ class Fetcher:
             # Ids start from the clock, so they rise from wave to wave and from folder to folder.
             first_id = time.time_ns()
             responses = self._fetch(self._spread(pending, measured["n_requests"]), run_id, first_id)
-            append_as_tasks_finish(responses, folder)
-            landed = read_if_present(spark, folder, LANDED_SCHEMA)
+            responses.write.options(**_KEEP_FINISHED_TASKS).parquet(folder, "append", partitionBy="source")
+            landed = landed_pages(spark, folder)
             wanted = _following_requests(landed.where(F.col("page_id") >= first_id))
 
     def _by_source(self, kind: str, value_of: Callable[[Feed], object]) -> Column:
@@ -162,6 +158,14 @@ class Fetcher:
             place = following
 
 
+def landed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's page table. It is partitioned by source, so that a feed's job reads only its own pages."""
+    nothing = no_rows(spark, LANDED_SCHEMA)
+    return spark.read.schema(LANDED_SCHEMA).parquet(folder).select(nothing.columns) if exists(
+        folder
+    ) else nothing
+
+
 def _following_requests(landed: DataFrame) -> DataFrame:
     numbers = "sequence(follow.page_no, nvl(follow.until, follow.page_no), follow.step)"
     return landed.where("follow IS NOT NULL").selectExpr(

@@ -4,10 +4,12 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -146,17 +148,17 @@ def observed(rows: DataFrame, action: Callable[[DataFrame], object], metrics: Ma
     return observation.get
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     Later steps then see the same rows however often they are retried, read only the columns they
     need, and are planned with the real size instead of an estimate.
     """
-    return _write_and_read(rows, stage_folder(rows.sparkSession))
+    return _write_and_read(rows, stage_folder(rows.sparkSession), partition_by)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -192,23 +194,16 @@ def write_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame])
     return spark.read.schema(rows.schema).parquet(attempt)
 
 
-def read_if_present(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The Parquet rows in a folder that may not have been written to yet."""
-    if exists(folder):
-        return spark.read.schema(schema).parquet(folder)
-    return no_rows(spark, schema)
-
-
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.sql(f"SELECT empty.* FROM (SELECT cast(NULL AS struct<{schema}>) AS empty) LIMIT 0")
 
 
-def append_as_tasks_finish(rows: DataFrame, folder: str) -> None:
-    """Append rows that record calls to another system.
-
-    What finished tasks wrote is kept even if the job then fails, so a restart does not repeat their
-    calls. Readers must allow for a call being recorded twice.
-    """
-    writer = rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-    writer.mode("append").parquet(folder)
+def add_parquet_file(folder: str, rows: pa.Table) -> None:
+    """Add one small file to a folder without a Spark job. Any number of writers can do so at once."""
+    system, root = file_system(folder)
+    system.create_dir(root)
+    name = f"{unique_name('rows')}.parquet"
+    # Readers skip names that start with a dot, and so never see half a file.
+    pq.write_table(rows, f"{root}/.{name}", filesystem=system)
+    system.move(f"{root}/.{name}", f"{root}/{name}")

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import os
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -10,6 +11,7 @@ from urllib.parse import parse_qsl
 
 import pytest
 
+from clubflow import journal
 from clubflow.plans import deliveries
 from clubflow.sinks.bulk_jobs import BulkJob, bulk_rejects, csv_pieces, deliver_bulk, sent_rows
 from clubflow.sinks.outbox import DeliveryError, Destination, Outbox
@@ -80,6 +82,27 @@ def test_failures_are_retried_recorded_and_alone_sent_again(spark, outbox_with,
     ]
 
 
+@pytest.mark.parametrize("kind", [Outbox, SequenceOutbox])
+def test_a_task_whose_process_dies_does_not_send_its_earlier_payloads_again(
+    spark, outbox_with, calls, monkeypatch, kind
+):
+    def dying_once(row):
+        calls.add([row["payload_id"], row["idempotency_key"]])
+        if len(calls.entries()) == 4:
+            os._exit(1)
+        return Response(200)
+
+    monkeypatch.setattr(journal, "FLUSH_SECONDS", 0)
+    payloads = spark.range(1, 7, numPartitions=1).selectExpr(
+        "string(id) AS payload_id", "'a' AS sequence", "id AS sequence_no", "'{}' AS payload"
+    )
+    outbox = outbox_with(dying_once, kind)
+    (outbox.publish if kind is SequenceOutbox else outbox.deliver)(lambda: payloads)
+    assert [payload_id for payload_id, _ in calls.entries()] == list("1234456")
+    assert len({key for _, key in calls.entries()}) == 6
+    assert values(outbox.receipts(), "payload_id") == list("123456")
+
+
 def test_unknown_methods_and_operations_are_refused(spark):
     with pytest.raises(ValueError, match="method"):
         item_payloads(spark.range(1), ["id"], "fans", "delete")

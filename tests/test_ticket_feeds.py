@@ -66,7 +66,8 @@ def test_a_later_run_applies_new_pages_without_letting_late_records_win(spark, w
     for _ in range(2):
         synced = ticket_feeds.ticket_sales_sync(spark, data_dir, warehouse=warehouse)
         assert tickets(synced) == bag([(1, "old"), (None, "old"), (2, "kept"), (4, "newer")])
-    assert values(warehouse.table("sales_cursors"), "cursor") == ["a", "b", "c"]
+    cursors = warehouse.table("sales_cursors").select("page_id", "cursor")
+    assert bag(cursors) == bag([(1, "a"), (2, "b"), (3, None), (4, "c")])
     assert values(warehouse.table("sales_rejected_pages"), "page_id") == [3]
     assert values(warehouse.table("sales_rejected_records"), "record_no") == [4]
     assert values(warehouse.audit.rows(), "status") == ["success"] * 3
