@@ -8,7 +8,8 @@ Rows may come in any order and however late, so there are no watermarks, and eac
 result if a batch is replayed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,18 +49,27 @@ def _run(
     return run_stream(warehouse.spark, writer, checkpoint, time_budget_seconds)
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def land_ticket_records(
     pages: DataFrame, warehouse: Warehouse, time_budget_seconds: float = TIME_BUDGET_SECONDS
 ) -> bool:
     """Append the whole records of a stream of ticketing pages to `ticket_records`."""
 
-    def store(parsed: DataFrame, batch_id: int) -> None:
-        records = ticket_records(parsed, {"id": "bigint"}, [*CHAIN, "page_id", "cursor"])
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.append_once("ticket_records", records, batch_id),
-            lambda: warehouse.append_once("ticket_records_rejects", unusable_pages(parsed), batch_id),
-        )
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with _cached(batch) as parsed:
+            records = ticket_records(parsed, {"id": "bigint"}, [*CHAIN, "page_id", "cursor"])
+            run_together(
+                warehouse.spark,
+                lambda: warehouse.append_once("ticket_records", records, batch_id),
+                lambda: warehouse.append_once("ticket_records_rejects", unusable_pages(parsed), batch_id),
+            )
 
     return _run(parse_ticket_pages(pages), store, warehouse, "ticket_records", time_budget_seconds)
 
@@ -115,36 +125,39 @@ def ticket_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_parking_files(
     files: DataFrame, warehouse: Warehouse, time_budget_seconds: float = TIME_BUDGET_SECONDS
 ) -> bool:
-    """Load the car parks' exports from a stream of files, and enter each in `parking_register`."""
+    """Load the car parks' exports from a stream of files, unless `parking_register` has them."""
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        records = csv_records(arrived, PARKING_COLUMNS, PARKING_FORMAT).persist()
-        good = records.where("problem IS NULL").drop("problem", "raw_fields")
-        bad = records.where("problem IS NOT NULL").select("file_path", "problem", "raw_fields")
-        counted = records.selectExpr("file_path", "problem IS NULL AS is_loaded", "amount")
-        register = (
-            counted.unionByName(arrived.select("file_path"), allowMissingColumns=True)
-            .groupBy("file_path")
-            .agg(
-                F.expr("count_if(is_loaded) AS n_loaded"),
-                F.expr("count_if(NOT is_loaded) AS n_rejected"),
-                money_total("amount").alias("total_amount"),
-            )
-        )
-        try:
+        if warehouse.exists("parking_register"):
+            arrived = arrived.join(warehouse.table("parking_register"), "file_path", "left_anti")
+        with _cached(csv_records(arrived, PARKING_COLUMNS, PARKING_FORMAT)) as records:
+            good = records.where("problem IS NULL").drop("problem", "raw_fields")
+            bad = records.where("problem IS NOT NULL").select("file_path", "problem", "raw_fields")
             run_together(
                 warehouse.spark,
                 lambda: warehouse.append_once("parking_arrivals", good, batch_id),
                 lambda: warehouse.append_once("parking_arrivals_rejects", bad, batch_id),
             )
-            warehouse.append_once("parking_register", register, batch_id)
-        finally:
-            records.unpersist()
+            warehouse.append_once("parking_register", _register_entries(arrived, records), batch_id)
 
     exports = files.where("startswith(file_path, 'parking/') AND endswith(file_path, '.csv')")
     return _run(exports.select("file_path", "content"), store, warehouse, "parking", time_budget_seconds)
 
 
+def _register_entries(files: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per file, even one without records."""
+    return (
+        records.selectExpr("file_path", "problem IS NULL AS is_loaded", "amount")
+        .unionByName(files.select("file_path"), allowMissingColumns=True)
+        .groupBy("file_path")
+        .agg(
+            F.expr("count_if(is_loaded) AS n_loaded"),
+            F.expr("count_if(NOT is_loaded) AS n_rejected"),
+            money_total("amount").alias("total_amount"),
+        )
+    )
+
+
 def drop_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load register after all files have arrived: what each one loaded and rejected."""
     warehouse = Warehouse.scratch(spark)

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from clubflow.functions.times import to_the_second
 from clubflow.functions.values import MONEY, money_total
-from clubflow.operators.chains import BROKEN, COMPLETE, LOOP, follow_chains
 from clubflow.operators.columns import STAMP_COLUMN, rename_reserved, require_storable_names
-from clubflow.operators.joins import join_nulls_equal
 from clubflow.operators.merge import delete_matching_keys, latest_per_key, unseen_rows, upsert
 from clubflow.operators.nested import explode_records, widen_map
 from clubflow.operators.validation import Model, filled
@@ -29,7 +27,7 @@ from clubflow.sources.ticket_pages import (
     unusable_pages,
     with_clean_fields,
 )
-from clubflow.storage import Written, materialize, no_rows
+from clubflow.storage import Written, materialize
 
 TICKETS = Model(TICKET_COLUMNS)
 BY_SALE_ID = KeyRanges("sale_id")
@@ -81,10 +79,6 @@ _ACCOUNTS = Model(
     },
     filled("id", "page_id"),
 )
-_CURSOR_SCHEMA = """
-    box_office string, endpoint string, n_pages bigint, n_records bigint, resume_cursor string,
-    state string
-"""
 
 
 def _pages(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame:
@@ -272,69 +266,6 @@ def ticket_other_feeds_extract(
     return records.select("endpoint", *_PLACE, F.explode("fields").alias("field_name", "field_value"))
 
 
-def ticket_cursor_resume(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Follow each cursor chain from where it was saved, land its pages and save where it ends.
-
-    The `state` is 'loop' if the chain leads to a cursor that was read before, 'broken' if a page
-    that must exist has no usable answer, and else 'caught_up'. Counts cover all runs so far.
-    """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    parsed = materialize(parse_ticket_pages(read_table(spark, data_dir, "ticket_pages")))
-    saved = warehouse.table_or("ticket_cursors", no_rows(spark, _CURSOR_SCHEMA))
-    path = materialize(_cursor_path(parsed, saved, warehouse))
-    read = path.where("NOT is_last").select("page_id", "page_seq")
-    if warehouse.exists("ticket_landed_pages"):
-        read = delete_matching_keys(read, warehouse.table("ticket_landed_pages"), ["page_id"])
-    warehouse.append("ticket_landed_pages", parsed.drop("body", "reason").join(read, "page_id"))
-
-    reached = path.groupBy(*CHAIN).agg(
-        F.expr("count_if(NOT is_last) AS new_pages"),
-        F.expr("sum(n_records) FILTER (WHERE NOT is_last) AS new_records"),
-        F.expr("max_by(next_token, step) FILTER (WHERE NOT is_last) AS new_cursor"),
-        F.expr(
-            f"""CASE WHEN max(ending) = '{LOOP}' OR bool_or(was_read) THEN '{LOOP}'
-                     WHEN max(ending) != '{COMPLETE}' AND max_by(has_more, step) THEN '{BROKEN}'
-                     ELSE 'caught_up' END AS new_state"""
-        ),
-    )
-    chains = parsed.select(*CHAIN).distinct().join(saved, CHAIN, "full").join(reached, CHAIN, "left")
-    cursors = chains.selectExpr(
-        *CHAIN,
-        "nvl(n_pages, 0) + nvl(new_pages, 0) AS n_pages",
-        "nvl(n_records, 0) + nvl(new_records, 0) AS n_records",
-        "if(new_pages > 0, new_cursor, resume_cursor) AS resume_cursor",
-        f"coalesce(new_state, state, '{BROKEN}') AS state",
-    )
-    warehouse.replace("ticket_cursors", cursors)
-    return warehouse.table("ticket_cursors")
-
-
-def _cursor_path(parsed: DataFrame, saved: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The answers reached from the saved cursors. One that `is_last` stops the walk uncounted."""
-    answers = parsed.where("reason IS NULL").selectExpr(
-        *CHAIN, "request_cursor AS token", "cursor AS next_token", "page_id", "n_records", "has_more"
-    )
-    starts = saved.selectExpr(*CHAIN, "resume_cursor", "n_pages AS n_saved")
-    links = latest_per_key(answers, [*CHAIN, "token"], ["page_id"]).join(starts, CHAIN, "left")
-    was_read = "false"
-    if warehouse.exists("ticket_landed_pages"):
-        landed = warehouse.table("ticket_landed_pages").withColumnRenamed("request_cursor", "token")
-        places = landed.groupBy(*CHAIN, "token").agg(F.min("page_seq").alias("landed_seq"))
-        links = join_nulls_equal(links, places, [*CHAIN, "token"], "left")
-        # Pages of a run that stopped before saving its cursors have to be read again.
-        was_read = "nvl(landed_seq <= n_saved, false)"
-    links = links.selectExpr(
-        *answers.columns,
-        "n_saved",
-        "token <=> resume_cursor AS is_first",
-        f"{was_read} AS was_read",
-        f"n_records = 0 OR {was_read} AS is_last",
-    )
-    return follow_chains(links, CHAIN, "page_id").selectExpr("*", "nvl(n_saved, 0) + step AS page_seq")
-
-
 def ticket_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticket in the payments feed: what was paid, what was billed, and how the two compare."""
     records = ticket_records(parse_ticket_pages(_pages(spark, data_dir, "payments")), PAYMENT_FIELDS)

@@ -83,10 +83,6 @@ class TableStore:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.full_name(name)).drop(PART_COLUMN)
 
-    def table_or(self, name: str, initial: DataFrame) -> DataFrame:
-        """The table, or the rows that it starts from if it has not been stored yet."""
-        return self.table(name) if self.exists(name) else initial
-
     def layout(self, name: str) -> TableLayout | None:
         return recorded_layout(self._describe(name).get("table_properties", {}))
 

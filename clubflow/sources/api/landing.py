@@ -11,6 +11,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from itertools import islice
 
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,10 +29,11 @@ from clubflow.tasks import map_partitions
 from clubflow.transport import Pacer, Quota, Request, Retry, Transport, answered
 
 LANDED_SCHEMA = f"""
-    {SCHEMAS["vendor_pages"]}, run_id string, attempt int, error string, settled boolean,
-    params map<string,string>, follow struct<page_no: int, page_token: string, until: int, step: int>
+    {SCHEMAS["vendor_pages"]}, attempt int, error string, settled boolean, params map<string,string>,
+    follow struct<page_no: int, page_token: string, until: int, step: int>, run_id string
 """
 
+_KEPT_HEADERS = ("date", "link", "x-pagination")
 _REQUESTS_PER_TASK = 10_000
 # What finished tasks wrote stays even if the job then fails, so a restart does not repeat their calls.
 _KEEP_FINISHED_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
@@ -43,7 +45,8 @@ class Fetcher:
 
     transports: by service, how to reach it.
     quotas: by service, its rate limit, which all tasks share.
-    pages_per_wave: how far one task follows a chain before its pages are stored.
+    pages_per_wave, wave_seconds: how far a task follows one chain, and for how long it works in all,
+        before its pages are stored. This bounds the calls that a lost executor wastes.
     """
 
     transports: Mapping[str, Transport]
@@ -51,6 +54,7 @@ class Fetcher:
     quotas: Mapping[str, Quota] = field(default_factory=lambda: QUOTAS)
     retry: Retry = Retry()
     pages_per_wave: int = 1000
+    wave_seconds: float = 300
 
     def land(self, pulls: DataFrame, folder: str) -> DataFrame:
         """Fetch all pages of the pulls into `folder`, and return everything that it holds.
@@ -76,7 +80,7 @@ class Fetcher:
             responses = self._fetch(self._spread(pending, measured["n_requests"]), run_id, first_id)
             responses.write.options(**_KEEP_FINISHED_TASKS).parquet(folder, "append", partitionBy="source")
             landed = landed_pages(spark, folder)
-            wanted = _following_requests(landed.where(F.col("page_id") >= first_id))
+            wanted = pending.unionByName(_following_requests(landed.where(F.col("page_id") >= first_id)))
 
     def _by_source(self, kind: str, value_of: Callable[[Feed], object]) -> Column:
         """A property of each row's feed. A row with an unknown source fails the job."""
@@ -112,50 +116,55 @@ class Fetcher:
         def fetch(rows: Iterator[dict]) -> Iterator[tuple]:
             pacers = {service: Pacer(self.quotas.get(service)) for service in self.transports}
             page_id = first_id + TaskContext.get().partitionId()
+            deadline = time.monotonic() + self.wave_seconds
             for row in rows:
-                for response in self._follow(row, run_id, pacers):
-                    yield page_id, *response
-                    page_id += row["n_tasks"]
+                for attempts in islice(self._follow(row, pacers), self.pages_per_wave):
+                    for attempt in attempts:
+                        yield page_id, *attempt, run_id
+                        page_id += row["n_tasks"]
+                    if time.monotonic() >= deadline:
+                        return
 
         return map_partitions(requests, fetch, LANDED_SCHEMA)
 
-    def _follow(self, row: dict, run_id: str, pacers: Mapping[str, Pacer]) -> Iterator[tuple]:
-        """The responses to one request and to those that must follow it one by one."""
+    def _follow(self, row: dict, pacers: Mapping[str, Pacer]) -> Iterator[list[tuple]]:
+        """The attempts at one request, and then at each of those that must follow it one by one."""
         feed = self.feeds[row["source"]]
-        pull = (feed.source, row["request_key"], row["request_date"])
         place, visited = Place(row["page_no"], row["page_token"]), set()
         while place and not place.until and place not in visited:
-            if len(visited) == self.pages_per_wave:
-                return
             visited.add(place)
             if pause := feed.paging.pause_seconds(place):
                 time.sleep(pause)
-            request = feed.request(*pull[1:], place, dict(row["params"] or ()))
-            for attempt in self.retry:
-                pacers[feed.service].wait()
-                response = answered(self.transports[feed.service], request)
-                page = feed.usable_page(place, response)
-                following = page and feed.paging.after(page)
-                settled = bool(page) or response.status in feed.paging.end_statuses
-                yield (
-                    *pull,
-                    place.page_no,
-                    place.token,
-                    datetime.now(UTC).replace(tzinfo=None),
-                    response.status,
-                    tuple(map(response.headers.get, ("date", "link", "x-pagination"))),
-                    response.text,
-                    run_id,
-                    attempt,
-                    None if settled else response.error or "unusable body",
-                    settled,
-                    row["params"],
-                    following and (*following, feed.paging.step),
-                )
-                # A body that is cut off or holds an error comes with status 200, and is tried again.
-                if settled or not (response.is_transient or response.status == 200):
-                    break
-            place = following
+            attempts, place = self._ask(feed, row, place, pacers[feed.service])
+            yield attempts
+
+    def _ask(self, feed: Feed, row: dict, place: Place, pacer: Pacer) -> tuple[list[tuple], Place | None]:
+        """A page table row for each attempt to get one page, and the place that comes after it."""
+        key, day, params = row["request_key"], row["request_date"], row["params"]
+        request, attempts = feed.request(key, day, place, dict(params or ())), []
+        for attempt in self.retry:
+            pacer.wait()
+            response = answered(self.transports[feed.service], request)
+            page = feed.usable_page(place, response)
+            following = page and feed.paging.after(page)
+            settled = bool(page) or response.status in feed.paging.end_statuses
+            asked = (
+                feed.source,
+                key,
+                day,
+                place.page_no,
+                place.token,
+                datetime.now(UTC).replace(tzinfo=None),
+            )
+            received = (response.status, tuple(map(response.headers.get, _KEPT_HEADERS)), response.text)
+            outcome = (attempt, None if settled else response.error or "unusable body", settled)
+            attempts.append(
+                (*asked, *received, *outcome, params, following and (*following, feed.paging.step))
+            )
+            # A body that is cut off or holds an error comes with status 200, and is tried again.
+            if settled or not (response.is_transient or response.status == 200):
+                break
+        return attempts, following
 
 
 def landed_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ _SCHEME = re.compile(r"([A-Za-z][\w+.-]*):(?=/)")
 _HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))")
 # Hadoop's names for the file systems that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_PROCESS_MARK = uuid.uuid4().hex[:12]
 _DEFAULT_FILE_SYSTEMS: dict[str, str] = {}
 _REMOVAL_LISTS: list[list[str]] = []
 
@@ -39,7 +40,8 @@ class Written:
 
 
 def unique_name(label: str) -> str:
-    return f"{label}_{uuid.uuid4().hex[:16]}"
+    """A name that nothing else has, and that shows which process made it."""
+    return f"{label}_{uuid.uuid4().hex[:12]}{_PROCESS_MARK}"
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -128,6 +130,8 @@ def make_folder(uri: str) -> None:
 
 def remove_own_folder(uri: str) -> None:
     """Remove a folder that this run has made under a name of its own."""
+    if not uri.endswith(_PROCESS_MARK):
+        raise ValueError(f"{uri} was not made by this run")
     if exists(uri):
         system, path = file_system(uri)
         system.delete_dir(path)

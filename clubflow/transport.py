@@ -63,6 +63,7 @@ class HttpTransport:
     `authorize` runs on the executor for each request and returns headers such as a token or a
     signature. It should look its secret up there, which keeps the secret out of plans and logs.
     Those headers go to the service's own host only, never to a link or redirect to another.
+    For a service that wants its credentials elsewhere, wrap the transport in a function that adds them.
     """
 
     base_url: str

@@ -16,11 +16,11 @@ import pytest
 
 from clubflow import transport
 from clubflow.operators.nested import explode_records, read_records
-from clubflow.plans.fetching import daily_pulls, ticket_pulls
+from clubflow.plans.fetching import daily_pulls
+from clubflow.plans.ticket_cursors import poll_ticket_feeds
 from clubflow.sources.api.catalogue import FEEDS
 from clubflow.sources.api.landing import Fetcher, download
 from clubflow.sources.api.pulls import report_runs, whole_pulls
-from clubflow.sources.ticket_pages import as_ticket_pages
 from clubflow.transport import HttpTransport, Quota, Request, Response, Retry, answered
 from tests.helpers import CallLog, bag, frame, values
 
@@ -169,15 +169,22 @@ def test_all_tasks_together_keep_to_a_services_quota(spark, tmp_path):
     assert len(times) == 33 and min(late - early for early, late in zip(times, times[10:])) > 0.45
 
 
-def test_a_ticket_feed_goes_on_from_a_saved_cursor(spark, tmp_path):
-    saved = [("main", "sales", "4", "caught_up"), ("other", "sales", None, "loop")]
-    pulls = ticket_pulls(
-        frame(spark, "box_office string, endpoint string, resume_cursor string, state string", saved)
-    )
-    pages = as_ticket_pages(fetcher(serve).land(pulls, str(tmp_path / "pages")))
-    assert bag(pages.select("box_office", "endpoint", "request_cursor")) == bag(
-        [("main", "sales", "4"), ("main", "sales", "5")]
-    )
+def test_polling_a_ticket_feed_goes_on_from_the_saved_cursor(spark, warehouse):
+    def not_beyond_page_3(request):
+        return Response(500) if request.params.get("cursor") == "4" else serve(request)
+
+    chains = frame(spark, "box_office string, endpoint string", [("main", "sales")])
+    poll_ticket_feeds(fetcher(not_beyond_page_3), chains, warehouse)
+    assert bag(warehouse.table("ticket_cursors")) == bag([("main", "sales", 3, 3, "4", "broken")])
+    assert values(poll_ticket_feeds(fetcher(serve), chains, warehouse), "request_cursor") == ["4", "5"]
+    assert bag(warehouse.table("ticket_cursors")) == bag([("main", "sales", 5, 5, "6", "caught_up")])
+    assert values(warehouse.table("ticket_landed_pages"), "page_seq") == [1, 2, 3, 4, 5]
+
+
+def test_requests_that_a_wave_has_no_time_for_go_into_the_next(spark, tmp_path):
+    hurried = fetcher(serve, wave_seconds=0, quotas={"shop": Quota(1000, 1)})
+    pages = hurried.land(pulls_of(spark, "shop_products"), str(tmp_path / "pages"))
+    assert values(pages, "page_no") == [1, 2, 3, 4, 5] and len(pages.inputFiles()) == 5
 
 
 def test_a_daily_feed_is_asked_once_for_each_day(spark, tmp_path):

@@ -31,6 +31,11 @@ def test_only_the_intermediate_results_of_a_block_are_removed_after_it(spark):
     assert storage.exists(earlier) and not storage.exists(inside)
 
 
+def test_a_folder_that_this_run_did_not_make_cannot_be_removed(tmp_path):
+    with pytest.raises(ValueError, match="not made by this run"):
+        storage.remove_own_folder(str(tmp_path))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -120,13 +120,16 @@ def test_a_scan_counts_once_however_late_its_repeat_comes(spark, warehouse, arri
     assert bag(counts) == bag([(NOON - timedelta(minutes=6000), 2), (NOON + timedelta(minutes=105), 1)])
 
 
-def test_a_replayed_file_is_loaded_once(warehouse, arrive, monkeypatch):
+def test_a_replayed_or_resent_file_is_loaded_once(warehouse, arrive, monkeypatch):
     files = arrive(
         "drop_files", [("parking/a.csv", NOON, b'\n\namount\n"1,000"\n1,2\n'), ("notes/b.csv", NOON, b"")]
     )
     crash_after_storing(monkeypatch, lambda: streams.load_parking_files(files, warehouse))
     streams.load_parking_files(
-        arrive("drop_files", [("parking/empty.csv", datetime(1999, 1, 1), b"")]), warehouse
+        arrive(
+            "drop_files", [("parking/empty.csv", datetime(1999, 1, 1), b""), ("parking/a.csv", NOON, b"")]
+        ),
+        warehouse,
     )
     assert bag(warehouse.table("parking_register")) == bag(
         [("parking/a.csv", 1, 1, 1000), ("parking/empty.csv", 0, 0, 0)]

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from clubflow.plans import ticket_feeds, ticket_feeds_sql
+from clubflow.plans import ticket_cursors, ticket_cursors_sql, ticket_feeds, ticket_feeds_sql
 from tests.helpers import assert_matches_sql, bag, ticket_page, values, write_tables
 
 
@@ -142,8 +142,8 @@ def test_resuming_from_saved_cursors_equals_reading_everything_at_once(spark, wa
     ]
     for known in (pages[:8], pages, pages):
         data_dir = write_tables(tmp_path, ticket_pages=known)
-        cursors = ticket_feeds.ticket_cursor_resume(spark, data_dir, warehouse=warehouse)
-        assert_matches_sql(cursors, data_dir, ticket_feeds_sql.TICKET_CURSOR_RESUME)
+        cursors = ticket_cursors.ticket_cursor_resume(spark, data_dir, warehouse=warehouse)
+        assert_matches_sql(cursors, data_dir, ticket_cursors_sql.TICKET_CURSOR_RESUME)
     assert bag(cursors.drop("endpoint")) == bag(
         [
             ("waiting", 2, 3, "b", "caught_up"),
