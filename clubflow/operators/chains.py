@@ -1,16 +1,18 @@
 """Following linked rows, such as pages that each name the token of the next.
 
-Chains of ordinary length are walked side by side, each within one task. A chain too long for that
-is numbered by pointer doubling, which takes a number of joins logarithmic in its length.
+Chains of ordinary length are walked side by side, each within one task. A chain too long for that is
+first shortened, by merging the runs of links whose ids follow one another, and then numbered by pointer
+doubling, which takes a number of joins logarithmic in what is left.
 """
 
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubflow.operators.joins import join_nulls_equal
+from clubflow.operators.ordering import spread_in_order
 from clubflow.storage import materialize, materialize_measured
 
 COMPLETE, BROKEN, LOOP = "complete", "broken", "loop"
@@ -81,39 +83,68 @@ def _walk_by_doubling(links: DataFrame, chain: Sequence[str], link_id: str) -> D
             "_successor", F.when(~F.col("is_last"), F.col("_successor"))
         )
     )
-    steps = _count_steps(
-        linked.selectExpr(f"{link_id} AS id", "_successor AS ahead", "if(is_first, 1L, NULL) AS step")
+    runs = _with_runs(linked, chain, link_id)
+    heads = runs.groupBy(F.col("_head").alias("id")).agg(
+        F.max_by("_successor", "_offset").alias("ahead"),
+        F.count("*").alias("span"),
+        F.expr("max(if(is_first, 1L, NULL)) AS step"),
+    )
+    reached = runs.join(_count_steps(heads).withColumnRenamed("id", "_head"), "_head").withColumn(
+        "step", F.col("step") + F.col("_offset")
     )
-    reached = linked.join(steps.withColumnRenamed("id", link_id), link_id)
     ending = (
         F.when(F.col("is_last"), COMPLETE).when(F.col("_successor").isNull(), BROKEN).otherwise(LOOP)
     )
     endings = reached.groupBy(*chain).agg(F.max_by(ending, "step").alias("ending"))
-    return join_nulls_equal(reached.drop("_successor"), endings, chain)
+    return join_nulls_equal(reached.drop("_successor", "_head", "_offset"), endings, chain)
+
+
+def _with_runs(linked: DataFrame, chain: Sequence[str], link_id: str) -> DataFrame:
+    """Add the `_head` of each link's run, and its `_offset` from there.
+
+    A link continues a run if the link before it by id is the only one that leads to it. Ids usually
+    rise along a chain, which leaves few runs, but the result is right in any order.
+    """
+    junctions = linked.groupBy(F.col("_successor").alias(link_id)).count().where("count > 1")
+    by_id = Window.partitionBy("_slice").orderBy(*chain, link_id)
+    continues = (F.lag("_successor").over(by_id) == F.col(link_id)) & F.expr("count IS NULL AND NOT is_first")
+    start = F.when(~continues.eqNullSafe(True), F.struct(link_id, F.row_number().over(by_id).alias("row")))
+    return materialize(
+        spread_in_order(linked.join(junctions, link_id, "left"), [*chain, link_id])
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_start", start)
+        .withColumn("_start", F.last("_start", ignorenulls=True).over(by_id))
+        .select(
+            *linked.columns,
+            F.col("_start")[link_id].alias("_head"),
+            (F.row_number().over(by_id) - F.col("_start.row")).alias("_offset"),
+        )
+    )
 
 
 def _count_steps(state: DataFrame) -> DataFrame:
-    """Extend the known `step` numbers until a pass finds no new link.
+    """Extend the known `step` numbers until a pass finds no new run.
 
-    Before each pass the first `stride` links are numbered and `ahead` points `stride` links on.
+    `ahead` lies `span` links further on. Each pass doubles how many runs that pointer skips.
     """
-    stride, n_reached = 1, None
+    n_reached = None
     while True:
-        jumps = state.selectExpr("id AS ahead", "ahead AS further")
+        state, measured = materialize_measured(state, n_reached=F.count("step"))
+        if measured["n_reached"] == n_reached:
+            return state.where("step IS NOT NULL").select("id", "step")
+        n_reached = measured["n_reached"]
         arrivals = (
             state.where("step IS NOT NULL AND ahead IS NOT NULL")
             .groupBy(F.col("ahead").alias("id"))
-            .agg((F.min("step") + stride).alias("arrival"))
+            .agg(F.expr("min(step + span) AS arrival"))
         )
-        # Links that point past the end would all meet in one task under their null key.
-        jumped = state.join(jumps, "ahead").selectExpr("id", "further AS ahead", "step")
-        moved = jumped.unionByName(state.where("ahead IS NULL"))
-        state, measured = materialize_measured(
-            moved.join(arrivals, "id", "left").selectExpr(
-                "id", "ahead", "coalesce(step, arrival) AS step"
-            ),
-            n_reached=F.count("step"),
+        jumps = state.selectExpr("id AS ahead", "ahead AS further", "span AS further_span")
+        jumped = state.join(jumps, "ahead").selectExpr(
+            "id", "further AS ahead", "span + further_span AS span", "step"
+        )
+        # Runs that point past the end stay out of the join, where their null would be a hot key.
+        state = (
+            jumped.unionByName(state.where("ahead IS NULL"))
+            .join(arrivals, "id", "left")
+            .selectExpr("id", "ahead", "span", "coalesce(step, arrival) AS step")
         )
-        if measured["n_reached"] == n_reached:
-            return state.where("step IS NOT NULL").select("id", "step")
-        stride, n_reached = stride * 2, measured["n_reached"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clubflow.operators.chains import BROKEN, COMPLETE, LOOP, follow_chains
 from clubflow.operators.joins import join_nulls_equal
-from clubflow.operators.merge import delete_matching_keys, latest_per_key
+from clubflow.operators.merge import latest_per_key
 from clubflow.sinks.warehouse import Warehouse
 from clubflow.sources.api.landing import Fetcher
 from clubflow.sources.tables import read_table
@@ -55,9 +55,8 @@ def advance_cursors(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     parsed, saved = materialize(parse_ticket_pages(pages)), _saved_cursors(warehouse)
     path = materialize(_path_from(saved, parsed, warehouse))
     read = path.where("NOT is_last").select("page_id", "page_seq")
-    if warehouse.exists("ticket_landed_pages"):
-        read = delete_matching_keys(read, warehouse.table("ticket_landed_pages"), ["page_id"])
-    warehouse.append("ticket_landed_pages", parsed.drop("body", "reason").join(read, "page_id"))
+    landed = parsed.drop("body", "reason").join(read, "page_id")
+    warehouse.append_missing("ticket_landed_pages", landed, ["page_id"])
 
     reached = path.groupBy(*CHAIN).agg(
         F.expr("count_if(NOT is_last) AS new_pages"),

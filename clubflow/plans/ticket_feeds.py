@@ -138,8 +138,8 @@ def _quarantine(warehouse: Warehouse, feed: str, parsed: DataFrame, records: Dat
     keyless = records.where(F.col(key).isNull()).selectExpr(*_PLACE, "record", "'no_id' AS reason")
     run_together(
         warehouse.spark,
-        lambda: warehouse.upsert(f"{feed}_rejected_pages", unusable_pages(parsed), ["page_id"]),
-        lambda: warehouse.upsert(f"{feed}_rejected_records", keyless, ["page_id"]),
+        lambda: warehouse.append_missing(f"{feed}_rejected_pages", unusable_pages(parsed), ["page_id"]),
+        lambda: warehouse.append_missing(f"{feed}_rejected_records", keyless, ["page_id"]),
     )
 
 
@@ -179,7 +179,7 @@ def _extract(
     stored, _ = run_together(
         warehouse.spark,
         lambda: warehouse.load(name, records, model, append=True, run_time=run_time),
-        lambda: warehouse.upsert(f"{name}_rejected_pages", unusable_pages(parsed), ["page_id"]),
+        lambda: warehouse.append_missing(f"{name}_rejected_pages", unusable_pages(parsed), ["page_id"]),
     )
     return stored.drop(STAMP_COLUMN)
 
@@ -260,7 +260,7 @@ def ticket_other_feeds_extract(
 
     run_together(
         spark,
-        lambda: warehouse.upsert("other_rejected_pages", unusable_pages(parsed), ["page_id"]),
+        lambda: warehouse.append_missing("other_rejected_pages", unusable_pages(parsed), ["page_id"]),
         *(partial(store, endpoint) for endpoint in endpoints),
     )
     return records.select("endpoint", *_PLACE, F.explode("fields").alias("field_name", "field_value"))

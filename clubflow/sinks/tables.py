@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from clubflow.functions.names import quoted
 from clubflow.operators.joins import lookup_table
-from clubflow.operators.merge import upsert
+from clubflow.operators.merge import delete_matching_keys, upsert
 from clubflow.operators.validation import Model, cast_or_fail
 from clubflow.sinks.layout import PART_COLUMN, Distribution, KeyRanges, TableLayout, recorded_layout
 from clubflow.storage import (
@@ -156,6 +156,12 @@ class TableStore:
         added = [size for path, size in data_files(folder).items() if path not in before]
         return Written(folder, measured["n_rows"], len(added), sum(added))
 
+    def append_missing(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Written:
+        """Append the rows whose key the table does not have yet, so that a rerun adds nothing."""
+        if self.exists(name):
+            rows = delete_matching_keys(rows, self.table(name), keys)
+        return self.append(name, rows)
+
     def append_once(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a numbered batch unless the table has it already, and return the batch as stored.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clubflow.operators.chains import follow_chains
 from clubflow.operators.merge import delete_matching_keys, latest_per_key, since_mark, upsert
 from clubflow.session import session_settings
-from tests.helpers import bag, frame, plan_of, values
+from tests.helpers import bag, frame, many_partitions, plan_of, values
 
 
 def test_upsert_with_tombstones_repeats_and_null_keys(spark):
@@ -55,7 +55,7 @@ def test_a_hot_key_is_split_when_the_staged_keys_are_too_many_to_broadcast(spark
         assert "skew=true" in plan_of(kept, capsys)
 
 
-def random_chains():
+def random_chains(shuffled):
     """Links as (chain, id, token, next_token, is_first, is_last), with dead ends, loops and strays."""
     chance, links = random.Random(7), []
     for number, length in enumerate([1, 1, 1, 2, 3, 4, 5, 8, 9, 16, 17, 40, 40, 40, 6]):
@@ -65,7 +65,8 @@ def random_chains():
         for token, following in zip(tokens, [*tokens[1:], ending]):
             links.append((chain, token, following, token is None and length != 6, following == "end"))
         links.append((chain, "stray", chance.choice(tokens), False, False))
-    chance.shuffle(links)
+    if shuffled:
+        chance.shuffle(links)
     return [(chain, link_id, *rest) for link_id, (chain, *rest) in enumerate(links)]
 
 
@@ -81,10 +82,12 @@ def walk_one_by_one(links):
 
 
 @pytest.mark.parametrize("max_links", [1000, 9, 0], ids=["in tasks", "mixed", "by doubling"])
-def test_chains_of_any_length_match_a_plain_walk(spark, max_links):
-    links = random_chains()
+@pytest.mark.parametrize("shuffled", [True, False], ids=["any ids", "rising ids"])
+def test_chains_of_any_length_match_a_plain_walk(spark, max_links, shuffled):
+    links = random_chains(shuffled)
     schema = "chain string, link bigint, token string, next_token string, is_first boolean, is_last boolean"
-    path = follow_chains(frame(spark, schema, links), ["chain"], "link", max_links)
+    with many_partitions(spark):
+        path = follow_chains(frame(spark, schema, links), ["chain"], "link", max_links)
     expected = bag(walk_one_by_one(links))
     assert {ending for _, _, ending in expected} == {"complete", "broken", "loop"}
     assert bag(path.select("link", "step", "ending")) == expected

@@ -77,6 +77,12 @@ def test_visitor_estimates_are_near_the_true_counts(spark, data_dir):
             assert abs(estimate - true) <= max(0.05 * true, 2)
 
 
+def test_a_day_of_anonymous_hits_has_no_visitors(spark, tmp_path):
+    hits = [(1, 1, None, NOON), (2, 1, 7, NOON + timedelta(1)), (3, 1, None, NOON + timedelta(28))]
+    estimates = fan_reports.traffic_users_approx(spark, write_tables(tmp_path, web_hits=hits))
+    assert [row[2:] for row in estimates.orderBy("report_date").collect()] == [(0, 0), (1, 1), (0, 1)]
+
+
 def test_large_sketches_ignore_row_order_and_repeats(spark):
     rows = spark.range(400_000).selectExpr(
         "'site' AS site", "date_add('2025-01-01', int(id % 2) * 27) AS day", "id"
