@@ -23,6 +23,15 @@ Client = Callable[[str], str]
 _ANSWER_SCHEMA = "_question_id binary, answer string, error string, attempts int"
 
 
+def _id_of(question: Column) -> Column:
+    return F.unhex(F.sha2(question, 256))
+
+
+def _joined(rows: DataFrame, question: Column, answers: DataFrame) -> DataFrame:
+    asked = rows.withColumn("_question_id", _id_of(question))
+    return asked.join(answers, "_question_id", "left").drop("_question_id")
+
+
 def _post_json(transport: Transport, url: str, body: str) -> str:
     response = transport(Request("POST", url, {}, body, {"Content-Type": "application/json"}))
     if not response.ok:
@@ -66,37 +75,37 @@ class AnswerStore:
 
     def with_answers(self, rows: DataFrame, question: Column) -> DataFrame:
         """Add `answer` and `error`. Both are null for a null question, else exactly one is."""
+        return _joined(rows, question, self._answers_to(rows, question))
+
+    def with_inference(self, rows: DataFrame, payload: Column, answer_type: str) -> DataFrame:
+        """Send `payload` as JSON and add the parsed `answer`; one of another shape is an `error`."""
+        question = to_json_with_nulls(payload)
+        parsed = F.try_variant_get(F.try_parse_json("answer"), "$", answer_type)
+        misfit = F.when(parsed.isNull(), F.concat(F.lit("unexpected answer: "), "answer"))
+        outcome = {"answer": parsed, "error": F.coalesce("error", misfit)}
+        return _joined(rows, question, self._answers_to(rows, question).withColumns(outcome))
+
+    def _answers_to(self, rows: DataFrame, question: Column) -> DataFrame:
+        """Ask the questions that the store lacks, and return its one outcome for each that it has."""
         spark = rows.sparkSession
         folder = qualified(spark, self.folder)
-        question_id = F.unhex(F.sha2(question, 256))
         known = read_journal(spark, folder, _ANSWER_SCHEMA)
         if self.retry_failed:
             known = known.where("error IS NULL")
         n_tasks = self.quota.max_tasks if self.quota else spark.sparkContext.defaultParallelism
         new = (
-            rows.select(question.alias("question"), question_id.alias("_question_id"))
+            rows.select(question.alias("question"))
             .where("question IS NOT NULL")
             .distinct()
+            .withColumn("_question_id", _id_of(F.col("question")))
             .join(known, "_question_id", "left_anti")
             .repartition(n_tasks, "_question_id")
         )
         run_journaled(new, self._ask_all, folder, _ANSWER_SCHEMA)
         # Null sorts first, so an answer wins over a failure.
-        best = lookup_table(
-            read_journal(spark, folder, _ANSWER_SCHEMA),
-            ["_question_id"],
-            outcome=F.min(F.struct("error", "answer")),
-        ).select("_question_id", "outcome.answer", "outcome.error")
-        asked = rows.withColumn("_question_id", question_id)
-        return asked.join(best, "_question_id", "left").drop("_question_id")
-
-    def with_inference(self, rows: DataFrame, payload: Column, answer_type: str) -> DataFrame:
-        """Send `payload` as JSON and add the parsed `answer`; one of another shape is an `error`."""
-        parsed = F.try_variant_get(F.try_parse_json("answer"), "$", answer_type)
-        misfit = F.when(parsed.isNull(), F.concat(F.lit("unexpected answer: "), "answer"))
-        return self.with_answers(rows, to_json_with_nulls(payload)).withColumns(
-            {"answer": parsed, "error": F.coalesce("error", misfit)}
-        )
+        best = F.min(F.struct("error", "answer"))
+        outcomes = lookup_table(read_journal(spark, folder, _ANSWER_SCHEMA), ["_question_id"], outcome=best)
+        return outcomes.select("_question_id", "outcome.answer", "outcome.error")
 
     def _ask_all(self, questions: Iterator[dict], journal: TaskJournal) -> int:
         pacer, done, n_asked = Pacer(self.quota), set(journal.earlier("_question_id")), 0

@@ -10,7 +10,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubflow.functions.json_text import to_json_with_nulls
 from clubflow.operators.batching import assign_batches, assign_byte_batches
 from clubflow.operators.joins import lookup_table
 from clubflow.operators.ordering import with_group_position
@@ -22,6 +21,7 @@ from clubflow.sinks.payloads import (
     AUDIENCE_ROWS_PER_BATCH,
     audience_payloads,
     audience_session_payloads,
+    event_request,
     group_list_payloads,
     hashed_rows,
     item_payloads,
@@ -227,19 +227,19 @@ def change_event_publish(
 ) -> DataFrame:
     """Publish each account's ticket changes in order, up to the first that is refused."""
     outbox = outbox or SequenceOutbox(spark, new_folder(spark, "outbox"), Destination(refuse_without_sale_id))
-    events = read_table(spark, data_dir, "ticket_updates").select(
-        "change_id",
-        "account_id",
-        F.expr("'change ' || change_id AS payload_id"),
-        F.expr("nvl('account ' || account_id, 'no account') AS sequence"),
-        F.expr("'POST' AS method"),
-        F.expr("'composite/' AS url"),
-        to_json_with_nulls(F.struct("*")).alias("payload"),
-    )
-    published = outbox.publish(
-        lambda: with_group_position(events, ["account_id"], ["change_id"], "sequence_no")
-    )
-    return published.select("change_id", "account_id", "sequence_no", "state")
+    changes = read_table(spark, data_dir, "ticket_updates")
+
+    def build() -> DataFrame:
+        return with_group_position(changes, ["account_id"], ["change_id"], "sequence_no").select(
+            "change_id",
+            "account_id",
+            "sequence_no",
+            F.expr("nvl('account ' || account_id, 'no account') AS sequence"),
+            F.expr("'change ' || change_id AS payload_id"),
+            *event_request(F.struct(*changes.columns)),
+        )
+
+    return outbox.publish(build).select("change_id", "account_id", "sequence_no", "state")
 
 
 def byte_capped_batches(spark: SparkSession, data_dir: str, *, cap: int = 65_536) -> DataFrame:

@@ -5,18 +5,17 @@ their archive, the `drop_files` table. What a load cannot use goes to its table'
 `_rejects`.
 """
 
-import time
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubflow.functions.values import MONEY
-from clubflow.operators.joins import lookup_table
 from clubflow.operators.validation import Model
 from clubflow.plans.warehouse_jobs import with_tickets
 from clubflow.session import run_together
 from clubflow.sinks.exports import export_files
+from clubflow.sinks.staged_loads import copy_loads
 from clubflow.sinks.warehouse import Warehouse, require_parquet
 from clubflow.sources.csv_files import CsvFormat, csv_records
 from clubflow.sources.csv_splits import split_large_files
@@ -145,42 +144,6 @@ def staged_folder_copy(
     return warehouse.table("tickets")
 
 
-def copy_loads(warehouse: Warehouse, table: str, files: DataFrame) -> None:
-    """Append every `load` of a listing whose files all fit the table, and log each load.
-
-    However many loads there are, their files are checked in one job and appended in another.
-    """
-    started, columns = time.monotonic(), dict(warehouse.table(table).dtypes)
-    checked, measured = materialize_measured(
-        check_parquet_files(files, columns, by_position=True), weight=reading_weight()
-    )
-    loads = lookup_table(
-        checked,
-        ["load"],
-        error=F.expr("min(file_path || ': ' || problem)"),
-        s3_num_files=F.count("*"),
-        s3_total_file_size_mb=F.expr("bround(sum(n_bytes) / 1048576, 2)"),
-    )
-    good = checked.join(loads.where("error IS NULL"), "load", "left_semi")
-    spread = spread_for_reading(good, measured["weight"]).select("uri")
-    failure = None
-    try:
-        warehouse.append(table, parquet_rows(spread, columns, by_position=True))
-    except BaseException as error:
-        failure = f"{type(error).__name__}: {error}"
-        raise
-    finally:
-        entry = {
-            "operation": F.lit("copy"),
-            "table_schema": F.lit(warehouse.audit.table_schema),
-            "table_name": F.lit(table),
-            "error": F.coalesce("error", F.lit(failure)),
-            "execution_time_seconds": F.lit(time.monotonic() - started),
-            "s3_folder": F.col("load"),
-        }
-        warehouse.audit.append_many(loads.withColumns(entry))
-
-
 def note_text_scan(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """One row per text note, with its whole text exactly as stored."""
     notes = read_texts(_files(spark, data_dir, folder, "notes/", ".txt"))

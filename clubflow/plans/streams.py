@@ -15,7 +15,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clubflow.functions.json_text import to_json_with_nulls
 from clubflow.functions.values import money_total
 from clubflow.operators.merge import latest_per_key
 from clubflow.plans.file_ingest import PARKING_COLUMNS, PARKING_FORMAT
@@ -23,6 +22,7 @@ from clubflow.plans.game_reports import admissions, milestone
 from clubflow.plans.ticket_feeds import apply_changes
 from clubflow.session import run_together
 from clubflow.sinks.outbox import Destination, Outbox
+from clubflow.sinks.payloads import event_request
 from clubflow.sinks.warehouse import Warehouse
 from clubflow.sources.csv_files import csv_records
 from clubflow.sources.tables import read_table
@@ -189,13 +189,7 @@ def publish_change_events(
             oldest = batch.agg(F.min("change_id")).first()[0]
             stored = warehouse.table("event_outbox").where(F.col("change_id") >= F.lit(oldest))
             new = new.join(stored, "change_id", "left_anti")
-        events = new.select(
-            "change_id",
-            event["event_id"].alias("payload_id"),
-            F.expr("'POST' AS method"),
-            F.expr("'composite/' AS url"),
-            to_json_with_nulls(event).alias("payload"),
-        )
+        events = new.select("change_id", event["event_id"].alias("payload_id"), *event_request(event))
         payloads, _ = run_together(
             warehouse.spark,
             lambda: warehouse.append_once("event_outbox", events, batch_id),

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubflow.functions.times import to_the_second
@@ -20,6 +20,7 @@ from clubflow.sinks.warehouse import Warehouse
 from clubflow.sources.tables import TICKET_COLUMNS, read_table
 from clubflow.sources.ticket_pages import (
     CHAIN,
+    field_map,
     latest_answers,
     of_endpoints,
     parse_ticket_pages,
@@ -239,15 +240,11 @@ def ticket_other_feeds_extract(
     warehouse = warehouse or Warehouse.scratch(spark)
     parsed = materialize(parse_ticket_pages(_pages(spark, data_dir, *endpoints)))
     times = [f"{endpoint}.{name}" for endpoint, name in OTHER_FEEDS.items() if name]
-    fields = F.transform_values(
-        F.expr(
-            "map_from_entries(filter(arrays_zip(names, texts),"
-            " (field, place) -> array_position(names, field.names) = place + 1))"
-        ),
-        lambda name, text: F.when(
-            F.concat_ws(".", "endpoint", name).isin(times), to_the_second(text)
-        ).otherwise(text),
-    )
+
+    def cut_times(name: Column, text: Column) -> Column:
+        return F.when(F.concat_ws(".", "endpoint", name).isin(times), to_the_second(text)).otherwise(text)
+
+    fields = F.transform_values(field_map(), cut_times)
     answers = latest_answers(parsed).select("endpoint", "page_id", "records")
     records = materialize(
         with_clean_fields(explode_records(answers)).select("endpoint", *_PLACE, fields.alias("fields")),

@@ -64,24 +64,29 @@ class BulkJob:
         return json.dumps({**fields, "contentType": "CSV", "lineEnding": "LF"})
 
 
+def _with_line(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Replace the named columns by the CSV `line` that holds them."""
+    texts = fill_null_token(format_timestamps(rows, ISO_MICROS, ISO_MICROS_ZONED), NULL_TOKEN, names)
+    others = [name for name in rows.columns if name not in names]
+    return texts.select(*others, F.concat(csv_line(*map(quoted, names)), F.lit("\n")).alias("line"))
+
+
+def _lines_in_parts(rows: DataFrame, key: str, job: BulkJob) -> DataFrame:
+    if not job.max_part_bytes:
+        return _with_line(split_even_parts(rows, [key], job.single_part_rows), rows.columns)
+    # Inside a struct, the key keeps its type and so its order.
+    lines = _with_line(rows.withColumn("_key", F.struct(key)), rows.columns)
+    longest_header = sum(2 * len(name.encode()) + 3 for name in rows.columns)
+    sized = lines.withColumn("n_bytes", F.octet_length("line"))
+    parts = assign_byte_batches(sized, "n_bytes", job.max_part_bytes - longest_header, ["_key"])
+    numbered = parts.withColumn("part_no", F.col("batch_no").cast("int"))
+    return with_group_position(numbered, ["part_no"], ["_key"], "row_no")
+
+
 def csv_pieces(rows: DataFrame, key: str, job: BulkJob) -> DataFrame:
     """The rows in order of `key`, as `payload` by `part_no` and `piece_no`."""
-    texts = fill_null_token(
-        format_timestamps(rows.withColumn("_key", F.struct(key)), ISO_MICROS, ISO_MICROS_ZONED),
-        NULL_TOKEN,
-        rows.columns,
-    )
-    line = F.concat(csv_line(*map(quoted, rows.columns)), F.lit("\n"))
-    lines = texts.select("_key", line.alias("line"))
     header = F.concat(csv_line(*map(F.lit, rows.columns)), F.lit("\n"))
-    if job.max_part_bytes:
-        room = job.max_part_bytes - sum(2 * len(name.encode()) + 3 for name in rows.columns)
-        sized = lines.withColumn("n_bytes", F.octet_length("line"))
-        parts = assign_byte_batches(sized, "n_bytes", room, ["_key"])
-        parts = parts.withColumn("part_no", F.col("batch_no").cast("int"))
-        parts = with_group_position(parts, ["part_no"], ["_key"], "row_no")
-    else:
-        parts = split_even_parts(lines, ["_key"], job.single_part_rows)
+    parts = _lines_in_parts(rows, key, job)
     return (
         parts.groupBy("part_no", batch_of("row_no", job.piece_rows).alias("piece_no"))
         .agg(

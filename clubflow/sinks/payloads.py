@@ -1,6 +1,6 @@
 """The JSON payloads that marketing systems take.
 
-Each function returns outbox rows: the batch's keys, `n_rows`, `payload_id`, `method`, `url` and
+An outbox row has its batch's keys, `n_rows`, `payload_id`, `method`, `url` and
 `payload`. Rows are gathered only into batches of bounded size.
 """
 
@@ -112,6 +112,12 @@ def group_list_payloads(members: DataFrame, order_by: Order, size: int = ADDRESS
     )
 
 
+def event_request(event: Column) -> list[Column]:
+    """The `method`, `url` and `payload` that publish one event to the CRM."""
+    payload = to_json_with_nulls(event).alias("payload")
+    return [F.lit("POST").alias("method"), F.lit("composite/").alias("url"), payload]
+
+
 def hashed_rows(rows: DataFrame, identifiers: Sequence[str], normalize: bool = False) -> DataFrame:
     """The rows with their identifiers as an audience takes them: hashed, and empty for null."""
     return fill_null_token(hash_identifiers(rows, identifiers, normalize), "", identifiers)

@@ -58,14 +58,16 @@ class TableStore:
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark, self.database = spark, database
         self.location = qualified(spark, location)
-        self._own_folders: dict[str, set[str]] = defaultdict(set)
-        self._last_folders: dict[str, set[str]] = defaultdict(set)
-        if not spark.catalog.databaseExists(database):
-            if data_files(self.location):
-                raise RuntimeError(
-                    f"{location} holds tables that this session's catalog does not know;"
-                    " tables outlive a session only in a persistent catalog"
-                )
+        self._own_versions: dict[str, set[str]] = defaultdict(set)
+        self._current_versions: dict[str, set[str]] = defaultdict(set)
+        if spark.catalog.databaseExists(database):
+            self._undo_interrupted_swaps()
+        elif data_files(self.location):
+            raise RuntimeError(
+                f"{location} holds tables that this session's catalog does not know;"
+                " tables outlive a session only in a persistent catalog"
+            )
+        else:
             spark.sql(f"CREATE DATABASE {quoted(database)} LOCATION {_literal(self.location)}")
 
     def full_name(self, name: str) -> str:
@@ -276,43 +278,67 @@ class TableStore:
             raise
         partitions = kept | _partition_folders(f"{folder}/{path}" for path in data_files(folder))
         self._publish(name, folder, rows.schema, layout, partitions)
+        self._retire_versions(
+            name, folder.rpartition("/")[2], {path.split("/")[-2] for path in kept.values()}
+        )
+        return written
 
-        # The version before this one stays for queries that are still reading it. Folders that
-        # earlier runs wrote are never removed here.
-        in_use = {folder.rpartition("/")[2], *(path.split("/")[-2] for path in kept.values())}
-        for unused in self._own_folders[name] - in_use - self._last_folders[name]:
+    def _retire_versions(self, name: str, newest: str, still_used: set[str]) -> None:
+        """Remove this store's own versions once neither the table nor its previous state reads them.
+
+        The previous state stays for queries that are under way. What earlier runs wrote is never removed.
+        """
+        own, current = self._own_versions[name], {newest, *still_used}
+        for unused in own - current - self._current_versions[name]:
             remove_own_folder(f"{self._versions(name)}/{unused}")
-            self._own_folders[name].remove(unused)
-        self._own_folders[name].add(folder.rpartition("/")[2])
-        self._last_folders[name] = in_use
-        return written
+            own.remove(unused)
+        own.add(newest)
+        self._current_versions[name] = current
 
     def _publish(
         self, name: str, folder: str, schema: StructType, layout: TableLayout, partitions: dict[int, str]
     ) -> None:
-        table, is_new = self.full_name(name), not self.exists(name)
-        if not is_new and not isinstance(layout, KeyRanges) and self._is_defined_as(name, schema, layout):
-            make_folder(folder)
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
-            return
-        declared = name if is_new and not partitions else unique_name(f"{name}_staging")
+        is_new = not self.exists(name)
         recorded = ", ".join(f"{_literal(key)} = {_literal(text)}" for key, text in layout.properties.items())
-        self.create(declared, schema, folder, f"{layout.clause} TBLPROPERTIES ({recorded})")
-        if declared == name:
+        clauses = f"{layout.clause} TBLPROPERTIES ({recorded})"
+        if is_new and not partitions:
+            self.create(name, schema, folder, clauses)
+        elif not is_new and not isinstance(layout, KeyRanges) and self._is_defined_as(name, schema, layout):
+            make_folder(folder)
+            self.spark.sql(f"ALTER TABLE {self.full_name(name)} SET LOCATION {_literal(folder)}")
+        else:
+            staging = unique_name(f"{name}_staging")
+            try:
+                self.create(staging, schema, folder, clauses)
+                self._add_partitions(staging, partitions)
+                self._swap_in(staging, name)
+            except BaseException:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(staging)}")
+                raise
+
+    def _swap_in(self, staging: str, name: str) -> None:
+        """Give a finished table the name. If that fails, the table that had the name gets it back."""
+        if not self.exists(name):
+            self._rename(staging, name)
             return
-        staging, retired = self.full_name(declared), unique_name(f"{name}_retired")
+        retired = unique_name(f"{name}_retired")
+        self._rename(name, retired)
         try:
-            self._add_partitions(declared, partitions)
-            if not is_new:
-                self.spark.sql(f"ALTER TABLE {table} RENAME TO {self.full_name(retired)}")
-            self.spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+            self._rename(staging, name)
         except BaseException:
-            if self.exists(retired) and not self.exists(name):
-                self.spark.sql(f"ALTER TABLE {self.full_name(retired)} RENAME TO {table}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+            self._rename(retired, name)
             raise
-        if not is_new:
-            self.spark.sql(f"DROP TABLE {self.full_name(retired)}")
+        self.spark.sql(f"DROP TABLE {self.full_name(retired)}")
+
+    def _rename(self, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.full_name(old)} RENAME TO {self.full_name(new)}")
+
+    def _undo_interrupted_swaps(self) -> None:
+        """Bring back a table whose process died between two renames, lest it be taken for missing."""
+        names = self.names()
+        for retired in names:
+            if (match := re.fullmatch("(.+)_retired_[0-9a-f]{24}", retired)) and match[1] not in names:
+                self._rename(retired, match[1])
 
     def _is_defined_as(self, name: str, schema: StructType, layout: TableLayout) -> bool:
         """Whether the table's definition can stay, so that only its location has to change."""

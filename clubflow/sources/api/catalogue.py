@@ -43,6 +43,20 @@ TICKET_ENDPOINTS = (
     "sales",
 )
 
+# The metrics of the daily web analytics report, as the service names them.
+WEB_METRICS = (
+    "activeUsers",
+    "newUsers",
+    "totalUsers",
+    "sessions",
+    "screenPageViews",
+    "conversions",
+    "engagedSessions",
+    "eventCount",
+    "eventValue",
+    "userEngagementDuration",
+)
+
 
 def _feed(service: str, name: str, url: str, records: str | None = None, **settings) -> Feed:
     return Feed(f"{service}_{name}", service, url, records, **settings)
@@ -354,20 +368,6 @@ def _visitors() -> list[Feed]:
     ]
 
 
-# The metrics of the daily web analytics report, as the service names them.
-WEB_METRICS = (
-    "activeUsers",
-    "newUsers",
-    "totalUsers",
-    "sessions",
-    "screenPageViews",
-    "conversions",
-    "engagedSessions",
-    "eventCount",
-    "eventValue",
-    "userEngagementDuration",
-)
-
 FEEDS = {
     feed.source: feed
     for service in (

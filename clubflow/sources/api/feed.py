@@ -62,6 +62,7 @@ class Feed:
     def request(
         self, key: str, day: date | None, place: Place, extra: Mapping[str, str] | None = None
     ) -> Request:
+        """The request for one page. An `extra` parameter that is a list or an object is given as JSON."""
         context = {
             "source": self.source,
             "request_key": key,
@@ -73,7 +74,9 @@ class Feed:
         if url := self.paging.url(place):
             return Request("GET", url.replace("{key}", in_url), context=context)
         url, paging = self.url.replace("{key}", in_url), self.paging.params(place)
-        params = {**self._filled_params(key, day), **(extra or {})}
+        params = self._filled_params(key, day)
+        for name, text in (extra or {}).items():
+            params[name] = json.loads(text) if text.startswith(("[", "{")) else text
         if self.params_in == "query":
             return Request(self.method, url, {**params, **paging}, context=context)
         if self.method != "GET":

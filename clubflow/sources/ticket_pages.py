@@ -85,6 +85,12 @@ def with_clean_fields(records: DataFrame) -> DataFrame:
     )
 
 
+def field_map() -> Column:
+    """The result of `with_clean_fields` as a map from name to text."""
+    counts = "(field, place) -> array_position(names, field.names) = place + 1"
+    return F.expr(f"map_from_entries(filter(arrays_zip(names, texts), {counts}))")
+
+
 def ticket_records(
     parsed: DataFrame, fields: Mapping[str, str], context: Sequence[str] = ("page_id",)
 ) -> DataFrame:

@@ -244,6 +244,14 @@ def test_every_feed_makes_a_request_without_placeholders(day):
     assert trackers.params.get("min_creation_date") == (day and "03/05/24")
 
 
+def test_a_pull_can_add_structured_parameters():
+    feed = FEEDS["web_report"]
+    request = feed.request("7", date(2024, 3, 5), feed.paging.first, {"dimensions": '[{"name": "city"}]'})
+    body = json.loads(request.body)
+    assert (request.method, request.url) == ("POST", "properties/7:runReport")
+    assert body["dimensions"] == [{"name": "city"}] and body["dateRanges"][0]["endDate"] == "2024-03-05"
+
+
 def test_credentials_go_only_to_the_services_own_host(monkeypatch):
     calls = []
 

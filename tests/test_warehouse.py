@@ -65,6 +65,23 @@ def test_a_failure_between_the_renames_puts_the_old_table_back(spark, warehouse,
     assert values(warehouse.table("t"), "id") == [1] and warehouse.names() == ["t"]
 
 
+def test_the_next_run_recovers_from_a_process_that_died_between_the_renames(spark, warehouse, monkeypatch):
+    warehouse.replace("t", ids(spark, 1))
+    run, statements = spark.sql, []
+
+    def die_after_the_first_rename(statement):
+        if any("RENAME" in earlier for earlier in statements):
+            raise SystemExit
+        statements.append(statement)
+        return run(statement)
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(spark, "sql", die_after_the_first_rename)
+        warehouse.replace("t", ids(spark, 2).toDF("other"))
+    assert not warehouse.exists("t")
+    assert values(Warehouse(spark, warehouse.location, database=warehouse.database).table("t"), "id") == [1]
+
+
 def test_a_table_can_be_rebuilt_from_itself_and_old_versions_go(spark, warehouse):
     warehouse.replace("t", ids(spark, 1))
     for _ in range(3):
