@@ -33,6 +33,7 @@ LANDED_SCHEMA = f"""
     follow struct<page_no: int, page_token: string, until: int, step: int>, run_id string
 """
 
+_PULL = ["source", "request_key", "request_date"]
 _KEPT_HEADERS = ("date", "link", "x-pagination")
 _REQUESTS_PER_TASK = 10_000
 # What finished tasks wrote stays even if the job then fails, so a restart does not repeat their calls.
@@ -66,7 +67,9 @@ class Fetcher:
         spark, run_id = pulls.sparkSession, unique_name("run")
         folder = qualified(spark, folder)
         landed = landed_pages(spark, folder)
-        wanted = self._first_requests(pulls).unionByName(_following_requests(landed))
+        first = self._first_requests(pulls)
+        begun = join_nulls_equal(landed, first.select(_PULL).distinct(), _PULL, "left_semi")
+        wanted = first.unionByName(_following_requests(begun))
         while True:
             done = landed.where(F.col("settled") | (F.col("run_id") == run_id)).select(*REQUEST_KEY)
             pending, measured = materialize_measured(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clubflow.functions.names import quoted
 from clubflow.operators.columns import rename_reserved
 from clubflow.operators.nested import explode_records, explode_with_parents
 from clubflow.operators.shapes import find_records
@@ -43,4 +44,5 @@ def inferred_records(pages: DataFrame, feed: Feed) -> DataFrame:
     ]
     typed = texts.withColumn("record", F.from_json("record", schema)).withColumnRenamed("record", array)
     flat = explode_with_parents(typed, [array, *feed.below], [*context, *outside, *inside])
-    return rename_reserved(flat)
+    fields = [quoted(name) for name in flat.columns if name not in context]
+    return rename_reserved(flat.select(*context, *fields))

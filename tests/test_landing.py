@@ -135,6 +135,8 @@ def test_a_restart_asks_only_for_what_is_missing(spark, tmp_path):
         return serve(request)
 
     assert fetcher(down_at_page_3).land(pulls, folder).where("NOT settled").count() == 2 * AT_ONCE.attempts
+    Fetcher({"shop": logged}).land(pulls_of(spark, "shop_products"), folder)
+    assert calls.entries() == [["shop_products", 30]]
     fetcher(logged).land(pulls, folder)
     assert sorted(calls.entries()) == [
         ["ad_leads", 30],
