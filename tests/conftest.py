@@ -4,6 +4,7 @@ import pytest
 
 from clubflow.session import build_session
 from clubflow.sinks.warehouse import Warehouse
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,17 @@ def small_data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def odd_data_dir(spark, tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["data_dir", "odd_data_dir"])
+def any_data_dir(request):
+    """The sample tables, and then the hand-built odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)

@@ -1,10 +1,12 @@
 """Building small input tables, and comparing results."""
 
+import io
 import json
 import sys
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
+from zipfile import ZipFile
 
 import duckdb
 import pyarrow as pa
@@ -51,6 +53,20 @@ def write_files(folder, files):
     return str(folder)
 
 
+def parquet_bytes(schema, rows, **options):
+    stream = io.BytesIO()
+    pq.write_table(arrow_table(schema, rows), stream, **options)
+    return stream.getvalue()
+
+
+def zip_bytes(parts):
+    stream = io.BytesIO()
+    with ZipFile(stream, "w") as archive:
+        for name, text in parts.items():
+            archive.writestr(name, text)
+    return stream.getvalue()
+
+
 def bag(rows):
     """The rows without their order, from a DataFrame, an Arrow table or tuples."""
     if hasattr(rows, "toArrow"):

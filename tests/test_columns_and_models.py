@@ -174,16 +174,16 @@ def test_a_sample_depends_on_the_seed_but_not_on_partitioning(spark):
 
 
 @pytest.mark.parametrize(("size", "tolerance"), [(1000, 0.07), (10**6, 1e-12)])
-def test_sampled_failure_rates_are_near_the_true_ones(spark, data_dir, size, tolerance):
+def test_sampled_failure_rates_are_near_the_true_ones(spark, any_data_dir, size, tolerance):
     true = run_sql(
-        data_dir,
+        any_data_dir,
         """SELECT avg((service_rep_email IS NULL)::INT) AS rep_filled,
                   avg((postal_code IS NULL)::INT) AS postal_filled,
                   avg((regexp_full_match(phone, '[0-9]+') IS NOT TRUE)::INT) AS phone_digits,
                   avg(((lifetime_spend > 0) IS NOT TRUE)::INT) AS spend_positive, count(*) AS n
            FROM fan_contacts""",
     ).to_pylist()[0]
-    estimates = quality.sample_validation(spark, data_dir, size=size).collect()
+    estimates = quality.sample_validation(spark, any_data_dir, size=size).collect()
     assert len(estimates) == 4
     for check, n_sampled, rate in estimates:
         assert n_sampled == min(size, true["n"]) and abs(rate - true[check]) <= tolerance

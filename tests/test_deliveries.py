@@ -39,16 +39,18 @@ def outbox_with(spark, tmp_path):
     return open_outbox
 
 
-def test_member_payloads_hold_every_contact_in_order(spark, data_dir):
+def test_member_payloads_hold_every_contact_in_order(spark, any_data_dir):
     members = [
         {
             **{name: contact[name] for name in ("account_id", "email", "first_name", "last_name")},
             "serviceRepresentative": {field: contact[name] for name, field in AGENT_FIELDS.items()},
         }
-        for contact in sorted(input_rows(data_dir, "fan_contacts"), key=lambda contact: contact["account_id"])
+        for contact in sorted(
+            input_rows(any_data_dir, "fan_contacts"), key=lambda contact: contact["account_id"]
+        )
     ]
     batches = [members[start : start + 25] for start in range(0, len(members), 25)]
-    sent = deliveries.member_app_delivery(spark, data_dir).orderBy("batch_no").collect()
+    sent = deliveries.member_app_delivery(spark, any_data_dir).orderBy("batch_no").collect()
     assert [(*row[:4], json.loads(row.payload)) for row in sent] == [
         (n, len(batch), batch[0]["account_id"], batch[-1]["account_id"], {"members": batch})
         for n, batch in enumerate(batches, start=1)

@@ -56,16 +56,16 @@ def test_an_answer_of_the_wrong_shape_is_an_error(spark, tmp_path):
     )
 
 
-def test_every_contact_gets_the_answer_to_its_own_question(spark, data_dir):
-    contacts = input_rows(data_dir, "fan_contacts")
+def test_every_contact_gets_the_answer_to_its_own_question(spark, any_data_dir):
+    contacts = input_rows(any_data_dir, "fan_contacts")
     prompts = {c["account_id"]: f"Summarise: {c['notes']}" if c["notes"] else None for c in contacts}
-    assert bag(model_columns.generate_text_column(spark, data_dir)) == bag(
+    assert bag(model_columns.generate_text_column(spark, any_data_dir)) == bag(
         (key, prompt, prompt and model_columns.offline_summary(prompt), None)
         for key, prompt in prompts.items()
     )
     payloads = [json.dumps({"inputs": {"lifetime_spend": float(c["lifetime_spend"] or 0)}}) for c in contacts]
     ratings = [json.loads(model_columns.offline_segment(payload)) for payload in payloads]
-    rated = model_columns.model_inference_column(spark, data_dir).select(
+    rated = model_columns.model_inference_column(spark, any_data_dir).select(
         "account_id", "label", "score", "error"
     )
     assert bag(rated) == bag(

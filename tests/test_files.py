@@ -4,6 +4,7 @@ import csv
 import io
 import random
 import re
+from collections import defaultdict
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from html import unescape
@@ -28,7 +29,17 @@ from clubflow.sources.files import list_files
 from clubflow.sources.tables import SCHEMAS, TICKET_COLUMNS
 from clubflow.sources.workbooks import workbook_rows
 from clubflow.sources.xml_files import read_standard_xml
-from tests.helpers import arrow_table, bag, frame, input_rows, run_sql, values, write_files, write_tables
+from tests.helpers import (
+    bag,
+    frame,
+    input_rows,
+    parquet_bytes,
+    run_sql,
+    values,
+    write_files,
+    write_tables,
+    zip_bytes,
+)
 
 AWKWARD_TEXTS = [
     *["a\rb", "a\r\nb", "\n", " ", " a ", "\t", 'a"b', '"', '""', "a\\", '\\"', "#x", "NA", "a,b"],
@@ -64,9 +75,9 @@ def parking_records(content):
     return whole_text_records("".join(content.decode("cp1252").split("\n", 2)[2:]))
 
 
-def test_parking_matches_a_plain_parse(spark, data_dir, warehouse):
+def test_parking_matches_a_plain_parse(spark, any_data_dir, warehouse):
     expected, n_rejected = [], 0
-    for path, content in archived(data_dir, "parking/", ".csv").items():
+    for path, content in archived(any_data_dir, "parking/", ".csv").items():
         n_rejected += parking_records(content).count(None)
         for record in filter(None, parking_records(content)):
             text = {
@@ -78,20 +89,20 @@ def test_parking_matches_a_plain_parse(spark, data_dir, warehouse):
             time = attempt(datetime.fromisoformat, text.get("entered_at"))
             amount = attempt(cents, text.get("amount", "").replace(",", ""))
             expected.append((path, number, text.get("lot"), time, amount, text.get("remark")))
-    assert bag(file_ingest.parking_csv_ingest(spark, data_dir, warehouse=warehouse)) == bag(expected)
+    assert bag(file_ingest.parking_csv_ingest(spark, any_data_dir, warehouse=warehouse)) == bag(expected)
     assert warehouse.table("parking_rejects").count() == n_rejected > 0
 
 
-def test_the_streamed_register_matches_a_plain_parse(spark, data_dir):
+def test_the_streamed_register_matches_a_plain_parse(spark, any_data_dir):
     expected = []
-    for path, content in archived(data_dir, "parking/", ".csv").items():
+    for path, content in archived(any_data_dir, "parking/", ".csv").items():
         records = parking_records(content)
         amounts = [attempt(cents, record.get("amount", "").replace(",", "")) for record in records if record]
         expected.append((path, len(amounts), records.count(None), sum(filter(None, amounts))))
-    assert bag(streams.drop_folder_stream(spark, data_dir)) == bag(expected)
+    assert bag(streams.drop_folder_stream(spark, any_data_dir)) == bag(expected)
 
 
-def test_merch_matches_a_plain_parse(spark, data_dir):
+def test_merch_matches_a_plain_parse(spark, any_data_dir):
     expected = [
         (
             path,
@@ -100,18 +111,18 @@ def test_merch_matches_a_plain_parse(spark, data_dir):
             attempt(int, r["quantity"]),
             attempt(cents, r["price"]),
         )
-        for path, content in archived(data_dir, "merch/", ".csv").items()
+        for path, content in archived(any_data_dir, "merch/", ".csv").items()
         for r in whole_text_records(
             content.decode().replace("\0", "").replace("|~|", ",").replace('\\"', '""')
         )
         if r
     ]
-    assert bag(file_ingest.merch_csv_repair_ingest(spark, data_dir)) == bag(expected)
+    assert bag(file_ingest.merch_csv_repair_ingest(spark, any_data_dir)) == bag(expected)
 
 
-def test_payouts_match_a_plain_parse(spark, data_dir, warehouse):
+def test_payouts_match_a_plain_parse(spark, any_data_dir, warehouse):
     files = run_sql(
-        data_dir,
+        any_data_dir,
         """WITH runs AS (
                SELECT *, TRY_CAST(body AS JSON) AS doc FROM vendor_pages
                WHERE source = 'payout_runs' AND status = 200 AND page_no BETWEEN 1 AND 10
@@ -129,10 +140,12 @@ def test_payouts_match_a_plain_parse(spark, data_dir, warehouse):
         for run, day, body in bag(files)
         for record in filter(None, whole_text_records(body or ""))
     ]
-    assert bag(service_extracts.payout_report_backfill(spark, data_dir, warehouse=warehouse)) == bag(expected)
+    assert bag(
+        service_extracts.payout_report_backfill(spark, any_data_dir, warehouse=warehouse)
+    ) == bag(expected)
     runs = {
         page["request_key"]
-        for page in input_rows(data_dir, "vendor_pages")
+        for page in input_rows(any_data_dir, "vendor_pages")
         if page["source"] == "payout_runs"
     }
     accounted = [
@@ -143,10 +156,10 @@ def test_payouts_match_a_plain_parse(spark, data_dir, warehouse):
     assert sorted(accounted) == sorted(runs)
 
 
-def test_suites_match_a_plain_parse(spark, data_dir):
+def test_suites_match_a_plain_parse(spark, any_data_dir):
     readers = {"booking_id": int, "suite": str, "company": str, "guests": int, "amount": cents}
     expected = []
-    for path, content in archived(data_dir, "suites/", ".xml").items():
+    for path, content in archived(any_data_dir, "suites/", ".xml").items():
         try:
             children = minidom.parseString(content).documentElement.childNodes
         except ExpatError:
@@ -157,7 +170,7 @@ def test_suites_match_a_plain_parse(spark, data_dir):
                 for field in row.childNodes
             }
             expected.append((path, *(attempt(read, texts.get(name)) for name, read in readers.items())))
-    assert bag(file_ingest.suite_xml_ingest(spark, data_dir)) == bag(expected)
+    assert bag(file_ingest.suite_xml_ingest(spark, any_data_dir)) == bag(expected)
 
 
 def budget_cells(content):
@@ -183,9 +196,9 @@ def budget_cells(content):
     return rows
 
 
-def test_budgets_match_a_plain_parse(spark, data_dir):
+def test_budgets_match_a_plain_parse(spark, any_data_dir):
     expected = []
-    for path, content in archived(data_dir, "budgets/", ".xlsx").items():
+    for path, content in archived(any_data_dir, "budgets/", ".xlsx").items():
         rows = budget_cells(content)
         for number in (number for number in rows if number > 3):
             cell = {name: rows[number].get(letter) for letter, name in rows[3].items()}.get
@@ -199,15 +212,15 @@ def test_budgets_match_a_plain_parse(spark, data_dir):
                     attempt(cents, cell("amount")),
                 )
             )
-    assert bag(file_ingest.budget_workbook_ingest(spark, data_dir)) == bag(expected)
+    assert bag(file_ingest.budget_workbook_ingest(spark, any_data_dir)) == bag(expected)
 
 
-def test_notes_are_read_whole(spark, data_dir):
+def test_notes_are_read_whole(spark, any_data_dir):
     texts = {
         path: content.decode("utf-8", "replace")
-        for path, content in archived(data_dir, "notes/", ".txt").items()
+        for path, content in archived(any_data_dir, "notes/", ".txt").items()
     }
-    assert bag(file_ingest.note_text_scan(spark, data_dir)) == bag(
+    assert bag(file_ingest.note_text_scan(spark, any_data_dir)) == bag(
         (path, text, len(text)) for path, text in texts.items()
     )
 
@@ -228,21 +241,27 @@ def staged_chunks(data_dir):
     }
 
 
-def test_chunks_are_united_by_name(spark, data_dir, warehouse):
-    chunks, names = staged_chunks(data_dir), [*TICKET_COLUMNS, "id", "amount"]
+def test_chunks_are_united_by_name(spark, any_data_dir, warehouse):
+    chunks, names = staged_chunks(any_data_dir), [*TICKET_COLUMNS, "id", "amount"]
     expected = [
         (path, *map(row.get, names)) for path, chunk in chunks.items() if chunk for row in chunk.to_pylist()
     ]
-    assert bag(file_ingest.parquet_folder_union(spark, data_dir, warehouse=warehouse)) == bag(expected)
+    assert bag(file_ingest.parquet_folder_union(spark, any_data_dir, warehouse=warehouse)) == bag(expected)
     assert values(warehouse.table("unreadable_chunks"), "file_path") == sorted(
         p for p in chunks if chunks[p] is None
     )
 
 
-def parquet_bytes(schema, rows, **options):
-    stream = io.BytesIO()
-    pq.write_table(arrow_table(schema, rows), stream, **options)
-    return stream.getvalue()
+def test_staged_folders_match_a_plain_copy(spark, any_data_dir):
+    loads = defaultdict(list)
+    for path, chunk in staged_chunks(any_data_dir).items():
+        loads[path.split("/")[1]].append(chunk)
+    ledger = pq.read_table(f"{any_data_dir}/ticket_ledger.parquet")
+    expected = bag(ledger)
+    for chunks in loads.values():
+        if all(chunk is not None and chunk.schema.types == ledger.schema.types for chunk in chunks):
+            expected = sum(map(bag, chunks), expected)
+    assert bag(file_ingest.staged_folder_copy(spark, any_data_dir)) == expected != bag(ledger)
 
 
 def test_a_staged_folder_is_copied_wholly_or_not_at_all(spark, warehouse, tmp_path):
@@ -375,25 +394,17 @@ def test_odd_workbooks(spark):
         <c r="AB2" t="inlineStr"><is><t>day</t></is></c></row>
         <row><c r="B3"><f>1+1</f><v>2.0</v></c><c r="AB3"><v>45356.5</v></c></row><row r="4"><c r="A4"/></row>
         <row r="9"><c r="A9" t="s"><v>1</v></c><c r="B9"><v>2.5</v></c></row></sheetData></worksheet>"""
-    stream = io.BytesIO()
-    with ZipFile(stream, "w") as book:
-        book.writestr(
-            "xl/workbook.xml", '<w xmlns:r="urn:r"><sheets><sheet name="Data" r:id="a"/></sheets></w>'
-        )
-        book.writestr(
-            "xl/_rels/workbook.xml.rels",
-            '<R><L Id="a" Target="/xl/x.xml"/><L Id="b" Type="x/sharedStrings" Target="s.xml"/></R>',
-        )
-        book.writestr("xl/x.xml", sheet)
-        book.writestr(
-            "xl/s.xml",
-            "<sst><si><t>item</t></si><si><r><t>ri</t></r><r><t>ch </t></r><rPh><t>!</t></rPh></si></sst>",
-        )
-    table = frame(
-        spark,
-        "file_path string, content binary",
-        [("good", stream.getvalue()), ("cut", stream.getvalue()[:300])],
+    links = '<R><L Id="a" Target="/xl/x.xml"/><L Id="b" Type="x/sharedStrings" Target="s.xml"/></R>'
+    rich_text = "<r><t>ri</t></r><r><t>ch </t></r><rPh><t>!</t></rPh>"
+    book = zip_bytes(
+        {
+            "xl/workbook.xml": '<w xmlns:r="urn:r"><sheets><sheet name="Data" r:id="a"/></sheets></w>',
+            "xl/_rels/workbook.xml.rels": links,
+            "xl/x.xml": sheet,
+            "xl/s.xml": f"<sst><si><t>item</t></si><si>{rich_text}</si></sst>",
+        }
     )
+    table = frame(spark, "file_path string, content binary", [("good", book), ("cut", book[:300])])
     rows = workbook_rows(table, {"item": "string", "n": "int", "day": "date"}, "Data", skip_rows=1)
     assert bag(rows.where("problem IS NULL").drop("problem")) == bag(
         [("good", 3, None, 2, date(2024, 3, 5)), ("good", 9, "rich ", None, None)]
@@ -435,11 +446,11 @@ def test_xml_exports_are_well_formed_and_lose_only_forbidden_characters(spark, t
     assert {minidom.parse(str(path)).documentElement.tagName for path in folder.glob("*.xml")} == {"data"}
 
 
-def test_parquet_chunks_are_small_compressed_and_logged(spark, data_dir, warehouse, tmp_path):
+def test_parquet_chunks_are_small_compressed_and_logged(spark, any_data_dir, warehouse, tmp_path):
     rows = file_exports.parquet_chunk_export(
-        spark, data_dir, folder=str(tmp_path), warehouse=warehouse, chunk_rows=5000
+        spark, any_data_dir, folder=str(tmp_path), warehouse=warehouse, chunk_rows=5000
     )
-    ledger = input_rows(data_dir, "ticket_ledger")
+    ledger = input_rows(any_data_dir, "ticket_ledger")
     expected = [
         (*(None if value == "" else value for value in row.values()), DEFAULT_RUN_TIME) for row in ledger
     ]

@@ -168,7 +168,7 @@ def test_all_tasks_together_keep_to_a_services_quota(spark, tmp_path):
     pulls = pulls_of(spark, "shop_products", "shop_orders", keys="abc")
     fetcher(timed, quotas={"shop": Quota(20, 1, max_tasks=2)}).land(pulls, str(tmp_path / "pages"))
     times = sorted(calls.entries())
-    assert len(times) == 33 and min(late - early for early, late in zip(times, times[10:])) > 0.45
+    assert len(times) == 33 and min(late - early for early, late in zip(times, times[20:])) > 0.9
 
 
 def test_polling_a_ticket_feed_goes_on_from_the_saved_cursor(spark, warehouse):

@@ -97,12 +97,12 @@ def test_byte_batches_do_not_depend_on_row_order(spark):
     assert cuts[0] == cuts[1]
 
 
-def test_contacts_are_batched_by_their_bytes(spark, data_dir):
+def test_contacts_are_batched_by_their_bytes(spark, any_data_dir):
     texts = ("email", "first_name", "last_name", "notes")
     sizes = {
         contact["account_id"]: 32 + sum(len((contact[name] or "").encode()) for name in texts)
-        for contact in input_rows(data_dir, "fan_contacts")
+        for contact in input_rows(any_data_dir, "fan_contacts")
     }
-    batched = byte_capped_batches(spark, data_dir).orderBy("account_id").collect()
+    batched = byte_capped_batches(spark, any_data_dir).orderBy("account_id").collect()
     assert [row[:3] for row in batched] == [(key, size, size > 65_536) for key, size in sorted(sizes.items())]
     assert_within_cap([(row.record_bytes, row.batch_no) for row in batched], 65_536)

@@ -291,9 +291,9 @@ def test_undeclared_records_agree_with_pandas(spark):
     assert own.toArrow().to_pylist() == expected.rename(columns={"tag": "tag_column"}).to_dict("records")
 
 
-def test_inferring_a_feed_gives_the_values_that_declaring_it_does(spark, data_dir):
-    declared = service_extracts.stock_items_extract(spark, data_dir).drop("record_no")
-    inferred = service_extracts.undeclared_feed_extract(spark, data_dir)
+def test_inferring_a_feed_gives_the_values_that_declaring_it_does(spark, any_data_dir):
+    declared = service_extracts.stock_items_extract(spark, any_data_dir).drop("record_no")
+    inferred = service_extracts.undeclared_feed_extract(spark, any_data_dir)
     assert set(inferred.columns) - set(declared.columns) == {"allergens"}
     assert bag(
         inferred.select(*(inferred[name].cast(kind) for name, kind in declared.dtypes))

@@ -50,12 +50,12 @@ def test_latencies_that_are_no_numbers_are_left_out(spark, tmp_path):
     assert bag(stats) == bag([("crm", 2, 1000.0, 1500.0, 1500.0, 2000.0, 3.0), ("app", 0, *[None] * 5)])
 
 
-def test_estimated_percentiles_are_values_of_nearly_the_right_rank(spark, data_dir):
+def test_estimated_percentiles_are_values_of_nearly_the_right_rank(spark, any_data_dir):
     groups = defaultdict(list)
-    for receipt in input_rows(data_dir, "delivery_receipts"):
+    for receipt in input_rows(any_data_dir, "delivery_receipts"):
         if receipt["elapsed_seconds"] is not None and math.isfinite(receipt["elapsed_seconds"]):
             groups[receipt["destination"], receipt["sent_at"].date()].append(receipt["elapsed_seconds"])
-    estimates = run_reports.latency_percentiles_approx(spark, data_dir).collect()
+    estimates = run_reports.latency_percentiles_approx(spark, any_data_dir).collect()
     assert len(estimates) == len(groups)
     for destination, day, n, *quantiles in estimates:
         times = sorted(groups[destination, day])
@@ -65,11 +65,11 @@ def test_estimated_percentiles_are_values_of_nearly_the_right_rank(spark, data_d
             assert any(abs(rank - share * n) <= 0.005 * n + 1 for rank in ranks)
 
 
-def test_visitor_estimates_are_near_the_true_counts(spark, data_dir):
+def test_visitor_estimates_are_near_the_true_counts(spark, any_data_dir):
     visitors = defaultdict(set)
-    for hit in input_rows(data_dir, "web_hits"):
+    for hit in input_rows(any_data_dir, "web_hits"):
         visitors[hit["property_id"], hit["hit_at"].date()] |= {hit["visitor_id"]} - {None}
-    estimates = fan_reports.traffic_users_approx(spark, data_dir).collect()
+    estimates = fan_reports.traffic_users_approx(spark, any_data_dir).collect()
     assert {row[:2] for row in estimates} == set(visitors)
     for site, day, one_day, trailing in estimates:
         month = set().union(*(visitors.get((site, day - timedelta(age)), ()) for age in range(28)))
@@ -98,15 +98,15 @@ def test_large_sketches_ignore_row_order_and_repeats(spark):
         assert abs(month / (200_000 if day == date(2025, 1, 1) else 400_000) - 1) < 0.03
 
 
-def test_audience_bounds_hold_the_true_size(spark, data_dir):
+def test_audience_bounds_hold_the_true_size(spark, any_data_dir):
     true = run_sql(
-        data_dir,
+        any_data_dir,
         """SELECT group_name, count(DISTINCT lower(trim(email, ' ')))
            FROM group_members JOIN fan_contacts USING (account_id)
            WHERE removed_at IS NULL AND opted_in AND contains(email, '@') GROUP BY ALL""",
     )
     sizes = dict(list(bag(true)))
-    bounds = fan_reports.audience_size_bounds(spark, data_dir).collect()
+    bounds = fan_reports.audience_size_bounds(spark, any_data_dir).collect()
     assert len(bounds) == len(sizes)
     for name, lower, upper in bounds:
         assert lower <= sizes[name] <= upper <= lower + 0.1 * sizes[name] + 4

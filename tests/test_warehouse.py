@@ -216,9 +216,9 @@ def test_statement_run_can_be_repeated_and_leaves_no_working_table(spark, small_
     ]
 
 
-def test_audited_run_logs_what_it_really_did(spark, small_data_dir, warehouse):
-    ledger, changes = (input_rows(small_data_dir, name) for name in ("ticket_ledger", "ticket_updates"))
-    entries = warehouse_jobs.audited_load_run(spark, small_data_dir, warehouse=warehouse)
+def test_audited_run_logs_what_it_really_did(spark, any_data_dir, warehouse):
+    ledger, changes = (input_rows(any_data_dir, name) for name in ("ticket_ledger", "ticket_updates"))
+    entries = warehouse_jobs.audited_load_run(spark, any_data_dir, warehouse=warehouse)
     shown = entries.withColumns({name: F.col(name).isNotNull() for name in ("sql_query", "error")})
     n_sold = sum(row["status"] == "sold" for row in ledger + changes)
     assert bag(shown) == bag(
@@ -231,7 +231,7 @@ def test_audited_run_logs_what_it_really_did(spark, small_data_dir, warehouse):
         ]
     )
     assert warehouse.table("tickets").count() == sum(row["sale_id"] is not None for row in ledger + changes)
-    assert warehouse.audit.rows().dtypes == spark.read.parquet(f"{small_data_dir}/load_audit.parquet").dtypes
+    assert warehouse.audit.rows().dtypes == spark.read.parquet(f"{any_data_dir}/load_audit.parquet").dtypes
 
 
 def test_a_second_incremental_run_finds_only_rows_without_an_id(spark, small_data_dir, warehouse):
@@ -241,10 +241,14 @@ def test_a_second_incremental_run_finds_only_rows_without_an_id(spark, small_dat
     assert set(values(again, "sale_id")) <= {None}
 
 
-def test_slices_hold_whole_accounts_in_date_order_across_several_files(spark, data_dir, warehouse, capsys):
+def test_slices_hold_whole_accounts_in_date_order_across_several_files(
+    spark, any_data_dir, warehouse, capsys
+):
     with many_partitions(spark):
-        placed = warehouse_jobs.table_layout_write(spark, data_dir, warehouse=warehouse, n_slices=3)
-    ledger = read_table(spark, data_dir, "ticket_ledger").select("sale_id", "account_id", "transaction_date")
+        placed = warehouse_jobs.table_layout_write(spark, any_data_dir, warehouse=warehouse, n_slices=3)
+    ledger = read_table(spark, any_data_dir, "ticket_ledger").select(
+        "sale_id", "account_id", "transaction_date"
+    )
     assert bag(placed.drop("slice_no", "row_no")) == bag(ledger)
     slices, homes = defaultdict(dict), defaultdict(set)
     for row in placed.toArrow().to_pylist():
