@@ -15,6 +15,7 @@ from clubflow.sources.api.landing import Fetcher
 from clubflow.sources.tables import read_table
 from clubflow.sources.ticket_pages import CHAIN, as_ticket_pages, parse_ticket_pages
 from clubflow.storage import materialize, no_rows, unique_name
+from clubflow.streaming.runner import TIME_BUDGET_SECONDS
 
 _CURSOR_SCHEMA = """
     box_office string, endpoint string, n_pages bigint, n_records bigint, resume_cursor string, state string
@@ -28,10 +29,16 @@ def ticket_cursor_resume(
     return advance_cursors(read_table(spark, data_dir, "ticket_pages"), warehouse or Warehouse.scratch(spark))
 
 
-def poll_ticket_feeds(fetcher: Fetcher, chains: DataFrame, warehouse: Warehouse) -> DataFrame:
+def poll_ticket_feeds(
+    fetcher: Fetcher,
+    chains: DataFrame,
+    warehouse: Warehouse,
+    time_budget_seconds: float = TIME_BUDGET_SECONDS,
+) -> DataFrame:
     """Fetch what is new on each chain from the service, advance the cursors, and return the responses.
 
-    A chain that loops is left alone, as it needs a person's attention.
+    A chain that the time budget cuts short goes on in the next run. One that loops is left alone, as it
+    needs a person's attention.
     """
     pulls = (
         chains.select(*CHAIN)
@@ -41,7 +48,8 @@ def poll_ticket_feeds(fetcher: Fetcher, chains: DataFrame, warehouse: Warehouse)
             "'ticket_' || endpoint AS source", "box_office AS request_key", "resume_cursor AS page_token"
         )
     )
-    responses = as_ticket_pages(fetcher.land(pulls, warehouse.folder(unique_name("ticket_responses"))))
+    folder = warehouse.folder(unique_name("ticket_responses"))
+    responses = as_ticket_pages(fetcher.land(pulls, folder, time_budget_seconds))
     advance_cursors(responses, warehouse)
     return responses
 

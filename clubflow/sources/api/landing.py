@@ -7,6 +7,7 @@ to the next wave after a bounded number of pages.
 """
 
 import json
+import math
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -57,13 +58,14 @@ class Fetcher:
     pages_per_wave: int = 1000
     wave_seconds: float = 300
 
-    def land(self, pulls: DataFrame, folder: str) -> DataFrame:
+    def land(self, pulls: DataFrame, folder: str, time_budget_seconds: float = math.inf) -> DataFrame:
         """Fetch all pages of the pulls into `folder`, and return everything that it holds.
 
         A pull has a `source` and a `request_key`, and can have a `request_date`, a map of further
         `params`, and a `page_token` to start from. Calling this again with the same folder repeats
-        only the requests that never got a good answer.
+        only the requests that never got a good answer. No new wave starts once the budget is spent.
         """
+        deadline = time.monotonic() + time_budget_seconds
         spark, run_id = pulls.sparkSession, unique_name("run")
         folder = qualified(spark, folder)
         landed = landed_pages(spark, folder)
@@ -83,6 +85,8 @@ class Fetcher:
             responses = self._fetch(self._spread(pending, measured["n_requests"]), run_id, first_id)
             responses.write.options(**_KEEP_FINISHED_TASKS).parquet(folder, "append", partitionBy="source")
             landed = landed_pages(spark, folder)
+            if time.monotonic() >= deadline:
+                return landed
             wanted = pending.unionByName(_following_requests(landed.where(F.col("page_id") >= first_id)))
 
     def _by_source(self, kind: str, value_of: Callable[[Feed], object]) -> Column:

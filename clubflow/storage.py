@@ -20,6 +20,9 @@ _SCHEME = re.compile(r"([A-Za-z][\w+.-]*):(?=/)")
 _HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))")
 # Hadoop's names for the file systems that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Readers decode thousands of rows at once, up to a row group. Pages and payloads make that large.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 1024**2)}
+
 _PROCESS_MARK = uuid.uuid4().hex[:12]
 _DEFAULT_FILE_SYSTEMS: dict[str, str] = {}
 _REMOVAL_LISTS: list[list[str]] = []
@@ -162,7 +165,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    rows.write.options(**_SMALL_ROW_GROUPS).parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -179,7 +182,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """`materialize`, together with aggregates that cost no second pass."""
     folder = stage_folder(rows.sparkSession)
-    measured = observed(rows, lambda frame: frame.write.parquet(folder), metrics)
+    measured = observed(rows, lambda frame: frame.write.options(**_SMALL_ROW_GROUPS).parquet(folder), metrics)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), measured
 
 
@@ -194,7 +197,8 @@ def write_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame])
         if exists(f"{folder}/{name}/_SUCCESS"):
             return spark.read.parquet(f"{folder}/{name}")
     rows, attempt = build(), f"{folder}/{unique_name('attempt')}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(attempt)
+    options = {**_SMALL_ROW_GROUPS, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    rows.write.options(**options).parquet(attempt)
     return spark.read.schema(rows.schema).parquet(attempt)
 
 

@@ -187,6 +187,8 @@ def test_requests_that_a_wave_has_no_time_for_go_into_the_next(spark, tmp_path):
     hurried = fetcher(serve, wave_seconds=0, quotas={"shop": Quota(1000, 1)})
     pages = hurried.land(pulls_of(spark, "shop_products"), str(tmp_path / "pages"))
     assert values(pages, "page_no") == [1, 2, 3, 4, 5] and len(pages.inputFiles()) == 5
+    cut_short = hurried.land(pulls_of(spark, "shop_products"), str(tmp_path / "some"), time_budget_seconds=0)
+    assert values(cut_short, "page_no") == [1]
 
 
 def test_a_daily_feed_is_asked_once_for_each_day(spark, tmp_path):
