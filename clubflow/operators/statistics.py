@@ -90,13 +90,10 @@ def distinct_bounds(rows: DataFrame, group_by: Sequence[str], value: str) -> Dat
 
     They are equal while the sketch is exact, and eight standard errors either side beyond that.
     """
-    # The union trims a sketch to its nominal size, which makes it independent of row order.
-    estimate = F.theta_sketch_estimate(F.theta_union("_sketch", "_sketch", SKETCH_BITS))
     margin = f"if(_estimate < {2**SKETCH_BITS * (1 - SKETCH_MARGIN)}, 0D, {SKETCH_MARGIN}D)"
     return (
         rows.groupBy(*group_by)
-        .agg(F.theta_sketch_agg(value, SKETCH_BITS).alias("_sketch"))
-        .select(*group_by, estimate.alias("_estimate"))
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_BITS)).alias("_estimate"))
         .selectExpr(
             *group_by,
             f"floor(_estimate * (1 - {margin})) AS lower_bound",

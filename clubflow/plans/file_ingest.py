@@ -26,9 +26,8 @@ from clubflow.sources.files import (
     read_bytes,
     read_texts,
     reading_weight,
-    spread_for_reading,
 )
-from clubflow.sources.parquet_files import check_parquet_files, parquet_rows
+from clubflow.sources.parquet_files import check_parquet_files, parquet_rows, row_groups
 from clubflow.sources.tables import TICKET_COLUMNS, read_table
 from clubflow.sources.workbooks import workbook_rows
 from clubflow.sources.xml_files import xml_records
@@ -120,8 +119,7 @@ def parquet_folder_union(
     checked, measured = materialize_measured(check_parquet_files(files, columns), weight=reading_weight())
     unreadable = checked.where("problem IS NOT NULL").select("file_path", "problem")
     warehouse.replace("unreadable_chunks", unreadable)
-    readable = checked.where("problem IS NULL").select("file_path", "uri")
-    return parquet_rows(spread_for_reading(readable, measured["weight"]), columns)
+    return parquet_rows(row_groups(checked.where("problem IS NULL"), measured["weight"]), columns)
 
 
 def staged_folder_copy(

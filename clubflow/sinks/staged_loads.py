@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from clubflow.operators.joins import lookup_table
 from clubflow.sinks.warehouse import Warehouse
-from clubflow.sources.files import reading_weight, spread_for_reading
-from clubflow.sources.parquet_files import check_parquet_files, parquet_rows
+from clubflow.sources.files import reading_weight
+from clubflow.sources.parquet_files import check_parquet_files, parquet_rows, row_groups
 from clubflow.storage import materialize_measured
 
 
@@ -29,7 +29,7 @@ def copy_loads(warehouse: Warehouse, table: str, files: DataFrame) -> None:
         s3_total_file_size_mb=F.expr("bround(sum(n_bytes) / 1048576, 2)"),
     )
     good = checked.join(loads.where("error IS NULL"), "load", "left_semi")
-    spread = spread_for_reading(good, measured["weight"]).select("uri")
+    spread = row_groups(good, measured["weight"]).drop("file_path")
     failure = None
     try:
         warehouse.append(table, parquet_rows(spread, columns, by_position=True))

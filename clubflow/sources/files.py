@@ -87,10 +87,10 @@ def reading_weight() -> Column:
     return F.expr(f"coalesce(sum(n_bytes + {_OPEN_COST_BYTES}), 0)")
 
 
-def spread_for_reading(files: DataFrame, weight: int) -> DataFrame:
+def spread_for_reading(files: DataFrame, weight: int, *parts: str) -> DataFrame:
     """Partition a listing by the size of its files, which its own small size does not show."""
     n_cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(n_cores, weight // _TASK_BYTES), "file_path")
+    return files.repartition(max(n_cores, weight // _TASK_BYTES), "file_path", *parts)
 
 
 def open_file(file: dict) -> BinaryIO:

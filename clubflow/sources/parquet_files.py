@@ -14,11 +14,11 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clubflow.functions.names import quoted
-from clubflow.sources.files import carried_schema, open_file, read_each
+from clubflow.sources.files import carried_schema, open_file, read_each, spread_for_reading
 
 
 def check_parquet_files(files: DataFrame, columns: Mapping[str, str], by_position: bool = False) -> DataFrame:
-    """Decode every file in full, and add its `n_rows` and its `problem`, if it has one.
+    """Decode every file in full, and add its `n_row_groups` and its `problem`, if it has one.
 
     By name, a file may lack columns or have more, but those it shares must be of the declared
     types. By position, it must have exactly the declared types in order, under any names.
@@ -27,23 +27,24 @@ def check_parquet_files(files: DataFrame, columns: Mapping[str, str], by_positio
     def check(stream: BinaryIO) -> list[tuple]:
         try:
             file = pq.ParquetFile(stream)
-            n_rows = sum(batch.num_rows for batch in file.iter_batches(use_threads=False))
-        except (pa.ArrowException, OSError) as error:
+            found = [(field.name, _spark_type(field.type)) for field in file.schema_arrow]
+            for batch in file.iter_batches(use_threads=False):
+                batch.validate(full=True)
+        except (pa.ArrowException, OSError, ValueError) as error:
             # Arrow reports damaged content as OSError too. If the bytes themselves cannot be read,
             # this raises and the task is tried again.
             stream.seek(0)
             while stream.read(1024**2):
                 pass
             return [(None, f"unreadable: {error}")]
-        found = [(field.name, _spark_type(field.type)) for field in file.schema_arrow]
         if by_position:
             fits = [kind for _, kind in found] == list(columns.values())
         else:
             fits = all(kind in (columns.get(name, kind), "void") for name, kind in found)
-        return [(n_rows, None if fits else "wrong columns: " + ", ".join(map(" ".join, found)))]
+        return [(file.num_row_groups, None if fits else "wrong columns: " + ", ".join(map(" ".join, found)))]
 
     located = files.withColumn("_uri", files["uri"])
-    checked = read_each(located, check, "n_rows bigint, problem string")
+    checked = read_each(located, check, "n_row_groups int, problem string")
     return checked.withColumnRenamed("_uri", "uri")
 
 
@@ -54,9 +55,17 @@ def _spark_type(kind: pa.DataType) -> str:
         return str(kind)
 
 
+def row_groups(checked: DataFrame, weight: int) -> DataFrame:
+    """One row per `row_group` of checked files, spread so that a large file is read by many tasks."""
+    groups = checked.where("n_row_groups > 0").selectExpr(
+        "file_path", "uri", "explode(sequence(0, n_row_groups - 1)) AS row_group"
+    )
+    return spread_for_reading(groups, weight, "row_group")
+
+
 def parquet_rows(files: DataFrame, columns: Mapping[str, str], by_position: bool = False) -> DataFrame:
-    """All rows of files that passed `check_parquet_files`. Rows stay in Arrow batches throughout."""
-    carried = carried_schema(files)
+    """All rows of the given `row_groups`. They stay in Arrow batches throughout."""
+    carried = carried_schema(files.drop("row_group"))
     declared = StructType.fromDDL(", ".join(f"{quoted(n)} {kind}" for n, kind in columns.items()))
     schema = StructType([*carried, *declared])
     own_fields, data_fields = to_arrow_schema(carried), to_arrow_schema(declared)
@@ -72,7 +81,9 @@ def parquet_rows(files: DataFrame, columns: Mapping[str, str], by_position: bool
     def read(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (row for batch in listing for row in batch.to_pylist()):
             with open_file(file) as stream:
-                for batch in pq.ParquetFile(stream).iter_batches(use_threads=False):
-                    yield aligned(file, batch)
+                batches = pq.ParquetFile(stream).iter_batches(
+                    row_groups=[file["row_group"]], use_threads=False
+                )
+                yield from (aligned(file, batch) for batch in batches)
 
     return files.mapInArrow(read, schema)

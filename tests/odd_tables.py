@@ -78,12 +78,13 @@ def dropped_files():
         "budgets/empty.xlsx": b"",
         "notes/_a.txt": b"caf\xe9\r\n\r\n ",
         "notes/empty.txt": b"",
-        "staging/a/1.parquet": parquet_bytes(ledger, tickets(9)),
+        "staging/a/1.parquet": parquet_bytes(ledger, tickets(9), row_group_size=2),
         "staging/a/.copy.parquet": parquet_bytes(ledger, tickets(9)),
         "staging/a/cut.parquet": parquet_bytes(ledger, tickets(9))[:-9],
         "staging/b/1.parquet": parquet_bytes(
             "extra int, status string, id bigint", [(1, "", 2), (1, None, None)]
         ),
+        "staging/b/bad name.parquet": parquet_bytes(ledger, tickets(2)).replace(b"status", b"st\xd6tus"),
         "staging/b/no rows.parquet": parquet_bytes(ledger, []),
         "staging/c/1.parquet": parquet_bytes(ledger.replace("total_price", "amount"), tickets(4)),
     }

@@ -236,7 +236,7 @@ def test_invalid_bytes_and_hidden_or_empty_notes(spark, tmp_path):
 
 def staged_chunks(data_dir):
     return {
-        path: attempt(lambda content: pq.read_table(pa.BufferReader(content)), content)
+        path: attempt(lambda content: pq.ParquetFile(pa.BufferReader(content)).read(), content)
         for path, content in archived(data_dir, "staging/", "").items()
     }
 

@@ -165,10 +165,10 @@ def test_all_tasks_together_keep_to_a_services_quota(spark, tmp_path):
         calls.add(time.time())
         return serve(request)
 
-    pulls = pulls_of(spark, "shop_products", "shop_orders", keys="abc")
-    fetcher(timed, quotas={"shop": Quota(20, 1, max_tasks=2)}).land(pulls, str(tmp_path / "pages"))
+    pulls = pulls_of(spark, "job_candidate", "job_post", keys=list(map(str, range(25))))
+    fetcher(timed, quotas={"job": Quota(20, 1, max_tasks=2)}).land(pulls, str(tmp_path / "pages"))
     times = sorted(calls.entries())
-    assert len(times) == 33 and min(late - early for early, late in zip(times, times[20:])) > 0.9
+    assert len(times) == 50 and min(late - early for early, late in zip(times, times[20:])) > 0.9
 
 
 def test_polling_a_ticket_feed_goes_on_from_the_saved_cursor(spark, warehouse):

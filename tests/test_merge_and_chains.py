@@ -50,7 +50,7 @@ def test_a_hot_key_is_split_when_the_staged_keys_are_too_many_to_broadcast(spark
     }
     target = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 > 0, NULL, id) AS k", "id AS v")
     with session_settings(spark, small_cluster):
-        kept = delete_matching_keys(target, spark.range(1000).toDF("k"), ["k"])
+        kept = delete_matching_keys(target, spark.range(2000).selectExpr("id % 1000 AS k"), ["k"])
         assert kept.toArrow().num_rows == 300_000 - 334
         assert "skew=true" in plan_of(kept, capsys)
 

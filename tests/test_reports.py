@@ -87,7 +87,7 @@ def test_large_sketches_ignore_row_order_and_repeats(spark):
     rows = spark.range(400_000).selectExpr(
         "'site' AS site", "date_add('2025-01-01', int(id % 2) * 27) AS day", "id"
     )
-    shuffled = rows.union(rows.where("id < 9000")).repartition(5, F.xxhash64("id"))
+    shuffled = rows.union(rows.where("id < 9000")).repartition(5, F.xxhash64("id")).coalesce(1)
     trailing = [bag(trailing_distinct(part, ["site"], "day", "id", 28)) for part in (rows, shuffled)]
     bounds = [bag(distinct_bounds(part, ["site"], "id")) for part in (rows, shuffled)]
     assert trailing[0] == trailing[1] and bounds[0] == bounds[1]
