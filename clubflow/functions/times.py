@@ -9,7 +9,7 @@ US_MINUTES = "MM/dd/yyyy, hh:mm a"
 CLOCK = "h:mm a"
 
 _SECONDS_PER_DAY = 86_400
-_STARTS_WITH_DATE = r"\A\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+_STARTS_WITH_DATE = r"\A\s*(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _WITHOUT_ZONE = _STARTS_WITH_DATE + r"([T ][0-9:.]*)?\s*\z"
 
 

@@ -17,6 +17,10 @@ def read_as(text: Column, type_name: str) -> Column:
     """The value of that type which the text spells, or null if it spells none."""
     if type_name in _TIME_READERS:
         return _TIME_READERS[type_name](text)
+    if type_name in ("int", "bigint"):
+        # Workbooks and some services write a whole number as 12.0.
+        number = text.try_cast("decimal(38,15)")
+        return F.coalesce(text.try_cast(type_name), F.when(number % 1 == 0, number.try_cast(type_name)))
     return text if type_name == "string" else text.try_cast(type_name)
 
 

@@ -52,10 +52,7 @@ def workbook_rows(
 
 
 def _read_cell(text: Column, kind: str) -> Column:
-    """Workbooks keep whole numbers as floats, and times as days since 30 December 1899."""
-    if kind in ("int", "bigint"):
-        number = text.try_cast("decimal(38,15)")
-        return F.when(number % 1 == 0, number.try_cast(kind))
+    """Workbooks keep times as days since 30 December 1899."""
     if kind in ("date", "timestamp_ntz"):
         days = text.try_cast("decimal(20,13)")
         start = F.expr("TIMESTAMP_NTZ '1899-12-30 00:00:00'")

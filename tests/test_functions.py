@@ -21,6 +21,12 @@ def test_money(spark):
     check(spark, values.money, {**cases, None: None, "9" * 20: None})
 
 
+def test_whole_numbers_are_read_exactly_and_fractions_not_at_all(spark):
+    cases = {"9007199254740993": 2**53 + 1, "12.0": 12, "1.2E3": 1200}
+    unreadable = ["12.5", "9" * 19, "two", "", None]
+    check(spark, lambda text: values.read_as(text, "bigint"), {**cases, **dict.fromkeys(unreadable)})
+
+
 def test_digits_or_placeholder(spark):
     refused = ["12A", "-1", "1.0", "", " 5", "12\n", "²", "١٢", None]
     check(spark, values.digits_or, {"007": "007", **dict.fromkeys(refused, "999")})
@@ -50,7 +56,7 @@ def test_truncated_time_drops_the_offset_instead_of_applying_it(spark):
         "2024-03-05": datetime(2024, 3, 5),
         "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),
     }
-    unreadable = ["2025-02-30T10:00:00Z", "2024", "10:00:00", "", None]
+    unreadable = ["2025-02-30T10:00:00Z", "2024", "0000-01-01", "10:00:00", "", None]
     check(spark, times.truncated_time, {**cases, **dict.fromkeys(unreadable)})
 
 
