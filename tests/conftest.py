@@ -17,6 +17,13 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            # These cut the fixed cost of the thousands of tiny jobs that the tests run.
+            "spark.default.parallelism": "3",
+            "spark.shuffle.sort.bypassMergeThreshold": "0",
+            "spark.buffer.pageSize": "256k",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             # No result may depend on the session's zone, so the tests use one with summer time.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from clubflow.cli import find_jobs
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, run_sql
 
 
 def stated_jobs():
@@ -19,6 +19,5 @@ def stated_jobs():
 
 @pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
 def test_job_matches_its_sql(spark, data_dir, job, sql):
-    result = job(spark, data_dir)
-    assert not result.isEmpty()
-    assert_matches_sql(result, data_dir, sql)
+    assert run_sql(data_dir, sql).num_rows > 0
+    assert_matches_sql(job(spark, data_dir), data_dir, sql)
