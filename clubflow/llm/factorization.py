@@ -1,11 +1,10 @@
 """A second-order factorization machine for features that are either present or absent."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-_STEPS = 300
-_LEARNING_RATE = 0.3
+_STEPS = 200
 # In units of one example's loss, so that they matter less the more examples there are.
 _WEIGHT_PENALTY = 0.3
 _FACTOR_PENALTY = 2.0
@@ -53,13 +52,22 @@ def fit_machine(features: Presence, labels: np.ndarray, n_factors: int) -> Facto
     """Minimize the logistic loss, with an L1 penalty on weights and an L2 penalty on factors.
 
     The L1 penalty gives the credit to the few features that explain many examples, and none to the
-    many that happen to stand beside them. The steps are Adam's, each followed by soft thresholding.
+    many that happen to stand beside them. The weights are fitted alone first, so that the factors take up
+    only what no sum of weights can explain.
     """
-    bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.6)))
-    parameters = np.random.default_rng(0).normal(0, 0.01, (1 + n_factors, features.n_columns))
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    base_rate = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.6)))
+    flat = FactorizationMachine(base_rate, np.zeros(features.n_columns), np.zeros((0, features.n_columns)))
+    linear = _descend(flat, features, labels, peak_rate=1.0)
+    factors = np.random.default_rng(0).normal(0, 0.01, (n_factors, features.n_columns))
+    return _descend(replace(linear, factors=factors), features, labels, peak_rate=0.1)
+
+
+def _descend(
+    machine: FactorizationMachine, features: Presence, labels: np.ndarray, peak_rate: float
+) -> FactorizationMachine:
+    """Adam's steps on all examples at once, each followed by soft thresholding of the weights."""
+    mean = square = 0
     for step in range(1, _STEPS + 1):
-        machine = FactorizationMachine(bias, parameters[0], parameters[1:])
         probabilities, sums = machine.forward(features)
         errors = probabilities - labels
         by_weight = features.column_sums(errors)
@@ -70,10 +78,10 @@ def fit_machine(features: Presence, labels: np.ndarray, n_factors: int) -> Facto
         gradient = np.array([by_weight, *by_factor])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
         # The rate rises and then falls: early steps of all features at once would overshoot.
-        rate = _LEARNING_RATE * min(step / 30, 1 - step / (_STEPS + 1))
+        rate = peak_rate * min(step / 30, 1 - step / (_STEPS + 1))
         sizes = rate / (np.sqrt(square / (1 - 0.9**step)) + 1)
-        parameters = parameters - sizes * mean / (1 - 0.9**step)
-        parameters[0] -= np.clip(parameters[0], -sizes[0] * _WEIGHT_PENALTY, sizes[0] * _WEIGHT_PENALTY)
-        curvature = 1 + (probabilities * (1 - probabilities)).sum()
-        bias -= float(np.clip(errors.sum() / curvature, -rate, rate))
-    return FactorizationMachine(bias, parameters[0], parameters[1:])
+        moved = np.vstack([machine.weights, machine.factors]) - sizes * mean / (1 - 0.9**step)
+        weights = moved[0] - np.clip(moved[0], -sizes[0] * _WEIGHT_PENALTY, sizes[0] * _WEIGHT_PENALTY)
+        newton_step = errors.sum() / (1 + (probabilities * (1 - probabilities)).sum())
+        machine = FactorizationMachine(machine.bias - float(np.clip(newton_step, -rate, rate)), weights, moved[1:])
+    return machine

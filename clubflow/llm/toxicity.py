@@ -1,7 +1,7 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
-The terms of a text are its lower-cased runs of letters and digits, and their stems, which let an unseen
-inflection count. Besides a weight, each term has a short vector, and every two terms of a text add the
+The terms of a text are its lower-cased runs of letters and digits, and the beginnings of those, by which an
+unseen inflection counts. Besides a weight, each term has a short vector, and every two terms of a text add the
 product of their vectors. So a pair can be toxic although either term alone is harmless.
 
 Only the text enters a score. Null and empty texts have no terms and get the model's base rate. Texts are
@@ -22,7 +22,7 @@ from clubflow.llm.factorization import FactorizationMachine, Presence, fit_machi
 from clubflow.storage import materialize_measured
 
 _BETWEEN_TERMS = r"[^\pL\pM\pN]+"
-_STEM_CHARS = 4
+_STEM_LENGTHS = (4, 5, 6, 7)
 _HASH_BITS = 40
 
 
@@ -41,7 +41,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 200_000,
-    max_terms: int = 4096,
+    max_terms: int = 2048,
     max_cells: int = 2_000_000,
     n_factors: int = 4,
 ) -> ToxicityModel:
@@ -83,9 +83,11 @@ def _hashed_terms(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.
     """The distinct pairs of a text's number and the hash of one of its terms, in order."""
     words = Words.of(texts)
     runs = Words.of_lists(pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), _BETWEEN_TERMS))
-    stems = pc.utf8_slice_codeunits(runs.vocabulary, 0, _STEM_CHARS).dictionary_encode()
-    # Inverting its bits tells a stem from a whole word with the same letters.
-    forms = [string_hashes(runs.vocabulary), ~string_hashes(stems.dictionary)[stems.indices.to_numpy()]]
+    forms = [string_hashes(runs.vocabulary)]
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(runs.vocabulary, 0, length).dictionary_encode()
+        # Inverting its bits tells a stem from a whole word with the same letters.
+        forms.append(~string_hashes(stems.dictionary)[stems.indices.to_numpy()])
     terms = (np.stack(forms, axis=1) >> np.uint64(64 - _HASH_BITS)).astype(np.int64)[runs.codes].ravel()
     sources = np.repeat(runs.owners, len(forms))
     if among is not None:
