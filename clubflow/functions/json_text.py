@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
 
 TEXT = StringType()
 TEXTS = ArrayType(StringType())
@@ -16,6 +16,14 @@ TEXTS = ArrayType(StringType())
 # Spark's parser accepts these two extensions of JSON unless told not to.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's parser passes fractions through a double even where it is asked for text. That is harmless but
+# for these, which would lose digits or gain an exponent.
+_FRAGILE = r"-?(?=\d{8}|\d+\.\d{9}|0\.000)(?:0|[1-9]\d*+)\.\d++(?:[eE][+-]?\d++)?"
+_HINT_OF_FRAGILE = r"\.(?:(?<=\d{8}\.)|\d{9}|(?<!\d\d\.)000)"
+_UP_TO_FRAGILE = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_FRAGILE})[\d.eE+-]++)*+)({_FRAGILE})'
+# A character that Unicode reserves for internal use.
+_MARK = "\ufdd0"
+
 
 def schema_of_paths(leaves: Mapping[str, DataType]) -> StructType:
     """The nested struct that holds the given dotted paths."""
@@ -31,20 +39,33 @@ def schema_of_paths(leaves: Mapping[str, DataType]) -> StructType:
     )
 
 
+def parse_texts(text: Column, schema: DataType, options: Mapping[str, str] | None = None) -> Column:
+    """`from_json` for a schema whose leaves are text, without harm to the value of any number.
+
+    In the rare document that has fragile numbers, they cross the parser as marked strings.
+    """
+    marked = F.from_json(F.regexp_replace(text, _UP_TO_FRAGILE, f'$1"{_MARK}$2"'), schema, options)
+    unmarked = F.regexp_replace(F.to_json(marked), rf'\\"{_MARK}([^\\]*)\\"|{_MARK}', "$1")
+    exact = F.when(text.rlike(_HINT_OF_FRAGILE), F.from_json(unmarked, schema))
+    return exact.otherwise(F.from_json(text, schema, options))
+
+
 def _enclosed(text: Column) -> Column:
     # The parser stops after the first value and overlooks what follows. It reaches the closing
-    # member only if `text` is exactly one complete value.
+    # member only if `text` is one complete value, or one with further members behind it.
     return F.concat(F.lit('{"root":'), text, F.lit(',"closed":true}'))
 
 
-def _starts_document(text: Column) -> Column:
-    return text.rlike(r"\A[ \t\r\n]*[\[{]")
+def _has_one_root(text: Column) -> Column:
+    # Further members, which the enclosing object lets through, cannot stand in an array.
+    in_array = F.concat(F.lit("["), text, F.lit("]"))
+    return text.rlike(r"\A[ \t\r\n]*[\[{]") & (F.json_array_length(in_array) == 1)
 
 
 def is_document(text: Column) -> Column:
     """Whether the text is one complete and valid JSON object or array. Never null."""
     closed = F.from_json(_enclosed(text), "closed boolean", _STRICT)["closed"]
-    return F.coalesce(_starts_document(text) & closed, F.lit(False))
+    return F.coalesce(_has_one_root(text) & closed, F.lit(False))
 
 
 def parse_document(text: Column, leaves: Mapping[str, DataType]) -> Column:
@@ -57,20 +78,20 @@ def parse_document(text: Column, leaves: Mapping[str, DataType]) -> Column:
     options = {**_STRICT, "columnNameOfCorruptRecord": "misfit"}
 
     def is_valid(parsed: Column) -> Column:
-        fits = parsed["misfit"].isNull() & parsed["closed"] & _starts_document(text)
+        fits = parsed["misfit"].isNull() & parsed["closed"] & _has_one_root(text)
         return fits | is_document(text)
 
-    return F.get(F.filter(F.array(F.from_json(_enclosed(text), schema, options)), is_valid), 0)
+    return F.get(F.filter(F.array(parse_texts(_enclosed(text), schema, options)), is_valid), 0)
 
 
 def member(text: Column, name: str, leaf: DataType = TEXT) -> Column:
     """One member of a JSON object."""
-    return F.from_json(text, StructType([StructField(name, leaf)]))[name]
+    return parse_texts(text, StructType([StructField(name, leaf)]))[name]
 
 
 def members(text: Column) -> Column:
     """A JSON object as a map in written order: strings by content, other values as JSON text."""
-    return F.from_json(text, "map<string,string>")
+    return parse_texts(text, MapType(TEXT, TEXT))
 
 
 def bracketed_members(text: Column) -> Column:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# About 50 MB as a hash table, for rows of a few numbers.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def lookup_table(rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
     """One row per key with the given aggregates, meant to be joined to a larger table.
@@ -34,3 +37,11 @@ def inner_join_from(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     Once broadcast, they would be expanded by the few tasks that the narrow right side has.
     """
     return left.join(right, key, "left_semi").join(right, key, "left")
+
+
+def broadcast_if_few(rows: DataFrame, n_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Counted rows of a few numbers, marked for broadcast unless there are too many.
+
+    That spares the other side of a join its shuffle. The result is the same either way.
+    """
+    return F.broadcast(rows) if n_rows <= max_rows else rows

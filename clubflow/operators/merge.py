@@ -47,8 +47,13 @@ def upsert(
 
     A staged row for which `tombstone` is true takes part in the delete but is not added.
     """
+    return delete_matching_keys(target, staged, keys).union(added_rows(staged, target, tombstone))
+
+
+def added_rows(staged: DataFrame, target: DataFrame, tombstone: Column | None) -> DataFrame:
+    """The staged rows that are no tombstones, in the target's columns."""
     added = staged if tombstone is None else staged.where(~tombstone.eqNullSafe(True))
-    return delete_matching_keys(target, staged, keys).union(added.to(target.schema.toNullable()))
+    return added.to(target.schema.toNullable())
 
 
 def since_mark(source: DataFrame, target: DataFrame, group: str, clock: str, record_id: str) -> DataFrame:

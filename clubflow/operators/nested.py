@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from clubflow.functions.json_text import TEXT, TEXTS, first_value, schema_of_paths
+from clubflow.functions.json_text import TEXT, TEXTS, first_value, parse_texts, schema_of_paths
 from clubflow.functions.names import column, quoted
 from clubflow.operators.columns import read_columns, require_distinct_names, storable_names
 
-MAX_WIDE_COLUMNS = 1000
-
 
 def _leaf_paths(schema: StructType, depth: int | None) -> Iterator[tuple[str, ...]]:
     for field in schema:
@@ -54,37 +52,43 @@ def read_records(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     leaves = {path: TEXTS if kind.startswith("array") else TEXT for path, kind in fields.items()}
     others = [quoted(name) for name in rows.columns if name != "record"]
     # A generator is evaluated once. A plain projection would be copied into every later filter.
-    parsed = F.inline(F.array(F.from_json("record", schema_of_paths(leaves))))
+    parsed = F.inline(F.array(parse_texts(F.col("record"), schema_of_paths(leaves))))
     types = {path.replace(".", "_"): kind for path, kind in fields.items()}
     return read_columns(flatten_structs(rows.select(*others, parsed)), types)
 
 
 def explode_with_parents(
-    rows: DataFrame, path: Sequence[str], parents: Sequence[str] = (), separator: str = "_"
+    rows: DataFrame,
+    path: Sequence[str],
+    parents: Sequence[str] = (),
+    separator: str = "_",
+    numbered: bool = False,
 ) -> DataFrame:
     """One flat row per record at the end of `path`, whose steps are arrays or structs.
 
     `parents` are dotted paths of fields met on the way, which are repeated on each record:
-    'mediums.medium' gives the column `mediums_medium`. One that does not exist is null.
+    'mediums.medium' gives the column `mediums_medium`. One that does not exist is null. If `numbered`,
+    each array on the path adds a column such as `mediums_no`, the place in it from 1.
     """
     steps_to = {parent: parent.split(".") for parent in parents}
-    current, kept = rows.select(F.struct("*").alias("_node")), []
+    current, places = rows.select(F.struct("*").alias("_node")), []
     for depth, step in enumerate(path):
         for parent, steps in list(steps_to.items()):
             if steps[depth] != step or depth == len(path) - 1:
                 value = _field_or_null(current, ["_node", *steps_to.pop(parent)[depth:]])
-                kept.append(f"_parent_{parents.index(parent)}")
-                current = current.withColumn(kept[-1], value)
+                current = current.withColumn(f"_parent_{parents.index(parent)}", value)
         below = F.col("_node")[step]
         if isinstance(current.schema["_node"].dataType[step].dataType, ArrayType):
-            current = current.withColumn("_node", F.explode(below))
+            elements = F.posexplode(below).alias(f"_before_{depth}", "_node")
+            current = current.select(*current.drop("_node").columns, elements)
+            places.append((F.col(f"_before_{depth}") + 1).alias(f"{step}{separator}no"))
         else:
             current = current.withColumn("_node", below).where(F.col("_node").isNotNull())
     repeated = [
         F.col(f"_parent_{number}").alias(parent.replace(".", separator))
         for number, parent in enumerate(parents)
     ]
-    return flatten_structs(current.select("_node.*", *repeated), separator)
+    return flatten_structs(current.select(*(places if numbered else []), "_node.*", *repeated), separator)
 
 
 def _field_or_null(rows: DataFrame, steps: Sequence[str]) -> Column:
@@ -97,25 +101,17 @@ def _field_or_null(rows: DataFrame, steps: Sequence[str]) -> Column:
 
 
 def widen_map(
-    rows: DataFrame,
-    entries: str,
-    suffix: str = "",
-    required: Iterable[str] = (),
-    max_columns: int = MAX_WIDE_COLUMNS,
+    rows: DataFrame, entries: str, suffix: str = "", required: Iterable[str] = (), discover: bool = True
 ) -> tuple[DataFrame, dict[str, str]]:
     """Replace a map column by a column per key. Also returns the column name of each key.
 
-    The keys are those found in the data and the `required` ones. If the data has more than
-    `max_columns`, the commonest get a column and the map stays, holding all the others.
+    The keys are the `required` ones and, unless `discover` is off, all that are found in the data.
     """
-    counts = rows.select(F.explode(F.map_keys(entries)).alias("key")).groupBy("key").count()
-    found = [row.key for row in counts.orderBy(F.desc("count"), "key").take(max_columns + 1)]
-    names = storable_names([*required, *found[:max_columns]], suffix, rows.columns)
-    values = column(entries)
-    wide = rows.select("*", *(values[key].alias(name) for key, name in names.items()))
-    if len(found) <= max_columns:
-        return wide.drop(entries), names
-    return wide.withColumn(entries, F.map_filter(values, lambda key, _: ~key.isin(*names))), names
+    keys = rows.select(F.explode(F.map_keys(entries)).alias("key")).distinct()
+    found = [row.key for row in keys.collect()] if discover else []
+    names = storable_names([*required, *found], suffix, rows.columns)
+    values = [column(entries)[key].alias(name) for key, name in names.items()]
+    return rows.select("*", *values).drop(entries), names
 
 
 def zip_headers(rows: DataFrame, headers: Column, values: Column, wanted: Mapping[str, str]) -> DataFrame:

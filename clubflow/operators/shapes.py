@@ -1,14 +1,22 @@
 """JSON whose shape is not known in advance: finding its records, fields and types."""
 
 import json
-from collections import Counter
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from clubflow.functions.json_text import TEXTS, bracketed_members
+from clubflow.functions.json_text import TEXTS, bracketed_members, parse_texts
+from clubflow.operators.columns import union_by_name
+from clubflow.session import session_settings
+from clubflow.storage import materialize_measured
+
+# Of equal keys the last counts, as in Spark's other JSON functions.
+_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+_LEVELS_PER_PASS = 8
 
 
 def find_records(pages: DataFrame, body: str = "body") -> DataFrame:
@@ -34,7 +42,7 @@ def find_records(pages: DataFrame, body: str = "body") -> DataFrame:
         .withColumns(
             {
                 "record_path": F.coalesce("_first.key", F.lit("")),
-                "records": F.coalesce(F.from_json(array_text, TEXTS), F.array(text)),
+                "records": F.coalesce(parse_texts(array_text, TEXTS), F.array(text)),
             }
         )
         .drop("_first", body)
@@ -96,39 +104,50 @@ def flat_records(array_text: Column, separator: str, depth: int) -> Column:
     return flatten(array_text)
 
 
-def _count_leaves(document: object) -> Counter:
-    kinds = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
-    leaves, open_values = [], [("", document)]
-    while open_values:
-        prefix, container = open_values.pop()
-        steps = container.items() if type(container) is dict else (("[]", v) for v in container)
-        for step, value in steps:
-            kind = kinds.get(type(value))
-            if kind:
-                leaves.append((prefix + step, kind))
-            else:
-                open_values.append((f"{prefix}{step}.", value))
-    return Counter(leaves)
+def infer_schema(records: DataFrame, text: str = "record") -> StructType:
+    """The struct that fits all JSON objects in a column; where types conflict it has strings."""
+    objects = records.where(F.col(text).rlike(r"\A\s*\{"))
+    with session_settings(records.sparkSession, _REPEATED_KEYS):
+        merged = objects.agg(F.schema_of_variant_agg(F.try_parse_json(text))).first()[0]
+    if not merged.startswith("OBJECT"):
+        return StructType()
+    types = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
+    # Quoted names are matched only to be passed over, and a word before a colon is a name too.
+    return DataType.fromDDL(re.sub(r"`[^`]*`|\w++(?!:)", lambda word: types.get(word[0], word[0]), merged))
 
 
-def leaf_counts(document: Column) -> Column:
-    """For a valid JSON object or array, how often each `path` holds a value of each `kind`.
+def leaf_counts(documents: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+    """For valid JSON objects and arrays, by `keys`: the `n_values` of each `kind` at each `path`.
 
-    A path joins object keys and '[]', for any array element, with dots. This runs in Python
-    because a document can be of any depth, which no fixed expression can follow.
+    A path joins object keys and '[]', for any array element, with dots. A pass opens several levels
+    and counts the leaves. Whatever lies deeper is stored for another pass, until nothing is left.
     """
-
-    @F.arrow_udf("array<struct<path: string, kind: string, n_values: bigint>>")
-    def count(texts: pa.Array) -> pa.Array:
-        leaf = pa.struct([("path", pa.string()), ("kind", pa.string()), ("n_values", pa.int64())])
-        decoder = json.JSONDecoder(parse_int=float)
-        counted = [
-            [
-                (_encodable(path), kind, n)
-                for (path, kind), n in _count_leaves(decoder.decode(text)).items()
-            ]
-            for text in texts.to_pylist()
-        ]
-        return pa.array(counted, pa.list_(leaf))
-
-    return count(document)
+    spark, counts = documents.sparkSession, []
+    kind = """CASE left(schema_of_variant(_node), 4)
+        WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null'
+        WHEN 'OBJE' THEN NULL WHEN 'ARRA' THEN NULL ELSE 'number' END AS kind"""
+    rest = documents.select(*keys, F.lit(None).cast("string").alias("path"), F.col(text).alias("rest"))
+    rest = rest.withColumn("n_values", F.lit(1))
+    with session_settings(spark, _REPEATED_KEYS):
+        while True:
+            nodes = rest.withColumn("_node", F.explode(F.array(F.parse_json("rest"))))
+            for _ in range(_LEVELS_PER_PASS):
+                nodes = nodes.lateralJoin(spark.tvf.variant_explode_outer(F.col("_node").outer())).selectExpr(
+                    *keys,
+                    "n_values",
+                    "if(pos IS NULL, path, concat_ws('.', path, nvl(key, '[]'))) AS path",
+                    "if(pos IS NULL, _node, value) AS _node",
+                    "pos IS NOT NULL AS _is_new",
+                )
+            unopened = F.expr("if(_is_new AND kind IS NULL, to_json(_node), NULL) AS rest")
+            found = nodes.selectExpr("*", kind).groupBy(*keys, "path", "kind", unopened)
+            found, left = materialize_measured(
+                found.agg(F.sum("n_values").alias("n_values")), n=F.count("rest")
+            )
+            counts.append(found.where("kind IS NOT NULL").drop("rest"))
+            if not left["n"]:
+                break
+            rest = found.where("rest IS NOT NULL")
+    if len(counts) == 1:
+        return counts[0]
+    return union_by_name(counts).groupBy(*keys, "path", "kind").agg(F.sum("n_values").alias("n_values"))

@@ -80,10 +80,9 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     A path with two kinds, or one first seen late, shows a change before it breaks a load.
     """
     pages = read_table(spark, data_dir, "vendor_pages")
+    documents = pages.where((F.col("status") == 200) & is_document(F.col("body")))
     return (
-        pages.where((F.col("status") == 200) & is_document(F.col("body")))
-        .select("source", "fetched_at", F.inline_outer(leaf_counts(F.col("body"))))
-        .where("kind IS NOT NULL")
+        leaf_counts(documents, "body", ["source", "page_id", "fetched_at"])
         .groupBy("source", "path", "kind")
         .agg(
             F.sum("n_values").alias("n_values"),

@@ -11,6 +11,8 @@ from urllib.parse import quote, urlencode
 from clubflow.sources.api.paging import Page, Paging, Place, SinglePage, value_at
 from clubflow.transport import Request, Response
 
+DAY_MARK = "@"
+
 
 def _filled(template: object, values: Mapping[str, object]) -> object:
     if isinstance(template, dict):
@@ -25,13 +27,15 @@ class Feed:
     """How to ask an endpoint, and where its records are.
 
     A pull is everything that the endpoint returns for one `request_key`, such as an account, a list
-    or a parent id, and for a `daily` feed also one `request_date`.
+    or a parent id, and for a `daily` feed also one `request_date`. Any other feed is asked for one day
+    under a key that ends in that day, such as 'main@2025-03-09'; the ending is not sent.
 
     source: the feed's name in the page table.
     service: feeds of one service share its address, credentials and quota.
     url: relative to the service; '{key}' stands for the request key.
     records: dotted path of the record array; '' for a root array; None to keep the whole body.
     below: further steps from each of those records to the real ones.
+    first_record_only: whether the elements after an array's first are not what was asked for.
     parents: dotted paths of fields outside the records that are repeated on each of them.
     params: sent with every request. Values can use '{key}', '{day}', '{start}' and '{end}', the last
         two being the day's first and last second since 1970. Without a day, those are left out.
@@ -48,6 +52,7 @@ class Feed:
     params: Mapping[str, object] = field(default_factory=dict)
     daily: bool = False
     below: tuple[str, ...] = ()
+    first_record_only: bool = False
     parents: tuple[str, ...] = ()
     required: str | None = None
     no_data: str | None = None
@@ -63,12 +68,14 @@ class Feed:
         self, key: str, day: date | None, place: Place, extra: Mapping[str, str] | None = None
     ) -> Request:
         """The request for one page. An `extra` parameter that is a list or an object is given as JSON."""
+        key = key.removesuffix(f"{DAY_MARK}{day}") if day and not self.daily else key
         context = {
             "source": self.source,
             "request_key": key,
             "request_date": day,
             "page_no": place.page_no,
             "page_token": place.token,
+            "params": extra or {},
         }
         in_url = key if self.url == "{key}" else quote(key, safe="")
         if url := self.paging.url(place):

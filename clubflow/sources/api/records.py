@@ -1,48 +1,73 @@
 """A feed's records as a flat table, for feeds whose fields have not been declared."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from clubflow.functions.names import quoted
-from clubflow.operators.columns import rename_reserved
+from clubflow.operators.columns import storable_names
 from clubflow.operators.nested import explode_records, explode_with_parents
-from clubflow.operators.shapes import find_records
+from clubflow.operators.shapes import find_records, infer_schema
 from clubflow.sources.api.feed import Feed
 from clubflow.sources.api.pulls import envelope_parents
-from clubflow.storage import stage_folder
-
-
-def infer_schema(records: DataFrame, text: str = "record") -> StructType:
-    """The struct that fits all JSON objects in a column; where types conflict it has strings."""
-    folder = stage_folder(records.sparkSession)
-    # Valid JSON has line breaks only between tokens, so each record can be put on one line.
-    objects = records.where(F.col(text).rlike(r"\A\s*\{"))
-    objects.select(F.translate(text, "\r\n", "  ")).write.text(folder)
-    return records.sparkSession.read.json(folder).schema
 
 
 def inferred_records(pages: DataFrame, feed: Feed) -> DataFrame:
     """One flat row per record of parsed pages, with a column for every field that any record has.
 
-    Each row also has its pull, its `page_id` and the feed's parent fields.
+    Each row also has its pull, its `page_id`, its `record_no`, its places in any arrays below that, and
+    the feed's parent fields. Names are made storable, and numbered where they would clash.
     """
-    context = [*feed.pull_key, "page_id"]
-    outside = {path.replace(".", "_"): F.col(f"envelope.`{path}`") for path in envelope_parents(feed)}
-    pages = pages.select(*context, *(value.alias(name) for name, value in outside.items()), "records")
+    context = [*feed.pull_key, "page_id", "record_no"]
+    outside = {_alias(path): F.col(f"envelope.`{path}`") for path in envelope_parents(feed)}
+    records = F.slice("records", 1, 1) if feed.first_record_only else F.col("records")
+    pages = pages.withColumns(outside).select(*context[:-1], *outside, records.alias("records"))
     if feed.records is None:
         pages = find_records(pages.withColumn("body", F.get("records", 0)).drop("records"))
-    texts = explode_records(pages).drop("record_no")
+    texts = explode_records(pages)
     schema = infer_schema(texts)
-    if not schema.fields:
-        return texts.drop("record")
-    array = (feed.records or "record").replace(".", "_")
+    if not _has_records(schema, feed.below):
+        return texts.select(context).where(F.lit(not feed.below))
+
+    array = _alias(feed.records or "record")
     inside = [
-        array + path.removeprefix(feed.records)
+        ".".join([array, *map(_alias, path.removeprefix(f"{feed.records}.").split("."))])
         for path in feed.parents
         if path not in envelope_parents(feed)
     ]
-    typed = texts.withColumn("record", F.from_json("record", schema)).withColumnRenamed("record", array)
-    flat = explode_with_parents(typed, [array, *feed.below], [*context, *outside, *inside])
-    fields = [quoted(name) for name in flat.columns if name not in context]
-    return rename_reserved(flat.select(*context, *fields))
+    typed = texts.withColumn(array, F.from_json("record", schema).cast(_aliased(schema, feed.below)))
+    path = [array, *map(_alias, feed.below)]
+    flat = explode_with_parents(typed.drop("record"), path, [*context, *outside, *inside], numbered=True)
+    # No field name is likely to hold a NUL, so different paths give different keys.
+    keys = {name: "\0".join(map(_original, name.split("_"))) for name in flat.columns if name not in context}
+    names = storable_names(keys.values(), taken=context)
+    return flat.select(*context, *(F.col(name).alias(names[key]) for name, key in keys.items()))
+
+
+def _alias(name: str) -> str:
+    """A name under which any field can be flattened: it has no separator, and case does not matter in it."""
+    return f"x{name.encode().hex()}"
+
+
+def _original(name: str) -> str:
+    return bytes.fromhex(name[1:]).decode() if name.startswith("x") else name
+
+
+def _aliased(kind: DataType, path: Sequence[str] | None) -> DataType:
+    """The type with aliases for its fields. Arrays off the path stay whole, and so keep their own names."""
+    if isinstance(kind, ArrayType) and path is not None:
+        return ArrayType(_aliased(kind.elementType, path))
+    if not isinstance(kind, StructType):
+        return kind
+    onward = {path[0]: path[1:]} if path else {}
+    return StructType(
+        [StructField(_alias(one.name), _aliased(one.dataType, onward.get(one.name))) for one in kind]
+    )
+
+
+def _has_records(kind: DataType, path: Sequence[str]) -> bool:
+    kind = kind.elementType if isinstance(kind, ArrayType) else kind
+    if not isinstance(kind, StructType):
+        return False
+    return path[0] in kind.names and _has_records(kind[path[0]].dataType, path[1:]) if path else len(kind) > 0

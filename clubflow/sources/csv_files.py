@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -28,6 +29,8 @@ STANDARD_CSV = {
 }
 
 _CHUNK_CHARACTERS = 1024**2
+# Stands in for a carriage return that is text. Decoding never gives half of a surrogate pair.
+_TEXT_RETURN = "\ud800"
 _NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "decimal", "float", "double")
 
 
@@ -45,6 +48,7 @@ class CsvFormat:
     skip_lines: lines before the header, whatever they hold.
     null_words: fields that mean null, beside the empty one.
     thousands: the separator to remove from numbers.
+    crlf: whether a carriage return before a line feed belongs to the line end. Any other is text.
     """
 
     encoding: str = "utf-8-sig"
@@ -54,15 +58,17 @@ class CsvFormat:
     quote: str = '"'
     null_words: Collection[str] = ()
     thousands: str = ""
+    crlf: bool = True
 
 
 def csv_records(
-    files: DataFrame, columns: Mapping[str, str], csv_format: CsvFormat = CsvFormat()
+    files: DataFrame, columns: Mapping[str, str], csv_format: CsvFormat = CsvFormat(), others: bool = False
 ) -> DataFrame:
     """One row per record of a file table, with `columns` matched to each file's own header.
 
     A record with the wrong number of fields has a `problem` and keeps its `raw_fields`. Absent and
-    unreadable values are null. Files are streamed, so their size is not limited by memory.
+    unreadable values are null. Files are streamed, so their size is not limited by memory. With
+    `others`, the columns that were not asked for are kept in the map `other_fields`.
 
     Spark's CSV reader cannot do this: it matches columns by position and cannot skip title lines.
     """
@@ -73,7 +79,8 @@ def csv_records(
         header = next(records, None) or []
         # An absent column takes the empty field that is appended to each record.
         places = [header.index(name) if name in header else -1 for name in names]
-        nothing = (None,) * len(names)
+        undeclared = {name: place for place, name in enumerate(header) if name not in columns}
+        nothing = (None,) * (len(names) + others)
         for fields in records:
             if fields is None:
                 yield "malformed", None, *nothing
@@ -81,9 +88,14 @@ def csv_records(
                 yield "field_count", fields, *nothing
             else:
                 fields.append("")
-                yield None, None, *[fields[place] for place in places]
-
-    texts = ", ".join(f"{quoted(name)} string" for name in names)
+                values = [fields[place] for place in places]
+                if others:
+                    values.append([(name, fields[place]) for name, place in undeclared.items()])
+                yield None, None, *values
+
+    texts = ", ".join(
+        f"{quoted(name)} string" for name in names
+    ) + ", other_fields map<string,string>" * others
     typed = {}
     for name, kind in columns.items():
         text = F.when(~column(name).isin("", *csv_format.null_words), column(name))
@@ -102,10 +114,19 @@ def _records(stream: BinaryIO, csv_format: CsvFormat) -> Iterator[list[str] | No
         chunks = replace_across(chunks, old, new)
     lines = islice(_lines(chunks), csv_format.skip_lines, None)
     csv.field_size_limit(2**31 - 1)
-    reader = csv.reader(lines, delimiter=csv_format.delimiter, quotechar=csv_format.quote)
+    text_return, has_text_returns = re.compile(r"\r(?!\n)" if csv_format.crlf else r"\r"), False
+
+    def masked(line: str) -> str:
+        nonlocal has_text_returns
+        line, n_masked = text_return.subn(_TEXT_RETURN, line) if "\r" in line else (line, 0)
+        has_text_returns |= n_masked > 0
+        return line
+
+    reader = csv.reader(map(masked, lines), delimiter=csv_format.delimiter, quotechar=csv_format.quote)
     while True:
         try:
-            yield from filter(None, reader)
+            for fields in filter(None, reader):
+                yield [field.replace(_TEXT_RETURN, "\r") for field in fields] if has_text_returns else fields
             return
         except csv.Error:
             yield None

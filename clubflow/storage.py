@@ -5,6 +5,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -148,6 +149,21 @@ def data_files(folder: str) -> dict[str, int]:
     return {path: size for path, size in sizes.items() if not _HIDDEN.search(path)}
 
 
+def move_files(destinations: Mapping[str, str]) -> None:
+    """Move files within one file system, many at a time. If one move fails, the others are taken back."""
+    if not destinations:
+        return
+    system, _ = file_system(next(iter(destinations)))
+    moves = [(file_system(source)[1], file_system(target)[1]) for source, target in destinations.items()]
+    with ThreadPoolExecutor() as pool:
+        attempts = [pool.submit(system.move, *move) for move in moves]
+    if error := next(filter(None, (attempt.exception() for attempt in attempts)), None):
+        for (source, target), attempt in zip(moves, attempts):
+            if not attempt.exception():
+                system.move(target, source)
+        raise error
+
+
 def observed(rows: DataFrame, action: Callable[[DataFrame], object], metrics: Mapping[str, Column]) -> dict:
     """Run `action` on the rows and return aggregates that were gathered in the same pass."""
     observation = Observation()
@@ -170,15 +186,22 @@ def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str] =
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for rows that are needed only inside a block. The copy is removed afterwards."""
-    folder = new_folder(rows.sparkSession, "stage")
+def passing_folder(parent: str) -> Iterator[str]:
+    """A new path below `parent`. Whatever the block puts there is removed at its end."""
+    folder = f"{parent}/{unique_name('stage')}"
     try:
-        yield _write_and_read(rows, folder)
+        yield folder
     finally:
         remove_own_folder(folder)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for rows that are needed only inside a block. The copy is removed afterwards."""
+    with passing_folder(f"{shared_folder(rows.sparkSession)}/clubflow") as folder:
+        yield _write_and_read(rows, folder)
+
+
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """`materialize`, together with aggregates that cost no second pass."""
     folder = stage_folder(rows.sparkSession)
@@ -186,7 +209,9 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), measured
 
 
-def write_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+def write_once(
+    spark: SparkSession, folder: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+) -> DataFrame:
     """The rows that the first successful call stored below `folder`.
 
     Each attempt has a folder of its own, so the remains of an interrupted one are never read.
@@ -195,10 +220,12 @@ def write_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame])
     attempts = system.get_file_info(arrow_fs.FileSelector(root, allow_not_found=True))
     for name in sorted(attempt.base_name for attempt in attempts):
         if exists(f"{folder}/{name}/_SUCCESS"):
-            return spark.read.parquet(f"{folder}/{name}")
+            # A partitioned write of no rows leaves no file to take the schema from.
+            is_bare = partition_by and not data_files(f"{folder}/{name}")
+            return build().limit(0) if is_bare else spark.read.parquet(f"{folder}/{name}")
     rows, attempt = build(), f"{folder}/{unique_name('attempt')}"
     options = {**_SMALL_ROW_GROUPS, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    rows.write.options(**options).parquet(attempt)
+    rows.write.options(**options).parquet(attempt, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(attempt)
 
 

@@ -125,6 +125,10 @@ DAMAGED = [
     '{"data":[1]} x',
     '{"data":[1]}{"a":1}',
     '{"data":[1]}}',
+    '[{"id":1}],"x":1',
+    '[1],"closed":true}',
+    "[1],[2]",
+    '{12345678.9:1,"data":[1]}',
     "{'data':[1]}",
     '{"data":[NaN]}',
     '{"data":[01]}',
@@ -159,6 +163,15 @@ def test_a_field_of_the_wrong_shape_costs_only_that_field(spark):
     ]
 
 
+def test_numbers_keep_digits_that_a_double_would_lose(spark):
+    body = r'''{"a": 12345678.90, "b": [-1234567890123456.78, 0.00001, {"c": 2.5}], "s": "\", 12345678.90"}'''
+    assert dict(evaluate(spark, "string", [body], json_text.members)[0]) == {
+        "a": "12345678.90",
+        "b": '[-1234567890123456.78,0.00001,{"c":2.5}]',
+        "s": '", 12345678.90',
+    }
+
+
 def test_json_output_keeps_nulls_and_microseconds(spark):
     def as_json(time):
         return json_text.to_json_with_nulls(F.struct(time.alias("at")))

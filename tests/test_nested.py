@@ -77,7 +77,7 @@ def test_one_odd_record_or_value_does_not_harm_the_others(spark):
     assert bag(typed) == bag([(1, 1, 2, [3, None]), (5, 5, None, None), *nothing])
 
 
-def test_widening_keeps_the_keys_that_get_no_column(spark):
+def test_widening_gives_every_key_a_column(spark):
     answers = [(1, {"a": "1", "A": "2"}), (2, {"a": "3", "A": "4", "rare key": "5"}), (3, None)]
     rows = frame(spark, "id int, answers map<string,string>", answers)
     wide, names = widen_map(rows, "answers", "_value", required=["unseen"])
@@ -85,13 +85,9 @@ def test_widening_keeps_the_keys_that_get_no_column(spark):
     assert bag(wide) == bag(
         [(1, "1", None, "2", None), (2, "3", None, "4", "5"), (3, None, None, None, None)]
     )
-    narrow, _ = widen_map(rows, "answers", max_columns=2)
-    assert narrow.where("id = 2").first().asDict() == {
-        "id": 2,
-        "answers": {"rare key": "5"},
-        "a": "3",
-        "a_2": "4",
-    }
+    assert widen_map(rows, "answers", required=["a"], discover=False)[0].columns == ["id", "a"]
+    many = frame(spark, "answers map<string,int>", [({f"q{n}": n for n in range(1005)},)])
+    assert widen_map(many, "answers")[0].first().asDict() == {f"q{n}": n for n in range(1005)}
 
 
 def test_values_follow_their_headers(spark):
@@ -138,7 +134,7 @@ def test_leaves_are_counted_at_any_depth(spark):
         "list": [["1", None], [], {}],
         "deep": json.loads("[" * 40 + "true" + "]" * 40),
     }
-    [leaves] = evaluate(spark, "string", [json.dumps(document)], leaf_counts)
+    leaves = leaf_counts(frame(spark, "body string", [(json.dumps(document),)]), "body", []).collect()
     assert {(leaf["path"], leaf["kind"]): leaf["n_values"] for leaf in leaves} == {
         ("a.b", "number"): 2,
         ("list.[].[]", "string"): 1,
