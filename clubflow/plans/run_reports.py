@@ -44,12 +44,18 @@ def load_health(audit_log: DataFrame) -> DataFrame:
 def delivery_reject_summary(spark: SparkSession, data_dir: str, *, n_examples: int = 5) -> DataFrame:
     """Per delivery job: how many records failed or went unprocessed, why, and a few of each."""
     receipts = read_table(spark, data_dir, "delivery_receipts")
-    errors = "collect_set(error_text) FILTER (WHERE outcome = 'failed' AND error_text != '')"
-    totals = receipts.groupBy("job_id").agg(
-        F.expr("count(*) AS n_records"),
-        F.expr("count_if(outcome = 'failed') AS n_failed"),
-        F.expr("count_if(outcome = 'unprocessed') AS n_unprocessed"),
-        F.expr(f"array_join(sort_array({errors}), ' | ') AS errors"),
+    # Errors are made distinct by many tasks first, so that only a job's final list is ever gathered.
+    error = F.expr("if(outcome = 'failed' AND error_text != '', error_text, NULL) AS error")
+    totals = (
+        receipts.groupBy("job_id", "outcome", error)
+        .count()
+        .groupBy("job_id")
+        .agg(
+            F.expr("sum(count) AS n_records"),
+            F.expr("sum(if(outcome = 'failed', count, 0)) AS n_failed"),
+            F.expr("sum(if(outcome = 'unprocessed', count, 0)) AS n_unprocessed"),
+            F.expr("array_join(sort_array(collect_list(error)), ' | ') AS errors"),
+        )
     )
 
     def preview(outcome: str) -> Column:

@@ -1,14 +1,14 @@
 """Bulk CSV jobs for the CRM.
 
 A table goes out in a few parts, each one job with one CSV payload. A part can be far too large for
-one task or one value, so its payload is stored and uploaded as numbered pieces of whole records.
-Joined in order they are the payload, and only the first has the header.
+one value, so many tasks build and store its payload as numbered pieces of whole records, of which only
+the first has the header. The upload streams them, in order, as one request.
 """
 
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubflow.functions.names import column, quoted
@@ -23,12 +23,17 @@ from clubflow.operators.batching import (
 from clubflow.operators.columns import fill_null_token, format_timestamps
 from clubflow.operators.joins import lookup_table
 from clubflow.operators.ordering import with_group_position
+from clubflow.sinks.exports import export_files
 from clubflow.sinks.outbox import Outbox
-from clubflow.sources.csv_files import csv_records
-from clubflow.storage import materialize
+from clubflow.sources.csv_files import CsvFormat, csv_records
+from clubflow.sources.csv_splits import split_large_files
+from clubflow.storage import materialize, passing_folder
 
 OPERATIONS = ("insert", "upsert", "update", "delete", "hardDelete")
+COMPLETED_STATE = "JobComplete"
+FINAL_STATES = (COMPLETED_STATE, "Failed", "Aborted")
 NULL_TOKEN = "#N/A"
+REJECTS_FORMAT = CsvFormat(encoding="utf-8", null_words=(NULL_TOKEN,), crlf=False)
 
 # One record of CSV that this module wrote: quoted stretches and other text, up to a line feed.
 _RECORD = r'((?:"[^"]*+"|[^"\n]++)*+)\n'
@@ -105,33 +110,38 @@ def csv_pieces(rows: DataFrame, key: str, job: BulkJob) -> DataFrame:
 
 
 def deliver_bulk(outbox: Outbox, rows: DataFrame, key: str, job: BulkJob) -> DataFrame:
-    """Open a job per part, upload its pieces, finish it, and return the pieces.
+    """Open a job per part, upload its payload, finish it, and return the pieces.
 
-    The receiver sees these as the `step` 'open', 'upload' and 'finish'. A job is finished only once
-    all its pieces are accepted, and a failure in one part does not hold up the others.
+    The receiver sees these as the `step` 'open', 'upload' and 'finish', each with one receipt per part.
+    A failure in one part does not hold up the others. A job that ends as failed or aborted counts as a
+    failure, on a restart too: some of its rows may have been applied, so it is never simply sent again.
+    Deliver its `bulk_rejects` through a new outbox instead.
     """
     pieces = outbox.stage(lambda: csv_pieces(rows, key, job))
-    parts = materialize(
-        pieces.groupBy("part_no", F.col("job").alias("payload")).agg(F.count("*").alias("n_pieces"))
-    )
+    sizes = F.count("*").alias("n_pieces"), F.sum(F.octet_length("payload")).alias("n_bytes")
+    parts = materialize(pieces.groupBy("part_no", "job").agg(*sizes))
 
     def step(name: str, of: DataFrame) -> DataFrame:
         return of.withColumns(
             {"step": F.lit(name), "payload_id": F.format_string(f"part %d {name}", "part_no")}
         )
 
+    def part_folder(parent: str) -> Column:
+        return F.concat_ws("/", F.lit(parent), "part_no")
+
     n_failed = outbox.send(step("open", parts))
-    answers = lookup_table(
-        outbox.receipts().where("accepted AND endswith(payload_id, 'open')"),
-        ["payload_id"],
-        opened=F.min_by("answer", "sent_at"),
-    )
-    opened = step("open", parts).join(answers, "payload_id")
-    uploads = pieces.join(opened.select("part_no", "opened", "n_pieces"), "part_no")
-    n_failed_uploads = outbox.send(uploads.withColumn("step", F.lit("upload")))
-    if n_failed_uploads:
-        opened = opened.join(lookup_table(outbox.unsent(pieces), ["part_no"]), "part_no", "left_anti")
-    outbox.raise_if_failed(n_failed + n_failed_uploads + outbox.send(step("finish", opened)))
+    opened = step("open", parts).join(outbox.answers(), "payload_id").withColumnRenamed("answer", "opened")
+    with passing_folder(outbox.folder) as folder:
+        due = outbox.unsent(step("upload", pieces))
+        export_files(
+            due.selectExpr("part_no || '/' || piece_no AS file_path", "binary(payload) AS content"), folder
+        )
+        n_failed += outbox.send(step("upload", opened).withColumn("pieces_folder", part_folder(folder)))
+    uploaded = step("upload", opened).join(
+        outbox.answers(), "payload_id", "left_semi"
+    ) if n_failed else opened
+    finishing = step("finish", uploaded).withColumn("rejects_folder", part_folder(f"{outbox.folder}/rejects"))
+    outbox.raise_if_failed(n_failed + outbox.send(finishing))
     return pieces
 
 
@@ -158,14 +168,23 @@ def sent_rows(pieces: DataFrame, names: list[str]) -> DataFrame:
 
 
 def bulk_rejects(outbox: Outbox, names: list[str]) -> DataFrame:
-    """The records of every part that the CRM reported as 'failed' or 'unprocessed'."""
-    finished = outbox.receipts().where("accepted AND endswith(payload_id, 'finish')")
-    reports = lookup_table(finished, ["payload_id"], answer=F.max_by("answer", "sent_at")).select(
+    """The records that the CRM reported as 'failed' or 'unprocessed', for every part whose job has ended."""
+    schema = "state string, rejects array<struct<outcome: string, uri: string, n_bytes: bigint>>"
+    ended = (
+        outbox.receipts()
+        .where("endswith(payload_id, 'finish')")
+        .withColumn("answer", F.from_json("answer", schema))
+        .where("answer.rejects IS NOT NULL")
+    )
+    files = lookup_table(ended, ["payload_id"], answer=F.max_by("answer", "sent_at")).select(
         F.regexp_extract("payload_id", r"\d+", 0).cast("int").alias("part_no"),
-        F.explode(F.from_json("answer", "map<string,string>")).alias("outcome", "content"),
+        F.col("answer.state").alias("job_state"),
+        F.inline("answer.rejects"),
     )
-    files = reports.withColumn("content", F.col("content").cast("binary"))
-    records = csv_records(files, dict.fromkeys([*names, "sf__Error"], "string"))
-    return records.select(
-        "part_no", "outcome", column("sf__Error").alias("error_text"), *map(quoted, names), "raw_fields"
+    files = materialize(files.withColumn("file_path", F.col("uri")))
+    columns = dict.fromkeys([*names, "sf__Error"], "string")
+    records = csv_records(split_large_files(files, REJECTS_FORMAT), columns, REJECTS_FORMAT)
+    error_text = column("sf__Error").alias("error_text")
+    return records.join(files.drop("uri", "n_bytes"), "file_path").select(
+        "part_no", "job_state", "outcome", error_text, *map(quoted, names), "raw_fields"
     )

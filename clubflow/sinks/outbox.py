@@ -7,21 +7,25 @@ the storing of its receipt, the call is repeated under the same idempotency key.
 
 import hashlib
 import time
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from typing import NamedTuple
+from typing import NamedTuple, Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubflow.journal import TaskJournal, read_journal, run_journaled
+from clubflow.operators.joins import lookup_table
 from clubflow.storage import qualified, write_once
 from clubflow.transport import Pacer, Quota, Response, Retry, answered
 
 # Takes one outbox row, with its `idempotency_key`, and returns the destination's answer.
 Receiver = Callable[[dict], Response]
 
+# Added to a payload's id for the receipts of asking what became of it.
+RESULTS_SUFFIX = " results"
+
 RECEIPT_SCHEMA = """
     payload_id string, attempt int, accepted boolean, status int, error string, answer string,
     sent_at timestamp_ntz, elapsed_seconds double
@@ -39,6 +43,14 @@ class Receipt(NamedTuple):
     elapsed_seconds: float
 
 
+@runtime_checkable
+class QueueingReceiver(Protocol):
+    """A receiver that accepts a payload first and works on it later."""
+
+    def results(self, row: dict) -> Response:
+        """What became of the payload that was accepted with the row's `answer`."""
+
+
 class DeliveryError(RuntimeError):
     """Some payloads were not accepted. Their receipts say why, and a rerun sends only those."""
 
@@ -85,13 +97,18 @@ class Outbox:
         self.folder = qualified(spark, folder)
         self.destination = destination
 
-    def stage(self, build: Callable[[], DataFrame]) -> DataFrame:
+    def stage(self, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         """The stored payloads. `build` is called only if no earlier run has stored any."""
-        return write_once(self.spark, f"{self.folder}/payloads", build)
+        return write_once(self.spark, f"{self.folder}/payloads", build, partition_by)
 
     def receipts(self) -> DataFrame:
         return read_journal(self.spark, f"{self.folder}/receipts", RECEIPT_SCHEMA)
 
+    def answers(self) -> DataFrame:
+        """Each accepted `payload_id`, with the `answer` that first accepted it."""
+        accepted = self.receipts().where("accepted")
+        return lookup_table(accepted, ["payload_id"], answer=F.min_by("answer", "sent_at"))
+
     def unsent(self, payloads: DataFrame) -> DataFrame:
         return payloads.join(self.receipts().where("accepted"), "payload_id", "left_anti")
 
@@ -121,9 +138,19 @@ class Outbox:
         payloads = self.stage(build)
         turns = [payloads.where(~F.col(last)), payloads.where(last)] if last else [payloads]
         for turn in turns:
-            self.raise_if_failed(self.send(turn))
+            self.raise_if_failed(self.send(turn) + self._fetch_results(turn))
         return payloads
 
+    def _fetch_results(self, payloads: DataFrame) -> int:
+        """A step with receipts of its own, so that its failure never causes a payload to be sent again."""
+        if not isinstance(self.destination.receiver, QueueingReceiver):
+            return 0
+        queued = self.answers().join(payloads, "payload_id", "left_semi")
+        asking = Outbox(
+            self.spark, self.folder, replace(self.destination, receiver=self.destination.receiver.results)
+        )
+        return asking.send(queued.withColumn("payload_id", F.concat("payload_id", F.lit(RESULTS_SUFFIX))))
+
     def raise_if_failed(self, n_failed: int) -> None:
         if n_failed:
             raise DeliveryError(f"{n_failed} payloads were not accepted; see {self.folder}/receipts")

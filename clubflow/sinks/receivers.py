@@ -2,12 +2,16 @@
 
 import json
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import urlencode
 
+from clubflow.sinks.bulk_jobs import COMPLETED_STATE, FINAL_STATES
+from clubflow.storage import file_system, make_folder, unique_name
 from clubflow.transport import Request, Response, Transport
 
+_UPLOAD_CHUNK_BYTES = 1024**2
+
 
 def _request(row: dict, method: str, url: str, body: str, content_type: str = "application/json") -> Request:
     headers = {"Content-Type": content_type, "Idempotency-Key": row["idempotency_key"]}
@@ -59,13 +63,13 @@ class _PollingReceiver:
 
 @dataclass(frozen=True)
 class MarketingReceiver(_PollingReceiver):
-    """The marketing system queues a batch. This waits for it, so the receipt holds each row's result."""
+    """The marketing system queues a batch, and gives each row's result later, under the request's id."""
 
     def __call__(self, row: dict) -> Response:
-        queued = JsonReceiver(self.transport)(row)
-        if not queued.ok:
-            return queued
-        url = f"data/v1/async/{json.loads(queued.text)['requestId']}"
+        return JsonReceiver(self.transport)(row)
+
+    def results(self, row: dict) -> Response:
+        url = f"data/v1/async/{json.loads(row['answer'])['requestId']}"
         status = self._wait_for(f"{url}/status", lambda reply: reply.get("requestStatus") != "Pending")
         return self._get(f"{url}/results") if status.ok else status
 
@@ -76,26 +80,46 @@ class BulkJobReceiver(_PollingReceiver):
 
     def __call__(self, row: dict) -> Response:
         if row["step"] == "open":
-            return self.transport(_request(row, "POST", "jobs/ingest", row["payload"]))
+            return self.transport(_request(row, "POST", "jobs/ingest", row["job"]))
         job_url = f"jobs/ingest/{json.loads(row['opened'])['id']}"
-        if row["step"] == "upload":
-            url = f"{job_url}/batches" + (f"?piece={row['piece_no']}" if row["n_pieces"] > 1 else "")
-            return self.transport(_request(row, "PUT", url, row["payload"], "text/csv"))
-        return self._finish(job_url, row)
+        if row["step"] == "finish":
+            return self._finish(job_url, row)
+        headers = {"Content-Type": "text/csv", "Content-Length": str(row["n_bytes"])}
+        body = _joined_pieces(row["pieces_folder"], row["n_pieces"])
+        return self.transport(Request("PUT", f"{job_url}/batches", body=body, headers=headers))
 
     def _finish(self, job_url: str, row: dict) -> Response:
-        """Close the job unless an earlier attempt did, wait for it, and fetch what it rejected."""
+        """Close the job unless an earlier attempt did, wait for it, and store what it rejected.
+
+        The answer has the job's `state` and the `rejects` files, and is a refusal unless the job completed.
+        """
         status = self._get(job_url)
         if status.ok and json.loads(status.text)["state"] == "Open":
             status = self.transport(_request(row, "PATCH", job_url, '{"state": "UploadComplete"}'))
         if status.ok:
-            status = self._wait_for(job_url, lambda job: job["state"] in ("JobComplete", "Failed", "Aborted"))
+            status = self._wait_for(job_url, lambda job: job["state"] in FINAL_STATES)
         if not status.ok:
             return status
-        rejects = {}
+        make_folder(row["rejects_folder"])
+        state, rejects = json.loads(status.text)["state"], []
         for outcome, report in (("failed", "failedResults"), ("unprocessed", "unprocessedRecords")):
-            response = self._get(f"{job_url}/{report}/")
-            if not response.ok:
-                return response
-            rejects[outcome] = response.text
-        return Response(200, json.dumps(rejects).encode())
+            uri = f"{row['rejects_folder']}/{unique_name(outcome)}.csv"
+            system, path = file_system(uri)
+            with system.open_output_stream(path) as sink:
+                response = self.transport(Request("GET", f"{job_url}/{report}/", sink=sink))
+                if not response.ok:
+                    return response
+                sink.write(response.content or b"")
+                rejects.append({"outcome": outcome, "uri": uri, "n_bytes": sink.tell()})
+        answer = json.dumps({"state": state, "rejects": rejects}).encode()
+        if state == COMPLETED_STATE:
+            return Response(200, answer)
+        return Response(422, answer, failure=f"the job ended as {state}")
+
+
+def _joined_pieces(folder: str, n_pieces: int) -> Iterator[bytes]:
+    system, root = file_system(folder)
+    for piece_no in range(1, n_pieces + 1):
+        with system.open_input_stream(f"{root}/{piece_no}") as piece:
+            while chunk := piece.read(_UPLOAD_CHUNK_BYTES):
+                yield chunk

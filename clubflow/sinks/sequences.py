@@ -34,22 +34,34 @@ class SequenceOutbox(Outbox):
 
         That is 'sent', 'failed' for a sequence's first refusal, or 'not_sent' behind it. Sending in
         order cannot be shared among tasks, so a long sequence goes in waves, each of which handles
-        a bounded stretch of it and stores its receipts before the next begins.
+        a bounded stretch of it and stores its receipts before the next begins. A wave reads only its
+        own stretch of the queue, and none starts once every sequence has ended or been refused.
         """
-        queue, place = self.stage(build), F.col("sequence_no")
-        longest = queue.agg(F.max(place)).first()[0] or 0
-        for before in range(0, longest, events_per_wave):
-            in_wave = place.between(before + 1, before + events_per_wave)
-            accepted = self.receipts().where("accepted")
-            pending = queue.where(in_wave).join(accepted.where(in_wave), "payload_id", "left_anti")
-            if before:
-                pending = pending.join(accepted.where(place == before), "sequence", "left_semi")
-            self._send_in_order(pending)
+        place = F.col("sequence_no")
+        n_before = (place - 1) - (place - 1) % events_per_wave
+        queue = self.stage(lambda: build().withColumn("n_before", n_before), partition_by=["n_before"])
+        waves = sorted(row.n_before for row in queue.select("n_before").distinct().collect())
+        for previous, wave in zip([None, *waves], waves):
+            pending = queue.where(F.col("n_before") == wave).join(
+                self._accepted(wave), "payload_id", "left_anti"
+            )
+            if previous is not None:
+                alive = self._accepted(previous).where(place == wave)
+                if alive.isEmpty():
+                    break
+                pending = pending.join(alive, "sequence", "left_semi")
+            self._send_in_order(pending, self._journal(wave))
         outcomes = self.receipts().groupBy("payload_id").agg(F.bool_or("accepted").alias("accepted"))
         state = "CASE WHEN accepted THEN 'sent' WHEN NOT accepted THEN 'failed' ELSE 'not_sent' END"
-        return queue.join(outcomes, "payload_id", "left").withColumn("state", F.expr(state))
+        return queue.drop("n_before").join(outcomes, "payload_id", "left").withColumn("state", F.expr(state))
 
-    def _send_in_order(self, pending: DataFrame) -> int:
+    def _journal(self, wave: int) -> str:
+        return f"{self.folder}/receipts/after_{wave}"
+
+    def _accepted(self, wave: int) -> DataFrame:
+        return read_journal(self.spark, self._journal(wave), _JOURNAL_SCHEMA).where("accepted")
+
+    def _send_in_order(self, pending: DataFrame, journal_folder: str) -> int:
         """Returns how many payloads were accepted."""
         destination, folder = self.destination, self.folder
 
@@ -75,4 +87,4 @@ class SequenceOutbox(Outbox):
         quota = destination.quota
         n_tasks = quota.max_tasks if quota else self.spark.sparkContext.defaultParallelism
         ordered = pending.repartition(n_tasks, "sequence").sortWithinPartitions("sequence", "sequence_no")
-        return run_journaled(ordered, offer_all, f"{folder}/receipts", _JOURNAL_SCHEMA)
+        return run_journaled(ordered, offer_all, journal_folder, _JOURNAL_SCHEMA)

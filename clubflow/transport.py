@@ -1,10 +1,12 @@
 """Calling web services from tasks: one request, its retries and its share of a quota."""
 
+import shutil
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from typing import BinaryIO
 from urllib.parse import urlencode, urlsplit
 
 
@@ -14,14 +16,18 @@ class Request:
 
     `context` says what the call is for, such as the account being read. It is not sent; it is there
     for choosing credentials and for logging.
+
+    A `body` too large for memory is given as its chunks, with a Content-Length header. With a `sink`,
+    the transport may write a successful answer there instead of returning it.
     """
 
     method: str
     url: str
     params: Mapping[str, object] = field(default_factory=dict)
-    body: str | None = None
+    body: str | Iterable[bytes] | None = None
     headers: Mapping[str, str] = field(default_factory=dict)
     context: Mapping[str, object] = field(default_factory=dict)
+    sink: BinaryIO | None = None
 
 
 @dataclass(frozen=True)
@@ -72,7 +78,7 @@ class HttpTransport:
 
     def __call__(self, request: Request) -> Response:
         url = self._address(request)
-        body = None if request.body is None else request.body.encode()
+        body = request.body.encode() if isinstance(request.body, str) else request.body
         headers = {"Accept": "application/json", **request.headers}
         call = urllib.request.Request(url, body, headers, method=request.method)
         if self.authorize and urlsplit(url)[:2] == urlsplit(self.base_url)[:2]:
@@ -84,6 +90,8 @@ class HttpTransport:
             answer = refusal
         with answer:
             received = {name.lower(): value for name, value in answer.headers.items()}
+            if request.sink and answer.status < 300:
+                shutil.copyfileobj(answer, request.sink)
             return Response(answer.status, answer.read(), received)
 
     def _address(self, request: Request) -> str:
