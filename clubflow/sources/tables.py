@@ -49,6 +49,9 @@ SCHEMAS = {
     "game_schedule": """
         product_id string, productcode string, full_opponent string, event_datetime timestamp_ntz,
         season string""",
+    "receiver_responses": """
+        response_id bigint, destination string, delivery_id bigint, part_no int, endpoint string,
+        fetched_at timestamp_ntz, status int, body string""",
 }
 
 

@@ -13,6 +13,7 @@ import pytest
 
 from clubflow import journal
 from clubflow.plans import deliveries
+from clubflow.plans.reject_reports import marketing_rejects
 from clubflow.sinks.bulk_jobs import BulkJob, bulk_rejects, csv_pieces, deliver_bulk, sent_rows
 from clubflow.sinks.outbox import DeliveryError, Destination, Outbox
 from clubflow.sinks.payloads import AGENT_FIELDS, item_payloads
@@ -139,23 +140,35 @@ def test_the_audience_receiver_sends_batch_and_session_as_form_fields():
     assert dict(parse_qsl(request.body)) == {"payload": '{"data": []}', "session": "{}"}
 
 
-def test_the_marketing_receiver_waits_for_the_results_without_sending_twice():
-    bodies = [
-        b'{"requestId": "r"}',
-        b'{"requestStatus": "Pending"}',
-        None,
-        b'{"requestStatus": "Done"}',
-        b"[]",
-    ]
-    asked = []
+def test_the_marketing_receiver_waits_for_the_results():
+    bodies, asked = [b'{"requestStatus": "Pending"}', None, b'{"requestStatus": "Done"}', b"[]"], []
 
     def service(request):
         asked.append(request.url.rpartition("/")[2])
         return Response(200 if bodies[0] else 503, bodies.pop(0))
 
-    row = {"method": "POST", "url": "rows", "idempotency_key": "k", "payload": "{}"}
-    assert MarketingReceiver(service, poll_seconds=0)(row).text == "[]"
-    assert asked == ["rows", "status", "status", "status", "results"]
+    assert MarketingReceiver(service, poll_seconds=0).results({"answer": '{"requestId": "r"}'}).text == "[]"
+    assert asked == ["status", "status", "status", "results"]
+
+
+def test_an_accepted_batch_is_not_posted_again_when_its_results_fail(spark, outbox_with, calls):
+    def marketing(results_status):
+        def call(request):
+            calls.add(request.method)
+            items = [
+                {"status": "OK"},
+                {"keys": {"sale_id": 7}, "status": "Error", "errorCode": 2, "message": "no"},
+            ]
+            body = json.dumps({"requestId": "r", "items": items}).encode()
+            return Response(results_status if request.url.endswith("results") else 202, body)
+
+        return outbox_with(MarketingReceiver(call, poll_seconds=0))
+
+    with pytest.raises(DeliveryError):
+        marketing(503).deliver(lambda: item_payloads(spark.range(2), ["id"], "fans", "insert"))
+    marketing(200).deliver(lambda: pytest.fail("built again"))
+    assert calls.entries().count("POST") == 1
+    assert bag(marketing_rejects(marketing(200))) == bag([('{"batch_no":1}', 2, 7, "Error", 2, "no")])
 
 
 def notes(spark, n_rows):
@@ -197,48 +210,75 @@ def test_a_byte_limit_makes_as_many_parts_as_it_needs(spark):
     assert [int(line) for payload in payloads for line in payload.split()[1:]] == list(range(1000))
 
 
-def test_each_part_is_one_job_and_the_rejects_of_all_are_kept(spark, outbox_with, calls):
-    def crm(refused_upload):
-        def call(request):
-            if request.method == "POST":
-                calls.add(["open", json.loads(request.body)])
-                return Response(200, json.dumps({"id": request.headers["Idempotency-Key"]}).encode())
-            job = request.url.split("/")[2]
-            own = [entry for entry in calls.entries() if entry[1] == job]
-            if request.method == "PUT" and request.body == refused_upload:
+def crm(calls, refused_upload=None, final_state="JobComplete"):
+    """It takes one upload per job, fails the job's least id and leaves its greatest unprocessed."""
+
+    def call(request):
+        if request.method == "POST":
+            calls.add(["open", json.loads(request.body)])
+            return Response(200, json.dumps({"id": request.headers["Idempotency-Key"]}).encode())
+        job = request.url.split("/")[2]
+        own = {entry[0]: entry[2] for entry in calls.entries() if entry[1] == job}
+        if request.method == "PUT":
+            body = b"".join(request.body)
+            if "PUT" in own or body == refused_upload or request.headers["Content-Length"] != str(len(body)):
                 return Response(400)
-            if request.method != "GET":
-                calls.add([request.method, job, request.body])
-                return Response(200, b'{"state": "UploadComplete"}')
-            if request.url.endswith(job):
-                return Response(
-                    200, json.dumps({"state": "JobComplete" if own[-1][0] == "PATCH" else "Open"}).encode()
-                )
-            ids = [
-                int(line) for entry in own if entry[0] == "PUT" for line in entry[2].split() if line != "id"
-            ]
-            failed = f"sf__Error,id\nlocked,{min(ids)}\n"
-            unprocessed = f"id\n{max(ids)}\n"
-            return Response(200, (failed if "failed" in request.url else unprocessed).encode())
+            calls.add(["PUT", job, body.decode()])
+            return Response(201)
+        if request.method == "PATCH":
+            calls.add(["PATCH", job, request.body])
+            return Response(200, b'{"state": "UploadComplete"}')
+        if request.url.endswith(job):
+            return Response(200, json.dumps({"state": final_state if "PATCH" in own else "Open"}).encode())
+        ids = list(map(int, own["PUT"].split()[1:]))
+        report = f"sf__Error,id\nlocked,{min(ids)}\n" if "failed" in request.url else f"id\n{max(ids)}\n"
+        return Response(200, report.encode())
+
+    return BulkJobReceiver(call, poll_seconds=0)
 
-        return outbox_with(BulkJobReceiver(call, poll_seconds=0))
 
+def test_each_part_is_one_job_and_the_rejects_of_all_are_kept(spark, outbox_with, calls):
     job = BulkJob("Contact", "upsert", "id", single_part_rows=5, piece_rows=1)
     with pytest.raises(DeliveryError):
-        deliver_bulk(crm("3\n"), spark.range(12), "id", job)
-    assert Counter(entry[0] for entry in calls.entries()) == {"open": 6, "PUT": 11, "PATCH": 5}
-    deliver_bulk(crm(None), spark.range(12), "id", job)
-    assert Counter(entry[0] for entry in calls.entries()) == {"open": 6, "PUT": 12, "PATCH": 6}
+        deliver_bulk(outbox_with(crm(calls, b"id\n2\n3\n")), spark.range(12), "id", job)
+    assert Counter(entry[0] for entry in calls.entries()) == {"open": 6, "PUT": 5, "PATCH": 5}
+    again = outbox_with(crm(calls))
+    deliver_bulk(again, spark.range(12), "id", job)
+    assert Counter(entry[0] for entry in calls.entries()) == {"open": 6, "PUT": 6, "PATCH": 6}
     assert calls.entries()[0][1].items() >= {
         "object": "Contact",
         "operation": "upsert",
         "externalIdFieldName": "id",
     }.items()
-    assert bag(bulk_rejects(crm(None), ["id"]).drop("raw_fields")) == bag(
+    assert bag(bulk_rejects(again, ["id"]).drop("raw_fields", "job_state")) == bag(
         (n // 2 + 1, *(("unprocessed", None) if n % 2 else ("failed", "locked")), str(n)) for n in range(12)
     )
 
 
+def test_a_large_part_is_one_ordered_upload_and_an_aborted_job_raises(spark, outbox_with, calls):
+    outbox = outbox_with(crm(calls, final_state="Aborted"))
+    for _ in range(2):
+        with pytest.raises(DeliveryError):
+            deliver_bulk(outbox, spark.range(6000), "id", BulkJob("Contact", "insert"))
+    uploads = [entry[2] for entry in calls.entries() if entry[0] == "PUT"]
+    assert uploads == ["".join(f"{line}\n" for line in ["id", *range(6000)])]
+    assert values(outbox.answers(), "payload_id") == ["part 1 open", "part 1 upload"]
+    assert bag(bulk_rejects(outbox, ["id"]).select("job_state", "id")) == bag(
+        [("Aborted", "0"), ("Aborted", "5999")]
+    )
+
+
+def test_no_wave_starts_once_every_sequence_has_been_refused(spark, outbox_with, monkeypatch):
+    outbox, waves = outbox_with(lambda row: Response(400), SequenceOutbox), []
+    send = outbox._send_in_order
+    monkeypatch.setattr(outbox, "_send_in_order", lambda *wave: waves.append(send(*wave)))
+    queue = spark.range(1, 9).selectExpr(
+        "string(id) AS payload_id", "'a' AS sequence", "id AS sequence_no", "'' AS payload"
+    )
+    assert values(outbox.publish(lambda: queue, events_per_wave=1), "state") == ["failed"] + ["not_sent"] * 7
+    assert len(waves) == 1
+
+
 def test_a_refusal_stops_its_own_sequence_across_waves_and_a_restart_goes_on(spark, outbox_with, calls):
     def refusing(payload):
         def receive(row):
