@@ -1,5 +1,6 @@
 """Loading, merging, querying and maintaining warehouse tables."""
 
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import UTC, datetime
 
@@ -82,6 +83,18 @@ TICKET_DETAILS = Model(
     }
 )
 
+STATUS_UPDATES = (
+    ({"status": "lower(trim(status))"}, "status IS NOT NULL"),
+    (
+        {"status": "'released'", "account_id": "NULL", "total_price": "0"},
+        "status = 'reserved' AND transaction_date < TIMESTAMP_NTZ '2025-01-01 00:00:00'",
+    ),
+    (
+        {"status": "'used'"},
+        "status = 'sold' AND sale_id IN (SELECT sale_id FROM scans WHERE scan_result = 'admitted')",
+    ),
+)
+
 
 def _with_inputs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, *names: str) -> Warehouse:
     warehouse = warehouse or Warehouse.scratch(spark)
@@ -238,16 +251,33 @@ def warehouse_statement_run(
     """Rebuild `admissions`, the distinct admitted scans from `since` on, with logged statements."""
     warehouse = _with_inputs(spark, data_dir, warehouse, "scans")
     for leftover in filter(warehouse.exists, ["scans_work", "admissions"]):
-        warehouse.execute(f"DROP TABLE {leftover}", "drop")
+        warehouse.drop(leftover)
     warehouse.execute("CREATE TABLE scans_work USING parquet AS SELECT * FROM scans", "create-table-as")
     warehouse.delete("scans_work", f"scan_result <> 'admitted' OR scanned_at < TIMESTAMP_NTZ '{since}'")
     warehouse.execute(
         "CREATE TABLE admissions USING parquet AS SELECT DISTINCT * FROM scans_work", "create-table-as"
     )
-    warehouse.execute("DROP TABLE scans_work", "drop")
+    warehouse.drop("scans_work")
     return warehouse.table("admissions")
 
 
+def warehouse_update_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    updates: Sequence[tuple[Mapping[str, str], str]] = STATUS_UPDATES,
+) -> DataFrame:
+    """Run logged updates on `tickets`; by default tidy statuses, release old holds and mark used tickets.
+
+    An update is its assignments and its condition, in SQL. Each sees the result of the one before.
+    """
+    warehouse = _with_inputs(spark, data_dir, with_tickets(spark, data_dir, warehouse), "scans")
+    for assignments, condition in updates:
+        warehouse.update("tickets", assignments, condition)
+    return warehouse.table("tickets")
+
+
 def audited_load_run(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Reload `tickets` in five logged steps, and return the log.
 
@@ -275,7 +305,7 @@ def audited_load_run(spark: SparkSession, data_dir: str, *, warehouse: Warehouse
 
 
 def table_layout_write(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, n_slices: int = 8
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, n_slices: int | None = None
 ) -> DataFrame:
     """Store the ledger bucketed by account and sorted by date, and show where each row lies."""
     warehouse = warehouse or Warehouse.scratch(spark)

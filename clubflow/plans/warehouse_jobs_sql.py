@@ -68,3 +68,15 @@ WAREHOUSE_STATEMENT_RUN = """
     SELECT DISTINCT * FROM gate_scans
     WHERE (scan_result <> 'admitted' OR scanned_at < TIMESTAMP '2024-12-01 00:00:00') IS NOT TRUE
 """
+
+WAREHOUSE_UPDATE_RUN = """
+    SELECT sale_id, if(released, NULL, account_id) AS account_id, product_id,
+           CASE WHEN released THEN 'released'
+                WHEN tidy = 'sold' AND admitted THEN 'used' ELSE tidy END AS status,
+           seat_label, list_price, if(released, 0, total_price)::DECIMAL(18, 2) AS total_price,
+           transaction_date
+    FROM (SELECT *, lower(trim(status, ' ')) AS tidy,
+                 tidy = 'reserved' AND transaction_date < TIMESTAMP '2025-01-01' AS released,
+                 sale_id IN (SELECT sale_id FROM gate_scans WHERE scan_result = 'admitted') AS admitted
+          FROM ticket_ledger)
+"""

@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,6 +39,12 @@ class AuditLog:
         self._ensure_table()
         return self._store.table(AUDIT_TABLE)
 
+    def n_successes(self, operation: str, table: str) -> int:
+        if not self._store.exists(AUDIT_TABLE):
+            return 0
+        own = (F.col("operation") == operation) & (F.col("table_name") == table)
+        return self.rows().where(own & F.col("is_successful")).count()
+
     @contextmanager
     def operation(
         self, operation: str, table: str | None = None, statement: str | None = None

@@ -1,13 +1,15 @@
 """How a stored table's rows are spread over files and ordered within them."""
 
 import json
+import math
+from bisect import bisect
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubflow.functions.names import quoted
+from clubflow.functions.names import column, quoted
 from clubflow.operators.ordering import spread_in_order
 from clubflow.storage import unique_name
 
@@ -16,13 +18,20 @@ STYLES = ("even", "all")
 PART_COLUMN = "_part"
 
 _PROPERTY = "clubflow.layout"
-_TASKS_PER_RANGE = 16
+_NULL_RANGE, _FIRST_RANGE = -(2**63), 1 - 2**63
+_TASKS_PER_RANGE = 4
+_MAX_RANGES_PER_WRITE = 4096
+_ROWS_PER_SLICE = 4_000_000
 
 
 @dataclass(frozen=True)
 class TableLayout:
     """The plain layout: rows are stored as they come."""
 
+    def sized_for(self, rows: DataFrame) -> "TableLayout":
+        """The layout with any size that was left open worked out from the rows."""
+        return self
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -51,26 +60,64 @@ def recorded_layout(properties: Mapping[str, str]) -> TableLayout | None:
 
 @dataclass(frozen=True)
 class KeyRanges(TableLayout):
-    """Partitions of `width` consecutive ids, so that an upsert rewrites only those it touches.
+    """Partitions of consecutive ids, so that an upsert rewrites only those it touches.
 
-    Changes mostly concern recent ids, and so few ranges. Ranges wrap around after `max_ranges`,
-    which bounds the number of partitions however sparse the ids are.
+    A range is named by the id at which it starts. A table begins with the given `bounds`, usually none,
+    and whenever a rewritten range has grown to twice `target_bytes` it is split at its quantiles. So the
+    number of ranges follows the table's size, however dense or sparse the ids are.
     """
 
     key: str
-    width: int = 2**24
-    max_ranges: int = 4096
+    bounds: Sequence[int] = ()
+    target_bytes: int = 512 * 1024**2
+
+    def __post_init__(self) -> None:
+        object.__setattr__(
+            self, "bounds", tuple(sorted({bound for bound in self.bounds if bound > _FIRST_RANGE}))
+        )
 
-    def range_no(self) -> Column:
-        wrapped = f"pmod({quoted(self.key)} div {self.width:d}, {self.max_ranges:d})"
-        return F.expr(f"nvl({wrapped}, {self.max_ranges:d}) AS {PART_COLUMN}")
+    @property
+    def starts(self) -> tuple[int, ...]:
+        return _NULL_RANGE, _FIRST_RANGE, *self.bounds
+
+    def range_start(self) -> Column:
+        """The start of each row's range, found by binary search."""
+        starts = f"array({', '.join(f'{start:d}L' for start in self.starts)})"
+        strides = ", ".join(str(2**power) for power in reversed(range((len(self.starts) - 1).bit_length())))
+        advance = f"if(get({starts}, _place + _stride) <= {quoted(self.key)}, _place + _stride, _place)"
+        place = f"aggregate(array({strides}), 0, (_place, _stride) -> {advance})"
+        if not self.bounds:
+            place = f"if({quoted(self.key)} >= {_FIRST_RANGE}L, 1, 0)"
+        return F.expr(f"{starts}[{place}] AS {PART_COLUMN}")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Share each range, and each hot key, among a few tasks. Rebalancing adds more if need be."""
-        lane = F.expr(
-            f"pmod(xxhash64({quoted(self.key)}, spark_partition_id()), {_TASKS_PER_RANGE}) AS _lane"
-        )
-        return rows.select("*", self.range_no(), lane).hint("rebalance", PART_COLUMN, "_lane").drop("_lane")
+        if not self.bounds:
+            return self.in_place(rows)
+        lane = F.expr(f"pmod(xxhash64({quoted(self.key)}, spark_partition_id()), {_TASKS_PER_RANGE})")
+        return self.in_place(rows).withColumn("_lane", lane).hint(
+            "rebalance", PART_COLUMN, "_lane"
+        ).drop("_lane")
+
+    def in_place(self, rows: DataFrame) -> DataFrame:
+        """`arrange` for rows that come straight from the table's own files, and so need no shuffle."""
+        return rows.select("*", self.range_start())
+
+    def split(self, stored: DataFrame, range_bytes: Mapping[int, int]) -> "KeyRanges":
+        """The layout with further bounds inside those of the stored ranges that are too large."""
+        target = max(self.target_bytes, sum(range_bytes.values()) // _MAX_RANGES_PER_WRITE)
+        large = {
+            start: size for start, size in range_bytes.items() if size >= 2 * target and start != _NULL_RANGE
+        }
+        if not large:
+            return self
+        n_pieces = sum(large.values()) // target
+        shares = [piece / n_pieces for piece in range(1, n_pieces)]
+        quantiles = F.percentile_approx(column(self.key).cast("bigint"), shares, 100 * n_pieces)
+        found = stored.where(F.col(PART_COLUMN).isin(*large)).agg(quantiles).first()[0]
+        # Quantiles pass through doubles, which can move one into a range that is not being rewritten.
+        inside = [bound for bound in found if self.starts[bisect(self.starts, bound) - 1] in large]
+        return replace(self, bounds=[*self.bounds, *inside])
 
     def write(self, arranged: DataFrame, folder: str, database: str) -> None:
         arranged.write.partitionBy(PART_COLUMN).parquet(folder)
@@ -86,19 +133,28 @@ class Distribution(TableLayout):
 
     Without one, `style` decides: 'even' spreads rows over `n_slices` files, and 'all' marks a small
     table to be copied to every executor when it is joined.
+
+    By default there is a bucket for every few million rows, and at least one per core. Even files are
+    by default as large as adaptive execution makes its partitions.
     """
 
     key: str | None = None
     style: str = "even"
     sort_by: Sequence[str] = ()
-    n_slices: int = 8
+    n_slices: int | None = None
 
     def __post_init__(self) -> None:
         if self.key is None and self.style not in STYLES:
             raise ValueError(f"without a key the style must be one of {STYLES}, not {self.style!r}")
-        if self.n_slices < 1:
+        if self.n_slices is not None and self.n_slices < 1:
             raise ValueError("a table has at least one slice")
 
+    def sized_for(self, rows: DataFrame) -> "Distribution":
+        if self.n_slices or not self.key:
+            return self
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        return replace(self, n_slices=max(2, n_cores, math.ceil(rows.count() / _ROWS_PER_SLICE)))
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Tasks take ranges of slice and sort key, not whole slices.
 
@@ -110,7 +166,7 @@ class Distribution(TableLayout):
             slice_no = F.pmod(F.hash(self.key), F.lit(self.n_slices))
             return spread_in_order(rows, [slice_no, *self.sort_by])
         if self.style == "even":
-            rows = rows.repartition(self.n_slices)
+            rows = rows.repartition(self.n_slices) if self.n_slices else rows.hint("rebalance")
         return rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
 
     def write(self, arranged: DataFrame, folder: str, database: str) -> None:

@@ -7,24 +7,28 @@ have one writer at a time.
 
 import json
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
+from itertools import takewhile
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clubflow.functions.names import quoted
-from clubflow.operators.joins import lookup_table
-from clubflow.operators.merge import delete_matching_keys, upsert
+from clubflow.functions.names import column, quoted
+from clubflow.operators.joins import MAX_BROADCAST_ROWS, lookup_table
+from clubflow.operators.merge import added_rows, delete_matching_keys, upsert
 from clubflow.operators.validation import Model, cast_or_fail
 from clubflow.sinks.layout import PART_COLUMN, Distribution, KeyRanges, TableLayout, recorded_layout
 from clubflow.storage import (
     Written,
     data_files,
     make_folder,
+    move_files,
     observed,
+    passing_folder,
     qualified,
     remove_own_folder,
     unique_name,
@@ -32,6 +36,9 @@ from clubflow.storage import (
 
 MAX_REPLICATED_BYTES = 32 * 1024**2
 
+# Says which version holds each range of a table in key ranges, so that its files need not be listed.
+_RANGES_PROPERTY = "clubflow.ranges"
+
 
 def write_validated(
     rows: DataFrame,
@@ -113,7 +120,8 @@ class TableStore:
         self, name: str, rows: DataFrame, model: Model | None = None, layout: TableLayout | None = None
     ) -> Written:
         """Make the rows the table's whole contents. They may be derived from the table itself."""
-        return self._write_version(name, rows, model, layout or TableLayout(), {})
+        layout = (layout or TableLayout()).sized_for(rows)
+        return self._write_version(name, layout.arrange(rows), model, layout, {})
 
     def replace_several(
         self, rows: DataFrame, table_of: Column, columns: Mapping[str, Sequence[str]]
@@ -141,20 +149,43 @@ class TableStore:
         return self.table(name)
 
     def append(self, name: str, rows: DataFrame, model: Model | None = None) -> Written:
-        """Add rows that have exactly the table's columns, in any order. Creates a missing table."""
+        """Add rows that have exactly the table's columns, in any order. Creates a missing table.
+
+        The rows are written and validated beside the table, and only then are their files moved in.
+        The files that the table has already are never listed.
+        """
         if not self.exists(name):
             return self.replace(name, rows, model)
-        own = Model(dict(self.table(name).dtypes), strict=True)
-        table = self.full_name(name)
-        rows = own.project(own.require_schema(model.validate(rows) if model else rows))
-        layout = self.layout(name) or TableLayout()
-        # A table in key ranges has its partitions in the folders of several versions.
-        folder = self._versions(name) if isinstance(layout, KeyRanges) else self._folder_of(name)
-        before = data_files(folder)
-        measured = observed(
-            layout.arrange(rows), lambda frame: frame.write.insertInto(table), {"n_rows": F.count("*")}
+        described = self._describe(name)
+        columns = self.spark.sql(f"DESCRIBE TABLE {self.full_name(name)}").collect()
+        columns = takewhile(lambda row: row.data_type, columns)
+        own = Model(
+            {row.col_name: row.data_type for row in columns if row.col_name != PART_COLUMN}, strict=True
         )
-        self.spark.catalog.refreshTable(table)
+        rows, layout = own.project(own.require_schema(rows)), recorded_layout(
+            described.get("table_properties", {})
+        )
+        home = unquote(described["location"])
+        if layout is None:
+            return self._insert(name, model.validate(rows) if model else rows, home)
+        homes = {f"{PART_COLUMN}={start}": folder for start, folder in self._range_folders(name).items()}
+        with passing_folder(self._versions(name)) as staged:
+            write = partial(layout.write, folder=staged, database=self.database)
+            written = write_validated(layout.arrange(rows), staged, model, write)
+            places = {path: path.rpartition("/") for path in data_files(staged)}
+            move_files(
+                {
+                    f"{staged}/{path}": f"{homes.get(part, home)}/{file}"
+                    for path, (part, _, file) in places.items()
+                }
+            )
+        self.spark.catalog.refreshTable(self.full_name(name))
+        return Written(home, written.n_rows, written.n_files, written.n_bytes)
+
+    def _insert(self, name: str, rows: DataFrame, folder: str) -> Written:
+        """Append to a table that was made elsewhere, and whose format only the catalog knows."""
+        before, table = data_files(folder), self.full_name(name)
+        measured = observed(rows, lambda frame: frame.write.insertInto(table), {"n_rows": F.count("*")})
         added = [size for path, size in data_files(folder).items() if path not in before]
         return Written(folder, measured["n_rows"], len(added), sum(added))
 
@@ -176,6 +207,7 @@ class TableStore:
             folder = self._new_folder(name)
             rows.write.parquet(folder)
             self._add_partitions(name, {batch_id: folder})
+            self._own_versions[name].add(folder.rpartition("/")[2])
         return self.spark.table(table).where(is_batch).drop(PART_COLUMN)
 
     def upsert(
@@ -200,16 +232,23 @@ class TableStore:
             if initial is None:
                 initial = (model.project(staged) if model else staged).limit(0)
             return self.replace(name, upsert(initial, staged, keys, tombstone), model, layout)
-        target, layout, kept = self.table(name), self.layout(name) or TableLayout(), {}
-        if isinstance(layout, KeyRanges) and layout.key in keys:
-            target, kept = self._touched_ranges(name, layout, staged)
-        return self._write_version(name, upsert(target, staged, keys, tombstone), model, layout, kept)
+        layout = self.layout(name) or TableLayout()
+        if not (isinstance(layout, KeyRanges) and layout.key in keys):
+            return self.replace(name, upsert(self.table(name), staged, keys, tombstone), model, layout)
+        target, kept, n_staged = self._touched_ranges(name, layout, staged)
+        if n_staged > MAX_BROADCAST_ROWS:
+            arranged = layout.arrange(upsert(target, staged, keys, tombstone))
+        else:
+            survivors = target.join(F.broadcast(staged.select(*keys)), list(keys), "left_anti")
+            added = layout.arrange(added_rows(staged, target, tombstone))
+            arranged = layout.in_place(survivors.select(*map(quoted, target.columns))).union(added)
+        return self._write_version(name, arranged, model, layout, kept)
 
     def rows_with_keys(self, name: str, changes: DataFrame, key: str) -> DataFrame:
         """The table's rows whose key is among the changes, read from the ranges that can hold them."""
         rows, layout = self.table(name), self.layout(name)
         if isinstance(layout, KeyRanges) and layout.key == key:
-            rows, _ = self._touched_ranges(name, layout, changes)
+            rows = self._touched_ranges(name, layout, changes)[0]
         return rows.join(lookup_table(changes, [key]), key, "left_semi").select(*map(quoted, rows.columns))
 
     def first_fill(self, name: str, rows: DataFrame, base_table: str | None) -> Written:
@@ -222,10 +261,39 @@ class TableStore:
 
     def delete_where(self, name: str, condition: Column) -> Written:
         """Remove the rows for which the condition is true; those for which it is null stay."""
-        target, layout, kept = self.table(name), self.layout(name) or TableLayout(), {}
-        if isinstance(layout, KeyRanges):
-            target, kept = self._touched_ranges(name, layout, target.where(condition))
-        return self._write_version(name, target.where(~condition.eqNullSafe(True)), None, layout, kept)
+        return self._rewrite(name, condition, lambda rows: rows.where(~condition.eqNullSafe(True)))
+
+    def update_where(self, name: str, assignments: Mapping[str, Column], condition: Column) -> Written:
+        """Set columns in the rows for which the condition is true. All values come from the row as it was.
+
+        Columns keep their types, and a value that does not fit fails the update.
+        """
+        types = dict(self.table(name).dtypes)
+        if unknown := sorted(set(assignments) - set(types)):
+            raise ValueError(f"{name} has no column {', '.join(unknown)}")
+
+        def updated(rows: DataFrame) -> DataFrame:
+            new = {own: unique_name(own) for own in assignments}
+            values = {new[own]: F.when(F.col("_hit"), value) for own, value in assignments.items()}
+            chosen = {
+                own: F.when(F.col("_hit"), cast_or_fail(new[own], types[own])).otherwise(column(own))
+                for own in new
+            }
+            return rows.withColumn("_hit", condition).withColumns(values).withColumns(chosen).drop(
+                "_hit", *values
+            )
+
+        return self._rewrite(name, condition, updated, assignments)
+
+    def drop_table(self, name: str) -> None:
+        """Drop the table, and remove the versions of it that this store wrote.
+
+        What earlier runs wrote stays, and `unused_folders` lists it.
+        """
+        self.spark.sql(f"DROP TABLE {self.full_name(name)}")
+        self._current_versions.pop(name, None)
+        for version in self._own_versions.pop(name, ()):
+            remove_own_folder(f"{self._versions(name)}/{version}")
 
     def unused_folders(self, name: str) -> list[str]:
         """The table's version folders that no table reads any more, for a retention job to remove."""
@@ -238,15 +306,33 @@ class TableStore:
         stored = {path.partition("/")[0] for path in data_files(self._versions(name))}
         return [f"{self._versions(name)}/{version}" for version in sorted(stored - read)]
 
+    def _rewrite(
+        self, name: str, condition: Column, change: Callable[
+            [DataFrame], DataFrame
+        ], changed: Collection[str] = ()
+    ) -> Written:
+        """Apply a change that concerns only the rows of the condition, and of those only some columns."""
+        target, layout = self.table(name), self.layout(name) or TableLayout()
+        if not isinstance(layout, KeyRanges) or layout.key in changed:
+            return self.replace(name, change(target), None, layout)
+        target, kept, _ = self._touched_ranges(name, layout, target.where(condition))
+        return self._write_version(name, layout.arrange(change(target)), None, layout, kept)
+
     def _touched_ranges(
         self, name: str, layout: KeyRanges, changes: DataFrame
-    ) -> tuple[DataFrame, dict[int, str]]:
-        """The table's rows in the ranges of the changes, and the folders of its other ranges."""
-        table = self.spark.table(self.full_name(name))
-        touched = {row[0] for row in changes.select(layout.range_no()).distinct().collect()}
-        folders = _partition_folders(map(unquote, table.inputFiles()))
-        kept = {number: folder for number, folder in folders.items() if number not in touched}
-        return table.where(F.col(PART_COLUMN).isin(touched)).drop(PART_COLUMN), kept
+    ) -> tuple[DataFrame, dict[int, str], int]:
+        """The rows in the ranges of the changes, the other ranges' folders, and the number of changes."""
+        touched = dict(changes.groupBy(layout.range_start()).count().collect())
+        kept = {start: folder for start, folder in self._range_folders(name).items() if start not in touched}
+        rows = self.spark.table(self.full_name(name)).where(F.col(PART_COLUMN).isin(list(touched)))
+        return rows.drop(PART_COLUMN), kept, sum(touched.values())
+
+    def _range_folders(self, name: str) -> dict[int, str]:
+        versions = json.loads(self._describe(name)["table_properties"].get(_RANGES_PROPERTY, "{}"))
+        folder = self._versions(name)
+        return {
+            int(start): f"{folder}/{version}/{PART_COLUMN}={start}" for start, version in versions.items()
+        }
 
     def _describe(self, name: str) -> dict:
         statement = f"DESCRIBE TABLE EXTENDED {self.full_name(name)} AS JSON"
@@ -263,21 +349,36 @@ class TableStore:
         return f"{self._versions(name)}/{unique_name('version')}"
 
     def _write_version(
-        self, name: str, rows: DataFrame, model: Model | None, layout: TableLayout, kept: dict[int, str]
+        self,
+        name: str,
+        arranged: DataFrame,
+        model: Model | None,
+        layout: TableLayout,
+        kept: dict[int, str],
+        may_split: bool = True,
     ) -> Written:
-        """Store the rows and publish them, together with the `kept` partitions of earlier versions."""
-        folder = self._new_folder(name)
-
-        def write(checked: DataFrame) -> None:
-            layout.write(checked, folder, self.database)
-
+        """Store the rows and publish them, together with the `kept` ranges of earlier versions."""
+        folder, partitions = self._new_folder(name), {}
         try:
-            written = write_validated(layout.arrange(rows), folder, model, write)
+            write = partial(layout.write, folder=folder, database=self.database)
+            written = write_validated(arranged, folder, model, write)
+            if may_split and isinstance(layout, KeyRanges) and written.n_bytes >= 2 * layout.target_bytes:
+                stored = self.spark.read.schema(arranged.schema).parquet(folder)
+                if (finer := layout.split(stored, _range_bytes(folder))) != layout:
+                    rows = finer.arrange(stored.drop(PART_COLUMN))
+                    written = self._write_version(name, rows, None, finer, kept, may_split=False)
+                    remove_own_folder(folder)
+                    return written
         except Exception:
             remove_own_folder(folder)
             raise
-        partitions = kept | _partition_folders(f"{folder}/{path}" for path in data_files(folder))
-        self._publish(name, folder, rows.schema, layout, partitions)
+        if isinstance(layout, KeyRanges):
+            partitions = {
+                start: f"{folder}/{PART_COLUMN}={start}" for start in layout.starts if start not in kept
+            }
+            for own in partitions.values():
+                make_folder(own)
+        self._publish(name, folder, arranged.drop(PART_COLUMN).schema, layout, kept | partitions)
         self._retire_versions(
             name, folder.rpartition("/")[2], {path.split("/")[-2] for path in kept.values()}
         )
@@ -299,7 +400,9 @@ class TableStore:
         self, name: str, folder: str, schema: StructType, layout: TableLayout, partitions: dict[int, str]
     ) -> None:
         is_new = not self.exists(name)
-        recorded = ", ".join(f"{_literal(key)} = {_literal(text)}" for key, text in layout.properties.items())
+        versions = {start: path.split("/")[-2] for start, path in partitions.items()}
+        properties = {**layout.properties, _RANGES_PROPERTY: json.dumps(versions)}
+        recorded = ", ".join(f"{_literal(key)} = {_literal(text)}" for key, text in properties.items())
         clauses = f"{layout.clause} TBLPROPERTIES ({recorded})"
         if is_new and not partitions:
             self.create(name, schema, folder, clauses)
@@ -355,9 +458,11 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {self.full_name(name)} ADD {partitions}")
 
 
-def _partition_folders(files: Iterable[str]) -> dict[int, str]:
-    found = (re.fullmatch(rf"(.*/{PART_COLUMN}=(\d+))/[^/]+", file) for file in files)
-    return {int(match[2]): match[1] for match in found if match}
+def _range_bytes(folder: str) -> Counter:
+    sizes = Counter()
+    for path, size in data_files(folder).items():
+        sizes[int(path.partition("/")[0].removeprefix(f"{PART_COLUMN}="))] += size
+    return sizes
 
 
 def _literal(text: str) -> str:

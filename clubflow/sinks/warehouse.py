@@ -16,7 +16,7 @@ from clubflow.sinks.layout import PART_COLUMN, TableLayout
 from clubflow.sinks.tables import TableStore, write_validated
 from clubflow.storage import exists, new_folder, qualified, stage_folder, unique_name
 
-STATEMENT_KINDS = ("delete", "create-table", "create-table-as", "drop", "statement")
+STATEMENT_KINDS = ("create-table", "create-table-as", "drop", "statement")
 
 # A session has one current database, which threads would otherwise change under each other.
 _CURRENT_DATABASE = threading.RLock()
@@ -113,18 +113,35 @@ class Warehouse(TableStore):
             return model.require_schema(stored) if model else stored
 
     def execute(self, statement: str, kind: str = "statement") -> None:
-        """Run a statement that returns no rows, and log it as the given kind."""
+        """Run a statement that returns no rows, and log it as the given kind.
+
+        Spark has no DELETE or UPDATE for Parquet, and its DROP leaves a table's versions behind. Use
+        `delete`, `update` and `drop` for those.
+        """
         if kind not in STATEMENT_KINDS:
             raise ValueError(f"kind must be one of {STATEMENT_KINDS}, not {kind!r}")
         with self.audit.operation(kind, statement=statement):
             self.sql(statement)
 
     def delete(self, name: str, condition: str) -> None:
-        """Delete by an SQL condition and log it. Spark has no DELETE statement for Parquet."""
+        """Delete by an SQL condition and log it."""
         with self.audit.operation("delete", statement=f"DELETE FROM {name} WHERE {condition}"):
             with self._as_current_database():
                 self.delete_where(name, F.expr(condition))
 
+    def update(self, name: str, assignments: Mapping[str, str], condition: str = "true") -> None:
+        """Set columns to SQL expressions where an SQL condition, which may query other tables, is true."""
+        settings = ", ".join(f"{own} = {value}" for own, value in assignments.items())
+        with self.audit.operation("update", statement=f"UPDATE {name} SET {settings} WHERE {condition}"):
+            with self._as_current_database():
+                values = {own: F.expr(value) for own, value in assignments.items()}
+                self.update_where(name, values, F.expr(condition))
+
+    def drop(self, name: str) -> None:
+        """Drop a table with the files that this run wrote for it, and log it."""
+        with self.audit.operation("drop", statement=f"DROP TABLE {name}"):
+            self.drop_table(name)
+
     @contextmanager
     def _as_current_database(self) -> Iterator[None]:
         with _CURRENT_DATABASE:

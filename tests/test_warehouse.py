@@ -33,7 +33,7 @@ def n_versions(warehouse, name):
     return len(list(Path(file_system(warehouse.location)[1], f"{name}.versions").iterdir()))
 
 
-@pytest.mark.parametrize("layout", [None, KeyRanges("id", width=2)], ids=["plain", "key ranges"])
+@pytest.mark.parametrize("layout", [None, KeyRanges("id", [2])], ids=["plain", "key ranges"])
 def test_a_failed_write_leaves_the_old_table_and_nothing_else(spark, warehouse, layout):
     warehouse.replace("t", ids(spark, 1, 2), IDS, layout)
     failing = spark.range(100, numPartitions=4).selectExpr("if(id = 99, raise_error('disk full'), id) AS id")
@@ -93,7 +93,7 @@ def test_a_table_can_be_rebuilt_from_itself_and_old_versions_go(spark, warehouse
 
 def test_versions_from_an_earlier_run_are_never_removed(spark, tmp_path):
     location, schema = str(tmp_path / "año 1%"), unique_name("club")
-    Warehouse(spark, location, schema).replace("t", ids(spark, 1), layout=KeyRanges("id", width=10))
+    Warehouse(spark, location, schema).replace("t", ids(spark, 1), layout=KeyRanges("id", [10]))
     later = Warehouse(spark, location, schema)
     earlier_files = set(data_files(later.location))
     for key in (11, 12, 2, 3):
@@ -110,14 +110,14 @@ def test_versions_from_an_earlier_run_are_never_removed(spark, tmp_path):
 
 def test_an_upsert_rewrites_only_the_key_ranges_it_touches(spark, warehouse):
     rows = frame(spark, "id bigint, v string", [(key, "old") for key in (1, 2, 11, 21, -15, None)])
-    warehouse.replace("t", rows, layout=KeyRanges("id", width=10))
+    warehouse.replace("t", rows, layout=KeyRanges("id", [0, 10, 20, 30]))
     before = set(warehouse.table("t").inputFiles())
     staged = frame(
         spark, "id bigint, v string, gone boolean", [(2, "new", False), (21, None, True), (31, "new", None)]
     )
     for _ in range(3):
         written = warehouse.upsert("t", staged, ["id"], F.col("gone"))
-    untouched = {path for path in before if "=0/" not in path and "=2/" not in path}
+    untouched = {path for path in before if "=0/" not in path and "=20/" not in path}
     assert written.n_rows == 3 and before & set(warehouse.table("t").inputFiles()) == untouched
     assert warehouse.append(
         "t", frame(spark, "v string, id bigint", [("added", 12), ("added", 99)])
@@ -126,7 +126,68 @@ def test_an_upsert_rewrites_only_the_key_ranges_it_touches(spark, warehouse):
     assert bag(warehouse.table("t")) == bag(
         [(2, "new"), (11, "old"), (-15, "old"), (None, "old"), (31, "new"), (12, "added"), (99, "added")]
     )
-    assert warehouse.names() == ["t"] and warehouse.layout("t") == KeyRanges("id", width=10)
+    assert warehouse.names() == ["t"] and warehouse.layout("t") == KeyRanges("id", [0, 10, 20, 30])
+
+
+def test_sparse_ids_make_few_files(spark, warehouse):
+    sparse = spark.range(500, numPartitions=2).selectExpr("xxhash64(id) AS id")
+    assert warehouse.replace("t", sparse, layout=KeyRanges("id")).n_files == 2
+
+
+def test_ranges_are_split_as_they_grow_and_a_local_change_leaves_the_others(spark, warehouse):
+    def rows(first, end):
+        return spark.range(first, end).selectExpr("id * id * id AS id", "sha2(string(id), 256) AS v")
+
+    written = warehouse.replace("t", rows(0, 8000), layout=KeyRanges("id", target_bytes=100_000))
+    bounds = warehouse.layout("t").bounds
+    assert 3 <= len(bounds) <= written.n_bytes // 100_000 and n_versions(warehouse, "t") == 1
+    assert warehouse.upsert("t", rows(10, 20), ["id"]).n_rows < 2500
+    warehouse.upsert("t", rows(8000, 14_000), ["id"])
+    assert set(warehouse.layout("t").bounds) > set(bounds)
+    warehouse.upsert("t", rows(0, 14_000).where("id % 7 = 0"), ["id"])
+    assert bag(warehouse.table("t")) == bag(rows(0, 14_000))
+
+
+def test_a_large_change_is_joined_without_a_broadcast_to_the_same_effect(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 1)
+    warehouse.replace("t", ids(spark, 1, 1, 5, None, -(2**63)), layout=KeyRanges("id", [3]))
+    warehouse.upsert("t", ids(spark, 1, 2, None, -(2**63)), ["id"])
+    assert values(warehouse.table("t"), "id") == [None, None, -(2**63), 1, 2, 5]
+
+
+@pytest.mark.parametrize(
+    "layout", [None, KeyRanges("id", [2]), Distribution("id")], ids=["plain", "ranges", "buckets"]
+)
+def test_an_append_lists_only_its_own_files(spark, warehouse, monkeypatch, layout):
+    warehouse.replace("t", ids(spark, 1), layout=layout)
+    old, listed = {file.rpartition("/")[2] for file in warehouse.table("t").inputFiles()}, []
+
+    def listing(folder):
+        listed.extend(path.rpartition("/")[2] for path in data_files(folder))
+        return data_files(folder)
+
+    monkeypatch.setattr(tables, "data_files", listing)
+    assert warehouse.append("t", ids(spark, 1, 2, None)).n_files == len(listed) and old.isdisjoint(listed)
+    assert values(warehouse.table("t").where("id = 1 OR id IS NULL"), "id") == [None, 1, 1]
+
+
+def test_updates_see_the_old_row_keep_types_and_are_logged(spark, warehouse):
+    rows = frame(spark, "id bigint, a int, b int", [(1, 1, 2), (1, 1, 2), (12, 3, 4), (None, 5, 6)])
+    warehouse.replace("t", rows, layout=KeyRanges("id", [10]))
+    warehouse.replace("chosen", ids(spark, 1, 1, None))
+    warehouse.update("t", {"a": "b", "b": "a + 0.0"}, "id IN (SELECT id FROM chosen)")
+    warehouse.update("t", {"id": "2"}, "id = 12")
+    with pytest.raises(Exception, match="is not a int"):
+        warehouse.update("t", {"a": "'many'"})
+    with pytest.raises(ValueError, match="no column c"):
+        warehouse.update("t", {"c": "1"})
+    assert warehouse.table("t").dtypes == rows.dtypes
+    assert bag(warehouse.table("t")) == bag([(1, 2, 1), (1, 2, 1), (2, 3, 4), (None, 5, 6)])
+    assert values(warehouse.rows_with_keys("t", ids(spark, 2), "id"), "a") == [3]
+    assert log(warehouse, "sql_query", "is_successful")[1:3] == [
+        ("UPDATE t SET id = 2 WHERE id = 12", True),
+        ("UPDATE t SET a = 'many' WHERE true", False),
+    ]
 
 
 def test_a_batch_is_appended_once(spark, warehouse):
@@ -208,6 +269,7 @@ def test_statement_run_can_be_repeated_and_leaves_no_working_table(spark, small_
     ]
     assert results[0] == results[1]
     assert warehouse.names() == ["admissions", "load_audit", "scans"]
+    assert not any(path.startswith("scans_work") for path in data_files(warehouse.location))
     assert log(warehouse, "operation")[:4] == [
         ("create-table-as",),
         ("delete",),
