@@ -3,53 +3,95 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubflow.operators.chains import COMPLETE
+from clubflow.operators.chains import COMPLETE, LOOP
 from clubflow.operators.columns import union_by_name
-from clubflow.operators.merge import delete_matching_keys
-from clubflow.plans.page_reports import backfill_window_plan, order_fetch_backlog
-from clubflow.plans.service_extracts import SKIPPED_FORM_NAMES, listed_forms
+from clubflow.operators.joins import join_nulls_equal, lookup_table
+from clubflow.plans.page_reports import backfill_window_plan
+from clubflow.plans.service_extracts import SKIPPED_FORM_NAMES, known_orders, listed_forms
 from clubflow.sources.api.catalogue import FEEDS
-from clubflow.sources.api.pulls import numbered_report, parse_pages, report_runs
-from clubflow.sources.tables import read_table
+from clubflow.sources.api.feed import DAY_MARK
+from clubflow.sources.api.landing import LANDED_SCHEMA
+from clubflow.sources.api.paging import PolledReport
+from clubflow.sources.api.pulls import pull_states, report_runs
+from clubflow.sources.tables import table_path
+
+_PULL = ["source", "request_key", "day"]
 
 
 def outstanding_pulls(
     spark: SparkSession, data_dir: str, *, skip_forms: Collection[str] = SKIPPED_FORM_NAMES
 ) -> DataFrame:
-    """The pulls that the stored pages call for but do not hold, each with the `reason`.
+    """Every pull that the stored pages have begun or call for, but do not hold in full.
 
-    These are days missing from a daily feed, orders without all their lines, listed forms without all
-    their submissions, and finished reports whose file has not been downloaded.
+    The `reason` is the first that applies of 'missing_day', 'unfinished_order', 'unfinished_form',
+    'missing_file', 'pending_report', 'looping_chain' and 'failed_pull'. `params`, as JSON, are those that
+    the pull was last asked with, or else its key. Landing the result in the same page table completes
+    all but the looping chains, which need a person's attention.
     """
-    pages = read_table(spark, data_dir, "vendor_pages")
-    submissions = FEEDS["form_submissions"]
-    whole_forms = numbered_report(parse_pages(pages, submissions), submissions).where(f"state = '{COMPLETE}'")
-    forms = listed_forms(pages, skip_forms).select("request_key").distinct()
-    urls = report_runs(pages, FEEDS["payout_runs"]).selectExpr("file_url AS request_key").dropna().distinct()
-    downloads = pages.where("source = 'payout_files' AND status = 200")
+    pages = spark.read.schema(LANDED_SCHEMA).parquet(table_path(data_dir, "vendor_pages"))
+    stored = pages.select("source").where(F.col("source").isin(list(FEEDS))).distinct()
+    feeds = [FEEDS[source] for (source,) in sorted(stored.collect())]
+    reports = [feed for feed in feeds if isinstance(feed.paging, PolledReport)]
 
-    def pulls(keys: DataFrame, source: str, reason: str) -> DataFrame:
-        return keys.withColumns({"source": F.lit(source), "reason": F.lit(reason)})
+    def wanted(keys: DataFrame, source: str, reason: str) -> DataFrame:
+        return keys.select("request_key").dropna().withColumns(
+            {"source": F.lit(source), "reason": F.lit(reason)}
+        )
 
     days = backfill_window_plan(spark, data_dir).selectExpr(
         "source", "request_key", "day AS request_date", "'missing_day' AS reason"
     )
-    orders = order_fetch_backlog(spark, data_dir).selectExpr("string(order_id) AS request_key")
-    return union_by_name(
-        [
-            days,
-            pulls(orders, "shop_order_products", "unfinished_order"),
-            pulls(forms.join(whole_forms, "request_key", "left_anti"), submissions.source, "unfinished_form"),
-            pulls(delete_matching_keys(urls, downloads, ["request_key"]), "payout_files", "missing_file"),
-        ]
+    mentions = [
+        pages.select("source", "request_key", "request_date", "page_id", F.to_json("params").alias("params")),
+        days,
+        wanted(known_orders(pages), "shop_order_products", "unfinished_order"),
+        wanted(listed_forms(pages, skip_forms), "form_submissions", "unfinished_form"),
+    ]
+    for feed in reports:
+        urls = report_runs(pages, feed).withColumnRenamed("file_url", "request_key")
+        mentions.append(wanted(urls, f"{feed.service}_files", "missing_file"))
+    mentions = union_by_name(mentions).withColumn("day", F.when(_is_daily(), F.col("request_date")))
+
+    reason = F.coalesce(
+        F.min("reason"),
+        F.when(F.col("source").isin([feed.source for feed in reports]), "pending_report"),
+        F.when(F.max("state") == LOOP, "looping_chain").otherwise("failed_pull"),
+    )
+    pulls = (
+        union_by_name([mentions.where(F.col("source").isin(list(FEEDS))), pull_states(pages, feeds)])
+        .groupBy(_PULL)
+        .agg(
+            F.max("request_date").alias("request_date"),
+            reason.alias("reason"),
+            F.max_by(F.struct("params"), "page_id").alias("asked"),
+            F.max("state").alias("state"),
+        )
+        .where(~F.col("state").eqNullSafe(COMPLETE))
+    )
+    usual = lookup_table(
+        pages.dropna(subset="params"), _PULL[:2], usual=F.max_by(F.to_json("params"), "page_id")
+    )
+    return join_nulls_equal(pulls, usual, _PULL[:2], "left").selectExpr(
+        "source", "request_key", "request_date", "reason", "if(asked IS NULL, usual, asked.params) AS params"
     )
 
 
 def daily_pulls(keys: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Each `source` and `request_key` once for every day of a range, both ends included."""
+    """A pull for each `source` and `request_key` on every day of a range, both ends included.
+
+    Where a feed tells its pulls apart by key alone, the day is added to the key.
+    """
     if last_day < first_day:
         raise ValueError("the range ends before it starts")
-    return keys.withColumn("request_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+    days = keys.withColumn("request_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+    key = F.col("request_key").cast("string")
+    return days.withColumn(
+        "request_key", F.concat_ws(DAY_MARK, key, F.when(~_is_daily(), F.col("request_date")))
+    )
+
+
+def _is_daily() -> Column:
+    return F.col("source").isin([source for source, feed in FEEDS.items() if feed.daily])

@@ -1,13 +1,13 @@
-"""Which pulls are outstanding, in DuckDB's SQL."""
+"""The outstanding pulls that other pages or the calendar call for, in DuckDB's SQL."""
 
 from clubflow.plans.page_reports_sql import BACKFILL_WINDOW_PLAN, ORDER_FETCH_BACKLOG
 from clubflow.plans.service_extracts_sql import FORMS_AND_SUBMISSIONS
 
-OUTSTANDING_PULLS = f"""
+CALLED_FOR_PULLS = f"""
     WITH {FORMS_AND_SUBMISSIONS},
     finished_runs AS (
         SELECT doc FROM documents
-        WHERE source = 'payout_runs' AND page_no BETWEEN 1 AND 10 AND (doc ->> '$.status') <> 'pending'
+        WHERE source = 'payout_runs' AND page_no >= 1 AND (doc ->> '$.status') <> 'pending'
         QUALIFY row_number() OVER (PARTITION BY request_key ORDER BY page_no, page_id DESC) = 1)
     SELECT source, request_key, day AS request_date, 'missing_day' AS reason FROM ({BACKFILL_WINDOW_PLAN})
     UNION ALL
@@ -21,5 +21,6 @@ OUTSTANDING_PULLS = f"""
     SELECT 'payout_files', *, NULL, 'missing_file'
     FROM (SELECT doc ->> '$.result.url' AS url FROM finished_runs
           WHERE (doc ->> '$.status') = 'succeeded' AND url IS NOT NULL
-          EXCEPT SELECT request_key FROM vendor_pages WHERE source = 'payout_files' AND status = 200)
+          EXCEPT SELECT request_key FROM vendor_pages WHERE source = 'payout_files' AND status = 200
+                 AND body IS NOT NULL)
 """

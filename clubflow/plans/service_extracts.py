@@ -24,7 +24,7 @@ from clubflow.operators.validation import Model, filled
 from clubflow.operators.warehouse_types import conform_types, warehouse_types
 from clubflow.session import run_together
 from clubflow.sinks.warehouse import Warehouse
-from clubflow.sources.api.catalogue import FEEDS, WEB_METRICS
+from clubflow.sources.api.catalogue import FEEDS, PAYOUT_COLUMNS, WEB_METRICS
 from clubflow.sources.api.pulls import (
     Pulls,
     all_records,
@@ -244,20 +244,22 @@ def form_folder_extract(
         lambda: materialize(listed_forms(pages, skip_names, skip_ids)),
         lambda: whole_pulls(pages, FEEDS["form_submissions"]),
     )
-    fields = {"id": "bigint", "timestamp": "timestamp_ntz", "data": "string"}
-    values = F.transform_values(members(F.col("data")), lambda _, answer: member(answer, "value"))
     own = ["folder_id", "form_id", "page_id", "record_no", "id", "submitted_at"]
-    submissions = materialize(
-        _records(inner_join_from(pulls.pages, forms, "request_key"), fields, "folder_id", "form_id")
-        .withColumnRenamed("timestamp", "submitted_at")
-        .select(*own, values.alias("other_answers"))
-    )
-    wide, names = widen_map(submissions, "other_answers", "_value", required=answers)
+    wanted = inner_join_from(pulls.pages, forms, "request_key").select(*own[:3], "records")
+    submissions = materialize(read_submissions(explode_records(wanted)))
+    wide, names = widen_map(submissions, "answers", "_value", required=answers)
     model = Model(dict(wide.dtypes), filled("form_id", "page_id"))
     stored = _store(warehouse, "form_submissions", wide, model, _not_whole(forms, pulls))
     return stored.select(*own, *(names[key] for key in answers))
 
 
+def read_submissions(records: DataFrame) -> DataFrame:
+    """Replace each `record` by its `id`, `submitted_at` and a map of its `answers`."""
+    typed = read_records(records, {"id": "bigint", "timestamp": "timestamp_ntz", "data": "string"})
+    answers = F.transform_values(members(F.col("data")), lambda _, answer: member(answer, "value"))
+    return typed.withColumnRenamed("timestamp", "submitted_at").withColumn("answers", answers).drop("data")
+
+
 def listed_forms(
     pages: DataFrame, skip_names: Collection[str] = (), skip_ids: Collection[int] = ()
 ) -> DataFrame:
@@ -500,36 +502,42 @@ def wifi_visitors_extract(
 
 
 def payout_report_backfill(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, max_polls: int | None = 10
+) -> DataFrame:
+    """The rows of every payment report that was ready within `max_polls`, or with None at any time."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return load_reports(_pages(spark, data_dir), "payout", PAYOUT_COLUMNS, warehouse, "payouts", max_polls)
+
+
+def load_reports(
+    pages: DataFrame,
+    service: str,
+    columns: Mapping[str, str],
+    warehouse: Warehouse,
+    table: str,
+    max_polls: int | None = None,
 ) -> DataFrame:
-    """The rows of every finished payment report. Its CSV file is kept in `payout_files`."""
-    warehouse, pages = warehouse or Warehouse.scratch(spark), _pages(spark, data_dir)
-    downloads = pages.where("source = 'payout_files' AND status = 200")
+    """Load the CSV reports of a service that prepares them on request: 'payout' or 'parking'.
+
+    The files are kept in `service`_files, and the runs without one in `table`_failed_pulls.
+    """
+    landed, failed = f"{service}_files", f"{table}_failed_pulls"
+    downloads = pages.where((F.col("source") == landed) & (F.col("status") == 200))
     files = lookup_table(
         downloads.withColumnRenamed("request_key", "file_url"),
         ["file_url"],
         content=F.expr("max_by(binary(body), page_id)"),
     )
-    runs = report_runs(pages, FEEDS["payout_runs"]).join(files, "file_url", "left")
+    runs = report_runs(pages, FEEDS[f"{service}_runs"], max_polls).join(files, "file_url", "left")
+    run = ["run_id", "report_date", "file_url"]
     warehouse.replace_several(
-        runs.withColumn("state", F.expr("if(status = 'succeeded', 'no_file', nvl(status, 'pending'))")),
-        F.expr("nvl2(content, 'payout_files', 'payouts_failed_pulls')"),
-        {
-            "payout_files": ["run_id", "report_date", "file_url", "content"],
-            "payouts_failed_pulls": ["run_id", "report_date", "file_url", "state"],
-        },
+        runs.withColumn("state", F.expr("nvl2(file_url, 'no_file', nvl(status, 'pending'))")),
+        F.when(F.col("content").isNull(), failed).otherwise(landed),
+        {landed: [*run, "content"], failed: [*run, "state"]},
     )
-    fields = {
-        "transaction_id": "string",
-        "created": "timestamp_ntz",
-        "category": "string",
-        "gross": MONEY,
-        "fee": MONEY,
-        "description": "string",
-    }
-    records = csv_records(warehouse.table("payout_files").drop("file_url"), fields)
-    model = Model({"run_id": "string", "report_date": "date", **fields})
-    return warehouse.replace_with_rejects("payouts", records, model, ["run_id", "problem", "raw_fields"])
+    records = csv_records(warehouse.table(landed).drop("file_url"), columns)
+    model = Model({"run_id": "string", "report_date": "date", **columns})
+    return warehouse.replace_with_rejects(table, records, model, ["run_id", "problem", "raw_fields"])
 
 
 def dashboard_group_users_extract(

@@ -6,6 +6,7 @@ credentials belong to a deployment and are given with the transport.
 
 from functools import partial
 
+from clubflow.functions.values import MONEY
 from clubflow.sources.api.feed import Feed
 from clubflow.sources.api.paging import (
     ChangeCursor,
@@ -16,6 +17,7 @@ from clubflow.sources.api.paging import (
     NextUrl,
     OffsetPages,
     PolledReport,
+    ReportRows,
     Scroll,
     UntilEndFlag,
     UntilNoContent,
@@ -56,6 +58,17 @@ WEB_METRICS = (
     "eventValue",
     "userEngagementDuration",
 )
+# What a report is asked for unless its pull has `params` that say otherwise.
+WEB_DIMENSION = "sessionDefaultChannelGroup"
+PAYOUT_REPORT_TYPE = "balance_change_from_activity.itemized.3"
+PAYOUT_COLUMNS = {
+    "transaction_id": "string",
+    "created": "timestamp_ntz",
+    "category": "string",
+    "gross": MONEY,
+    "fee": MONEY,
+    "description": "string",
+}
 
 
 def _feed(service: str, name: str, url: str, records: str | None = None, **settings) -> Feed:
@@ -302,7 +315,15 @@ def _league() -> list[Feed]:
         league("linescore", "game/{key}/linescore"),
         league("people", "people/{key}"),
         league("positions", "positions", ""),
-        league("schedule", "schedule", "dates", params={"date": "{day}"}, daily=True, below=("games",)),
+        league(
+            "schedule",
+            "schedule",
+            "dates",
+            params={"date": "{day}"},
+            daily=True,
+            below=("games",),
+            first_record_only=True,
+        ),
         league("seasons", "seasons", "seasons"),
         league("standings", "standings", params={"season": "{key}", "standingsType": "byLeague"}),
         league("teams", "teams", "teams"),
@@ -331,14 +352,19 @@ def _parking() -> list[Feed]:
 
 
 def _payouts() -> list[Feed]:
-    interval = {"parameters[interval_start]": "{start}", "parameters[interval_end]": "{end}"}
+    one_day = {
+        "report_type": PAYOUT_REPORT_TYPE,
+        "parameters[columns][]": list(PAYOUT_COLUMNS),
+        "parameters[interval_start]": "{start}",
+        "parameters[interval_end]": "{end}",
+    }
     return [
         _feed(
             "payout",
             "runs",
             "reporting/report_runs",
             paging=PolledReport("reporting/report_runs/{run}"),
-            params=interval,
+            params=one_day,
             method="POST",
             params_in="form",
         ),
@@ -350,8 +376,9 @@ def _visitors() -> list[Feed]:
     compact_day = {"from": "{day:%Y%m%d}", "to": "{day:%Y%m%d}"}
     one_day = {
         "dateRanges": [{"startDate": "{day}", "endDate": "{day}"}],
+        "dimensions": [{"name": WEB_DIMENSION}],
         "metrics": [{"name": name} for name in WEB_METRICS],
-        "limit": 250_000,
+        "keepEmptyRows": True,
     }
     return [
         _feed("wifi", "visitors", "venue/{key}/visitors", "data.visitors", params=compact_day, daily=True),
@@ -360,6 +387,7 @@ def _visitors() -> list[Feed]:
             "report",
             "properties/{key}:runReport",
             "rows",
+            paging=ReportRows(),
             params=one_day,
             daily=True,
             method="POST",

@@ -13,13 +13,15 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from itertools import islice
+from operator import attrgetter
 
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubflow.operators.columns import add_if_absent
-from clubflow.operators.joins import join_nulls_equal
+from clubflow.operators.columns import add_if_absent, union_by_name
+from clubflow.operators.joins import join_nulls_equal, lookup_table
+from clubflow.operators.merge import latest_per_key
 from clubflow.sources.api.catalogue import FEEDS, QUOTAS
 from clubflow.sources.api.feed import Feed
 from clubflow.sources.api.paging import Place
@@ -31,16 +33,34 @@ from clubflow.transport import Pacer, Quota, Request, Retry, Transport, answered
 
 LANDED_SCHEMA = f"""
     {SCHEMAS["vendor_pages"]}, attempt int, error string, settled boolean, params map<string,string>,
-    follow struct<page_no: int, page_token: string, until: int, step: int>, run_id string
+    follow struct<page_no: int, page_token: string, until: int, step: int, next_run: boolean>, run_id string
 """
 
 _PULL = ["source", "request_key", "request_date"]
+# What is known of a request. Where several of these apply, the greatest counts.
+_DUE, _PENDING, _FAILED, _SETTLED = range(4)
 _KEPT_HEADERS = ("date", "link", "x-pagination")
 _REQUESTS_PER_TASK = 10_000
 # What finished tasks wrote stays even if the job then fails, so a restart does not repeat their calls.
 _KEEP_FINISHED_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
+@dataclass(frozen=True)
+class Landing:
+    """All `pages` of a folder, and the `open_requests` that the pulls still lack a good answer to.
+
+    Each of those has a `reason`: 'failed', 'pending' at the service, or 'out_of_time'. Landing the same
+    pulls again takes them up.
+    """
+
+    pages: DataFrame
+    open_requests: DataFrame
+
+    @property
+    def is_complete(self) -> bool:
+        return self.open_requests.isEmpty()
+
+
 @dataclass(frozen=True)
 class Fetcher:
     """Lands the pages of any mix of feeds.
@@ -58,36 +78,41 @@ class Fetcher:
     pages_per_wave: int = 1000
     wave_seconds: float = 300
 
-    def land(self, pulls: DataFrame, folder: str, time_budget_seconds: float = math.inf) -> DataFrame:
-        """Fetch all pages of the pulls into `folder`, and return everything that it holds.
+    def land(self, pulls: DataFrame, folder: str, time_budget_seconds: float = math.inf) -> Landing:
+        """Fetch all pages of the pulls into `folder`.
 
-        A pull has a `source` and a `request_key`, and can have a `request_date`, a map of further
-        `params`, and a `page_token` to start from. Calling this again with the same folder repeats
+        A pull has a `source` and a `request_key`, and can have a `request_date`, further `params` as a
+        map or as JSON, and a `page_token` to start from. Calling this again with the same folder repeats
         only the requests that never got a good answer. No new wave starts once the budget is spent.
+
+        The folder is read once, at the start. After that a wave reads only its own pages, and the
+        requests of the pulls that were still under way, by which a chain that loops is recognised.
         """
         deadline = time.monotonic() + time_budget_seconds
         spark, run_id = pulls.sparkSession, unique_name("run")
         folder = qualified(spark, folder)
-        landed = landed_pages(spark, folder)
-        first = self._first_requests(pulls)
-        begun = join_nulls_equal(landed, first.select(_PULL).distinct(), _PULL, "left_semi")
-        wanted = first.unionByName(_following_requests(begun))
-        while True:
-            done = landed.where(F.col("settled") | (F.col("run_id") == run_id)).select(*REQUEST_KEY)
-            pending, measured = materialize_measured(
-                join_nulls_equal(wanted, done, REQUEST_KEY, "left_anti").dropDuplicates(REQUEST_KEY),
-                n_requests=F.count("*"),
-            )
-            if not measured["n_requests"]:
-                return landed
+        landed, first = landed_pages(spark, folder), self._first_requests(pulls)
+        if "request_date" in pulls.columns:
+            self._require_one_day_per_pull(first.select(_PULL).union(landed.select(_PULL)))
+        begun = join_nulls_equal(landed, lookup_table(first, _PULL), _PULL, "left_semi")
+        requests, n_due = _merged(first.withColumn("state", F.lit(_DUE)), begun, run_id)
+        while n_due:
             # Ids start from the clock, so they rise from wave to wave and from folder to folder.
-            first_id = time.time_ns()
-            responses = self._fetch(self._spread(pending, measured["n_requests"]), run_id, first_id)
-            responses.write.options(**_KEEP_FINISHED_TASKS).parquet(folder, "append", partitionBy="source")
-            landed = landed_pages(spark, folder)
+            first_id, due = time.time_ns(), requests.where(F.col("state") == _DUE)
+            wave = f"{folder}/wave={first_id}"
+            responses = self._fetch(self._spread(due, n_due), run_id, first_id)
+            responses.write.options(**_KEEP_FINISHED_TASKS).parquet(wave, partitionBy="source")
+            is_settled = F.col("state") == _SETTLED
+            visited = join_nulls_equal(
+                requests.where(is_settled), lookup_table(due, _PULL), _PULL, "left_semi"
+            )
+            carried = requests.where(~is_settled).union(visited)
+            requests, n_due = _merged(carried, landed_pages(spark, wave), run_id)
             if time.monotonic() >= deadline:
-                return landed
-            wanted = pending.unionByName(_following_requests(landed.where(F.col("page_id") >= first_id)))
+                break
+        reason = F.expr(f"decode(state, {_FAILED}, 'failed', {_PENDING}, 'pending', 'out_of_time') AS reason")
+        open_requests = requests.where(F.col("state") != _SETTLED).select(*REQUEST_KEY, "params", reason)
+        return Landing(landed_pages(spark, folder), open_requests)
 
     def _by_source(self, kind: str, value_of: Callable[[Feed], object]) -> Column:
         """A property of each row's feed. A row with an unknown source fails the job."""
@@ -99,6 +124,8 @@ class Fetcher:
     def _first_requests(self, pulls: DataFrame) -> DataFrame:
         optional = {"request_date": "date", "page_token": "string", "params": "map<string,string>"}
         pulls = add_if_absent(pulls, {name: F.lit(None).cast(kind) for name, kind in optional.items()})
+        if dict(pulls.dtypes)["params"] == "string":
+            pulls = pulls.withColumn("params", F.from_json("params", optional["params"]))
         first_token = self._by_source("string", lambda feed: feed.paging.first.token)
         return pulls.select(
             "source",
@@ -109,6 +136,19 @@ class Fetcher:
             "params",
         )
 
+    def _require_one_day_per_pull(self, requests: DataFrame) -> None:
+        """Pages of different days under one key would be taken for newer answers to the same request."""
+        dated = requests.where(
+            F.col("request_date").isNotNull() & ~self._by_source("boolean", attrgetter("daily"))
+        )
+        spans = dated.groupBy("source", "request_key").agg(
+            F.expr("min(request_date) < max(request_date) AS mixed")
+        )
+        if pull := spans.where("mixed").first():
+            raise ValueError(
+                f"{pull.source} has several dates under the key {pull.request_key!r}; use daily_pulls"
+            )
+
     def _spread(self, pending: DataFrame, n_requests: int) -> DataFrame:
         """Partition so that no service is called by more tasks than its quota is divided among."""
         n_cores = pending.sparkSession.sparkContext.defaultParallelism
@@ -144,6 +184,8 @@ class Fetcher:
                 time.sleep(pause)
             attempts, place = self._ask(feed, row, place, pacers[feed.service])
             yield attempts
+            if place and feed.paging.waits_for_next_run(place):
+                return
 
     def _ask(self, feed: Feed, row: dict, place: Place, pacer: Pacer) -> tuple[list[tuple], Place | None]:
         """A page table row for each attempt to get one page, and the place that comes after it."""
@@ -165,9 +207,8 @@ class Fetcher:
             )
             received = (response.status, tuple(map(response.headers.get, _KEPT_HEADERS)), response.text)
             outcome = (attempt, None if settled else response.error or "unusable body", settled)
-            attempts.append(
-                (*asked, *received, *outcome, params, following and (*following, feed.paging.step))
-            )
+            follow = following and (*following, feed.paging.step, feed.paging.waits_for_next_run(following))
+            attempts.append((*asked, *received, *outcome, params, follow))
             # A body that is cut off or holds an error comes with status 200, and is tried again.
             if settled or not (response.is_transient or response.status == 200):
                 break
@@ -177,21 +218,30 @@ class Fetcher:
 def landed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's page table. It is partitioned by source, so that a feed's job reads only its own pages."""
     nothing = no_rows(spark, LANDED_SCHEMA)
-    return spark.read.schema(LANDED_SCHEMA).parquet(folder).select(nothing.columns) if exists(
-        folder
-    ) else nothing
+    if not exists(folder):
+        return nothing
+    return spark.read.schema(LANDED_SCHEMA).parquet(folder).select(nothing.columns)
 
 
-def _following_requests(landed: DataFrame) -> DataFrame:
+def _merged(requests: DataFrame, pages: DataFrame, run_id: str) -> tuple[DataFrame, int]:
+    """The requests with what the pages answer and call for, each once, and how many of them are due."""
+    pages = pages.withColumn("is_own", F.col("run_id") == run_id)
     numbers = "sequence(follow.page_no, nvl(follow.until, follow.page_no), follow.step)"
-    return landed.where("follow IS NOT NULL").selectExpr(
-        "source",
-        "request_key",
-        "request_date",
+    following = pages.where("follow IS NOT NULL").selectExpr(
+        *_PULL,
         f"explode_outer({numbers}) AS page_no",
         "follow.page_token",
         "params",
+        f"if(is_own AND follow.next_run, {_PENDING}, {_DUE}) AS state",
+    )
+    tried = pages.where("settled OR is_own").selectExpr(
+        *REQUEST_KEY, "params", f"if(settled, {_SETTLED}, {_FAILED}) AS state"
+    )
+    merged, measured = materialize_measured(
+        latest_per_key(union_by_name([requests, following, tried]), REQUEST_KEY, ["state"]),
+        n_due=F.count_if(F.col("state") == _DUE),
     )
+    return merged, measured["n_due"]
 
 
 def download(links: DataFrame, transport: Transport, retry: Retry = Retry()) -> DataFrame:

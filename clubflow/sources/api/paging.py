@@ -80,6 +80,10 @@ class Paging:
     def pause_seconds(self, place: Place) -> float:
         return 0.0
 
+    def waits_for_next_run(self, place: Place) -> bool:
+        """Whether a run that has come this far leaves the request to the next one."""
+        return False
+
     def after(self, page: Page) -> Place | None:
         return None
 
@@ -158,6 +162,29 @@ class OffsetPages(Numbered):
         return F.when(F.col("page_no") == 0, F.ceil(_number(self.total) / self.step))
 
 
+@dataclass(frozen=True)
+class ReportRows(Numbered):
+    """The first page gives the number of rows, or is the only one. `page_no` is a page's first row."""
+
+    step: int = 250_000
+    # The service's web interface and its client libraries spell the name differently.
+    envelope = ("rowCount", "row_count")
+
+    def params(self, place: Place) -> dict[str, object]:
+        return {"offset": place.page_no - 1, "limit": self.step}
+
+    def after(self, page: Page) -> Place | None:
+        n_rows = max(page.number(path) or 0 for path in self.envelope)
+        return Place(1 + self.step, until=n_rows) if page.place.page_no == 1 and n_rows > self.step else None
+
+    def page_seq(self) -> Column:
+        return F.expr(f"greatest(bigint(page_no) - 1, 0) div {self.step} + 1")
+
+    def last_page(self) -> Column:
+        n_pages = F.ceil(F.greatest(*map(_number, self.envelope), F.lit(1)) / self.step)
+        return F.when(self.page_seq() == 1, n_pages)
+
+
 class OpenEnded(Numbered):
     """Pages that are asked for one after another until one of them turns out to be the last."""
 
@@ -265,7 +292,8 @@ class Scroll(OpenEnded):
 class PolledReport(OpenEnded):
     """The first request starts a report, and later ones ask whether it is ready.
 
-    The last answer holds the address of the report's file, at the path `file_url`.
+    The last answer holds the address of the report's file, at the path `file_url`. One run polls at most
+    `max_polls` times. A report that is still pending then stays open, and the next run polls on.
     """
 
     poll_url: str
@@ -281,17 +309,18 @@ class PolledReport(OpenEnded):
         return place.token and self.poll_url.replace("{run}", place.token)
 
     def pause_seconds(self, place: Place) -> float:
-        return self.poll_seconds * (place.page_no - 1)
+        return self.poll_seconds * ((place.page_no - 1) % self.max_polls)
+
+    def waits_for_next_run(self, place: Place) -> bool:
+        return (place.page_no - 1) % self.max_polls == 0
 
     def after(self, page: Page) -> Place | None:
         run = page.place.token or page.value(self.run_id)
         waiting = page.value("status") in (None, self.pending)
-        if run and waiting and page.place.page_no < self.max_polls:
-            return Place(page.place.page_no + 1, str(run))
-        return None
+        return Place(page.place.page_no + 1, str(run)) if run and waiting else None
 
     def is_last(self) -> Column:
-        return (_text("status") != self.pending) & (F.col("page_no") <= self.max_polls)
+        return _text("status") != self.pending
 
 
 class Chained(Paging):

@@ -1,8 +1,8 @@
 """Deciding from stored responses which pulls are whole, and which pages they consist of.
 
 A request may have been answered several times, and its page is the latest usable answer. Bodies are
-parsed once and stored. The decisions then use only a few narrow columns, and the records meet them
-again in a join on `page_id`, which has no hot key.
+parsed once and stored. The decisions then use only a few narrow columns and are stored too. The records
+meet them again in a join on `page_id`, which has no hot key and up to a million pages needs no shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,12 +16,13 @@ from pyspark.sql.types import DataType
 from clubflow.functions.json_text import TEXT, TEXTS, is_document, parse_document
 from clubflow.functions.names import quoted
 from clubflow.operators.chains import BROKEN, COMPLETE, follow_chains
-from clubflow.operators.joins import inner_join_from, join_nulls_equal
+from clubflow.operators.columns import union_by_name
+from clubflow.operators.joins import broadcast_if_few, inner_join_from, join_nulls_equal
 from clubflow.operators.merge import latest_per_key
 from clubflow.operators.nested import explode_records
 from clubflow.sources.api.feed import Feed
-from clubflow.sources.api.paging import Chained
-from clubflow.storage import materialize
+from clubflow.sources.api.paging import Chained, SinglePage
+from clubflow.storage import materialize, materialize_measured, no_rows
 
 INCOMPLETE = "incomplete"
 REQUEST_KEY = ["source", "request_key", "request_date", "page_no", "page_token"]
@@ -71,7 +72,8 @@ def parse_pages(pages: DataFrame, feed: Feed, envelope: Mapping[str, DataType] |
         return F.col(".".join(["_document.root", *map(quoted, filter(None, path.split(".")))]))
 
     if feed.records is None:
-        usable = F.col("_document").isNotNull() & at("message").isNull()
+        is_file = (F.col("status") == 200) & F.col("body").isNotNull()
+        usable = F.col("_document").isNotNull() & at("message").isNull() if feed.is_json else is_file
         records = F.when(usable, F.array("body"))
     else:
         records = at(feed.records)
@@ -120,37 +122,84 @@ def whole_pulls(
 
     `start_tokens` names, by pull, a `start_token` at which its chain begins instead of the usual.
     """
-    parsed = materialize(parse_pages(pages, feed, envelope))
+    parsed, key = materialize(parse_pages(pages, feed, envelope)), feed.pull_key
     if isinstance(feed.paging, Chained):
-        return _assess_chains(parsed, feed, start_tokens)
-    return _assess_numbered(parsed, feed)
+        start, located = F.lit(feed.paging.first.token), parsed
+        if start_tokens is not None:
+            located = join_nulls_equal(parsed, start_tokens.select(*key, "start_token"), key, "left")
+            start = F.coalesce("start_token", start)
+        accepted, report = _assess_chains(_chain_facts(located, feed, key, start), key)
+        return Pulls(parsed, inner_join_from(parsed, accepted, "page_id"), report)
+
+    assess = _assess_single if isinstance(feed.paging, SinglePage) else _assess_numbered
+    accepted, report = assess(_numbered_facts(parsed, feed, key), key)
+    verdicts, measured = materialize_measured(union_by_name([report, accepted]), n_pages=F.count("page_id"))
+    accepted = broadcast_if_few(verdicts.select("page_id").dropna(), measured["n_pages"])
+    whole = parsed.join(accepted, "page_id", "left_semi").withColumn(
+        "page_seq", feed.paging.page_seq().cast("int")
+    )
+    return Pulls(parsed, whole, verdicts.where("page_id IS NULL").drop("page_id"))
 
 
 def numbered_report(parsed: DataFrame, feed: Feed) -> DataFrame:
     """Per pull of parsed pages: `state`, `last_page`, `first_missing` and what was tried."""
-    return _assess_numbered(parsed, feed).report
+    return _assess_numbered(_numbered_facts(parsed, feed, feed.pull_key), feed.pull_key)[1]
+
+
+def pull_states(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The `state` of every pull of the feeds, by `source`, `request_key` and `day`.
+
+    The day is null unless the feed is daily. However many feeds there are, their pages are reduced to the
+    same few facts and then assessed together.
+    """
+    key, numbered, chained = ["source", "request_key", "day"], [], []
+    for feed in feeds:
+        parsed = parse_pages(pages, feed).withColumn("day", F.when(F.lit(feed.daily), F.col("request_date")))
+        if isinstance(feed.paging, Chained):
+            chained.append(_chain_facts(parsed, feed, key, F.lit(feed.paging.first.token)))
+        else:
+            numbered.append(_numbered_facts(parsed, feed, key))
+    states = no_rows(pages.sparkSession, "source string, request_key string, day date, state string")
+    for assess, facts in ((_assess_numbered, numbered), (_assess_chains, chained)):
+        if facts:
+            states = states.union(assess(materialize(union_by_name(facts)), key)[1].select(*key, "state"))
+    return states
+
+
+def _numbered_facts(parsed: DataFrame, feed: Feed, key: Sequence[str]) -> DataFrame:
+    place = feed.paging.page_seq()
+    return parsed.select(
+        *key,
+        "fetched_at",
+        place.alias("own"),
+        F.when(F.col("usable") & place.isNotNull(), F.col("page_id")).alias("usable_id"),
+        F.col("status").isin(*feed.paging.end_statuses).alias("says_end"),
+        feed.paging.last_page().cast("bigint").alias("claim"),
+    )
+
+
+def _assess_single(facts: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """What `_assess_numbered` finds, with the one aggregate that pulls of a single page need."""
+    pulls = facts.groupBy(*key).agg(
+        F.expr(f"nvl2(max(usable_id), '{COMPLETE}', '{INCOMPLETE}') AS state"),
+        F.expr("nvl2(max(usable_id), 1L, NULL) AS last_page"),
+        F.expr("nvl2(max(usable_id), 2L, 1L) AS first_missing"),
+        F.expr("count(*) AS n_responses"),
+        F.expr("max(fetched_at) AS last_attempt"),
+        F.expr("max(usable_id) AS page_id"),
+    )
+    return pulls.select("page_id").dropna(), pulls.drop("page_id")
 
 
-def _assess_numbered(parsed: DataFrame, feed: Feed) -> Pulls:
-    """Find each pull's first missing page with two aggregates, however long the pull.
+def _assess_numbered(facts: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `page_id` of each page of a whole pull, and the report, from two aggregates however long a pull.
 
     Every usable page vouches for its own place and asks for the next, and every response asks for
     place 1. The lowest place that nobody vouches for is the first gap.
     """
-    key, paging = feed.pull_key, feed.paging
-    place = paging.page_seq()
     places = (
-        parsed.select(
-            *key,
-            "fetched_at",
-            place.alias("own"),
-            F.when(F.col("usable") & place.isNotNull(), F.col("page_id")).alias("usable_id"),
-            F.col("status").isin(*paging.end_statuses).alias("says_end"),
-            paging.last_page().cast("bigint").alias("claim"),
-        )
-        .selectExpr(
-            "*",
-            "posexplode(array(nvl(own, 1), nvl2(usable_id, own + 1, 1), 1)) AS (role, page_seq)",
+        facts.selectExpr(
+            "*", "posexplode(array(nvl(own, 1), nvl2(usable_id, own + 1, 1), 1)) AS (role, page_seq)"
         )
         .groupBy(*key, "page_seq")
         .agg(
@@ -171,34 +220,35 @@ def _assess_numbered(parsed: DataFrame, feed: Feed) -> Pulls:
         F.expr("max(last_attempt) AS last_attempt"),
     )
     whole = report.where(f"state = '{COMPLETE}'").select(*key, "last_page")
-    accepted = join_nulls_equal(places, whole, key).where("page_seq <= last_page").select("page_id")
-    pages = parsed.join(accepted, "page_id", "left_semi").withColumn("page_seq", place.cast("int"))
-    return Pulls(parsed, pages, report)
+    return join_nulls_equal(places, whole, key).where("page_seq <= last_page").select("page_id"), report
 
 
-def _assess_chains(parsed: DataFrame, feed: Feed, start_tokens: DataFrame | None) -> Pulls:
-    key, paging = feed.pull_key, feed.paging
-    answers = parsed.where("usable").select(
+def _chain_facts(parsed: DataFrame, feed: Feed, key: Sequence[str], start: Column) -> DataFrame:
+    no_data = f"page_token IS NULL AND envelope.`{feed.no_data}` IS NOT NULL" if feed.no_data else "false"
+    return parsed.select(
         *key,
-        F.col("page_token").alias("token"),
+        "fetched_at",
+        "usable",
+        F.expr(no_data).alias("no_data"),
         "page_id",
-        paging.next_token().alias("next_token"),
-        paging.is_last().alias("is_last"),
+        F.col("page_token").alias("token"),
+        feed.paging.next_token().alias("next_token"),
+        F.col("page_token").eqNullSafe(start).alias("is_first"),
+        feed.paging.is_last().alias("is_last"),
     )
-    links = latest_per_key(answers, [*key, "token"], ["page_id"])
-    start = F.lit(paging.first.token)
-    if start_tokens is not None:
-        links = join_nulls_equal(links, start_tokens.select(*key, "start_token"), key, "left")
-        start = F.coalesce("start_token", start)
-    links = links.withColumn("is_first", F.col("token").eqNullSafe(start))
-    path = materialize(follow_chains(links, key, "page_id").select(*key, "page_id", "step", "ending"))
 
+
+def _assess_chains(facts: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `page_id` and `page_seq` of each page of a whole chain, and the report."""
+    answers = facts.where("usable").drop("fetched_at", "usable", "no_data")
+    links = latest_per_key(answers, [*key, "token"], ["page_id"])
+    path, measured = materialize_measured(
+        follow_chains(links, key, "page_id").select(*key, "page_id", "step", "ending"), n_pages=F.count("*")
+    )
     # A chain that has no first link is broken, unless the service said that it has no data.
-    no_data = f"page_token IS NULL AND envelope.`{feed.no_data}` IS NOT NULL"
-    responses = parsed.selectExpr(*key, "fetched_at", f"{no_data if feed.no_data else False} AS no_data")
     unstarted = f"if(bool_or(no_data), '{COMPLETE}', '{BROKEN}')"
     report = (
-        responses.unionByName(path, allowMissingColumns=True)
+        union_by_name([facts.select(*key, "fetched_at", "no_data"), path])
         .groupBy(*key)
         .agg(
             F.expr(f"nvl(max(ending), {unstarted}) AS state"),
@@ -208,7 +258,7 @@ def _assess_chains(parsed: DataFrame, feed: Feed, start_tokens: DataFrame | None
         )
     )
     accepted = path.where(f"ending = '{COMPLETE}'").selectExpr("page_id", "int(step) AS page_seq")
-    return Pulls(parsed, inner_join_from(parsed, accepted, "page_id"), report)
+    return broadcast_if_few(accepted, measured["n_pages"]), report
 
 
 def page_verdicts(pages: DataFrame, expects_json: Column) -> DataFrame:
@@ -230,8 +280,11 @@ def page_verdicts(pages: DataFrame, expects_json: Column) -> DataFrame:
     return tested.where("verdict IS NOT NULL").select("page_id", "verdict").union(superseded)
 
 
-def report_runs(pages: DataFrame, feed: Feed) -> DataFrame:
-    """Per run of a polled report: its first final `status` and, if it succeeded, its `file_url`."""
+def report_runs(pages: DataFrame, feed: Feed, max_polls: int | None = None) -> DataFrame:
+    """Per run of a polled report: its first final `status` and, if it succeeded, its `file_url`.
+
+    With `max_polls`, later polls are disregarded.
+    """
     paging = feed.paging
     polls = parse_pages(pages, feed, {paging.file_url: TEXT})
     status = F.col("envelope.status")
@@ -240,7 +293,7 @@ def report_runs(pages: DataFrame, feed: Feed) -> DataFrame:
         status,
         F.when(status == paging.succeeded, F.col(f"envelope.`{paging.file_url}`")).alias("file_url"),
     )
-    is_final = paging.is_last() & (F.col("page_no") >= 1)
+    is_final = paging.is_last() & F.col("page_no").between(1, max_polls or 2**31 - 1)
     earliest = F.when(is_final, F.struct((-F.col("page_no")).alias("early"), "page_id"))
     return (
         polls.groupBy(F.col("request_key").alias("run_id"))

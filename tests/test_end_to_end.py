@@ -1,19 +1,25 @@
 """From a service to a receiver, as the README shows it. Both are functions made up for the test."""
 
 import json
+from datetime import date
 
 from pyspark.sql import functions as F
 
 from clubflow.operators.validation import Model
 from clubflow.plans.fetching import outstanding_pulls
+from clubflow.plans.fetching_sql import CALLED_FOR_PULLS
 from clubflow.plans.service_extracts import extract_feed, shop_order_products_fetch
 from clubflow.sinks.layout import KeyRanges
 from clubflow.sinks.outbox import Destination, Outbox
 from clubflow.sinks.payloads import item_payloads
 from clubflow.sinks.receivers import MarketingReceiver
+from clubflow.sources.api.catalogue import FEEDS
 from clubflow.sources.api.landing import Fetcher
-from clubflow.transport import Quota, Response
-from tests.helpers import CallLog, bag, frame, values
+from clubflow.sources.api.pulls import whole_pulls
+from clubflow.sources.tables import read_table
+from clubflow.storage import materialize
+from clubflow.transport import Quota, Response, Retry
+from tests.helpers import CallLog, assert_matches_sql, bag, frame, values
 
 
 def shop(request):
@@ -28,7 +34,7 @@ def shop(request):
 
 def test_orders_go_from_the_shop_through_the_warehouse_to_marketing(spark, warehouse, tmp_path):
     pulls = frame(spark, "source string, request_key string", [("shop_orders", "main store")])
-    pages = Fetcher({"shop": shop}).land(pulls, str(tmp_path / "pages"))
+    pages = Fetcher({"shop": shop}).land(pulls, str(tmp_path / "pages")).pages
     fields = {"id": "bigint", "total": "decimal(18,2)", "billing.zip": "string"}
     orders = extract_feed(pages, "shop_orders", fields, warehouse)
     assert values(orders, "billing_zip") == ["01", "02", "03"]
@@ -57,8 +63,39 @@ def test_fetching_the_outstanding_pulls_completes_the_page_table(spark, tmp_path
     data_dir, folder, fetcher = str(tmp_path), str(tmp_path / "vendor_pages.parquet"), Fetcher({"shop": shop})
     fetcher.land(frame(spark, "source string, request_key string", [("shop_orders", "main store")]), folder)
     due = outstanding_pulls(spark, data_dir)
-    assert bag(due) == bag(("shop_order_products", key, None, "unfinished_order") for key in "123")
+    assert bag(due) == bag(("shop_order_products", key, None, "unfinished_order", None) for key in "123")
     fetcher.land(due, folder)
     assert outstanding_pulls(spark, data_dir).isEmpty()
     lines = shop_order_products_fetch(spark, data_dir)
     assert bag(lines.select("order_id", "name")) == bag((n, f"v2/orders/{n}/products") for n in (1, 2, 3))
+
+
+def test_failed_and_missing_days_are_asked_for_again_with_their_parameters(spark, tmp_path):
+    def reports(request):
+        assert json.loads(request.body)["dimensions"] == ["city"]
+        return Response(200, b'{"rows": []}')
+
+    data_dir, folder = str(tmp_path), str(tmp_path / "vendor_pages.parquet")
+    schema = "source string, request_key string, request_date date, params map<string,string>"
+    pulls = frame(
+        spark, schema, [("web_report", "7", date(2024, 3, day), {"dimensions": '["city"]'}) for day in (1, 3)]
+    )
+    Fetcher(
+        {"web": lambda request: Response(200, b'{"message": "busy"}')}, retry=Retry(1)
+    ).land(pulls, folder)
+    due = materialize(outstanding_pulls(spark, data_dir))
+    assert bag(due.selectExpr("day(request_date)", "reason")) == bag(
+        [(1, "failed_pull"), (2, "missing_day"), (3, "failed_pull")]
+    )
+    assert Fetcher({"web": reports}, retry=Retry(1)).land(due, folder).is_complete
+    assert outstanding_pulls(spark, data_dir).isEmpty()
+
+
+def test_outstanding_pulls_hold_every_pull_that_an_extract_leaves_out(spark, data_dir):
+    due, pages = materialize(outstanding_pulls(spark, data_dir)), read_table(spark, data_dir, "vendor_pages")
+    called_for = due.where("reason RLIKE 'missing|unfinished'").drop("params")
+    assert_matches_sql(called_for, data_dir, CALLED_FOR_PULLS)
+    for feed in map(FEEDS.get, ["wifi_visitors", "social_posts", "payout_runs", "raffle_sales", "ad_leads"]):
+        listed = due.where(F.col("source") == feed.source).select(feed.pull_key)
+        failed = bag(whole_pulls(pages, feed).failures.select(feed.pull_key))
+        assert failed and (failed <= bag(listed) if feed.daily else failed == bag(listed))

@@ -17,6 +17,7 @@ import pytest
 from clubflow import transport
 from clubflow.operators.nested import explode_records, read_records
 from clubflow.plans.fetching import daily_pulls
+from clubflow.plans.service_extracts import extract_feed, load_reports
 from clubflow.plans.ticket_cursors import poll_ticket_feeds
 from clubflow.sources.api.catalogue import FEEDS
 from clubflow.sources.api.landing import Fetcher, download
@@ -106,7 +107,7 @@ def landed(spark, tmp_path_factory):
 
     return fetcher(flaky, pages_per_wave=2).land(
         pulls_of(spark, *PAGED, *PAGED), str(tmp_path_factory.mktemp("l") / "pages")
-    )
+    ).pages
 
 
 @pytest.mark.parametrize("source", PAGED)
@@ -134,10 +135,12 @@ def test_a_restart_asks_only_for_what_is_missing(spark, tmp_path):
         calls.add([request.context["source"], json.loads(serve(request).text)["data"][0]["id"]])
         return serve(request)
 
-    assert fetcher(down_at_page_3).land(pulls, folder).where("NOT settled").count() == 2 * AT_ONCE.attempts
+    landing = fetcher(down_at_page_3).land(pulls, folder)
+    assert landing.pages.where("NOT settled").count() == 2 * AT_ONCE.attempts
+    assert values(landing.open_requests, "reason") == ["failed"] * 2
     Fetcher({"shop": logged}).land(pulls_of(spark, "shop_products"), folder)
     assert calls.entries() == [["shop_products", 30]]
-    fetcher(logged).land(pulls, folder)
+    assert fetcher(logged).land(pulls, folder).is_complete
     assert sorted(calls.entries()) == [
         ["ad_leads", 30],
         ["ad_leads", 40],
@@ -153,7 +156,7 @@ def test_a_cursor_that_repeats_ends_the_pull_and_is_reported(spark, tmp_path, pa
 
     pages = fetcher(circle, pages_per_wave=pages_per_wave).land(
         pulls_of(spark, "social_posts"), str(tmp_path / "pages")
-    )
+    ).pages
     assert values(pages, "page_token") == [None, "x", "y"]
     assert values(whole_pulls(pages, FEEDS["social_posts"]).failures, "state") == ["loop"]
 
@@ -185,16 +188,19 @@ def test_polling_a_ticket_feed_goes_on_from_the_saved_cursor(spark, warehouse):
 
 def test_requests_that_a_wave_has_no_time_for_go_into_the_next(spark, tmp_path):
     hurried = fetcher(serve, wave_seconds=0, quotas={"shop": Quota(1000, 1)})
-    pages = hurried.land(pulls_of(spark, "shop_products"), str(tmp_path / "pages"))
+    pages = hurried.land(pulls_of(spark, "shop_products"), str(tmp_path / "pages")).pages
     assert values(pages, "page_no") == [1, 2, 3, 4, 5] and len(pages.inputFiles()) == 5
     cut_short = hurried.land(pulls_of(spark, "shop_products"), str(tmp_path / "some"), time_budget_seconds=0)
-    assert values(cut_short, "page_no") == [1]
+    assert values(cut_short.pages, "page_no") == [1] and not cut_short.is_complete
+    assert bag(cut_short.open_requests.select("page_no", "reason")) == bag(
+        (n, "out_of_time") for n in (2, 3, 4, 5)
+    )
 
 
 def test_a_daily_feed_is_asked_once_for_each_day(spark, tmp_path):
     pulls = daily_pulls(pulls_of(spark, "wifi_visitors"), date(2024, 3, 9), date(2024, 3, 11))
     echo = fetcher(lambda request: ok({"data": {"visitors": [request.params["from"]]}}))
-    pages = whole_pulls(echo.land(pulls, str(tmp_path / "pages")), FEEDS["wifi_visitors"]).pages
+    pages = whole_pulls(echo.land(pulls, str(tmp_path / "pages")).pages, FEEDS["wifi_visitors"]).pages
     assert values(pages, "records") == [["20240309"], ["20240310"], ["20240311"]]
 
 
@@ -216,14 +222,73 @@ def test_a_report_is_started_polled_and_fetched(spark, tmp_path):
     schema = "source string, request_key string, request_date date, params map<string,string>"
     polls = land(
         frame(spark, schema, [(runs.source, "a", date(1970, 1, 2), {"report_type": "fees"})]), folder
-    )
+    ).pages
     pages = land(
         report_runs(polls, runs).selectExpr("'payout_files' AS source", "file_url AS request_key"), folder
-    )
+    ).pages
     assert values(pages.where("source = 'payout_files'"), "body") == ["run\nfees-172799\n"]
     assert pages.count() == 4
 
 
+def test_three_days_load_as_three_for_feeds_that_go_by_key_alone(spark, warehouse, tmp_path):
+    def echo(request):
+        assert request.context["request_key"] == "a"
+        records = [{"day": str(request.context["request_date"])}]
+        return ok(
+            {
+                "items": records,
+                "data": records,
+                "results": records,
+                "end": True,
+                "statistics": {"numberOfPages": 1},
+            }
+        )
+
+    sources = "raffle_sales", "gate_attendance", "concession_orders"
+    pulls = daily_pulls(pulls_of(spark, *sources), date(2024, 3, 9), date(2024, 3, 11))
+    pages = fetcher(echo).land(pulls, str(tmp_path / "pages")).pages
+    for source in sources:
+        loaded = extract_feed(pages, source, {"day": "date"}, warehouse)
+        assert values(loaded, "day") == [date(2024, 3, day) for day in (9, 10, 11)]
+    with pytest.raises(ValueError, match="several dates"):
+        fetcher(echo).land(
+            pulls.selectExpr("source", "'a' AS request_key", "request_date"), str(tmp_path / "mixed")
+        )
+
+
+def test_a_web_report_longer_than_a_page_is_fetched_whole(spark, tmp_path):
+    def report(request):
+        sent = json.loads(request.body)
+        assert sent["keepEmptyRows"] and sent["dimensions"]
+        return ok({"rowCount": 500_001, "rows": [sent["offset"]]})
+
+    feed, pages = FEEDS["web_report"], fetcher(report).land(
+        pulls_of(spark, "web_report"), str(tmp_path / "pages")
+    ).pages
+    assert values(whole_pulls(pages, feed).pages, "records") == [["0"], ["250000"], ["500000"]]
+    assert values(whole_pulls(pages.where("page_no < 500000"), feed).failures, "first_missing") == [3]
+
+
+def test_a_restart_fetches_the_parking_report_that_was_pending(spark, warehouse, tmp_path):
+    def parking(request):
+        if request.url == "https://files.example/lots":
+            return Response(200, b"lot,cars\nWest,12\n")
+        done = {"status": "COMPLETED", "url": "https://files.example/lots"}
+        return ok(done if request.context["page_no"] == 4 else {"fileIdentifier": "f", "status": "PENDING"})
+
+    runs = replace(
+        FEEDS["parking_runs"], paging=replace(FEEDS["parking_runs"].paging, max_polls=2, poll_seconds=0)
+    )
+    land, folder = fetcher(parking, feeds={**FEEDS, runs.source: runs}).land, str(tmp_path / "pages")
+    first = land(pulls_of(spark, runs.source), folder)
+    assert bag(first.open_requests.select("page_no", "reason")) == bag([(3, "pending")])
+    files = report_runs(land(pulls_of(spark, runs.source), folder).pages, runs)
+    pages = land(files.selectExpr("'parking_files' AS source", "file_url AS request_key"), folder).pages
+    assert pages.count() == 5
+    loaded = load_reports(pages, "parking", {"lot": "string", "cars": "int"}, warehouse, "parking_report")
+    assert bag(loaded) == bag([("a", None, "West", 12)])
+
+
 def test_an_unknown_source_fails(spark, tmp_path):
     with pytest.raises(Exception, match="unknown source typo"):
         fetcher(serve).land(pulls_of(spark, "typo"), str(tmp_path / "pages"))
@@ -274,6 +339,9 @@ def test_credentials_go_only_to_the_services_own_host(monkeypatch):
     assert refused.is_transient and refused.text == "slow down"
     assert calls[0].full_url == "https://service.example/v1/items?id=1&id=2"
     assert [call.unredirected_hdrs for call in calls] == [{"Authorization": "Bearer made-up"}, {}]
+    sink = io.BytesIO()
+    assert send(Request("PUT", "/file", body=iter([b"a", b"b"]), sink=sink)).content == b""
+    assert (list(calls[-1].data), sink.getvalue()) == ([b"a", b"b"], b"[]")
 
 
 def test_retries_double_their_delay_and_errors_become_responses(monkeypatch):

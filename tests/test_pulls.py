@@ -6,11 +6,12 @@ import pandas as pd
 import pytest
 
 from clubflow.plans import page_reports, service_extracts
+from clubflow.session import session_settings
 from clubflow.sources.api.catalogue import FEEDS
 from clubflow.sources.api.pulls import report_runs, whole_pulls
 from clubflow.sources.api.records import inferred_records
 from clubflow.sources.tables import SCHEMAS
-from tests.helpers import bag, frame, values, vendor_pages, write_tables
+from tests.helpers import bag, frame, plan_of, values, vendor_pages, write_tables
 
 FAILED, ENDED = {"status": 503}, {"status": 204}
 ONE = [{"id": 1}]
@@ -182,8 +183,10 @@ def test_a_report_run_is_decided_by_its_first_final_answer(spark):
         ("a", 2, done),
         ("slow", 11, done),
     ]
-    runs = report_runs(page_table(spark, "payout_runs", *polls), FEEDS["payout_runs"])
+    pages, feed = page_table(spark, "payout_runs", *polls), FEEDS["payout_runs"]
+    runs = report_runs(pages, feed, max_polls=10)
     assert bag(runs) == bag([("a", None, "succeeded", "file"), ("slow", None, None, None)])
+    assert values(report_runs(pages, feed), "file_url") == ["file", "file"]
 
 
 def test_scans_get_the_first_pages_time_and_an_incomplete_pull_is_reported(spark, warehouse, tmp_path):
@@ -287,14 +290,56 @@ def test_undeclared_records_agree_with_pandas(spark):
     pages = page_table(spark, feed.source, *((report["day"], 1, report) for report in reports))
     found = inferred_records(whole_pulls(pages, feed).pages, feed).orderBy("page_id")
     expected = pd.json_normalize(reports, ["mediums", "channels"], ["day", ["mediums", "medium"]], sep="_")
-    own = found.drop("request_key", "request_date", "page_id")
+    own = found.drop("request_key", "request_date", "page_id", "record_no", "channels_no")
     assert own.toArrow().to_pylist() == expected.rename(columns={"tag": "tag_column"}).to_dict("records")
 
 
 def test_inferring_a_feed_gives_the_values_that_declaring_it_does(spark, any_data_dir):
-    declared = service_extracts.stock_items_extract(spark, any_data_dir).drop("record_no")
+    declared = service_extracts.stock_items_extract(spark, any_data_dir)
     inferred = service_extracts.undeclared_feed_extract(spark, any_data_dir)
     assert set(inferred.columns) - set(declared.columns) == {"allergens"}
     assert bag(
         inferred.select(*(inferred[name].cast(kind) for name, kind in declared.dtypes))
     ) == bag(declared)
+
+
+def test_odd_field_names_each_get_a_column_and_only_the_first_date_counts(spark, tmp_path):
+    game = {
+        "name": "a",
+        "Name": "b",
+        "page_id": 7,
+        "x": {"y": 1},
+        "x_y": 2,
+        "x.y": 3,
+        "VOID": None,
+        "a`b": [{"K": 1}],
+    }
+    pages = vendor_pages(
+        "league_schedule", ("k", 1, {"dates": [{"games": [game, {}]}, {"games": [{"late": 1}]}]})
+    )
+    found = service_extracts.undeclared_feed_extract(
+        spark, write_tables(tmp_path, vendor_pages=pages), source="league_schedule"
+    )
+    first, _ = found.drop("request_key", "request_date").orderBy("games_no").toArrow().to_pylist()
+    assert first == {
+        **{"page_id": 1, "record_no": 1, "games_no": 1, "name": "a", "name_2": "b", "page_id_2": 7},
+        **{"x_y": 2, "x_y_2": 1, "x_y_3": 3, "void": None, "a_b": '[{"K":1}]'},
+    }
+
+
+def test_text_after_the_root_is_bad_json_and_stops_no_report(spark, tmp_path):
+    pages = vendor_pages(
+        "stock_items", ("a", 1, '[{"id":1}],"x":1'), ("b", 1, '[{"id":1,"id":"x"},{"":null}]')
+    )
+    data_dir = write_tables(tmp_path, vendor_pages=pages)
+    assert values(page_reports.page_triage(spark, data_dir), "verdict") == ["bad_json", "usable"]
+    assert values(page_reports.record_flatten_depth(spark, data_dir), "page_id") == [2, 2]
+    drift = page_reports.schema_drift_report(spark, data_dir).select("path", "kind", "n_values", "n_pages")
+    assert bag(drift) == bag([("[].id", "string", 1, 1), ("[].", "null", 1, 1)])
+
+
+@pytest.mark.parametrize("source", ["shop_products", "social_posts"])
+def test_choosing_the_pages_shuffles_no_records(spark, capsys, source):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pulls = whole_pulls(page_table(spark, source, *CASES[source][0]), FEEDS[source])
+        assert " Exchange " not in plan_of(pulls.pages, capsys)
