@@ -4,19 +4,33 @@ A chain is one box office's endpoint. Its pages are kept in `ticket_landed_pages
 cursor moved on in `ticket_cursors`, so a run that fails in between loses nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubflow.operators.chains import BROKEN, COMPLETE, LOOP, follow_chains
 from clubflow.operators.joins import join_nulls_equal
 from clubflow.operators.merge import latest_per_key
+from clubflow.plans.ticket_feeds import (
+    BY_SALE_ID,
+    CHANGE_ORDER,
+    SALE_CHANGES,
+    TICKETS,
+    quarantine,
+    sale_records,
+)
+from clubflow.session import run_together
 from clubflow.sinks.warehouse import Warehouse
 from clubflow.sources.api.landing import Fetcher
 from clubflow.sources.tables import read_table
-from clubflow.sources.ticket_pages import CHAIN, as_ticket_pages, parse_ticket_pages
+from clubflow.sources.ticket_pages import CHAIN, as_ticket_pages, of_endpoints, parse_ticket_pages
 from clubflow.storage import materialize, no_rows, unique_name
 from clubflow.streaming.runner import TIME_BUDGET_SECONDS
 
+# Given the saved cursors, the responses from there on, as a table like `ticket_pages`.
+Service = Callable[[DataFrame], DataFrame]
+
 _CURSOR_SCHEMA = """
     box_office string, endpoint string, n_pages bigint, n_records bigint, resume_cursor string, state string
 """
@@ -35,36 +49,100 @@ def poll_ticket_feeds(
     warehouse: Warehouse,
     time_budget_seconds: float = TIME_BUDGET_SECONDS,
 ) -> DataFrame:
-    """Fetch what is new on each chain from the service, advance the cursors, and return the responses.
+    """Fetch what is new on each chain from the service, advance the cursors, and return the responses."""
+    responses = live_service(fetcher, chains, warehouse, time_budget_seconds)(
+        _saved_cursors(warehouse, "ticket")
+    )
+    advance_cursors(responses, warehouse)
+    return responses
+
+
+def live_service(
+    fetcher: Fetcher,
+    chains: DataFrame,
+    warehouse: Warehouse,
+    time_budget_seconds: float = TIME_BUDGET_SECONDS,
+) -> Service:
+    """Asks the ticketing service itself for the pages of the `chains`.
 
     A chain that the time budget cuts short goes on in the next run. One that loops is left alone, as it
     needs a person's attention.
     """
-    pulls = (
-        chains.select(*CHAIN)
-        .join(_saved_cursors(warehouse), CHAIN, "left")
-        .where(~F.col("state").eqNullSafe(LOOP))
-        .selectExpr(
-            "'ticket_' || endpoint AS source", "box_office AS request_key", "resume_cursor AS page_token"
+
+    def ask(saved: DataFrame) -> DataFrame:
+        pulls = (
+            chains.select(*CHAIN)
+            .join(saved, CHAIN, "left")
+            .where(~F.col("state").eqNullSafe(LOOP))
+            .selectExpr(
+                "'ticket_' || endpoint AS source", "box_office AS request_key", "resume_cursor AS page_token"
+            )
         )
-    )
-    folder = warehouse.folder(unique_name("ticket_responses"))
-    responses = as_ticket_pages(fetcher.land(pulls, folder, time_budget_seconds))
-    advance_cursors(responses, warehouse)
-    return responses
+        folder = warehouse.folder(unique_name("ticket_responses"))
+        return as_ticket_pages(fetcher.land(pulls, folder, time_budget_seconds).pages)
 
+    return ask
 
-def advance_cursors(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
+
+def sync_tickets(service: Service, warehouse: Warehouse, ledger: DataFrame) -> DataFrame:
+    """One run from the saved cursors of the sales feed to the published table `synced_tickets`.
+
+    The table starts as the ledger. Each ticket's latest record of this run replaces its rows, or removes
+    them if it is a deletion, and `run_no` tells which run stored a row. The cursors are saved last, so a
+    run that stops earlier is repeated under the same number, with the same outcome.
+    """
+    table, feed = "synced_tickets", "synced_sales"
+    run_no = warehouse.audit.n_successes("upsert", table) + 1
+    with warehouse.audit.operation("upsert", table=table) as outcome:
+
+        def publish(responses: DataFrame, read: DataFrame) -> None:
+            records = sale_records(read)
+            changes = SALE_CHANGES.project(records.where("sale_id IS NOT NULL"))
+            latest, _ = run_together(
+                warehouse.spark,
+                lambda: SALE_CHANGES.checked_copy(latest_per_key(changes, ["sale_id"], CHANGE_ORDER)),
+                lambda: quarantine(warehouse, feed, responses, records, "sale_id"),
+            )
+            outcome.written = warehouse.upsert(
+                table,
+                latest.withColumn("run_no", F.lit(run_no)),
+                ["sale_id"],
+                F.col("is_deleted"),
+                TICKETS.with_columns(run_no="int"),
+                initial=ledger.withColumn("run_no", F.lit(0)),
+                layout=BY_SALE_ID,
+            )
+            outcome.n_rows = outcome.written.n_rows
+
+        pages = of_endpoints(service(_saved_cursors(warehouse, feed)), "sales")
+        advance_cursors(pages, warehouse, feed, publish)
+    return warehouse.table(table)
+
+
+def advance_cursors(
+    pages: DataFrame,
+    warehouse: Warehouse,
+    name: str = "ticket",
+    publish: Callable[[DataFrame, DataFrame], None] | None = None,
+) -> DataFrame:
     """Land the pages that lead on from the saved cursors, save the new cursors and return them.
 
     The `state` is 'loop' if the chain leads to a cursor that was read before, 'broken' if a page that
     must exist has no usable answer, and else 'caught_up'. Counts cover all runs so far.
+
+    Each consumer of the feeds keeps its place under a `name` of its own. Before the cursors are saved,
+    `publish` is given all parsed responses and the pages that were read.
     """
-    parsed, saved = materialize(parse_ticket_pages(pages)), _saved_cursors(warehouse)
-    path = materialize(_path_from(saved, parsed, warehouse))
-    read = path.where("NOT is_last").select("page_id", "page_seq")
-    landed = parsed.drop("body", "reason").join(read, "page_id")
-    warehouse.append_missing("ticket_landed_pages", landed, ["page_id"])
+    parsed, saved = materialize(parse_ticket_pages(pages)), _saved_cursors(warehouse, name)
+    path = materialize(_path_from(saved, parsed, warehouse, name))
+    read = parsed.drop("body", "reason").join(
+        path.where("NOT is_last").select("page_id", "page_seq"), "page_id"
+    )
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.append_missing(f"{name}_landed_pages", read, ["page_id"]),
+        lambda: publish and publish(parsed, read),
+    )
 
     reached = path.groupBy(*CHAIN).agg(
         F.expr("count_if(NOT is_last) AS new_pages"),
@@ -84,17 +162,17 @@ def advance_cursors(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
         "if(new_pages > 0, new_cursor, resume_cursor) AS resume_cursor",
         f"coalesce(new_state, state, '{BROKEN}') AS state",
     )
-    warehouse.replace("ticket_cursors", cursors)
-    return warehouse.table("ticket_cursors")
+    warehouse.replace(f"{name}_cursors", cursors)
+    return warehouse.table(f"{name}_cursors")
 
 
-def _saved_cursors(warehouse: Warehouse) -> DataFrame:
-    if warehouse.exists("ticket_cursors"):
-        return warehouse.table("ticket_cursors")
+def _saved_cursors(warehouse: Warehouse, name: str) -> DataFrame:
+    if warehouse.exists(f"{name}_cursors"):
+        return warehouse.table(f"{name}_cursors")
     return no_rows(warehouse.spark, _CURSOR_SCHEMA)
 
 
-def _path_from(saved: DataFrame, parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _path_from(saved: DataFrame, parsed: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """The answers reached from the saved cursors. One that `is_last` stops the walk uncounted."""
     answers = parsed.where("reason IS NULL").selectExpr(
         *CHAIN, "request_cursor AS token", "cursor AS next_token", "page_id", "n_records", "has_more"
@@ -102,8 +180,8 @@ def _path_from(saved: DataFrame, parsed: DataFrame, warehouse: Warehouse) -> Dat
     starts = saved.selectExpr(*CHAIN, "resume_cursor", "n_pages AS n_saved")
     links = latest_per_key(answers, [*CHAIN, "token"], ["page_id"]).join(starts, CHAIN, "left")
     was_read = "false"
-    if warehouse.exists("ticket_landed_pages"):
-        landed = warehouse.table("ticket_landed_pages").withColumnRenamed("request_cursor", "token")
+    if warehouse.exists(f"{name}_landed_pages"):
+        landed = warehouse.table(f"{name}_landed_pages").withColumnRenamed("request_cursor", "token")
         places = landed.groupBy(*CHAIN, "token").agg(F.min("page_seq").alias("landed_seq"))
         links = join_nulls_equal(links, places, [*CHAIN, "token"], "left")
         # Pages of a run that stopped before saving its cursors have to be read again.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clubflow.functions.times import to_the_second
 from clubflow.functions.values import MONEY, money_total
 from clubflow.operators.columns import STAMP_COLUMN, rename_reserved, require_storable_names
+from clubflow.operators.joins import lookup_table
 from clubflow.operators.merge import delete_matching_keys, latest_per_key, unseen_rows, upsert
 from clubflow.operators.nested import explode_records, widen_map
 from clubflow.operators.validation import Model, filled
@@ -66,8 +67,8 @@ OTHER_FEEDS = {
 }
 
 _PLACE = {"page_id": "bigint", "record_no": "int"}
-_SALE_CHANGES = Model({**TICKET_COLUMNS, "is_deleted": "boolean", **_PLACE}, filled("sale_id"))
-_CHANGE_ORDER = ["transaction_date", *_PLACE]
+SALE_CHANGES = Model({**TICKET_COLUMNS, "is_deleted": "boolean", **_PLACE}, filled("sale_id"))
+CHANGE_ORDER = ["transaction_date", *_PLACE]
 _ACCOUNTS = Model(
     {
         "id": "bigint",
@@ -86,7 +87,7 @@ def _pages(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame:
     return of_endpoints(read_table(spark, data_dir, "ticket_pages"), *endpoints)
 
 
-def _sale_records(parsed: DataFrame) -> DataFrame:
+def sale_records(parsed: DataFrame) -> DataFrame:
     return ticket_records(parsed, SALE_FIELDS).withColumnRenamed("id", "sale_id")
 
 
@@ -104,13 +105,13 @@ def ticket_sales_sync(spark: SparkSession, data_dir: str, *, warehouse: Warehous
         if warehouse.exists("sales_cursors"):
             pages = unseen_rows(pages, warehouse.table("sales_cursors"), "page_id")
         parsed = materialize(parse_ticket_pages(pages))
-        records = _sale_records(parsed)
+        records = sale_records(parsed)
         latest, _ = run_together(
             spark,
             lambda: _keep_latest(
-                warehouse, "sales_changes", _SALE_CHANGES, records, "sale_id", _CHANGE_ORDER
+                warehouse, "sales_changes", SALE_CHANGES, records, "sale_id", CHANGE_ORDER
             ),
-            lambda: _quarantine(warehouse, "sales", parsed, records, "sale_id"),
+            lambda: quarantine(warehouse, "sales", parsed, records, "sale_id"),
         )
         outcome.written = apply_changes(warehouse, latest, read_table(spark, data_dir, "ticket_ledger"))
         outcome.n_rows = outcome.written.n_rows
@@ -134,7 +135,7 @@ def _keep_latest(
     return winners
 
 
-def _quarantine(warehouse: Warehouse, feed: str, parsed: DataFrame, records: DataFrame, key: str) -> None:
+def quarantine(warehouse: Warehouse, feed: str, parsed: DataFrame, records: DataFrame, key: str) -> None:
     """Set unusable pages and records without a key aside. Doing so twice changes nothing."""
     keyless = records.where(F.col(key).isNull()).selectExpr(*_PLACE, "record", "'no_id' AS reason")
     run_together(
@@ -153,9 +154,9 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame, ledger: DataFrame) -
 
 def ticket_revenue_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets and revenue by status, as they stand once the sales feed is applied to the ledger."""
-    records = _sale_records(parse_ticket_pages(_pages(spark, data_dir, "sales")))
-    changes = _SALE_CHANGES.project(records.where("sale_id IS NOT NULL"))
-    latest = _SALE_CHANGES.checked_copy(latest_per_key(changes, ["sale_id"], _CHANGE_ORDER))
+    records = sale_records(parse_ticket_pages(_pages(spark, data_dir, "sales")))
+    changes = SALE_CHANGES.project(records.where("sale_id IS NOT NULL"))
+    latest = SALE_CHANGES.checked_copy(latest_per_key(changes, ["sale_id"], CHANGE_ORDER))
     ledger = read_table(spark, data_dir, "ticket_ledger")
     return (
         upsert(ledger, latest, ["sale_id"], F.col("is_deleted"))
@@ -170,11 +171,17 @@ def ticket_revenue_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _extract(
     pages: DataFrame, name: str, fields: Mapping[str, str], warehouse: Warehouse, run_time: datetime
 ) -> DataFrame:
-    """Append the records of the pages that the table does not have yet."""
+    """Append the records of the pages that the table lacks, and remove those of pages since superseded."""
     model = Model({"box_office": "string", **_PLACE, **fields}, filled(*_PLACE))
     parsed = materialize(parse_ticket_pages(pages))
     answers = latest_answers(parsed)
     if warehouse.exists(name):
+        superseded = delete_matching_keys(
+            parsed.where("reason IS NULL").select("page_id"), answers, ["page_id"]
+        )
+        stale = materialize(superseded.join(lookup_table(warehouse.table(name), ["page_id"]), "page_id"))
+        if not stale.isEmpty():
+            warehouse.upsert(name, stale, ["page_id"], tombstone=F.lit(True))
         answers = delete_matching_keys(answers, warehouse.table(name), ["page_id"])
     records = ticket_records(answers, fields, ["box_office", "page_id"])
     stored, _ = run_together(
@@ -221,7 +228,7 @@ def ticket_accounts_sync(
     run_together(
         spark,
         lambda: _keep_latest(warehouse, "ticket_accounts", _ACCOUNTS, records, "id", list(_PLACE)),
-        lambda: _quarantine(warehouse, "accounts", parsed, records, "id"),
+        lambda: quarantine(warehouse, "accounts", parsed, records, "id"),
     )
     return warehouse.table("ticket_accounts").drop("record_no")
 

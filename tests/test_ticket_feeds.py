@@ -57,6 +57,14 @@ def test_records_are_cleaned_and_the_last_of_equal_names_wins(spark, warehouse,
     )
 
 
+def test_a_second_run_removes_the_rows_of_a_superseded_page(spark, warehouse, tmp_path):
+    pages = [ticket_page(1, [sale(1, "old", 1)]), ticket_page(2, [sale(2, "other", 1)], asked="a")]
+    for known in (pages, [*pages, ticket_page(3, [sale(1, "new", 1)])]):
+        data_dir = write_tables(tmp_path, ticket_pages=known)
+        sales = ticket_feeds.ticket_sales_extract(spark, data_dir, warehouse=warehouse)
+    assert values(sales, "status") == ["new", "other"]
+
+
 def test_a_later_run_applies_new_pages_without_letting_late_records_win(spark, warehouse, tmp_path):
     data_dir = write_tables(tmp_path, ticket_pages=FIRST_PAGES, ticket_ledger=LEDGER)
     synced = ticket_feeds.ticket_sales_sync(spark, data_dir, warehouse=warehouse)
