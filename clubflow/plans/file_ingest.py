@@ -19,19 +19,12 @@ from clubflow.sinks.staged_loads import copy_loads
 from clubflow.sinks.warehouse import Warehouse, require_parquet
 from clubflow.sources.csv_files import CsvFormat, csv_records
 from clubflow.sources.csv_splits import split_large_files
-from clubflow.sources.files import (
-    describe_files,
-    folder_sizes,
-    list_files,
-    read_bytes,
-    read_texts,
-    reading_weight,
-)
-from clubflow.sources.parquet_files import check_parquet_files, parquet_rows, row_groups
+from clubflow.sources.files import describe_files, folder_sizes, list_files, read_bytes, read_texts
+from clubflow.sources.parquet_files import check_parquet_files, parquet_rows
 from clubflow.sources.tables import TICKET_COLUMNS, read_table
 from clubflow.sources.workbooks import workbook_rows
 from clubflow.sources.xml_files import xml_records
-from clubflow.storage import materialize_measured, new_folder
+from clubflow.storage import materialize, new_folder
 
 PARKING_FORMAT = CsvFormat(
     encoding="cp1252", skip_lines=2, null_words=("NA", "N/A", "#N/A", "null", "None"), thousands=","
@@ -116,10 +109,10 @@ def parquet_folder_union(
     warehouse = warehouse or Warehouse.scratch(spark)
     columns = {**TICKET_COLUMNS, "id": "bigint", "amount": MONEY}
     files = _files(spark, data_dir, folder, "staging/", ".parquet")
-    checked, measured = materialize_measured(check_parquet_files(files, columns), weight=reading_weight())
+    checked = materialize(check_parquet_files(files, columns))
     unreadable = checked.where("problem IS NOT NULL").select("file_path", "problem")
     warehouse.replace("unreadable_chunks", unreadable)
-    return parquet_rows(row_groups(checked.where("problem IS NULL"), measured["weight"]), columns)
+    return parquet_rows(checked, columns)
 
 
 def staged_folder_copy(

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from clubflow.operators.joins import lookup_table
 from clubflow.sinks.warehouse import Warehouse
-from clubflow.sources.files import reading_weight
-from clubflow.sources.parquet_files import check_parquet_files, parquet_rows, row_groups
-from clubflow.storage import materialize_measured
+from clubflow.sources.parquet_files import check_parquet_files, parquet_rows
+from clubflow.storage import materialize
 
 
 def copy_loads(warehouse: Warehouse, table: str, files: DataFrame) -> None:
@@ -18,9 +17,7 @@ def copy_loads(warehouse: Warehouse, table: str, files: DataFrame) -> None:
     However many loads there are, their files are checked in one job and appended in another.
     """
     started, columns = time.monotonic(), dict(warehouse.table(table).dtypes)
-    checked, measured = materialize_measured(
-        check_parquet_files(files, columns, by_position=True), weight=reading_weight()
-    )
+    checked = materialize(check_parquet_files(files, columns, by_position=True))
     loads = lookup_table(
         checked,
         ["load"],
@@ -29,10 +26,9 @@ def copy_loads(warehouse: Warehouse, table: str, files: DataFrame) -> None:
         s3_total_file_size_mb=F.expr("bround(sum(n_bytes) / 1048576, 2)"),
     )
     good = checked.join(loads.where("error IS NULL"), "load", "left_semi")
-    spread = row_groups(good, measured["weight"]).drop("file_path")
     failure = None
     try:
-        warehouse.append(table, parquet_rows(spread, columns, by_position=True))
+        warehouse.append(table, parquet_rows(good, columns).drop("file_path"))
     except BaseException as error:
         failure = f"{type(error).__name__}: {error}"
         raise

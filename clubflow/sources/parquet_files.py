@@ -1,51 +1,106 @@
 """Parquet files from other systems, which may be damaged or differ in their columns.
 
-A folder that can be trusted is read with `spark.read.parquet`. That reader cannot tell which files
-it skipped, keeps the first rows of a file that breaks off, and cannot match columns by position.
+Spark's reader cannot tell which files it skipped, and keeps the first rows of a file that breaks off. So
+every file is checked first, and Spark then scans those that passed. The rare file that it would skip or
+misread, for its name or the way it stores a column, is copied into a plain form during the check.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clubflow.functions.names import quoted
-from clubflow.sources.files import carried_schema, open_file, read_each, spread_for_reading
+from clubflow.operators.columns import union_by_name
+from clubflow.session import session_settings
+from clubflow.sources.files import open_file
+from clubflow.storage import file_system, make_folder, no_rows, stage_folder, unique_name
+from clubflow.tasks import map_partitions
+
+# Spark takes these for patterns or escapes, or for the mark of a hidden file.
+_AWKWARD_PATH = re.compile(r"[*?\[\]{}\\%+]|/.*:|/[._][^/]*\Z|\._COPYING_\Z")
+_SPARK_CODECS = {"UNCOMPRESSED", "SNAPPY", "GZIP", "ZSTD"}
 
 
 def check_parquet_files(files: DataFrame, columns: Mapping[str, str], by_position: bool = False) -> DataFrame:
-    """Decode every file in full, and add its `n_row_groups` and its `problem`, if it has one.
+    """Decode every file of a listing in full, and add its `problem` or else how to `scan` it.
 
     By name, a file may lack columns or have more, but those it shares must be of the declared
     types. By position, it must have exactly the declared types in order, under any names.
     """
+    declared, copies = to_arrow_schema(StructType.fromDDL(_ddl(columns))), stage_folder(files.sparkSession)
+
+    def check(rows: Iterator[dict]) -> Iterator[tuple]:
+        for row in rows:
+            with open_file(row) as stream:
+                problem, scan = _problem(stream, columns, by_position), None
+                if not problem:
+                    file = pq.ParquetFile(stream)
+                    names = file.schema_arrow.names if by_position else declared.names
+                    if _AWKWARD_PATH.search(row["uri"]) or not _is_plain(file, names, declared):
+                        scan = _plain_copy(file, row["file_path"], declared, by_position, copies), None, None
+                    else:
+                        scan = row["uri"], names, row["file_path"].count("/") + 1
+            yield *row.values(), problem, scan
+
+    added = StructType.fromDDL("problem string, scan struct<uri: string, names: array<string>, depth: int>")
+    return map_partitions(files, check, StructType([*files.schema, *added]))
 
-    def check(stream: BinaryIO) -> list[tuple]:
-        try:
-            file = pq.ParquetFile(stream)
-            found = [(field.name, _spark_type(field.type)) for field in file.schema_arrow]
-            for batch in file.iter_batches(use_threads=False):
-                batch.validate(full=True)
-        except (pa.ArrowException, OSError, ValueError) as error:
-            # Arrow reports damaged content as OSError too. If the bytes themselves cannot be read,
-            # this raises and the task is tried again.
-            stream.seek(0)
-            while stream.read(1024**2):
-                pass
-            return [(None, f"unreadable: {error}")]
-        if by_position:
-            fits = [kind for _, kind in found] == list(columns.values())
-        else:
-            fits = all(kind in (columns.get(name, kind), "void") for name, kind in found)
-        return [(file.num_row_groups, None if fits else "wrong columns: " + ", ".join(map(" ".join, found)))]
-
-    located = files.withColumn("_uri", files["uri"])
-    checked = read_each(located, check, "n_row_groups int, problem string")
-    return checked.withColumnRenamed("_uri", "uri")
+
+def parquet_rows(checked: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """`file_path` and the columns for all rows of the files without a problem.
+
+    Files that name their columns alike share one scan. As with any scan, one process holds the paths.
+    """
+    spark, schema = checked.sparkSession, f"file_path string, {_ddl(columns)}"
+    groups = checked.where("problem IS NULL").groupBy("scan.names", "scan.depth").agg(
+        F.collect_list("scan.uri")
+    )
+    scans = [no_rows(spark, schema)]
+    # Left to itself, Spark starts a task for every path just to look up its size.
+    listing = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)
+    }
+    with session_settings(spark, listing):
+        for names, depth, uris in groups.collect():
+            reader = spark.read.option("recursiveFileLookup", "true")
+            if names is None:
+                scans.append(reader.schema(schema).parquet(*uris))
+                continue
+            rows = reader.schema(_ddl(dict(zip(names, columns.values())))).parquet(*uris)
+            file_path = F.substring_index(F.url_decode("_metadata.file_path"), "/", -depth)
+            scans.append(rows.select(file_path, "*").toDF("file_path", *columns))
+    return union_by_name(scans)
+
+
+def _ddl(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
+
+
+def _problem(stream: BinaryIO, columns: Mapping[str, str], by_position: bool) -> str | None:
+    try:
+        file = pq.ParquetFile(stream)
+        found = [(field.name, _spark_type(field.type)) for field in file.schema_arrow]
+        for batch in file.iter_batches(use_threads=False):
+            batch.validate(full=True)
+    except (pa.ArrowException, OSError, ValueError) as error:
+        # Arrow reports damaged content as OSError too. If the bytes themselves cannot be read,
+        # this raises and the task is tried again.
+        stream.seek(0)
+        while stream.read(1024**2):
+            pass
+        return f"unreadable: {error}"
+    if by_position:
+        fits = [kind for _, kind in found] == list(columns.values())
+    else:
+        fits = all(kind in (columns.get(name, kind), "void") for name, kind in found)
+    return None if fits else "wrong columns: " + ", ".join(map(" ".join, found))
 
 
 def _spark_type(kind: pa.DataType) -> str:
@@ -55,35 +110,33 @@ def _spark_type(kind: pa.DataType) -> str:
         return str(kind)
 
 
-def row_groups(checked: DataFrame, weight: int) -> DataFrame:
-    """One row per `row_group` of checked files, spread so that a large file is read by many tasks."""
-    groups = checked.where("n_row_groups > 0").selectExpr(
-        "file_path", "uri", "explode(sequence(0, n_row_groups - 1)) AS row_group"
+def _is_plain(file: pq.ParquetFile, names: list[str], declared: pa.Schema) -> bool:
+    """Whether Spark, which ignores the case of names, would read exactly the named columns as declared."""
+    wanted = {name.lower(): (name, kind) for name, kind in zip(names, declared.types)}
+    stored = [(field.name, field.type) for field in file.schema_arrow]
+    groups = map(file.metadata.row_group, range(file.num_row_groups))
+    return (
+        len({name.lower() for name, _ in stored}) == len(stored)
+        and all(wanted.get(field[0].lower(), field) == field for field in stored)
+        and {
+            group.column(n).compression for group in groups for n in range(group.num_columns)
+        } <= _SPARK_CODECS
+    )
+
+
+def _plain_copy(
+    file: pq.ParquetFile, file_path: str, declared: pa.Schema, by_position: bool, folder: str
+) -> str:
+    make_folder(folder)
+    uri, schema = f"{folder}/{unique_name('copy')}.parquet", declared.insert(
+        0, pa.field("file_path", pa.string())
     )
-    return spread_for_reading(groups, weight, "row_group")
-
-
-def parquet_rows(files: DataFrame, columns: Mapping[str, str], by_position: bool = False) -> DataFrame:
-    """All rows of the given `row_groups`. They stay in Arrow batches throughout."""
-    carried = carried_schema(files.drop("row_group"))
-    declared = StructType.fromDDL(", ".join(f"{quoted(n)} {kind}" for n, kind in columns.items()))
-    schema = StructType([*carried, *declared])
-    own_fields, data_fields = to_arrow_schema(carried), to_arrow_schema(declared)
-    arrow_schema = to_arrow_schema(schema)
-
-    def aligned(file: dict, batch: pa.RecordBatch) -> pa.RecordBatch:
-        stored = dict(zip(data_fields.names if by_position else batch.schema.names, batch.columns))
-        arrays = [pa.repeat(pa.scalar(file[own.name], own.type), len(batch)) for own in own_fields]
-        for field in data_fields:
-            arrays.append(stored.get(field.name, pa.nulls(len(batch))).cast(field.type, safe=False))
-        return pa.record_batch(arrays, schema=arrow_schema)
-
-    def read(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (row for batch in listing for row in batch.to_pylist()):
-            with open_file(file) as stream:
-                batches = pq.ParquetFile(stream).iter_batches(
-                    row_groups=[file["row_group"]], use_threads=False
-                )
-                yield from (aligned(file, batch) for batch in batches)
-
-    return files.mapInArrow(read, schema)
+    system, path = file_system(uri)
+    with pq.ParquetWriter(path, schema, filesystem=system) as writer:
+        for batch in file.iter_batches(use_threads=False):
+            stored = dict(zip(declared.names if by_position else batch.schema.names, batch.columns))
+            arrays = [
+                stored.get(own.name, pa.nulls(len(batch))).cast(own.type, safe=False) for own in declared
+            ]
+            writer.write_batch(pa.record_batch([pa.repeat(file_path, len(batch)), *arrays], schema=schema))
+    return uri

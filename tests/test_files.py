@@ -34,6 +34,7 @@ from tests.helpers import (
     frame,
     input_rows,
     parquet_bytes,
+    plan_of,
     run_sql,
     values,
     write_files,
@@ -252,6 +253,21 @@ def test_chunks_are_united_by_name(spark, any_data_dir, warehouse):
     )
 
 
+def test_chunks_are_scanned_by_spark_whatever_their_names_and_encodings(spark, tmp_path, capsys):
+    files = {
+        "staging/a=1/año 1.parquet": parquet_bytes("id bigint", [(1,)]),
+        "staging/b/_hidden.parquet": parquet_bytes("id bigint", [(2,)]),
+        "staging/b/[x]+100%:.parquet": parquet_bytes("id bigint", [(3,)]),
+        "staging/b/brotli.parquet": parquet_bytes("id bigint", [(4,)], compression="brotli"),
+        "staging/b/void.parquet": parquet_bytes("id bigint, status void", [(5, None)]),
+        "staging/capitals.parquet": parquet_bytes("ID bigint", [(6,)]),
+    }
+    rows = file_ingest.parquet_folder_union(spark, "", folder=write_files(tmp_path, files))
+    assert bag(rows.select("file_path", "id")) == bag(zip(files, [1, 2, 3, 4, 5, None]))
+    plan = plan_of(rows.select("id"), capsys)
+    assert "FileScan parquet" in plan and "ReadSchema: struct<id:bigint>" in plan and "Arrow" not in plan
+
+
 def test_staged_folders_match_a_plain_copy(spark, any_data_dir):
     loads = defaultdict(list)
     for path, chunk in staged_chunks(any_data_dir).items():
@@ -335,6 +351,7 @@ def test_odd_csv_files(spark):
         ),
         "ragged": b"\n\nn,other\n1\n2,a,b\n3,a\n",
         "title only": b"one\ntwo\n",
+        "returns": b'\n\nn,note\r\n4,a\rb\r\n5,"c\rd"\n',
         "empty": b"",
     }
     legacy = CsvFormat("cp1252", skip_lines=2, null_words=["NA"], thousands=",")
@@ -347,6 +364,8 @@ def test_odd_csv_files(spark):
             ("ragged", "field_count", ["1"], None, None),
             ("ragged", "field_count", ["2", "a", "b"], None, None),
             ("ragged", None, None, 3, None),
+            ("returns", None, None, 4, "a\rb"),
+            ("returns", None, None, 5, "c\rd"),
         ]
     )
 
