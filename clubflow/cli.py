@@ -17,7 +17,7 @@ from clubflow.storage import removing_intermediate_results
 
 Job = Callable[..., DataFrame]
 
-_JOB_OPTIONS = ("warehouse", "folder", "outbox", "run_time")
+_JOB_OPTIONS = ("warehouse", "folder", "inbox", "outbox", "run_time")
 
 
 def find_jobs() -> dict[str, Job]:
@@ -47,6 +47,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     run.add_argument("--warehouse", metavar="FOLDER", help="keep tables here, under the Hive metastore")
     run.add_argument("--schema", default="custom", help="the warehouse's schema (default: custom)")
     run.add_argument("--folder", help="the folder that a file job reads or writes")
+    run.add_argument("--inbox", metavar="FOLDER", help="where the Parquet files of a stream arrive")
     run.add_argument("--outbox", metavar="FOLDER", help="where a delivery leaves its payloads")
     run.add_argument("--run-time", type=_instant, help="the ISO time to stamp on rows (default: now)")
     run.add_argument("--output", metavar="FOLDER", help="write the result here instead of showing it")

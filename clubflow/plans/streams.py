@@ -1,8 +1,10 @@
 """Streaming jobs.
 
 Each comes in two forms. One takes a stream, works on it for at most a time budget and tells whether
-it caught up; a scheduler calls that one. The other replays a stored table through it, with a stop
-and a restart on the way, and returns the outcome.
+it caught up; a scheduler calls that one. The other catches up and returns the outcome. Given an `inbox`
+or a `warehouse`, it streams the Parquet files of that inbox, or else of its input table, where they lie,
+and a later call with the same warehouse reads only what has arrived since. Given neither, it rehearses:
+it replays the input table in a scratch warehouse, out of order and with a restart on the way.
 
 Rows may come in any order and however late, so there are no watermarks, and each sink gives the same
 result if a batch is replayed.
@@ -25,16 +27,37 @@ from clubflow.sinks.outbox import Destination, Outbox
 from clubflow.sinks.payloads import event_request
 from clubflow.sinks.warehouse import Warehouse
 from clubflow.sources.csv_files import csv_records
-from clubflow.sources.tables import read_table
+from clubflow.sources.tables import SCHEMAS, read_table, table_path
 from clubflow.sources.ticket_pages import CHAIN, parse_ticket_pages, ticket_records, unusable_pages
 from clubflow.storage import materialized
-from clubflow.streaming.replay import replay
+from clubflow.streaming.replay import catch_up, inbox_stream, replay
 from clubflow.streaming.runner import TIME_BUDGET_SECONDS, run_stream
 
 EVENT_SCHEMA = """
     event_id string, action string, sale_id bigint, account_id bigint, total_price decimal(18,2),
     transaction_date string
 """
+_IS_PARKING_EXPORT = "startswith(file_path, 'parking/') AND endswith(file_path, '.csv')"
+
+
+def _feed(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    job: Callable[..., bool],
+    warehouse: Warehouse | None,
+    inbox: str | None,
+    wanted: str = "true",
+) -> Warehouse:
+    """Run a job until it has caught up, and return the warehouse that it worked in."""
+    own = warehouse or Warehouse.scratch(spark)
+    job = partial(job, warehouse=own)
+    if warehouse or inbox:
+        catch_up(job, inbox_stream(spark, inbox or table_path(data_dir, table), SCHEMAS[table]))
+    else:
+        rows = read_table(spark, data_dir, table).where(wanted)
+        replay(rows, rows.columns[0], own.folder("inbox"), job)
+    return own
 
 
 def _run(
@@ -75,12 +98,16 @@ def land_ticket_records(
 
 
 def ticket_cursor_stream(
-    spark: SparkSession, data_dir: str, *, time_budget_seconds: float = TIME_BUDGET_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    inbox: str | None = None,
+    time_budget_seconds: float = TIME_BUDGET_SECONDS,
 ) -> DataFrame:
     """Land the records of all ticketing feeds exactly once, each with its page's next cursor."""
-    warehouse = Warehouse.scratch(spark)
-    job = partial(land_ticket_records, warehouse=warehouse, time_budget_seconds=time_budget_seconds)
-    replay(read_table(spark, data_dir, "ticket_pages"), "page_id", warehouse.folder("replay"), job)
+    job = partial(land_ticket_records, time_budget_seconds=time_budget_seconds)
+    warehouse = _feed(spark, data_dir, "ticket_pages", job, warehouse, inbox)
     return warehouse.table("ticket_records").selectExpr(
         *CHAIN, "page_id", "record_no", "id", "cursor AS next_cursor"
     )
@@ -97,13 +124,15 @@ def keep_tickets_current(
     The stream's state holds each ticket's latest change, tombstones too. A batch therefore applies
     only changes that are the latest so far, and applying it twice does no harm.
     """
-    # Changes without a ticket each form a group of their own, and so all reach the quarantine.
-    keyed = changes.withColumn("keyless_id", F.expr("nvl2(sale_id, NULL, change_id)"))
-    latest = latest_per_key(keyed, ["sale_id", "keyless_id"], ["transaction_date", "change_id"])
+    latest = latest_per_key(
+        changes.where("sale_id IS NOT NULL"), ["sale_id"], ["transaction_date", "change_id"]
+    )
+    # Changes without a ticket pass by the state on their way to the quarantine.
+    latest = latest.unionByName(changes.where("sale_id IS NULL"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as winners:
-            keyless = winners.where("sale_id IS NULL").drop("keyless_id")
+            keyless = winners.where("sale_id IS NULL")
             run_together(
                 warehouse.spark,
                 lambda: warehouse.append_once("tickets_rejects", keyless, batch_id),
@@ -113,13 +142,12 @@ def keep_tickets_current(
     return _run(latest, store, warehouse, "tickets", time_budget_seconds)
 
 
-def ticket_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_stream_upsert(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, inbox: str | None = None
+) -> DataFrame:
     """The ticket table after a stream of changes with late rows, tombstones and replays."""
-    warehouse = Warehouse.scratch(spark)
-    ledger = read_table(spark, data_dir, "ticket_ledger")
-    job = partial(keep_tickets_current, warehouse=warehouse, ledger=ledger)
-    replay(read_table(spark, data_dir, "ticket_updates"), "change_id", warehouse.folder("replay"), job)
-    return warehouse.table("tickets")
+    job = partial(keep_tickets_current, ledger=read_table(spark, data_dir, "ticket_ledger"))
+    return _feed(spark, data_dir, "ticket_updates", job, warehouse, inbox).table("tickets")
 
 
 def load_parking_files(
@@ -140,7 +168,7 @@ def load_parking_files(
             )
             warehouse.append_once("parking_register", _register_entries(arrived, records), batch_id)
 
-    exports = files.where("startswith(file_path, 'parking/') AND endswith(file_path, '.csv')")
+    exports = files.where(_IS_PARKING_EXPORT)
     return _run(exports.select("file_path", "content"), store, warehouse, "parking", time_budget_seconds)
 
 
@@ -158,11 +186,11 @@ def _register_entries(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def drop_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_folder_stream(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, inbox: str | None = None
+) -> DataFrame:
     """The load register after all files have arrived: what each one loaded and rejected."""
-    warehouse = Warehouse.scratch(spark)
-    job = partial(load_parking_files, warehouse=warehouse)
-    replay(read_table(spark, data_dir, "drop_files"), "file_path", warehouse.folder("replay"), job)
+    warehouse = _feed(spark, data_dir, "drop_files", load_parking_files, warehouse, inbox, _IS_PARKING_EXPORT)
     return warehouse.table("parking_register")
 
 
@@ -202,12 +230,16 @@ def publish_change_events(
 
 
 def change_event_stream(
-    spark: SparkSession, data_dir: str, *, destination: Destination = Destination()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    inbox: str | None = None,
+    destination: Destination = Destination(),
 ) -> DataFrame:
     """Publish every ticket change as an event, and return the events as the outbox holds them."""
-    warehouse = Warehouse.scratch(spark)
-    job = partial(publish_change_events, warehouse=warehouse, destination=destination)
-    replay(read_table(spark, data_dir, "ticket_updates"), "change_id", warehouse.folder("replay"), job)
+    job = partial(publish_change_events, destination=destination)
+    warehouse = _feed(spark, data_dir, "ticket_updates", job, warehouse, inbox)
     return warehouse.table("event_outbox").select(F.inline(F.array(F.from_json("payload", EVENT_SCHEMA))))
 
 
@@ -238,11 +270,11 @@ def count_admissions(
     return _run(counts, store, warehouse, "admission_counts", time_budget_seconds)
 
 
-def gate_scan_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_scan_stream(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, inbox: str | None = None
+) -> DataFrame:
     """Admissions per game and quarter hour, with how many were in by then."""
-    warehouse = Warehouse.scratch(spark)
-    games = read_table(spark, data_dir, "game_schedule")
-    job = partial(count_admissions, warehouse=warehouse, games=games)
-    replay(read_table(spark, data_dir, "gate_scans"), "scan_id", warehouse.folder("replay"), job)
+    job = partial(count_admissions, games=read_table(spark, data_dir, "game_schedule"))
+    warehouse = _feed(spark, data_dir, "gate_scans", job, warehouse, inbox)
     so_far = F.sum("n_admitted").over(Window.partitionBy("product_id").orderBy("quarter_start"))
     return warehouse.table("admission_counts").withColumn("running_total", so_far)

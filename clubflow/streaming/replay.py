@@ -1,43 +1,47 @@
-"""Feeding a stored table to a streaming job, to backfill it or to rehearse a restart."""
+"""Feeding files or a stored table to a streaming job, which runs a stream and tells whether it caught up."""
 
-import math
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clubflow.storage import data_files, file_system, unique_name
+from clubflow.storage import data_files
+
+BATCH_BYTES = 8 * 1024**3
+
+Job = Callable[[DataFrame], bool]
 
 
 def inbox_stream(
-    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int
+    spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, each read once however old it is."""
-    options = {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(inbox)
+    """The Parquet files at a path, each read once however old it is, in batches of bounded size."""
+    options = {"maxBytesPerTrigger": str(batch_bytes), "maxFileAge": "36500d"}
+    # A stream takes a single file only if it is named by a pattern.
+    inbox = inbox.rstrip("/")
+    pattern = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", inbox[:-1]) + f"[{inbox[-1]}]"
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+
+
+def catch_up(job: Job, stream: DataFrame) -> None:
+    while not job(stream):
+        pass
 
 
-def replay(
-    rows: DataFrame, key: str, folder: str, job: Callable[[DataFrame], bool], n_batches: int = 3
-) -> None:
-    """Pass all rows through `job`, which runs a stream and tells whether it has caught up.
+def replay(rows: DataFrame, key: str, inbox: str, job: Job, n_lots: int = 3) -> None:
+    """Rehearse a job: its rows arrive out of order, and it is stopped and restarted on the way.
 
-    The rows reach an inbox in `n_batches` lots, mixed by a hash of `key`. The job is run once on the
-    first lot and started again for the others, so it has to resume from its checkpoint.
+    The rows reach a new inbox in lots that a hash of `key` mixes. The job runs on the first lot, and has
+    to resume from its checkpoint for the others.
     """
-    waiting, inbox = f"{folder}/{unique_name('waiting')}", f"{folder}/inbox"
-    lot = F.pmod(F.xxhash64(key), F.lit(n_batches))
-    rows.withColumn("lot", lot).write.partitionBy("lot").parquet(waiting)
-    files = sorted(data_files(waiting))
-    per_batch = max(math.ceil(len(files) / n_batches), 1)
-    (system, waiting_path), (_, inbox_path) = file_system(waiting), file_system(inbox)
-    system.create_dir(inbox_path)
-    if not files:
-        # One batch without rows still lets the job create its tables.
-        rows.write.mode("append").parquet(inbox)
-    for arrivals in (files[:per_batch], files[per_batch:]):
-        for path in arrivals:
-            system.move(f"{waiting_path}/{path}", f"{inbox_path}/{unique_name('rows')}.parquet")
-        while not job(inbox_stream(rows.sparkSession, inbox, rows.schema, per_batch)):
-            pass
+    lot = F.pmod(F.xxhash64(key), F.lit(n_lots))
+    rows.where(lot == 0).write.parquet(inbox)
+    # A batch has room for one lot but not for two, unless even one is too large for a batch.
+    batch_bytes = min(sum(data_files(inbox).values()) * 3 // 2, BATCH_BYTES)
+    stream = inbox_stream(rows.sparkSession, inbox, rows.schema, batch_bytes)
+    catch_up(job, stream)
+    for number in range(1, n_lots):
+        rows.where(lot == number).write.parquet(inbox, "append")
+    catch_up(job, stream)

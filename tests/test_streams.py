@@ -11,7 +11,7 @@ from clubflow.sinks.outbox import Destination
 from clubflow.sources.tables import SCHEMAS
 from clubflow.streaming.replay import inbox_stream
 from clubflow.transport import Response
-from tests.helpers import NOON, CallLog, arrow_table, bag, frame, ticket_page, values
+from tests.helpers import NOON, CallLog, arrow_table, bag, frame, ticket_page, values, write_tables
 
 
 @pytest.fixture
@@ -23,7 +23,7 @@ def arrive(spark, tmp_path):
     def add(table, *lots):
         for rows in lots:
             pq.write_table(arrow_table(SCHEMAS[table], rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        return inbox_stream(spark, str(inbox), SCHEMAS[table], files_per_batch=1)
+        return inbox_stream(spark, str(inbox), SCHEMAS[table], batch_bytes=1)
 
     return add
 
@@ -136,3 +136,14 @@ def test_a_replayed_or_resent_file_is_loaded_once(warehouse, arrive, monkeypatch
     )
     assert values(warehouse.table("parking_arrivals"), "amount") == [1000]
     assert values(warehouse.table("parking_arrivals_rejects"), "raw_fields") == [["1", "2"]]
+
+
+def test_a_job_resumes_in_the_warehouse_it_is_given(spark, warehouse, arrive, tmp_path):
+    for page_id in (1, 2):
+        arrive("ticket_pages", [ticket_page(page_id, [{"_id": page_id}])])
+        landed = streams.ticket_cursor_stream(spark, "", warehouse=warehouse, inbox=str(tmp_path / "inbox"))
+    assert values(landed, "id") == [1, 2]
+    data_dir = write_tables(tmp_path / "data [1]", ticket_updates=[change(1, 7, 1)])
+    for _ in range(2):
+        events = streams.change_event_stream(spark, data_dir, warehouse=warehouse)
+    assert values(events, "event_id") == ["ticket-1"]
