@@ -53,7 +53,9 @@ def _require_plain_byte_level(settings: dict) -> None:
         or splitter.get("add_prefix_space")
         or any(model.get(option) for option in options)
         or any(
-            regex.search(r"\s", token["content"]) or token["single_word"] or token["lstrip"] or token["rstrip"]
+            regex.search(
+                r"\s", token["content"]
+            ) or token["single_word"] or token["lstrip"] or token["rstrip"]
             for token in settings["added_tokens"]
         )
     ):
@@ -98,10 +100,14 @@ class Encoder:
         encoded = chunks.dictionary_encode()
         known = self._remembered.get
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array([known(chunk) or self._encode_chunk(chunk) for chunk in distinct], pa.large_binary())
+        packed = pa.array(
+            [known(chunk) or self._encode_chunk(chunk) for chunk in distinct], pa.large_binary()
+        )
         _, offsets, ids = packed.take(encoded.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64, len(chunks) + 1)[first_chunks] // 4
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.frombuffer(ids, np.int32, bounds[-1]))
+        return pa.ListArray.from_arrays(
+            pa.array(bounds, pa.int32()), np.frombuffer(ids, np.int32, bounds[-1])
+        )
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Its ids, as four bytes each."""
@@ -120,7 +126,9 @@ class Encoder:
         if text.isascii() or text.lstrip().isprintable():
             return self._pieces.findall(text)
         # Whether a newly assigned character is a letter depends on the tokenizer's own Unicode tables.
-        return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+        return [
+            text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+        ]
 
     def _remember(self, text: str, ids: bytes) -> bytes:
         if len(text) <= _MAX_REMEMBERED_CHARS:

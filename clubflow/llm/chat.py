@@ -50,7 +50,9 @@ def fold_events(events: DataFrame) -> DataFrame:
     last_reset = F.max(F.when(kind != "delta", F.col("place")).otherwise(0)).over(whole_log)
     in_force = (
         events.withColumn("place", F.row_number().over(in_order))
-        .withColumns({"last_reset": last_reset, "last_role": F.last("role", ignorenulls=True).over(whole_log)})
+        .withColumns(
+            {"last_reset": last_reset, "last_role": F.last("role", ignorenulls=True).over(whole_log)}
+        )
         .where(F.col("place") >= F.col("last_reset"))
     )
     return (
@@ -65,7 +67,9 @@ def fold_events(events: DataFrame) -> DataFrame:
     )
 
 
-def render(messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 64) -> DataFrame:
+def render(
+    messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 64
+) -> DataFrame:
     """A row of `conv_id`, `part`, `formatted` and `loss_spans` for each run of `turns_per_part` turn numbers.
 
     A conversation is its parts in order. A span is the zero-based `start` and the `length`, in code

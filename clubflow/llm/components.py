@@ -65,7 +65,7 @@ def spanning_links(members: DataFrame, link_test: LinkTest) -> DataFrame:
     first, measured = materialize_measured(
         _connect_tiles(dealt.withColumn("label", F.col("doc_id")), link_test), n_strays=F.count_if(is_stray)
     )
-    links = first.select("doc_id", "other_id")
+    links = first.select("doc_id", "other_id").where(F.col("doc_id") != F.col("other_id"))
     if not measured["n_strays"]:
         return links
 

@@ -65,8 +65,8 @@ def fit_machine(features: Presence, labels: np.ndarray, n_factors: int) -> Facto
 def _descend(
     machine: FactorizationMachine, features: Presence, labels: np.ndarray, peak_rate: float
 ) -> FactorizationMachine:
-    """Adam's steps on all examples at once, each followed by soft thresholding of the weights."""
-    mean = square = 0
+    """Adam's steps on all examples at once, each followed by shrinking the weights to where they began."""
+    anchor, mean, square = machine.weights, 0, 0
     for step in range(1, _STEPS + 1):
         probabilities, sums = machine.forward(features)
         errors = probabilities - labels
@@ -81,7 +81,10 @@ def _descend(
         rate = peak_rate * min(step / 30, 1 - step / (_STEPS + 1))
         sizes = rate / (np.sqrt(square / (1 - 0.9**step)) + 1)
         moved = np.vstack([machine.weights, machine.factors]) - sizes * mean / (1 - 0.9**step)
-        weights = moved[0] - np.clip(moved[0], -sizes[0] * _WEIGHT_PENALTY, sizes[0] * _WEIGHT_PENALTY)
+        pull = sizes[0] * _WEIGHT_PENALTY
+        weights = moved[0] - np.clip(moved[0] - anchor, -pull, pull)
         newton_step = errors.sum() / (1 + (probabilities * (1 - probabilities)).sum())
-        machine = FactorizationMachine(machine.bias - float(np.clip(newton_step, -rate, rate)), weights, moved[1:])
+        machine = FactorizationMachine(
+            machine.bias - float(np.clip(newton_step, -rate, rate)), weights, moved[1:]
+        )
     return machine

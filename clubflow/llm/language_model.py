@@ -102,8 +102,12 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_common: int = 2**
     with a share of 1 / `max_common` or more are broadcast; there cannot be more of them than that. All
     others are looked up by a join, which therefore has no hot key from the training data.
     """
-    is_common = (F.col("count") * max_common >= model.n_tokens) & (F.octet_length("token") <= _MAX_COMMON_BYTES)
-    common = docs.sparkSession.sparkContext.broadcast(model.counts.where(is_common).toArrow().combine_chunks())
+    is_common = (F.col("count") * max_common >= model.n_tokens) & (
+        F.octet_length("token") <= _MAX_COMMON_BYTES
+    )
+    common = docs.sparkSession.sparkContext.broadcast(
+        model.counts.where(is_common).toArrow().combine_chunks()
+    )
     classes, network, log_masses = model.classes, model.network, np.log10(model.class_masses)
 
     def partial_scores(texts: pa.Array) -> dict[str, object]:
@@ -122,10 +126,13 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_common: int = 2**
             "rare": pa.ListArray.from_arrays(offsets, tokens.vocabulary.take(tokens.codes[rare])),
         }
 
-    columns = "n_tokens bigint, n_common bigint, common_weight double, class_weight double, rare array<string>"
+    columns = """
+        n_tokens bigint, n_common bigint, common_weight double, class_weight double, rare array<string>"""
     partial = map_texts(docs.select("doc_id", "text"), partial_scores, columns)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-    known = partial.select("row", F.explode("rare").alias("token")).join(model.counts.where(~is_common), "token")
+    known = partial.select("row", F.explode("rare").alias("token")).join(
+        model.counts.where(~is_common), "token"
+    )
     rare = lookup_table(known, ["row"], n_rare=F.count("*"), rare_weight=F.sum(F.log10(F.col("count") + 1)))
     weight = F.col("common_weight") + F.coalesce("rare_weight", F.lit(0))
     return partial.join(rare, "row", "left").select(
@@ -181,7 +188,9 @@ def _train_round(texts: DataFrame, classes: TokenClasses, start: LogBilinear, nu
         if n_seen:
             places = np.arange(len(network.parameters))
             values = network.parameters.T.astype(np.float64, order="C")
-            yield pa.record_batch([places, np.full_like(places, n_seen), *values], ["place", "n_seen", *names])
+            yield pa.record_batch(
+                [places, np.full_like(places, n_seen), *values], ["place", "n_seen", *names]
+            )
 
     schema = ", ".join(["place bigint", "n_seen bigint", *(f"{name} double" for name in names)])
     means = (F.sum(F.col(name) * F.col("n_seen")) / F.sum("n_seen") for name in names)

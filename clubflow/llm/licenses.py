@@ -56,7 +56,9 @@ class Banding:
         return math.ceil(math.log(self.miss_rate) / math.log1p(-collision)) if collision < 1 else 1
 
 
-def license_matches(docs: DataFrame, notices: Notices = COMMON_NOTICES, banding: Banding = Banding()) -> DataFrame:
+def license_matches(
+    docs: DataFrame, notices: Notices = COMMON_NOTICES, banding: Banding = Banding()
+) -> DataFrame:
     """Each notice found: `doc_id`, `license`, `containment`, the zero-based `first_word`, and `n_words`.
 
     `notices` gives the templates of each license. A template needs at least one shingle's worth of words.
@@ -64,7 +66,9 @@ def license_matches(docs: DataFrame, notices: Notices = COMMON_NOTICES, banding:
     return _matches(docs, notices, banding).drop("text_hash")
 
 
-def scan_licenses(docs: DataFrame, notices: Notices = COMMON_NOTICES, banding: Banding = Banding()) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, notices: Notices = COMMON_NOTICES, banding: Banding = Banding()
+) -> DataFrame:
     """Per row `doc_id`, its sorted `licenses`, `n_notices`, and their `best_containment` or null."""
     found = (
         _matches(docs, notices, banding)
@@ -134,7 +138,9 @@ def _with_band_keys(windows: DataFrame, bands: Column, banding: Banding) -> Data
         value = (F.col(f"hash_{step}") * F.col(f"row_{row}")).bitwiseAND(_MASK)
         return F.when(F.lit(step).between(F.col("first"), F.col("last")), value).otherwise(_MASK)
 
-    minima = [F.least(F.lit(_MASK), *(permuted(step, row) for step in steps)) for row in range(banding.band_rows)]
+    minima = [
+        F.least(F.lit(_MASK), *(permuted(step, row) for step in steps)) for row in range(banding.band_rows)
+    ]
     return (
         windows.withColumns(hashes)
         .drop("words")
@@ -150,7 +156,9 @@ def _retrieve(texts: DataFrame, templates: DataFrame, banding: Banding) -> DataF
     pieces = templates.select("template", "words", n_shingles.alias("n_shingles")).withColumn(
         "start", F.explode(places(F.col("n_shingles") - F.when(is_short, 0).otherwise(piece - 1)))
     )
-    piece_bands = F.when(is_short, F.array(_bands(banding, 0, 0))).otherwise(F.array(_bands(banding, 0, piece - 1)))
+    piece_bands = F.when(is_short, F.array(_bands(banding, 0, 0))).otherwise(
+        F.array(_bands(banding, 0, piece - 1))
+    )
     index = _with_band_keys(pieces, piece_bands, banding).withColumnRenamed("start", "offset")
 
     windows = texts.select(*ROW_KEY, _words("text").alias("words"))

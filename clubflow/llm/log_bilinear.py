@@ -11,7 +11,10 @@ import numpy as np
 
 _TRAINING_BATCH = 1024
 _SCORING_BATCH = 512
+_NOISE_SAMPLES = 32
 _LEARNING_RATE = 0.15
+# Added to the summed squares, so that a rare symbol's first gradient does not move it by a whole step.
+_DAMPING = 10
 
 
 @dataclass
@@ -55,10 +58,11 @@ class LogBilinear:
         """One pass of AdaGrad in random order. `squares` carries the summed squared gradients onward."""
         order = random.permutation(len(symbols))
         batches = np.array_split(order, -(-len(order) // _TRAINING_BATCH))
-        for batch, noise in zip(batches, random.choice(len(self.prior), (len(batches), 32), p=self.prior)):
+        noises = random.choice(len(self.prior), (len(batches), _NOISE_SAMPLES), p=self.prior)
+        for batch, noise in zip(batches, noises):
             gradient = self.gradient(contexts[:, batch], symbols[batch], noise)
             squares += gradient**2
-            self.parameters -= _LEARNING_RATE * gradient / np.sqrt(squares + 10)
+            self.parameters -= _LEARNING_RATE * gradient / np.sqrt(squares + _DAMPING)
 
     def gradient(self, contexts: np.ndarray, symbols: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """Of the logistic loss for telling each true symbol from the noise, which the batch shares."""

@@ -171,7 +171,9 @@ def _prefixes(signed: DataFrame, likeness: Likeness) -> DataFrame:
         .where(F.size("lists") >= needed)
     )
     prefix = F.slice(F.col("lists.list_id"), 1, F.size("lists") - needed + 1)
-    return ranked.select("doc_id", "centrality", prefix.alias("prefix")).join(signed.drop("signature"), "doc_id")
+    return ranked.select("doc_id", "centrality", prefix.alias("prefix")).join(
+        signed.drop("signature"), "doc_id"
+    )
 
 
 def _candidate_clusters(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -204,7 +206,9 @@ def _collision_test(needed: int, tile: list[dict]) -> Callable[[int, np.ndarray]
     return lambda one, others: (summaries[others] == summaries[one]).sum(axis=1) >= needed
 
 
-def _similarity_test(needed: int, least: Fraction, tile: list[dict]) -> Callable[[int, np.ndarray], np.ndarray]:
+def _similarity_test(
+    needed: int, least: Fraction, tile: list[dict]
+) -> Callable[[int, np.ndarray], np.ndarray]:
     """Intersections are counted on bit sets, with one bit for each shingle that two members have."""
     collide = _collision_test(needed, tile)
     numerator, denominator = least.limit_denominator(10**6).as_integer_ratio()

@@ -29,7 +29,7 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_coverage: Mapping[int, float] = field(default_factory=lambda: {3: 0.6, 5: 0.3, 7: 0.25, 10: 0.2})
+    max_coverage: Mapping[int, float] = field(default_factory=lambda: {3: 0.6, 5: 0.35, 7: 0.3, 10: 0.25})
     max_line_coverage: float = 0.2
     max_symbols_per_word: float = 0.3
     max_capital_share: float = 0.6

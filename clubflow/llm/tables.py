@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clubflow.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few
 from clubflow.sources.tables import table_path
 from clubflow.storage import materialize_measured
 
@@ -14,9 +15,6 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-# About 50 MB as a hash table, for rows of a few numbers.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
@@ -29,4 +27,4 @@ def join_side(rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) ->
     an ordinary one, with the same result.
     """
     stored, measured = materialize_measured(rows, n_rows=F.count("*"))
-    return F.broadcast(stored) if measured["n_rows"] <= max_broadcast_rows else stored
+    return broadcast_if_few(stored, measured["n_rows"], max_broadcast_rows)

@@ -1,8 +1,8 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
 The terms of a text are its lower-cased runs of letters and digits, and the beginnings of those, by which an
-unseen inflection counts. Besides a weight, each term has a short vector, and every two terms of a text add the
-product of their vectors. So a pair can be toxic although either term alone is harmless.
+unseen inflection counts. Besides a weight, each term has a short vector, and every two terms of a text add
+the product of their vectors. So a pair can be toxic although either term alone is harmless.
 
 Only the text enters a score. Null and empty texts have no terms and get the model's base rate. Texts are
 scored whole, and every row on its own, whether its id is null or repeated.
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubflow.llm.batches import Words, distinct, filter_texts, map_texts, string_hashes, text_slices
@@ -54,9 +54,10 @@ def fit_toxicity(
     Labels with a null in either column, or without a document, are ignored. An id with differing labels
     is toxic. Without any labels, every text scores just under one half.
     """
+    given = labels.select("doc_id", "toxic").dropna()
+    # Thinning first keeps the sort small, however many labels there are.
     sample = (
-        labels.select("doc_id", "toxic")
-        .dropna()
+        given.where(_in_sample(2 * max_examples, given.count()))
         .groupBy("doc_id")
         .agg((F.max("toxic").cast("int") > 0).alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -79,6 +80,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return filter_texts(docs, lambda texts: model.scores(texts) < threshold)
 
 
+def _in_sample(wanted: int, available: int | None, seed: int = 0) -> Column:
+    """True for that share of the ids, or for all of them if no more are available than wanted."""
+    return F.pmod(F.hash("doc_id", F.lit(seed)), F.lit(2**30)) < 2**30 * wanted / (available or 1)
+
+
 def _hashed_terms(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and the hash of one of its terms, in order."""
     words = Words.of(texts)
@@ -138,8 +144,7 @@ def _training_matrix(examples: DataFrame, terms: np.ndarray, max_cells: int) ->
     stored, size = materialize_measured(
         map_texts(examples, features, "features array<int>").distinct(), cells=F.sum(F.size("features") + 1)
     )
-    chosen = F.pmod(F.hash("doc_id"), F.lit(2**30)) < 2**30 * max_cells / (size["cells"] or 1)
-    table = stored.where(chosen).toArrow().sort_by("doc_id")
+    table = stored.where(_in_sample(max_cells, size["cells"], seed=1)).toArrow().sort_by("doc_id")
     lists = table["features"].combine_chunks()
     rows = np.repeat(np.arange(len(table)), lists.value_lengths().to_numpy())
     columns = lists.flatten().to_numpy().astype(np.int64)

@@ -38,9 +38,12 @@ from clubflow.operators.joins import lookup_table
 from clubflow.storage import file_system, make_folder, materialize, qualified, unique_name
 from clubflow.tasks import map_partitions
 
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
+)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
+_SEGMENT_COLUMNS = "origin string, number bigint, path string, headers map<string,string>, block binary"
 _RECORD_COLUMNS = """
     path string, record_id string, record_type string, page_id bigint, url string, date string,
     refers_to string, status int, payload binary, payload_digest string, problem string"""
@@ -76,7 +79,9 @@ def write_archives(
     folder = qualified(pages.sparkSession, folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     crawl, payload = uuid.uuid4(), F.coalesce("html", F.lit("")).cast("binary")
-    pages = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content"))
+    pages = pages.select(
+        "page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content")
+    )
 
     eligible = pages.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes))
     contents = materialize(eligible.select("page_id", "content"))
@@ -122,7 +127,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                 yield origin, whole_number(headers["warc-segment-number"]), path, [*headers.items()], block
 
     in_order = (
-        map_partitions(paths, segments, "origin string, number bigint, path string, headers map<string,string>, block binary")
+        map_partitions(paths, segments, _SEGMENT_COLUMNS)
         .repartition("origin")
         .sortWithinPartitions("origin", "number", "path")
     )
@@ -138,10 +143,14 @@ def capture_index(records: DataFrame) -> DataFrame:
     """
     described = F.length("payload").cast("bigint").alias("payload_bytes"), "payload_digest", "record_type"
     captures = records.where(F.col("record_type").isin("response", "revisit"))
-    captures = materialize(captures.select("record_id", "page_id", *described, "refers_to", "problem").distinct())
+    captures = materialize(
+        captures.select("record_id", "page_id", *described, "refers_to", "problem").distinct()
+    )
     responses = captures.where(F.col("record_type") == "response")
     targets = responses.select(
-        F.col("record_id").alias("refers_to"), F.col("page_id").alias("target"), "payload_bytes", "payload_digest"
+        F.col("record_id").alias("refers_to"), F.col("page_id").alias(
+            "target"
+        ), "payload_bytes", "payload_digest"
     )
     revisits = (
         captures.where(F.col("record_type") == "revisit")
@@ -150,7 +159,9 @@ def capture_index(records: DataFrame) -> DataFrame:
         .withColumn("problem", F.when(F.col("payload_digest").isNull(), "no_response"))
     )
     return responses.unionByName(revisits, allowMissingColumns=True).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("target").alias("refers_to"), "problem"
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("target").alias(
+            "refers_to"
+        ), "problem"
     )
 
 
@@ -227,7 +238,9 @@ def _reassemble(segments: Iterator[dict]) -> Iterator[tuple]:
             problem = "missing_segment"
         elif total != len(block):
             problem = "wrong_length"
-        yield _record_row(parts[0]["path"], {**dict(parts[0]["headers"]), "warc-record-id": origin}, block, problem)
+        yield _record_row(
+            parts[0]["path"], {**dict(parts[0]["headers"]), "warc-record-id": origin}, block, problem
+        )
 
 
 def _record_row(path: str, headers: dict[str, str], block: bytes, problem: str | None) -> tuple:
