@@ -6,6 +6,8 @@ columns, whatever those are. Documents that are null, empty or very short go in
 rows without an id or with a repeated one in the third. No documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from clubflow.llm.quality import drop_low_quality
 from clubflow.llm.tables import read_corpus_table
 from clubflow.llm.tokenization import Tokenizer
 from clubflow.llm.toxicity import drop_toxic, fit_toxicity
-from clubflow.storage import materialize
+from clubflow.session import build_session
+from clubflow.storage import materialize, removing_intermediate_results
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    with removing_intermediate_results():
+        run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
