@@ -12,7 +12,26 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays take some tens of times this much.
-_SLICE_BYTES = 2 * 1024**2
+_SLICE_BYTES = 1024**2
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * _SLICE_BYTES
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows as large as texts, within a small allowance of memory beside the JVM's heap.
+
+    Spark's default batch holds tens of megabytes of them, on both sides of the pipe, so this lowers the
+    session's limit unless someone has chosen one. Idle workers give their free memory back.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -38,21 +57,21 @@ def map_texts(docs: DataFrame, work: Callable[[pa.Array], Mapping[str, object]],
     schema = StructType([*docs.drop("text").schema, *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for rows, texts in text_slices(batches):
             yield record_batch({**dict(zip(rows.schema.names, rows.columns)), **work(texts)}, arrow_schema)
 
-    return docs.mapInArrow(run, schema)
+    return map_batches(docs, run, schema)
 
 
 def filter_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows, unchanged, whose texts `keep` accepts."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for rows, texts in text_slices(batches):
             yield rows.filter(pa.array(keep(texts)))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 # The pieces that byte-level tokenizers encode one by one.
 _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_MAX_REMEMBERED = 690_000
+# Together these take about 60 MB in each Python worker.
+_MAX_REMEMBERED, _MAX_PAIRS = 340_000, 170_000
 _MAX_REMEMBERED_CHARS = 40
 
 
@@ -164,7 +165,7 @@ class Encoder:
         pair = left * self._size + right
         verdict = self._compatible.get(pair)
         if verdict is None:
-            if len(self._compatible) >= _MAX_REMEMBERED:
+            if len(self._compatible) >= _MAX_PAIRS:
                 self._compatible.clear()
             verdict = self._compatible[pair] = self._stay_apart(left, right)
         return verdict

@@ -15,7 +15,6 @@ its id is null or repeated. A model of no documents knows no token and finds all
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubflow.llm.batches import Words, map_texts, string_hashes, text_slices
+from clubflow.llm.batches import Batches, Words, map_batches, map_texts, string_hashes, text_slices
 from clubflow.llm.log_bilinear import LogBilinear
 from clubflow.operators.joins import lookup_table
 from clubflow.storage import materialize, materialize_measured
@@ -156,12 +155,12 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _token_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for _, batch in text_slices(batches):
             tokens = _tokens(batch)
             yield pa.record_batch([tokens.vocabulary, np.bincount(tokens.codes)], ["token", "count"])
 
-    partial_counts = texts.select("text").mapInArrow(count, "token string, count bigint")
+    partial_counts = map_batches(texts.select("text"), count, "token string, count bigint")
     return partial_counts.groupBy("token").agg(F.sum("count").alias("count"))
 
 
@@ -178,7 +177,7 @@ def _train_round(texts: DataFrame, classes: TokenClasses, start: LogBilinear, nu
     """The average of the tasks' copies, each weighted by the tokens that it has learned from."""
     names = [f"value_{column}" for column in range(start.parameters.shape[1])]
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train(batches: Batches) -> Batches:
         network, squares = replace(start, parameters=start.parameters.copy()), np.zeros_like(start.parameters)
         random, n_seen = np.random.default_rng([number, TaskContext.get().partitionId()]), 0
         for _, batch in text_slices(batches):
@@ -194,5 +193,5 @@ def _train_round(texts: DataFrame, classes: TokenClasses, start: LogBilinear, nu
 
     schema = ", ".join(["place bigint", "n_seen bigint", *(f"{name} double" for name in names)])
     means = (F.sum(F.col(name) * F.col("n_seen")) / F.sum("n_seen") for name in names)
-    rows = texts.select("text").mapInArrow(train, schema).groupBy("place").agg(*means).collect()
+    rows = map_batches(texts.select("text"), train, schema).groupBy("place").agg(*means).collect()
     return replace(start, parameters=np.array(sorted(rows), np.float32)[:, 1:].copy()) if rows else start

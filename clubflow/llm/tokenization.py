@@ -6,14 +6,13 @@ token that a text spells out is encoded as that token.
 """
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clubflow.llm.batches import map_texts, slices
+from clubflow.llm.batches import Batches, map_batches, map_texts, slices
 from clubflow.llm.byte_pairs import Decoder, Encoder, Vocabulary
 
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -54,14 +53,14 @@ class Tokenizer:
         UTF-8 become U+FFFD.
         """
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Batches) -> Batches:
             for batch in batches:
                 for rows in slices(batch, 4 * batch["token_ids"].value_lengths().fill_null(0).to_numpy()):
                     texts = pa.array(self._built(Decoder).decode(rows["token_ids"]), pa.string())
                     yield pa.record_batch([rows["doc_id"], texts], ["doc_id", "text"])
 
         schema = StructType([encoded.schema["doc_id"]]).add("text", "string")
-        return encoded.select("doc_id", "token_ids").mapInArrow(run, schema)
+        return map_batches(encoded.select("doc_id", "token_ids"), run, schema)
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """`encode` with a column `decoded` as `decode` gives it, in one pass."""

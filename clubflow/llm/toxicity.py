@@ -8,7 +8,6 @@ Only the text enters a score. Null and empty texts have no terms and get the mod
 scored whole, and every row on its own, whether its id is null or repeated.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubflow.llm.batches import Words, distinct, filter_texts, map_texts, string_hashes, text_slices
+from clubflow.llm.batches import (
+    Batches,
+    Words,
+    distinct,
+    filter_texts,
+    map_batches,
+    map_texts,
+    string_hashes,
+    text_slices,
+)
 from clubflow.llm.factorization import FactorizationMachine, Presence, fit_machine
 from clubflow.storage import materialize_measured
 
@@ -114,7 +122,7 @@ def _presence(texts: pa.Array, terms: np.ndarray) -> Presence:
 def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> np.ndarray:
     """The terms whose number of toxic documents is furthest from chance, by the chi-squared statistic."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for rows, texts in text_slices(batches):
             owners, terms = _hashed_terms(texts)
             toxic = rows["toxic"].to_numpy(zero_copy_only=False)[owners]
@@ -125,7 +133,7 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> n
 
     expected = F.col("n_all") * toxic_share
     best = (
-        examples.mapInArrow(count, "term bigint, n_all bigint, n_toxic bigint")
+        map_batches(examples, count, "term bigint, n_all bigint, n_toxic bigint")
         .groupBy("term")
         .agg(F.sum("n_all").alias("n_all"), F.sum("n_toxic").alias("n_toxic"))
         .where(F.col("n_all") > 1)
