@@ -46,19 +46,15 @@ class Vocabulary:
 
 
 def _require_plain_byte_level(settings: dict) -> None:
-    model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
+    model, added, splitter = settings["model"], settings["added_tokens"], settings.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     if (
         (model["type"], splitter.get("type"), splitter.get("use_regex", True)) != ("BPE", "ByteLevel", True)
         or settings.get("normalizer")
         or splitter.get("add_prefix_space")
         or any(model.get(option) for option in options)
-        or any(
-            regex.search(
-                r"\s", token["content"]
-            ) or token["single_word"] or token["lstrip"] or token["rstrip"]
-            for token in settings["added_tokens"]
-        )
+        or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
+        or any(regex.search(r"\s", token["content"]) for token in added)
     ):
         raise ValueError("only byte-level BPE that neither normalizes nor pads its input is supported")
 

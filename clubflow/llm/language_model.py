@@ -101,9 +101,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_common: int = 2**
     with a share of 1 / `max_common` or more are broadcast; there cannot be more of them than that. All
     others are looked up by a join, which therefore has no hot key from the training data.
     """
-    is_common = (F.col("count") * max_common >= model.n_tokens) & (
-        F.octet_length("token") <= _MAX_COMMON_BYTES
-    )
+    is_short = F.octet_length("token") <= _MAX_COMMON_BYTES
+    is_common = is_short & (F.col("count") >= model.n_tokens / max_common)
     common = docs.sparkSession.sparkContext.broadcast(
         model.counts.where(is_common).toArrow().combine_chunks()
     )
@@ -129,9 +128,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_common: int = 2**
         n_tokens bigint, n_common bigint, common_weight double, class_weight double, rare array<string>"""
     partial = map_texts(docs.select("doc_id", "text"), partial_scores, columns)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-    known = partial.select("row", F.explode("rare").alias("token")).join(
-        model.counts.where(~is_common), "token"
-    )
+    rare_tokens = partial.select("row", F.explode("rare").alias("token"))
+    known = rare_tokens.join(model.counts.where(~is_common), "token")
     rare = lookup_table(known, ["row"], n_rare=F.count("*"), rare_weight=F.sum(F.log10(F.col("count") + 1)))
     weight = F.col("common_weight") + F.coalesce("rare_weight", F.lit(0))
     return partial.join(rare, "row", "left").select(

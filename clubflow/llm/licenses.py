@@ -156,9 +156,8 @@ def _retrieve(texts: DataFrame, templates: DataFrame, banding: Banding) -> DataF
     pieces = templates.select("template", "words", n_shingles.alias("n_shingles")).withColumn(
         "start", F.explode(places(F.col("n_shingles") - F.when(is_short, 0).otherwise(piece - 1)))
     )
-    piece_bands = F.when(is_short, F.array(_bands(banding, 0, 0))).otherwise(
-        F.array(_bands(banding, 0, piece - 1))
-    )
+    one_shingle, whole_piece = F.array(_bands(banding, 0, 0)), F.array(_bands(banding, 0, piece - 1))
+    piece_bands = F.when(is_short, one_shingle).otherwise(whole_piece)
     index = _with_band_keys(pieces, piece_bands, banding).withColumnRenamed("start", "offset")
 
     windows = texts.select(*ROW_KEY, _words("text").alias("words"))

@@ -171,9 +171,8 @@ def _prefixes(signed: DataFrame, likeness: Likeness) -> DataFrame:
         .where(F.size("lists") >= needed)
     )
     prefix = F.slice(F.col("lists.list_id"), 1, F.size("lists") - needed + 1)
-    return ranked.select("doc_id", "centrality", prefix.alias("prefix")).join(
-        signed.drop("signature"), "doc_id"
-    )
+    prefixes = ranked.select("doc_id", "centrality", prefix.alias("prefix"))
+    return prefixes.join(signed.drop("signature"), "doc_id")
 
 
 def _candidate_clusters(prefixes: DataFrame, likeness: Likeness) -> DataFrame:

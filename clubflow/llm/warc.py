@@ -147,10 +147,8 @@ def capture_index(records: DataFrame) -> DataFrame:
         captures.select("record_id", "page_id", *described, "refers_to", "problem").distinct()
     )
     responses = captures.where(F.col("record_type") == "response")
-    targets = responses.select(
-        F.col("record_id").alias("refers_to"), F.col("page_id").alias(
-            "target"
-        ), "payload_bytes", "payload_digest"
+    targets = responses.selectExpr(
+        "record_id AS refers_to", "page_id AS target", "payload_bytes", "payload_digest"
     )
     revisits = (
         captures.where(F.col("record_type") == "revisit")
@@ -158,10 +156,8 @@ def capture_index(records: DataFrame) -> DataFrame:
         .join(targets, "refers_to", "left")
         .withColumn("problem", F.when(F.col("payload_digest").isNull(), "no_response"))
     )
-    return responses.unionByName(revisits, allowMissingColumns=True).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("target").alias(
-            "refers_to"
-        ), "problem"
+    return responses.unionByName(revisits, allowMissingColumns=True).selectExpr(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "target AS refers_to", "problem"
     )
 
 

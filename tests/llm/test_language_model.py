@@ -40,9 +40,8 @@ def test_counts_and_base_score_are_exact_wherever_they_are_looked_up(spark, mode
 
     def expected(doc_id, text):
         known = [counts[token] for token in tokens_of(text)]
-        return doc_id, len(known), np.count_nonzero(known), math.fsum(
-            math.log10((n + 1) / places) for n in known
-        )
+        base_score = math.fsum(math.log10((n + 1) / places) for n in known)
+        return doc_id, len(known), np.count_nonzero(known), base_score
 
     mixed = "RARE n1 unseen n1 " + "x" * 50
     rows = [

@@ -42,9 +42,8 @@ def test_token_digests_and_totals_match_the_library(spark, small_data_dir, libra
         digests = (sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row["text"]))
         expected.append((row["doc_id"], len(ids), *digests))
     assert bag(queries.token_round_trip(spark, small_data_dir)) == bag(expected)
-    totals = queries.token_length_report(spark, small_data_dir).select(
-        "total_docs", "total_tokens"
-    ).distinct()
+    histogram = queries.token_length_report(spark, small_data_dir)
+    totals = histogram.select("total_docs", "total_tokens").distinct()
     assert bag(totals) == bag([(len(expected), sum(row[1] for row in expected))])
 
 
@@ -57,7 +56,9 @@ def test_language_model_beats_its_counts_on_held_out_documents(spark, data_dir):
     assert sum(row["score"] - row["base_score"] for row in rows if row["held_out"]) > 0
 
 
-def test_toxicity_beats_the_majority_on_held_out_documents(spark, data_dir):
+def test_toxicity_beats_the_majority_on_held_out_documents(spark, sample_tables):
+    # The smaller samples hold out only a handful of toxic documents.
+    data_dir = f"{sample_tables}/sf0.1"
     labels = {row["doc_id"]: row["toxic"] for row in input_rows(data_dir, "labels")}
     rows = records(queries.toxicity_report(spark, data_dir))
     assert all(row["held_out"] == (crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in rows)
@@ -66,7 +67,7 @@ def test_toxicity_beats_the_majority_on_held_out_documents(spark, data_dir):
         for row in rows
         if row["held_out"] and row["doc_id"] in labels
     ]
-    assert sum(label != predicted for label, predicted in tested) < sum(label for label, _ in tested) / 2
+    assert sum(label != predicted for label, predicted in tested) < sum(label for label, _ in tested) / 5
 
 
 def write_corpus(folder, **tables):
@@ -97,9 +98,8 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path, libra
         assert docs.columns == ["doc_id", "text", "kept", "score"]
         assert values(docs, "doc_id") == sorted(left)
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert {
-        row["doc_id"]: library.decode(row["token_ids"]) for row in records(encoded)
-    } == {n: texts[n] for n in left}
+    decoded = {row["doc_id"]: library.decode(row["token_ids"]) for row in records(encoded)}
+    assert decoded == {number: texts[number] for number in left}
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):

@@ -87,9 +87,8 @@ def test_histogram_answers_for_every_limit(spark):
 
     def expected(limit):
         longer, kept = [length for length in lengths if length > limit], sum(min(n, limit) for n in lengths)
-        return limit, lengths.count(limit), len(longer), sum(longer), kept, 10, sum(lengths), 1 - len(
-            longer
-        ) / 10
+        totals = 10, sum(lengths), 1 - len(longer) / 10
+        return limit, lengths.count(limit), len(longer), sum(longer), kept, *totals
 
     assert bag(histogram) == bag(map(expected, set(lengths)))
     quantiles = length_quantiles(histogram, [0, 0.2, 0.3, 0.7, 0.71, 1])

@@ -25,9 +25,8 @@ def corpus(spark):
     docs = documents(spark, [(number, text) for number, (text, _) in enumerate(examples)], "toxic", "score")
     labels = [(number, int(toxic)) for number, (_, toxic) in enumerate(examples[:400])]
     odd_labels = [(None, 1), (450, None), (9999, 1), labels[0]]
-    return docs, frame(
-        spark, "doc_id bigint, toxic int", labels + odd_labels
-    ), [toxic for _, toxic in examples]
+    truth = [toxic for _, toxic in examples]
+    return docs, frame(spark, "doc_id bigint, toxic int", labels + odd_labels), truth
 
 
 @pytest.fixture(scope="module")

@@ -89,9 +89,8 @@ def test_foreign_archives_are_reassembled_and_their_damage_is_reported(spark, tm
             [good[2], good[1], gap[0], gap[2], *headless[1:], *endless[:2], whole, whole[:-20]]
         ),
         "b.warc.gz": gzip.compress(b"".join([good[1], good[0], *segments("short", total=5)])),
-        "c.warc": record(MESSAGE[:-16], Record_ID="chunks") + record(
-            MESSAGE, Record_ID="sum", Payload_Digest=f"sha1:{digest('')}"
-        ),
+        "c.warc": record(MESSAGE[:-16], Record_ID="chunks"),
+        "c2.warc": record(MESSAGE, Record_ID="sum", Payload_Digest=f"sha1:{digest('')}"),
         "d.warc.gz": gzip.compress(whole)[:30],
         "e.warc": b"<html>",
         "f.warc": b"",
