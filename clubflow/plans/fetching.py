@@ -37,9 +37,8 @@ def outstanding_pulls(
     reports = [feed for feed in feeds if isinstance(feed.paging, PolledReport)]
 
     def wanted(keys: DataFrame, source: str, reason: str) -> DataFrame:
-        return keys.select("request_key").dropna().withColumns(
-            {"source": F.lit(source), "reason": F.lit(reason)}
-        )
+        labels = {"source": F.lit(source), "reason": F.lit(reason)}
+        return keys.select("request_key").dropna().withColumns(labels)
 
     days = backfill_window_plan(spark, data_dir).selectExpr(
         "source", "request_key", "day AS request_date", "'missing_day' AS reason"
@@ -87,10 +86,8 @@ def daily_pulls(keys: DataFrame, first_day: date, last_day: date) -> DataFrame:
     if last_day < first_day:
         raise ValueError("the range ends before it starts")
     days = keys.withColumn("request_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
-    key = F.col("request_key").cast("string")
-    return days.withColumn(
-        "request_key", F.concat_ws(DAY_MARK, key, F.when(~_is_daily(), F.col("request_date")))
-    )
+    ending = F.when(~_is_daily(), F.col("request_date"))
+    return days.withColumn("request_key", F.concat_ws(DAY_MARK, "request_key", ending))
 
 
 def _is_daily() -> Column:

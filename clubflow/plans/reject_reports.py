@@ -83,9 +83,8 @@ def bulk_reject_report(
     files = answers.join(chosen, "response_id").selectExpr(
         *_PART, "job_state", "endpoint AS outcome", "binary(body) AS content"
     )
-    parsed = csv_records(
-        files, columns, REJECTS_FORMAT, others=True
-    ).withColumnRenamed("sf__Error", "error_text")
+    parsed = csv_records(files, columns, REJECTS_FORMAT, others=True)
+    parsed = parsed.withColumnRenamed("sf__Error", "error_text")
     model = Model(dict(parsed.drop("problem", "raw_fields").dtypes))
     details = [*_PART, "outcome", "problem", "raw_fields"]
     records = warehouse.replace_with_rejects("bulk_returns", parsed, model, details)

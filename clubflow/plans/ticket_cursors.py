@@ -50,9 +50,8 @@ def poll_ticket_feeds(
     time_budget_seconds: float = TIME_BUDGET_SECONDS,
 ) -> DataFrame:
     """Fetch what is new on each chain from the service, advance the cursors, and return the responses."""
-    responses = live_service(fetcher, chains, warehouse, time_budget_seconds)(
-        _saved_cursors(warehouse, "ticket")
-    )
+    service = live_service(fetcher, chains, warehouse, time_budget_seconds)
+    responses = service(_saved_cursors(warehouse, "ticket"))
     advance_cursors(responses, warehouse)
     return responses
 
@@ -135,9 +134,8 @@ def advance_cursors(
     """
     parsed, saved = materialize(parse_ticket_pages(pages)), _saved_cursors(warehouse, name)
     path = materialize(_path_from(saved, parsed, warehouse, name))
-    read = parsed.drop("body", "reason").join(
-        path.where("NOT is_last").select("page_id", "page_seq"), "page_id"
-    )
+    counted = path.where("NOT is_last").select("page_id", "page_seq")
+    read = parsed.drop("body", "reason").join(counted, "page_id")
     run_together(
         warehouse.spark,
         lambda: warehouse.append_missing(f"{name}_landed_pages", read, ["page_id"]),

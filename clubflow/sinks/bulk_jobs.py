@@ -137,9 +137,9 @@ def deliver_bulk(outbox: Outbox, rows: DataFrame, key: str, job: BulkJob) -> Dat
             due.selectExpr("part_no || '/' || piece_no AS file_path", "binary(payload) AS content"), folder
         )
         n_failed += outbox.send(step("upload", opened).withColumn("pieces_folder", part_folder(folder)))
-    uploaded = step("upload", opened).join(
-        outbox.answers(), "payload_id", "left_semi"
-    ) if n_failed else opened
+    uploaded = step("upload", opened)
+    if n_failed:
+        uploaded = uploaded.join(outbox.answers(), "payload_id", "left_semi")
     finishing = step("finish", uploaded).withColumn("rejects_folder", part_folder(f"{outbox.folder}/rejects"))
     outbox.raise_if_failed(n_failed + outbox.send(finishing))
     return pieces

@@ -95,9 +95,8 @@ class KeyRanges(TableLayout):
         if not self.bounds:
             return self.in_place(rows)
         lane = F.expr(f"pmod(xxhash64({quoted(self.key)}, spark_partition_id()), {_TASKS_PER_RANGE})")
-        return self.in_place(rows).withColumn("_lane", lane).hint(
-            "rebalance", PART_COLUMN, "_lane"
-        ).drop("_lane")
+        in_lanes = self.in_place(rows).withColumn("_lane", lane)
+        return in_lanes.hint("rebalance", PART_COLUMN, "_lane").drop("_lane")
 
     def in_place(self, rows: DataFrame) -> DataFrame:
         """`arrange` for rows that come straight from the table's own files, and so need no shuffle."""

@@ -42,9 +42,8 @@ class SequenceOutbox(Outbox):
         queue = self.stage(lambda: build().withColumn("n_before", n_before), partition_by=["n_before"])
         waves = sorted(row.n_before for row in queue.select("n_before").distinct().collect())
         for previous, wave in zip([None, *waves], waves):
-            pending = queue.where(F.col("n_before") == wave).join(
-                self._accepted(wave), "payload_id", "left_anti"
-            )
+            stretch = queue.where(F.col("n_before") == wave)
+            pending = stretch.join(self._accepted(wave), "payload_id", "left_anti")
             if previous is not None:
                 alive = self._accepted(previous).where(place == wave)
                 if alive.isEmpty():

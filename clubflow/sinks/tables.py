@@ -156,29 +156,20 @@ class TableStore:
         """
         if not self.exists(name):
             return self.replace(name, rows, model)
-        described = self._describe(name)
-        columns = self.spark.sql(f"DESCRIBE TABLE {self.full_name(name)}").collect()
-        columns = takewhile(lambda row: row.data_type, columns)
-        own = Model(
-            {row.col_name: row.data_type for row in columns if row.col_name != PART_COLUMN}, strict=True
-        )
-        rows, layout = own.project(own.require_schema(rows)), recorded_layout(
-            described.get("table_properties", {})
-        )
-        home = unquote(described["location"])
+        own = Model(self._column_types(name), strict=True)
+        rows, layout, home = own.project(own.require_schema(rows)), self.layout(name), self._folder_of(name)
         if layout is None:
             return self._insert(name, model.validate(rows) if model else rows, home)
         homes = {f"{PART_COLUMN}={start}": folder for start, folder in self._range_folders(name).items()}
+
+        def destination(path: str) -> str:
+            partition, _, file = path.rpartition("/")
+            return f"{homes.get(partition, home)}/{file}"
+
         with passing_folder(self._versions(name)) as staged:
             write = partial(layout.write, folder=staged, database=self.database)
             written = write_validated(layout.arrange(rows), staged, model, write)
-            places = {path: path.rpartition("/") for path in data_files(staged)}
-            move_files(
-                {
-                    f"{staged}/{path}": f"{homes.get(part, home)}/{file}"
-                    for path, (part, _, file) in places.items()
-                }
-            )
+            move_files({f"{staged}/{path}": destination(path) for path in data_files(staged)})
         self.spark.catalog.refreshTable(self.full_name(name))
         return Written(home, written.n_rows, written.n_files, written.n_bytes)
 
@@ -207,7 +198,8 @@ class TableStore:
             folder = self._new_folder(name)
             rows.write.parquet(folder)
             self._add_partitions(name, {batch_id: folder})
-            self._own_versions[name].add(folder.rpartition("/")[2])
+            for versions in (self._own_versions, self._current_versions):
+                versions[name].add(folder.rpartition("/")[2])
         return self.spark.table(table).where(is_batch).drop(PART_COLUMN)
 
     def upsert(
@@ -279,9 +271,8 @@ class TableStore:
                 own: F.when(F.col("_hit"), cast_or_fail(new[own], types[own])).otherwise(column(own))
                 for own in new
             }
-            return rows.withColumn("_hit", condition).withColumns(values).withColumns(chosen).drop(
-                "_hit", *values
-            )
+            marked = rows.withColumn("_hit", condition)
+            return marked.withColumns(values).withColumns(chosen).drop("_hit", *values)
 
         return self._rewrite(name, condition, updated, assignments)
 
@@ -307,9 +298,11 @@ class TableStore:
         return [f"{self._versions(name)}/{version}" for version in sorted(stored - read)]
 
     def _rewrite(
-        self, name: str, condition: Column, change: Callable[
-            [DataFrame], DataFrame
-        ], changed: Collection[str] = ()
+        self,
+        name: str,
+        condition: Column,
+        change: Callable[[DataFrame], DataFrame],
+        changed: Collection[str] = (),
     ) -> Written:
         """Apply a change that concerns only the rows of the condition, and of those only some columns."""
         target, layout = self.table(name), self.layout(name) or TableLayout()
@@ -334,6 +327,12 @@ class TableStore:
             int(start): f"{folder}/{version}/{PART_COLUMN}={start}" for start, version in versions.items()
         }
 
+    def _column_types(self, name: str) -> dict[str, str]:
+        """From the catalog alone. Asking the table itself would list its files."""
+        described = self.spark.sql(f"DESCRIBE TABLE {self.full_name(name)}").collect()
+        columns = takewhile(lambda row: row.data_type, described)
+        return {row.col_name: row.data_type for row in columns if row.col_name != PART_COLUMN}
+
     def _describe(self, name: str) -> dict:
         statement = f"DESCRIBE TABLE EXTENDED {self.full_name(name)} AS JSON"
         return json.loads(self.spark.sql(statement).collect()[0][0])

@@ -135,9 +135,8 @@ def whole_pulls(
     accepted, report = assess(_numbered_facts(parsed, feed, key), key)
     verdicts, measured = materialize_measured(union_by_name([report, accepted]), n_pages=F.count("page_id"))
     accepted = broadcast_if_few(verdicts.select("page_id").dropna(), measured["n_pages"])
-    whole = parsed.join(accepted, "page_id", "left_semi").withColumn(
-        "page_seq", feed.paging.page_seq().cast("int")
-    )
+    page_seq = feed.paging.page_seq().cast("int")
+    whole = parsed.join(accepted, "page_id", "left_semi").withColumn("page_seq", page_seq)
     return Pulls(parsed, whole, verdicts.where("page_id IS NULL").drop("page_id"))
 
 

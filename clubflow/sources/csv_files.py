@@ -93,9 +93,9 @@ def csv_records(
                     values.append([(name, fields[place]) for name, place in undeclared.items()])
                 yield None, None, *values
 
-    texts = ", ".join(
-        f"{quoted(name)} string" for name in names
-    ) + ", other_fields map<string,string>" * others
+    texts = ", ".join(f"{quoted(name)} string" for name in names)
+    if others:
+        texts += ", other_fields map<string,string>"
     typed = {}
     for name, kind in columns.items():
         text = F.when(~column(name).isin("", *csv_format.null_words), column(name))

@@ -59,9 +59,8 @@ def parquet_rows(checked: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     Files that name their columns alike share one scan. As with any scan, one process holds the paths.
     """
     spark, schema = checked.sparkSession, f"file_path string, {_ddl(columns)}"
-    groups = checked.where("problem IS NULL").groupBy("scan.names", "scan.depth").agg(
-        F.collect_list("scan.uri")
-    )
+    accepted = checked.where("problem IS NULL").select("scan.*")
+    groups = accepted.groupBy("names", "depth").agg(F.collect_list("uri"))
     scans = [no_rows(spark, schema)]
     # Left to itself, Spark starts a task for every path just to look up its size.
     listing = {
@@ -115,12 +114,11 @@ def _is_plain(file: pq.ParquetFile, names: list[str], declared: pa.Schema) -> bo
     wanted = {name.lower(): (name, kind) for name, kind in zip(names, declared.types)}
     stored = [(field.name, field.type) for field in file.schema_arrow]
     groups = map(file.metadata.row_group, range(file.num_row_groups))
+    codecs = {group.column(place).compression for group in groups for place in range(group.num_columns)}
     return (
         len({name.lower() for name, _ in stored}) == len(stored)
         and all(wanted.get(field[0].lower(), field) == field for field in stored)
-        and {
-            group.column(n).compression for group in groups for n in range(group.num_columns)
-        } <= _SPARK_CODECS
+        and codecs <= _SPARK_CODECS
     )
 
 
@@ -128,9 +126,8 @@ def _plain_copy(
     file: pq.ParquetFile, file_path: str, declared: pa.Schema, by_position: bool, folder: str
 ) -> str:
     make_folder(folder)
-    uri, schema = f"{folder}/{unique_name('copy')}.parquet", declared.insert(
-        0, pa.field("file_path", pa.string())
-    )
+    uri = f"{folder}/{unique_name('copy')}.parquet"
+    schema = declared.insert(0, pa.field("file_path", pa.string()))
     system, path = file_system(uri)
     with pq.ParquetWriter(path, schema, filesystem=system) as writer:
         for batch in file.iter_batches(use_threads=False):

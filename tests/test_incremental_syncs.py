@@ -17,9 +17,8 @@ def ok(**body):
 
 
 def test_tickets_follow_the_feed_from_the_saved_cursor(spark, warehouse, tmp_path, monkeypatch):
-    calls, chains = CallLog(tmp_path / "calls"), frame(
-        spark, "box_office string, endpoint string", [("main", "sales")]
-    )
+    calls = CallLog(tmp_path / "calls")
+    chains = frame(spark, "box_office string, endpoint string", [("main", "sales")])
     ledger = frame(
         spark, SCHEMAS["ticket_ledger"], [{"sale_id": key, "status": "old"} for key in (1, 2, 2, 3, None)]
     )
@@ -62,9 +61,8 @@ def test_forms_are_asked_only_for_later_submissions(spark, warehouse, tmp_path):
     def run(n_held):
         def submissions(request):
             if request.url == "form/8/submission.json":
-                return Response(503) if request.params["page"] == 2 else ok(
-                    pages=2, submissions=[{"id": 1, "timestamp": times[0]}]
-                )
+                first_of_two = ok(pages=2, submissions=[{"id": 1, "timestamp": times[0]}])
+                return first_of_two if request.params["page"] == 1 else Response(503)
             calls.add(since := request.params.get("min_time", ""))
             held = [
                 {"id": n, "timestamp": time, "data": {"seat": {"value": n}}}

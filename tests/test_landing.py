@@ -262,9 +262,8 @@ def test_a_web_report_longer_than_a_page_is_fetched_whole(spark, tmp_path):
         assert sent["keepEmptyRows"] and sent["dimensions"]
         return ok({"rowCount": 500_001, "rows": [sent["offset"]]})
 
-    feed, pages = FEEDS["web_report"], fetcher(report).land(
-        pulls_of(spark, "web_report"), str(tmp_path / "pages")
-    ).pages
+    feed = FEEDS["web_report"]
+    pages = fetcher(report).land(pulls_of(spark, feed.source), str(tmp_path / "pages")).pages
     assert values(whole_pulls(pages, feed).pages, "records") == [["0"], ["250000"], ["500000"]]
     assert values(whole_pulls(pages.where("page_no < 500000"), feed).failures, "first_missing") == [3]
 

@@ -105,9 +105,10 @@ def test_social_assets(run):
     }
     report = {"entity_id": "e", "start_date": "2024-03-04", "end_date": "soon", "entity": entity}
     pages = vendor_pages(
-        "social_assets", ("a", 1, report, MONDAY), ("a", 1, report, TUESDAY), (
-            "a", 1, {"entity_id": "e"}, TUESDAY
-        )
+        "social_assets",
+        ("a", 1, report, MONDAY),
+        ("a", 1, report, TUESDAY),
+        ("a", 1, {"entity_id": "e"}, TUESDAY),
     )
     assert run(service_extracts.social_assets_extract, vendor_pages=pages) == bag(
         [("a", 1, 1, "e", "Club", date(2024, 3, 4), None, "shirt", Decimal("1.50"), 7)]
