@@ -6,7 +6,7 @@ The network predicts a token's class from the classes before it. Within the clas
 add-one counts, with one more place for all that are unknown. So probabilities are exactly normalized over
 a vocabulary of any size, at the cost of a softmax over a few hundred classes.
 
-Counts cover all training documents, and so does the network: they are dealt into rounds, in which every
+Counts cover all training documents, and so does the network: they are dealt into lots. For each lot every
 task trains a copy on its rows and Spark averages the copies. The weights, though not the counts, depend a
 little on how the input is partitioned.
 
@@ -32,6 +32,7 @@ from clubflow.storage import materialize, materialize_measured
 # No word can be a space.
 END = " "
 _MAX_COMMON_BYTES = 32
+_FIRST_LEARNING_RATE = 0.15
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class Architecture:
     n_dimensions: int = 15
     own_classes: int = 128
     shared_classes: int = 128
-    n_rounds: int = 4
+    n_lots: int = 4
 
 
 @dataclass(frozen=True)
@@ -88,9 +89,9 @@ def train_language_model(docs: DataFrame, architecture: Architecture = Architect
     classes = TokenClasses([row.token for row in commonest.collect()], architecture.shared_classes)
     masses = _class_masses(counts, classes)
     network = LogBilinear.untrained(masses / masses.sum(), architecture.n_before, architecture.n_dimensions)
-    for number in range(architecture.n_rounds):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(architecture.n_rounds)) == number)
-        network = _train_round(share, classes, network, number)
+    for number in range(architecture.n_lots):
+        lot = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(architecture.n_lots)) == number)
+        network = _train_on_lot(lot, classes, network, number)
     return LanguageModel(counts, sizes["tokens"] or 0, sizes["distinct"], classes, masses, network)
 
 
@@ -171,7 +172,7 @@ def _class_masses(counts: DataFrame, classes: TokenClasses) -> np.ndarray:
     return masses
 
 
-def _train_round(texts: DataFrame, classes: TokenClasses, start: LogBilinear, number: int) -> LogBilinear:
+def _train_on_lot(texts: DataFrame, classes: TokenClasses, start: LogBilinear, number: int) -> LogBilinear:
     """The average of the tasks' copies, each weighted by the tokens that it has learned from."""
     names = [f"value_{column}" for column in range(start.parameters.shape[1])]
 
@@ -180,7 +181,7 @@ def _train_round(texts: DataFrame, classes: TokenClasses, start: LogBilinear, nu
         random, n_seen = np.random.default_rng([number, TaskContext.get().partitionId()]), 0
         for _, batch in text_slices(batches):
             contexts, symbols = classes.sequences(_tokens(batch), network.n_before)
-            network.train(contexts, symbols, squares, random)
+            network.train(contexts, symbols, _FIRST_LEARNING_RATE / (1 + number), squares, random)
             n_seen += len(symbols)
         if n_seen:
             places = np.arange(len(network.parameters))

@@ -11,8 +11,7 @@ import numpy as np
 
 _TRAINING_BATCH = 1024
 _SCORING_BATCH = 512
-_NOISE_SAMPLES = 32
-_LEARNING_RATE = 0.15
+_NOISE_SAMPLES = 64
 # Added to the summed squares, so that a rare symbol's first gradient does not move it by a whole step.
 _DAMPING = 10
 
@@ -53,16 +52,23 @@ class LogBilinear:
         return result
 
     def train(
-        self, contexts: np.ndarray, symbols: np.ndarray, squares: np.ndarray, random: np.random.Generator
+        self,
+        contexts: np.ndarray,
+        symbols: np.ndarray,
+        rate: float,
+        squares: np.ndarray,
+        random: np.random.Generator,
     ) -> None:
         """One pass of AdaGrad in random order. `squares` carries the summed squared gradients onward."""
         order = random.permutation(len(symbols))
         batches = np.array_split(order, -(-len(order) // _TRAINING_BATCH))
-        noises = random.choice(len(self.prior), (len(batches), _NOISE_SAMPLES), p=self.prior)
+        # Evenly spaced draws follow the prior closely, which matters because a whole batch shares them.
+        draws = (np.arange(_NOISE_SAMPLES) + random.random((len(batches), 1))) / _NOISE_SAMPLES
+        noises = np.searchsorted(np.cumsum(self.prior)[:-1], draws)
         for batch, noise in zip(batches, noises):
             gradient = self.gradient(contexts[:, batch], symbols[batch], noise)
             squares += gradient**2
-            self.parameters -= _LEARNING_RATE * gradient / np.sqrt(squares + _DAMPING)
+            self.parameters -= rate * gradient / np.sqrt(squares + _DAMPING)
 
     def gradient(self, contexts: np.ndarray, symbols: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """Of the logistic loss for telling each true symbol from the noise, which the batch shares."""

@@ -8,7 +8,7 @@ from clubflow.llm.language_model import score_documents, train_language_model
 from clubflow.llm.licenses import scan_licenses
 from clubflow.llm.near_duplicates import Likeness, near_duplicate_groups
 from clubflow.llm.quality import measure_quality
-from clubflow.llm.tables import read_corpus_table
+from clubflow.llm.tables import read_corpus_table, read_documents
 from clubflow.llm.token_counts import length_histogram
 from clubflow.llm.tokenization import Tokenizer
 from clubflow.llm.toxicity import fit_toxicity, score_toxicity
@@ -23,13 +23,13 @@ def _in_fold(fold: int, n_folds: int) -> Column:
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies at a similarity of 0.85, and whether it is the one kept."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return near_duplicate_groups(docs, Likeness(similarity=0.85)).drop("n_rows")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
-    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
     item_list = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return contamination(docs, benchmark).select(
         "doc_id",
@@ -45,7 +45,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     return (
         Tokenizer(spark)
-        .round_trip(read_corpus_table(spark, data_dir, "documents"))
+        .round_trip(read_documents(spark, data_dir))
         .select(
             "doc_id",
             F.size("token_ids").cast("bigint").alias("n_tokens"),
@@ -57,12 +57,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents by length in tokens, with what each length would keep as a context limit."""
-    return length_histogram(Tokenizer(spark).count(read_corpus_table(spark, data_dir, "documents")))
+    return length_histogram(Tokenizer(spark).count(read_documents(spark, data_dir)))
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the held-out fifth."""
-    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     held_out = _in_fold(0, 5)
     return score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
@@ -71,18 +71,18 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of repetition, and whether the quality rules keep it."""
-    return measure_quality(read_corpus_table(spark, data_dir, "documents"))
+    return measure_quality(read_documents(spark, data_dir))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses whose notices each document holds, sorted and joined by commas."""
-    found = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    found = scan_licenses(read_documents(spark, data_dir))
     return found.withColumn("licenses", F.array_join("licenses", ","))
 
 
 def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability, under models that have not seen the held-out seventh."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, 7)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, 7)
     model = train_language_model(docs.where(~held_out))
     return score_documents(docs, model).select(
         "doc_id",

@@ -20,6 +20,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, shared among all cores even if their files have too few row groups for that.
+
+    Work on a text costs far more than moving it, and only a table of a few splits is ever moved.
+    """
+    docs, n_cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if len(docs.inputFiles()) < n_cores and docs.select(F.spark_partition_id()).distinct().count() < n_cores:
+        return docs.repartition(n_cores, "doc_id")
+    return docs
+
+
 def join_side(rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Rows of a few numbers, stored and counted so that they can be joined to a table of texts.
 
