@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clubflow.llm.decontamination import drop_contaminated
 from clubflow.llm.near_duplicates import drop_near_duplicates
 from clubflow.llm.quality import drop_low_quality
-from clubflow.llm.tables import read_corpus_table
+from clubflow.llm.tables import read_corpus_table, read_documents
 from clubflow.llm.tokenization import Tokenizer
 from clubflow.llm.toxicity import drop_toxic, fit_toxicity
 from clubflow.session import build_session
@@ -28,7 +28,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents. The model learns from the folder's labelled documents, kept so far or not."""
-    model = fit_toxicity(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")))
+    model = fit_toxicity(read_documents(spark, sf_dir), read_corpus_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model)
 
 
@@ -58,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
