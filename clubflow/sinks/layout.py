@@ -28,6 +28,11 @@ _ROWS_PER_SLICE = 4_000_000
 class TableLayout:
     """The plain layout: rows are stored as they come."""
 
+    @property
+    def range_key(self) -> str | None:
+        """The column, if there is one, by which a change can be confined to a part of the table."""
+        return None
+
     def sized_for(self, rows: DataFrame) -> "TableLayout":
         """The layout with any size that was left open worked out from the rows."""
         return self
@@ -76,6 +81,10 @@ class KeyRanges(TableLayout):
             self, "bounds", tuple(sorted({bound for bound in self.bounds if bound > _FIRST_RANGE}))
         )
 
+    @property
+    def range_key(self) -> str | None:
+        return self.key if self.bounds else None
+
     @property
     def starts(self) -> tuple[int, ...]:
         return _NULL_RANGE, _FIRST_RANGE, *self.bounds

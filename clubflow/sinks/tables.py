@@ -225,7 +225,7 @@ class TableStore:
                 initial = (model.project(staged) if model else staged).limit(0)
             return self.replace(name, upsert(initial, staged, keys, tombstone), model, layout)
         layout = self.layout(name) or TableLayout()
-        if not (isinstance(layout, KeyRanges) and layout.key in keys):
+        if layout.range_key not in keys:
             return self.replace(name, upsert(self.table(name), staged, keys, tombstone), model, layout)
         target, kept, n_staged = self._touched_ranges(name, layout, staged)
         if n_staged > MAX_BROADCAST_ROWS:
@@ -239,7 +239,7 @@ class TableStore:
     def rows_with_keys(self, name: str, changes: DataFrame, key: str) -> DataFrame:
         """The table's rows whose key is among the changes, read from the ranges that can hold them."""
         rows, layout = self.table(name), self.layout(name)
-        if isinstance(layout, KeyRanges) and layout.key == key:
+        if layout and layout.range_key == key:
             rows = self._touched_ranges(name, layout, changes)[0]
         return rows.join(lookup_table(changes, [key]), key, "left_semi").select(*map(quoted, rows.columns))
 
@@ -306,7 +306,7 @@ class TableStore:
     ) -> Written:
         """Apply a change that concerns only the rows of the condition, and of those only some columns."""
         target, layout = self.table(name), self.layout(name) or TableLayout()
-        if not isinstance(layout, KeyRanges) or layout.key in changed:
+        if not layout.range_key or layout.range_key in changed:
             return self.replace(name, change(target), None, layout)
         target, kept, _ = self._touched_ranges(name, layout, target.where(condition))
         return self._write_version(name, layout.arrange(change(target)), None, layout, kept)

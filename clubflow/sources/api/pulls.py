@@ -5,16 +5,16 @@ parsed once and stored. The decisions then use only a few narrow columns and are
 meet them again in a join on `page_id`, which has no hot key and up to a million pages needs no shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from clubflow.functions.json_text import TEXT, TEXTS, is_document, parse_document
-from clubflow.functions.names import quoted
 from clubflow.operators.chains import BROKEN, COMPLETE, follow_chains
 from clubflow.operators.columns import union_by_name
 from clubflow.operators.joins import broadcast_if_few, inner_join_from, join_nulls_equal
@@ -63,34 +63,45 @@ def parse_pages(pages: DataFrame, feed: Feed, envelope: Mapping[str, DataType] |
     That is: whether it is `usable`, its `records` as JSON texts, `n_records`, and an `envelope`
     struct with a field for each dotted path that the feed or the caller asks for.
     """
-    own = [*feed.paging.envelope, *envelope_parents(feed), feed.required, feed.no_data]
-    leaves = {**dict.fromkeys(filter(None, own), TEXT), **(envelope or {})}
+    leaves = {**dict.fromkeys(_envelope_paths(feed), TEXT), **(envelope or {})}
+    kept = [name for name in pages.columns if name != "body"]
+    return (
+        pages.where(F.col("source") == feed.source)
+        .select("*", F.explode(F.array(_document(feed, leaves))).alias("_document"))
+        .select(*kept, *_contents(F.col("_document"), feed, leaves, leaves))
+    )
+
+
+def _envelope_paths(feed: Feed) -> list[str]:
+    return list(filter(None, [*feed.paging.envelope, *envelope_parents(feed), feed.required, feed.no_data]))
+
+
+def _document(feed: Feed, leaves: Mapping[str, DataType]) -> Column:
     wanted = {"message": TEXT} if feed.records is None else {feed.records: TEXTS}
-    document = parse_document(F.when(F.col("status") == 200, F.col("body")), {**leaves, **wanted})
+    return parse_document(F.when(F.col("status") == 200, F.col("body")), {**leaves, **wanted})
+
+
+def _contents(document: Column, feed: Feed, parsed: Collection[str], shown: Collection[str]) -> list[Column]:
+    """The columns that `parse_pages` adds. Paths to be `shown` that have not been `parsed` are null."""
 
     def at(path: str) -> Column:
-        return F.col(".".join(["_document.root", *map(quoted, filter(None, path.split(".")))]))
+        return reduce(getitem, filter(None, path.split(".")), document["root"])
 
     if feed.records is None:
         is_file = (F.col("status") == 200) & F.col("body").isNotNull()
-        usable = F.col("_document").isNotNull() & at("message").isNull() if feed.is_json else is_file
+        usable = document.isNotNull() & at("message").isNull() if feed.is_json else is_file
         records = F.when(usable, F.array("body"))
     else:
         records = at(feed.records)
         usable = (at(feed.required) if feed.required else records).isNotNull()
-    fields = [F.struct(*(at(path).alias(path) for path in leaves)).alias("envelope")]
-    kept = [name for name in pages.columns if name != "body"]
-    return (
-        pages.where(F.col("source") == feed.source)
-        .select("*", F.explode(F.array(document)).alias("_document"))
-        .select(
-            *kept,
-            usable.alias("usable"),
-            records.alias("records"),
-            F.array_size(records).alias("n_records"),
-            *(fields if leaves else []),
-        )
-    )
+    nothing = F.lit(None).cast(TEXT)
+    fields = [(at(path) if path in parsed else nothing).alias(path) for path in shown]
+    return [
+        usable.alias("usable"),
+        records.alias("records"),
+        F.array_size(records).alias("n_records"),
+        *([F.struct(*fields).alias("envelope")] if fields else []),
+    ]
 
 
 def all_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -98,7 +109,7 @@ def all_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     arrays = []
     for feed in feeds:
         root = parse_document(F.col("body"), {feed.records: TEXTS})["root"]
-        records = reduce(lambda parent, key: parent[key], filter(None, feed.records.split(".")), root)
+        records = reduce(getitem, filter(None, feed.records.split(".")), root)
         arrays.append(F.when(F.col("source") == feed.source, records))
     return explode_records(
         pages.where(F.col("source").isin([feed.source for feed in feeds]))
@@ -128,11 +139,11 @@ def whole_pulls(
         if start_tokens is not None:
             located = join_nulls_equal(parsed, start_tokens.select(*key, "start_token"), key, "left")
             start = F.coalesce("start_token", start)
-        accepted, report = _assess_chains(_chain_facts(located, feed, key, start), key)
+        accepted, report = _assess_chains(located.select(*key, *_chain_facts(feed, start)), key)
         return Pulls(parsed, inner_join_from(parsed, accepted, "page_id"), report)
 
     assess = _assess_single if isinstance(feed.paging, SinglePage) else _assess_numbered
-    accepted, report = assess(_numbered_facts(parsed, feed, key), key)
+    accepted, report = assess(parsed.select(*key, *_numbered_facts(feed)), key)
     verdicts, measured = materialize_measured(union_by_name([report, accepted]), n_pages=F.count("page_id"))
     accepted = broadcast_if_few(verdicts.select("page_id").dropna(), measured["n_pages"])
     page_seq = feed.paging.page_seq().cast("int")
@@ -142,39 +153,59 @@ def whole_pulls(
 
 def numbered_report(parsed: DataFrame, feed: Feed) -> DataFrame:
     """Per pull of parsed pages: `state`, `last_page`, `first_missing` and what was tried."""
-    return _assess_numbered(_numbered_facts(parsed, feed, feed.pull_key), feed.pull_key)[1]
+    return _assess_numbered(parsed.select(*feed.pull_key, *_numbered_facts(feed)), feed.pull_key)[1]
 
 
 def pull_states(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The `state` of every pull of the feeds, by `source`, `request_key` and `day`.
 
-    The day is null unless the feed is daily. However many feeds there are, their pages are reduced to the
-    same few facts and then assessed together.
+    The day is null unless the feed is daily. However many feeds there are, one scan reduces their pages to
+    the same few facts, which are then assessed together.
     """
-    key, numbered, chained = ["source", "request_key", "day"], [], []
-    for feed in feeds:
-        parsed = parse_pages(pages, feed).withColumn("day", F.when(F.lit(feed.daily), F.col("request_date")))
-        if isinstance(feed.paging, Chained):
-            chained.append(_chain_facts(parsed, feed, key, F.lit(feed.paging.first.token)))
-        else:
-            numbered.append(_numbered_facts(parsed, feed, key))
+    key = ["source", "request_key", "day"]
     states = no_rows(pages.sparkSession, "source string, request_key string, day date, state string")
-    for assess, facts in ((_assess_numbered, numbered), (_assess_chains, chained)):
-        if facts:
-            states = states.union(assess(materialize(union_by_name(facts)), key)[1].select(*key, "state"))
+    if not feeds:
+        return states
+    paths = sorted({path for feed in feeds for path in (*feed.paging.envelope, feed.no_data) if path})
+
+    def summary(feed: Feed) -> Column:
+        own = dict.fromkeys(_envelope_paths(feed), TEXT)
+        day = F.when(F.lit(feed.daily), F.col("request_date")).alias("day")
+        once = F.array(_document(feed, own))
+        return F.transform(once, lambda document: F.struct(day, *_contents(document, feed, own, paths)))[0]
+
+    def chain_facts(feed: Feed) -> Column:
+        return F.struct(*_chain_facts(feed, F.lit(feed.paging.first.token)))
+
+    request = ["source", "request_key", "page_id", "page_no", "page_token", "fetched_at", "status", "headers"]
+    parsed = materialize(_by_feed(pages, request, feeds, summary).drop("records"))
+    if chained := [feed for feed in feeds if isinstance(feed.paging, Chained)]:
+        facts = _by_feed(parsed, key, chained, chain_facts)
+        states = states.union(_assess_chains(facts, key)[1].select(*key, "state"))
+    if numbered := [feed for feed in feeds if feed not in chained]:
+        facts = _by_feed(parsed, key, numbered, lambda feed: F.struct(*_numbered_facts(feed)))
+        states = states.union(_assess_numbered(facts, key)[1].select(*key, "state"))
     return states
 
 
-def _numbered_facts(parsed: DataFrame, feed: Feed, key: Sequence[str]) -> DataFrame:
+def _by_feed(
+    pages: DataFrame, kept: Sequence[str], feeds: Sequence[Feed], struct_of: Callable[[Feed], Column]
+) -> DataFrame:
+    """The feeds' pages as the `kept` columns and the fields of a struct that depends on the feed."""
+    source = F.col("source")
+    own = F.coalesce(*(F.when(source == feed.source, struct_of(feed)) for feed in feeds))
+    return pages.where(source.isin([feed.source for feed in feeds])).select(*kept, F.inline(F.array(own)))
+
+
+def _numbered_facts(feed: Feed) -> list[Column]:
     place = feed.paging.page_seq()
-    return parsed.select(
-        *key,
-        "fetched_at",
+    return [
+        F.col("fetched_at"),
         place.alias("own"),
         F.when(F.col("usable") & place.isNotNull(), F.col("page_id")).alias("usable_id"),
         F.col("status").isin(*feed.paging.end_statuses).alias("says_end"),
         feed.paging.last_page().cast("bigint").alias("claim"),
-    )
+    ]
 
 
 def _assess_single(facts: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -222,19 +253,16 @@ def _assess_numbered(facts: DataFrame, key: Sequence[str]) -> tuple[DataFrame, D
     return join_nulls_equal(places, whole, key).where("page_seq <= last_page").select("page_id"), report
 
 
-def _chain_facts(parsed: DataFrame, feed: Feed, key: Sequence[str], start: Column) -> DataFrame:
+def _chain_facts(feed: Feed, start: Column) -> list[Column]:
     no_data = f"page_token IS NULL AND envelope.`{feed.no_data}` IS NOT NULL" if feed.no_data else "false"
-    return parsed.select(
-        *key,
-        "fetched_at",
-        "usable",
+    return [
+        *map(F.col, ["fetched_at", "usable", "page_id"]),
         F.expr(no_data).alias("no_data"),
-        "page_id",
         F.col("page_token").alias("token"),
         feed.paging.next_token().alias("next_token"),
         F.col("page_token").eqNullSafe(start).alias("is_first"),
         feed.paging.is_last().alias("is_last"),
-    )
+    ]
 
 
 def _assess_chains(facts: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:

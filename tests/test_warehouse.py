@@ -160,14 +160,15 @@ def test_a_large_change_is_joined_without_a_broadcast_to_the_same_effect(spark,
 )
 def test_an_append_lists_only_its_own_files(spark, warehouse, monkeypatch, layout):
     warehouse.replace("t", ids(spark, 1), layout=layout)
-    old, listed = {file.rpartition("/")[2] for file in warehouse.table("t").inputFiles()}, []
+    old, listed = warehouse.table("t").inputFiles(), set()
 
     def listing(folder):
-        listed.extend(path.rpartition("/")[2] for path in data_files(folder))
+        listed.update(data_files(folder))
         return data_files(folder)
 
     monkeypatch.setattr(tables, "data_files", listing)
-    assert warehouse.append("t", ids(spark, 1, 2, None)).n_files == len(listed) and old.isdisjoint(listed)
+    assert warehouse.append("t", ids(spark, 1, 2, None)).n_files == len(listed)
+    assert not any(file.endswith(tuple(listed)) for file in old)
     assert values(warehouse.table("t").where("id = 1 OR id IS NULL"), "id") == [None, 1, 1]
 
 
