@@ -11,8 +11,8 @@ A turn is rendered as `<turn><role>user</role>\\ntext</turn>\\n`. Where a role o
 tags, or a special token such as `<|endoftext|>`, a backslash is put after its `<`; a tag that has such
 backslashes gets one more. That is reversible, and leaves all other text as it is.
 
-The log is partitioned by conversation and message, and the output by conversation and run of turns, so
-even a conversation that holds much of the log is spread over many tasks.
+The log is partitioned by conversation and part, a run of consecutive turn numbers, so even a conversation
+that holds much of the log is spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MESSAGE_KEY = ["conv_id", "turn", "message_id"]
+TURNS_PER_PART = 64
 
 # In the order in which events with one sequence number are applied.
 _KINDS = ["message", "regenerate", "edit", "delta", "delete"]
@@ -29,6 +30,13 @@ _OPENING, _AFTER_ROLE, _CLOSING = "<turn><role>", "</role>\n", "</turn>\n"
 _REST_OF_TAG = r"(?=\\*+(?:/?(?:turn|role)>|\|\w++\|>))"
 
 
+def format_log(
+    events: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """`fold_events` and then `render`, with a single shuffle."""
+    return _render(_fold(_in_parts(events, turns_per_part)), loss_roles)
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """The final messages: `conv_id`, `turn`, `message_id`, `role` and `text`.
 
@@ -37,15 +45,36 @@ def fold_events(events: DataFrame) -> DataFrame:
     then by text. Null keys are values like any other, and a null text is empty. The role is the last one
     given, or empty. No events give no rows.
     """
-    kind = F.col("kind")
+    return _fold(_in_parts(events, TURNS_PER_PART)).drop("part")
+
+
+def render(
+    messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 64
+) -> DataFrame:
+    """A row of `conv_id`, `part`, `formatted` and `loss_spans` for each run of `turns_per_part` turn numbers.
+
+    A conversation is its parts in order. A span is the zero-based `start` and the `length`, in code
+    points, of one text that a model should learn. Messages with a null turn come last; those with equal
+    keys are all kept, in the order of role and text. Null roles and texts are empty, and no text is cut.
+    """
+    return _render(_in_parts(messages, turns_per_part), loss_roles)
+
+
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
+    return rows.withColumn("part", part)
+
+
+def _fold(events: DataFrame) -> DataFrame:
+    kind, key = F.col("kind"), ["part", *MESSAGE_KEY]
     step = F.array_position(F.lit(_KINDS), kind)
     events = (
         events.where(kind.isin(_KINDS))
-        .select(*MESSAGE_KEY, "seq", "kind", "role", F.coalesce("text", F.lit("")).alias("text"))
-        .repartition(*MESSAGE_KEY)
+        .select(*key, "seq", "kind", "role", F.coalesce("text", F.lit("")).alias("text"))
+        .repartition("conv_id", "part")
         .distinct()
     )
-    in_order = Window.partitionBy(MESSAGE_KEY).orderBy("seq", step, "text", "role")
+    in_order = Window.partitionBy(key).orderBy("seq", step, "text", "role")
     whole_log = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last_reset = F.max(F.when(kind != "delta", F.col("place")).otherwise(0)).over(whole_log)
     in_force = (
@@ -56,7 +85,7 @@ def fold_events(events: DataFrame) -> DataFrame:
         .where(F.col("place") >= F.col("last_reset"))
     )
     return (
-        in_force.groupBy(MESSAGE_KEY)
+        in_force.groupBy(key)
         .agg(
             F.coalesce(F.max("last_role"), F.lit("")).alias("role"),
             joined_in_order("place", "text").alias("text"),
@@ -67,20 +96,11 @@ def fold_events(events: DataFrame) -> DataFrame:
     )
 
 
-def render(
-    messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 64
-) -> DataFrame:
-    """A row of `conv_id`, `part`, `formatted` and `loss_spans` for each run of `turns_per_part` turn numbers.
-
-    A conversation is its parts in order. A span is the zero-based `start` and the `length`, in code
-    points, of one text that a model should learn. Messages with a null turn come last; those with equal
-    keys are all kept, in the order of role and text. Null roles and texts are empty, and no text is cut.
-    """
+def _render(messages: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
     turns = messages.select(
         *MESSAGE_KEY,
-        part.alias("part"),
+        "part",
         role.isin(*loss_roles).alias("has_loss"),
         F.concat(F.lit(_OPENING), escape(role), F.lit(_AFTER_ROLE)).alias("head"),
         escape(text).alias("body"),

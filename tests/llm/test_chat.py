@@ -5,7 +5,14 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from clubflow.llm.chat import conversation_digests, fold_events, parse_turns, render, texts_under_loss
+from clubflow.llm.chat import (
+    conversation_digests,
+    fold_events,
+    format_log,
+    parse_turns,
+    render,
+    texts_under_loss,
+)
 from tests.helpers import bag, frame, plan_of
 from tests.llm.texts import records
 
@@ -100,7 +107,9 @@ def test_a_long_conversation_is_rendered_in_parts(spark):
     assert bag(conversation_digests(parts)) == bag([(1, 1002, *digests, len(learned) + 1002 * 37)])
 
 
-def test_no_events_and_no_python(spark, capsys):
-    assert conversation_digests(render(fold_events(frame(spark, EVENTS, [])))).count() == 0
-    plan = plan_of(render(fold_events(frame(spark, EVENTS, [(1, 0, 1, 1, "message", "user", "Hi")]))), capsys)
-    assert plan.count("Exchange") == 2 and "Python" not in plan and "Arrow" not in plan
+def test_a_log_is_formatted_with_one_shuffle_and_no_python(spark, capsys):
+    events = frame(spark, EVENTS, [(1, turn, 1, 1, "message", "assistant", "Hi") for turn in (0, 1, 64)])
+    plan = plan_of(format_log(events), capsys)
+    assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+    assert sorted(format_log(events).collect()) == sorted(render(fold_events(events)).collect())
+    assert conversation_digests(format_log(events.limit(0))).count() == 0
