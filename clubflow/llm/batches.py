@@ -35,7 +35,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: Str
 
 
 def slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Consecutive runs of rows whose sizes add up to a few megabytes. A larger row stays whole."""
+    """Consecutive runs of rows whose sizes add up to about a megabyte. A larger row stays whole."""
     firsts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES, prepend=-1))
     for first, end in zip(firsts, [*firsts[1:], len(batch)]):
         yield batch.slice(first, end - first)

@@ -49,7 +49,7 @@ def fold_events(events: DataFrame) -> DataFrame:
 
 
 def render(
-    messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 64
+    messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """A row of `conv_id`, `part`, `formatted` and `loss_spans` for each run of `turns_per_part` turn numbers.
 
