@@ -62,24 +62,27 @@ def _has_one_root(text: Column) -> Column:
     return text.rlike(r"\A[ \t\r\n]*[\[{]") & (F.json_array_length(in_array) == 1)
 
 
+def _is_well_formed(text: Column) -> Column:
+    return F.from_json(_enclosed(text), "closed boolean", _STRICT)["closed"]
+
+
 def is_document(text: Column) -> Column:
     """Whether the text is one complete and valid JSON object or array. Never null."""
-    closed = F.from_json(_enclosed(text), "closed boolean", _STRICT)["closed"]
-    return F.coalesce(_has_one_root(text) & closed, F.lit(False))
+    return F.coalesce(_has_one_root(text) & _is_well_formed(text), F.lit(False))
 
 
 def parse_document(text: Column, leaves: Mapping[str, DataType]) -> Column:
     """A struct whose `root` holds the given paths, or null unless the text `is_document`.
 
-    The empty path is the document itself. Only text that does not fit the paths is read twice.
+    The empty path is the document itself. Only text that does not fit the paths is parsed twice.
     """
     paths = {f"root.{path}".rstrip("."): leaf for path, leaf in leaves.items()}
     schema = schema_of_paths({**paths, "closed": BooleanType(), "misfit": TEXT})
     options = {**_STRICT, "columnNameOfCorruptRecord": "misfit"}
 
     def is_valid(parsed: Column) -> Column:
-        fits = parsed["misfit"].isNull() & parsed["closed"] & _has_one_root(text)
-        return fits | is_document(text)
+        fits = parsed["misfit"].isNull() & parsed["closed"]
+        return (fits | _is_well_formed(text)) & _has_one_root(text)
 
     return F.get(F.filter(F.array(parse_texts(_enclosed(text), schema, options)), is_valid), 0)
 
