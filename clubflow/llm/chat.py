@@ -1,7 +1,7 @@
 """From a chat service's event log to training text with a loss mask, in Spark SQL.
 
 An event has `conv_id`, `turn`, `message_id`, `seq`, `kind`, `role` and `text`. The first three name a
-message and order the conversation; `seq` orders the events of a message. The kinds are:
+message, `turn` orders the conversation, and `seq` orders the events of a message. The kinds are:
 
 - `message` and `edit` set its text, and `delta` appends a streamed piece;
 - `regenerate` discards what was there and starts again from its own text, usually an empty one;
@@ -54,12 +54,23 @@ def render(
     """A row of `conv_id`, `part`, `formatted` and `loss_spans` for each run of `turns_per_part` turn numbers.
 
     A conversation is its parts in order. A span is the zero-based `start` and the `length`, in code
-    points, of one text that a model should learn. Messages with a null turn come last; those with equal
-    keys are all kept, in the order of role and text. Null roles and texts are empty, and no text is cut.
+    points, of one text that a model should learn. Messages with a null turn come last; those that share
+    a turn are all kept, by role and escaped text. Null roles and texts are empty, and no text is cut.
     """
     return _render(_in_parts(messages, turns_per_part), loss_roles)
 
 
+def only_parts(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """`conv_id` and `part` of the conversations that have no other part. Of the rows it reads no text."""
+    return (
+        _in_parts(rows.select("conv_id", "turn"), turns_per_part)
+        .groupBy("conv_id")
+        .agg(F.min("part").alias("part"), F.max("part").alias("last_part"))
+        .where(F.col("part") == F.col("last_part"))
+        .drop("last_part")
+    )
+
+
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
     return rows.withColumn("part", part)
@@ -72,17 +83,18 @@ def _fold(events: DataFrame) -> DataFrame:
         events.where(kind.isin(_KINDS))
         .select(*key, "seq", "kind", "role", F.coalesce("text", F.lit("")).alias("text"))
         .repartition("conv_id", "part")
-        .distinct()
     )
     in_order = Window.partitionBy(key).orderBy("seq", step, "text", "role")
     whole_log = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last_reset = F.max(F.when(kind != "delta", F.col("place")).otherwise(0)).over(whole_log)
+    content = ["seq", "kind", "role", "text"]
+    is_resent = F.struct(*(F.lag(name).over(in_order).alias(name) for name in content)) == F.struct(*content)
     in_force = (
-        events.withColumn("place", F.row_number().over(in_order))
+        events.withColumns({"place": F.row_number().over(in_order), "is_resent": is_resent})
         .withColumns(
             {"last_reset": last_reset, "last_role": F.last("role", ignorenulls=True).over(whole_log)}
         )
-        .where(F.col("place") >= F.col("last_reset"))
+        .where((F.col("place") >= F.col("last_reset")) & ~(F.col("is_resent") & (kind == "delta")))
     )
     return (
         in_force.groupBy(key)
@@ -99,13 +111,14 @@ def _fold(events: DataFrame) -> DataFrame:
 def _render(messages: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     turns = messages.select(
-        *MESSAGE_KEY,
+        "conv_id",
         "part",
-        role.isin(*loss_roles).alias("has_loss"),
+        "turn",
+        role.alias("role"),
         F.concat(F.lit(_OPENING), escape(role), F.lit(_AFTER_ROLE)).alias("head"),
         escape(text).alias("body"),
     )
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "message_id", "head", "body")
+    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "body")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.length("head") + F.length("body") + len(_CLOSING)).over(so_far)
     start = F.col("end") - len(_CLOSING) - F.length("body")
@@ -115,7 +128,7 @@ def _render(messages: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
         .groupBy("conv_id", "part")
         .agg(
             joined_in_order("end", F.concat("head", "body", F.lit(_CLOSING))).alias("formatted"),
-            F.sort_array(F.collect_list(F.when(F.col("has_loss"), span))).alias("loss_spans"),
+            F.sort_array(F.collect_list(F.when(F.col("role").isin(*loss_roles), span))).alias("loss_spans"),
         )
     )
 
@@ -150,22 +163,33 @@ def joined_in_order(order: str, text: Column | str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(piece)).piece, "")
 
 
-def conversation_digests(parts: DataFrame) -> DataFrame:
+def conversation_digests(parts: DataFrame, whole: DataFrame | None = None) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of what can be read back from its rendered parts.
 
-    A digest needs its whole conversation in one value, so unlike the parts it is limited to 2 GB.
+    The parts in `whole`, a result of `only_parts`, are digested where they lie, so that only the texts of
+    long conversations move. A digest needs its conversation in one value, which is limited to 2 GB.
     """
-    turns = parts.withColumn("turns", parse_turns(F.col("formatted")))
+    is_whole = F.lit(False)
+    parts = parts.select("conv_id", "part", "formatted", "loss_spans")
+    if whole is not None:
+        marks = whole.select("conv_id", "part", F.lit(True).alias("mark")).hint("shuffle_hash")
+        parts, is_whole = parts.join(marks, ["conv_id", "part"], "left"), F.col("mark").isNotNull()
+
+    def digest(text: Column) -> Column:
+        in_place = F.max(F.when(is_whole, F.unhex(F.sha2(text, 256))))
+        gathered = joined_in_order("part", F.when(~is_whole, text))
+        return F.coalesce(F.lower(F.hex(in_place)), F.sha2(gathered, 256))
+
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     learned = F.array_join(texts_under_loss(F.col("formatted"), F.col("loss_spans")), "")
     return (
-        turns.withColumn("learned", learned)
+        parts.withColumns({"turns": parse_turns(F.col("formatted")), "learned": learned})
         .groupBy("conv_id")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
-            F.sha2(joined_in_order("part", F.array_join(lines, "")), 256).alias("turns_sha256"),
+            digest(F.array_join(lines, "")).alias("turns_sha256"),
             F.sum(F.length("learned")).alias("loss_chars"),
-            F.sha2(joined_in_order("part", "learned"), 256).alias("loss_sha256"),
+            digest(F.col("learned")).alias("loss_sha256"),
             F.sum(F.length("formatted")).alias("formatted_chars"),
         )
     )

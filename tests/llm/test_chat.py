@@ -9,10 +9,12 @@ from clubflow.llm.chat import (
     conversation_digests,
     fold_events,
     format_log,
+    only_parts,
     parse_turns,
     render,
     texts_under_loss,
 )
+from clubflow.session import session_settings
 from tests.helpers import bag, frame, plan_of
 from tests.llm.texts import records
 
@@ -113,3 +115,29 @@ def test_a_log_is_formatted_with_one_shuffle_and_no_python(spark, capsys):
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
     assert sorted(format_log(events).collect()) == sorted(render(fold_events(events)).collect())
     assert conversation_digests(format_log(events.limit(0))).count() == 0
+
+
+def test_resent_events_count_once(spark):
+    once = [(1, 0, 1, None, "message", None, "a"), (1, 0, 1, None, "delta", None, "b")]
+    once += [(1, 0, 1, 2, "delta", None, "c"), (1, 0, 1, 3, "delta", None, "c")]
+    once += [(1, 0, 2, 3, "delta", None, "c")]
+    assert bag(fold_events(frame(spark, EVENTS, once * 3))) == bag([(1, 0, 1, "", "abcc"), (1, 0, 2, "", "c")])
+
+
+def test_messages_that_share_a_turn_go_by_role_and_text(spark):
+    messages = [(1, 0, 1, "user", "b"), (1, 0, 2, "user", "a"), (1, 0, 3, "assistant", "z")]
+    turns = render(frame(spark, MESSAGES, messages)).select(parse_turns(F.col("formatted"))).first()[0]
+    assert [turn.text for turn in turns] == ["z", "a", "b"]
+
+
+def test_short_conversations_are_digested_where_they_lie(spark, capsys):
+    turns = {1: [0, 1], 2: [0, 63, 64, None], 3: [70], 4: [None], None: [0, 1]}
+    rows = [(chat, turn, 1, 1, "message", "assistant", f"é{turn}") for chat in turns for turn in turns[chat]]
+    events = frame(spark, EVENTS, [*rows, (5, 0, 1, 1, "message", "user", None)])
+    parts, whole = format_log(events), only_parts(events)
+    assert bag(whole.select("conv_id")) == bag([(1,), (3,), (4,), (5,), (None,)])
+    assert bag(conversation_digests(parts, whole)) == bag(conversation_digests(parts))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(conversation_digests(parts, whole), capsys)
+    # The events move once, the narrow marks twice, and the digests once.
+    assert plan.count("Exchange") == 4
