@@ -8,8 +8,8 @@
 
 A document's set holds its distinct runs of `shingle_words` words, as 64-bit hashes. Words are separated
 by ASCII white space, with A to Z lower-cased. A shorter text is one shingle, and a text that is null or
-has no words has an empty set and is linked with nothing. Texts are taken whole. Rows without an id are
-left out. Rows that share an id are one document, whose text is the one with the largest set.
+has no words has an empty set and is linked with nothing. Texts are taken whole, other columns are
+ignored, and no documents give no rows.
 """
 
 import math
@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubflow.llm.batches import Words, distinct, map_texts, rolled, scrambled, string_hashes
@@ -62,7 +62,8 @@ class Likeness:
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Per document `doc_id`, `n_shingles`, `component_id`, `kept`, and `n_rows` that have this id.
 
-    `component_id` is the least id that a chain of links reaches, and that document is the one kept.
+    `component_id` is the least id that a chain of links reaches, and that document is the one kept. Rows
+    without an id are left out. Rows that share one are one document, whose text has the largest set.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
     columns = "n_shingles bigint, fingerprint binary, signature array<bigint>, summary binary"
@@ -95,22 +96,47 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """One row of each group, with all its columns: the least id, and of its rows the longest text."""
-    groups = near_duplicate_groups(docs, likeness)
-    unusual = materialize(groups.where(~F.col("kept") | (F.col("n_rows") > 1)).select("doc_id", "kept"))
-    named = docs.where(F.col("doc_id").isNotNull())
+    """One row of each group, with all its columns: the least id, and of its rows the longest text.
+
+    Every row is judged by its own text. Where its id is null or repeated, a 64-bit hash of id and text
+    stands in for it. A null id counts as the greatest, and of rows equal in both id and text one stays.
+    """
+    key, doc_id = unique_name("key"), F.col("doc_id")
+    counts = docs.groupBy(doc_id).agg(F.count("*").alias("n_rows"))
+    shared = join_side(counts.where(F.col("n_rows") > 1).select(doc_id.alias(key)))
+    stand_in = F.when(doc_id.isNull() | F.col(key).isNotNull(), F.xxhash64(doc_id, "text", F.isnull("text")))
+    keyed = docs.join(shared, doc_id == F.col(key), "left").withColumn(key, F.coalesce(stand_in, doc_id))
+
+    texts = keyed.select(F.col(key).alias("doc_id"), doc_id.alias("own_id"), "text")
+    groups = _kept_by_own_ids(near_duplicate_groups(texts, likeness), texts)
+    unusual = materialize(groups.where(~F.col("kept") | (F.col("n_rows") > 1)).select(doc_id, "kept"))
 
     def joined(ids: DataFrame, how: str) -> DataFrame:
-        listed = join_side(ids.select("doc_id"))
-        return named.join(listed, named["doc_id"] == listed["doc_id"], how)
-
-    single, repeated = joined(unusual, "left_anti"), unusual.where("kept")
-    if repeated.isEmpty():
-        return single
-    place = unique_name("place")
-    longest_first = Window.partitionBy("doc_id").orderBy(F.length("text").desc(), "text")
-    ranked = joined(repeated, "left_semi").withColumn(place, F.row_number().over(longest_first))
-    return single.union(ranked.where(F.col(place) == 1).drop(place))
+        listed = join_side(ids.select(doc_id))
+        return keyed.join(listed, keyed[key] == listed["doc_id"], how)
+
+    kept, repeated = joined(unusual, "left_anti"), unusual.where("kept")
+    if not repeated.isEmpty():
+        kept = kept.union(joined(repeated, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
+
+
+def _kept_by_own_ids(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Choose each group's `kept` member again, since the order of stand-ins means nothing."""
+    doc_id, own_id = F.col("doc_id"), F.col("own_id")
+
+    def rank(known_id: Column, length: Column) -> Column:
+        fields = {"nameless": known_id.isNull(), "own_id": known_id.cast("bigint"), "brevity": -length}
+        return F.struct(*(value.alias(name) for name, value in fields.items()), doc_id)
+
+    own_rank = rank(own_id, F.coalesce(F.length("text"), F.lit(0))).alias("rank")
+    stand_ins = materialize(texts.where(~own_id.eqNullSafe(doc_id)).select(doc_id, own_rank).distinct())
+    if stand_ins.isEmpty():
+        return groups
+    ranked = materialize(groups.join(stand_ins, "doc_id", "left"))
+    best = F.min(F.coalesce("rank", rank(doc_id, F.lit(0)))).doc_id
+    firsts = lookup_table(ranked, ["component_id"], first_id=best)
+    return ranked.join(firsts, "component_id").withColumn("kept", doc_id == F.col("first_id"))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

@@ -2,8 +2,8 @@
 
 Each stage takes the documents that the stage before it kept, and the folder with the input tables. The
 cheap filters come first, so that the joins see fewer rows. All stages but the last return their input's
-columns, whatever those are. Documents that are null, empty or very short go in the first stage, and
-rows without an id or with a repeated one in the third. No documents give no rows.
+columns, whatever those are. Documents that are null, empty or very short go in the first stage. A row
+whose id is null or repeated is judged by its own text, like any other. No documents give no rows.
 """
 
 import argparse

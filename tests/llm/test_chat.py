@@ -121,7 +121,8 @@ def test_resent_events_count_once(spark):
     once = [(1, 0, 1, None, "message", None, "a"), (1, 0, 1, None, "delta", None, "b")]
     once += [(1, 0, 1, 2, "delta", None, "c"), (1, 0, 1, 3, "delta", None, "c")]
     once += [(1, 0, 2, 3, "delta", None, "c")]
-    assert bag(fold_events(frame(spark, EVENTS, once * 3))) == bag([(1, 0, 1, "", "abcc"), (1, 0, 2, "", "c")])
+    folded = fold_events(frame(spark, EVENTS, once * 3))
+    assert bag(folded) == bag([(1, 0, 1, "", "abcc"), (1, 0, 2, "", "c")])
 
 
 def test_messages_that_share_a_turn_go_by_role_and_text(spark):

@@ -65,11 +65,18 @@ def test_one_row_of_each_group_stays(spark):
         (None, other),
         (7, other),
         (1, None),
-        (2, None),
+        (42, None),
+        (None, None),
+        *[(None, prose(3, 50))] * 2,
+        *((11, prose(4, n_words)) for n_words in (99, 100, 98)),
     ]
-    kept = drop_near_duplicates(documents(spark, rows, "kept"))
-    assert kept.columns == ["doc_id", "text", "kept"]
-    assert bag(kept.drop("kept")) == bag([(5, text), (7, other), (1, None), (2, None)])
+    clashing = ["kept", "own_id", "n_rows", "rank"]
+    kept = drop_near_duplicates(documents(spark, rows, *clashing))
+    assert kept.columns == ["doc_id", "text", *clashing]
+    assert bag(kept.drop(*clashing)) == bag(
+        [(5, text), (5, "short"), (7, other), (None, prose(3, 50)), (11, prose(4, 100))]
+        + [(1, None), (42, None), (None, None)]
+    )
 
 
 def test_no_documents(spark):
