@@ -10,6 +10,14 @@ tests compare the two.
 
 from datetime import UTC, datetime
 
-# The scheduled time that a job stamps on its rows unless it is given a `run_time`. A fixed time,
-# rather than the clock, makes a rerun give the same rows.
-DEFAULT_RUN_TIME = datetime(2025, 4, 15, 6, tzinfo=UTC)
+REHEARSAL_TIME = datetime(2025, 4, 15, 6, tzinfo=UTC)
+
+
+def time_of_run(run_time: datetime | None, *destinations: object) -> datetime:
+    """The time that a job stamps on its rows: the one given, or else the clock's.
+
+    A job that is given none of its destinations only rehearses. It takes a fixed time, so that two
+    rehearsals give the same rows.
+    """
+    is_rehearsal = all(destination is None for destination in destinations)
+    return run_time or (REHEARSAL_TIME if is_rehearsal else datetime.now(UTC))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clubflow.operators.batching import assign_batches, assign_byte_batches
 from clubflow.operators.joins import lookup_table
 from clubflow.operators.ordering import with_group_position
-from clubflow.plans import DEFAULT_RUN_TIME
+from clubflow.plans import time_of_run
 from clubflow.sinks.bulk_jobs import BulkJob, deliver_bulk, sent_rows
 from clubflow.sinks.outbox import Destination, Outbox
 from clubflow.sinks.payloads import (
@@ -167,13 +167,14 @@ def audience_replace_delivery(
     *,
     outbox: Outbox | None = None,
     audience: str = "opted_in_fans",
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Replace an audience by all who opted in.
 
     The receiver swaps the audience when the flagged batch arrives, so that one goes last. The
     session id is the first run's time, and stays in the stored payloads through any restart.
     """
+    run_time = time_of_run(run_time, outbox)
     fans = read_table(spark, data_dir, "fan_contacts").where("opted_in")
     hashed = hashed_rows(fans.select("account_id", *_IDENTIFIERS), _IDENTIFIERS)
     session_id = int(run_time.timestamp())

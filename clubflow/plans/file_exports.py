@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clubflow.operators.columns import blanks_to_null, stamp
 from clubflow.operators.validation import Model, filled
-from clubflow.plans import DEFAULT_RUN_TIME
+from clubflow.plans import time_of_run
 from clubflow.sinks.exports import CHUNK_ROWS, dated_name, export_csv, export_parquet, export_xml
 from clubflow.sinks.warehouse import Warehouse
 from clubflow.sources.csv_files import read_standard_csv
@@ -37,9 +37,10 @@ def contacts_csv_export(
     data_dir: str,
     *,
     folder: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Export the contacts as dated CSV files with all of the model's columns, in its order."""
+    run_time = time_of_run(run_time, folder)
     contacts = CONTACT_EXPORT.project(read_table(spark, data_dir, "fan_contacts"), fill=True)
     rows = stamp(CONTACT_EXPORT.validate(contacts), run_time, wall_zone="UTC")
     written = export_csv(rows, _target(spark, folder, "contacts-csv", run_time))
@@ -51,9 +52,10 @@ def contacts_xml_export(
     data_dir: str,
     *,
     folder: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Export the contacts as XML files with one element per account."""
+    run_time = time_of_run(run_time, folder)
     contacts = read_table(spark, data_dir, "fan_contacts").select(
         "account_id", "first_name", "last_name", "email", "lifetime_spend", "created_at"
     )
@@ -68,10 +70,11 @@ def parquet_chunk_export(
     *,
     folder: str | None = None,
     warehouse: Warehouse | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Export the ledger as compressed chunks. The audit log gets their rows, number and size."""
+    run_time = time_of_run(run_time, folder, warehouse)
     warehouse = warehouse or Warehouse.scratch(spark)
     rows = stamp(blanks_to_null(read_table(spark, data_dir, "ticket_ledger")), run_time)
     target = _target(spark, folder, "tickets-parquet", run_time)

@@ -14,7 +14,7 @@ from clubflow.operators.joins import lookup_table
 from clubflow.operators.merge import delete_matching_keys, latest_per_key, unseen_rows, upsert
 from clubflow.operators.nested import explode_records, widen_map
 from clubflow.operators.validation import Model, filled
-from clubflow.plans import DEFAULT_RUN_TIME
+from clubflow.plans import time_of_run
 from clubflow.session import run_together
 from clubflow.sinks.layout import KeyRanges
 from clubflow.sinks.warehouse import Warehouse
@@ -197,9 +197,10 @@ def ticket_sales_extract(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Load every record of the sales feed, with clean names, prices and times."""
+    run_time = time_of_run(run_time, warehouse)
     warehouse = warehouse or Warehouse.scratch(spark)
     pages = _pages(spark, data_dir, "sales")
     return _extract(pages, "ticket_sales", SALE_FIELDS, warehouse, run_time)
@@ -210,9 +211,10 @@ def ticket_payments_extract(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Load every record of the payments feed, with clean amounts and times."""
+    run_time = time_of_run(run_time, warehouse)
     warehouse = warehouse or Warehouse.scratch(spark)
     pages = _pages(spark, data_dir, "payments")
     return _extract(pages, "ticket_payments", PAYMENT_FIELDS, warehouse, run_time)

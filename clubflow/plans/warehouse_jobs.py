@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
-from datetime import UTC, datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from clubflow.functions.values import MONEY, MONEY_TOTAL
 from clubflow.operators.columns import blanks_to_null, require_storable_names
 from clubflow.operators.merge import since_mark
 from clubflow.operators.validation import Model, filled
-from clubflow.plans import DEFAULT_RUN_TIME
+from clubflow.plans import time_of_run
 from clubflow.plans.ticket_feeds import BY_SALE_ID, TICKETS
 from clubflow.sinks.exports import export_csv
 from clubflow.sinks.layout import Distribution, with_stored_place
@@ -168,9 +168,10 @@ def contacts_table_load(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Replace the `contacts` table by the CRM's accounts: validated, cleaned and stamped."""
+    run_time = time_of_run(run_time, warehouse)
     warehouse = warehouse or Warehouse.scratch(spark)
     contacts = read_table(spark, data_dir, "fan_contacts")
     return warehouse.load("contacts", contacts, CONTACTS, run_time=run_time)
@@ -181,9 +182,10 @@ def contacts_csv_staged_load(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Load contacts by way of staged CSV files. Blank text becomes null and all else survives."""
+    run_time = time_of_run(run_time, warehouse)
     warehouse = warehouse or Warehouse.scratch(spark)
     contacts = read_table(spark, data_dir, "fan_contacts").select(
         "account_id",
@@ -205,10 +207,15 @@ def ticket_table_append(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
-    ledger_time: datetime = datetime(2025, 3, 1, 6, tzinfo=UTC),
-    run_time: datetime = DEFAULT_RUN_TIME,
+    ledger_time: datetime | None = None,
+    run_time: datetime | None = None,
 ) -> DataFrame:
-    """Build `ticket_history`: the ledger, then every staged change, each with its load time."""
+    """Build `ticket_history`: the ledger, then every staged change, each with its load time.
+
+    Unless told otherwise, a rehearsal dates the ledger's load 45 days back, to tell the two loads apart.
+    """
+    run_time = time_of_run(run_time, warehouse)
+    ledger_time = ledger_time or run_time - timedelta(days=0 if warehouse else 45)
     warehouse = warehouse or Warehouse.scratch(spark)
     ledger = read_table(spark, data_dir, "ticket_ledger")
     warehouse.load("ticket_history", ledger, TICKETS, run_time=ledger_time)

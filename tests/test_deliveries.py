@@ -127,10 +127,11 @@ def test_the_flagged_batch_waits_for_all_others_and_the_session_survives(spark,
 
         return outbox_with(receive)
 
+    first_run = datetime.fromtimestamp(1744696800, UTC)
     with pytest.raises(DeliveryError):
-        deliveries.audience_replace_delivery(spark, data_dir, outbox=refusing(2))
+        deliveries.audience_replace_delivery(spark, data_dir, outbox=refusing(2), run_time=first_run)
     assert sorted(calls.entries()) == [[1744696800, 1, False], [1744696800, 2, False]]
-    deliveries.audience_replace_delivery(spark, data_dir, outbox=refusing(None), run_time=datetime.now(UTC))
+    deliveries.audience_replace_delivery(spark, data_dir, outbox=refusing(None))
     assert calls.entries()[2:] == [[1744696800, 2, False], [1744696800, 3, True]]
 
 

@@ -21,7 +21,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
 
 from clubflow.operators.columns import ColumnNameError
-from clubflow.plans import DEFAULT_RUN_TIME, file_exports, file_ingest, service_extracts, streams
+from clubflow.plans import REHEARSAL_TIME, file_exports, file_ingest, service_extracts, streams
 from clubflow.sinks.exports import export_csv, export_files, export_parquet, export_xml
 from clubflow.sources.csv_files import CsvFormat, csv_records, read_standard_csv, replace_across
 from clubflow.sources.csv_splits import split_large_files
@@ -466,12 +466,11 @@ def test_xml_exports_are_well_formed_and_lose_only_forbidden_characters(spark, t
 
 
 def test_parquet_chunks_are_small_compressed_and_logged(spark, any_data_dir, warehouse, tmp_path):
-    rows = file_exports.parquet_chunk_export(
-        spark, any_data_dir, folder=str(tmp_path), warehouse=warehouse, chunk_rows=5000
-    )
+    options = {"folder": str(tmp_path), "warehouse": warehouse, "run_time": REHEARSAL_TIME}
+    rows = file_exports.parquet_chunk_export(spark, any_data_dir, chunk_rows=5000, **options)
     ledger = input_rows(any_data_dir, "ticket_ledger")
     expected = [
-        (*(None if value == "" else value for value in row.values()), DEFAULT_RUN_TIME) for row in ledger
+        (*(None if value == "" else value for value in row.values()), REHEARSAL_TIME) for row in ledger
     ]
     assert bag(rows.drop("file_name")) == bag(expected)
     chunks = {path.name: pq.ParquetFile(path) for path in tmp_path.glob("20250415-*/*.parquet")}
