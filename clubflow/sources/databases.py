@@ -5,16 +5,15 @@ clustered ids do not leave one task with most of the table.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing
+from contextlib import closing, suppress
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clubflow.functions.names import quoted
 from clubflow.operators.columns import rename_columns
 from clubflow.operators.validation import Model
-from clubflow.tasks import map_partitions
 
 _FETCH_ROWS = 10_000
 
@@ -78,23 +77,30 @@ def read_database(
         cursor.execute(_bounds_query(query, key, n_ranges))
         conditions = range_conditions(key, [row[0] for row in cursor.fetchall()])
 
-    def fetch(ranges: Iterator[dict]) -> Iterator[tuple]:
+    kinds = ["binary" if model.columns.get(name) == "binary" else "string" for name in names]
+
+    def fetch(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(connect()) as own_connection:
             own_cursor = own_connection.cursor()
-            for row in ranges:
-                own_cursor.execute(f"SELECT * FROM ({query}) q WHERE {conditions[row['range_no']]}")
+            for number in (number for batch in ranges for number in batch["id"].to_pylist()):
+                own_cursor.execute(f"SELECT * FROM ({query}) q WHERE {conditions[number]}")
                 while records := own_cursor.fetchmany(_FETCH_ROWS):
-                    yield from (tuple(map(_as_text, record)) for record in records)
-
-    ranges = spark.range(len(conditions), numPartitions=len(conditions))
-    schema = ", ".join(
-        f"{quoted(name)} {'binary' if model.columns.get(name) == 'binary' else 'string'}"
-        for name in names
-    )
-    texts = map_partitions(ranges.select(F.col("id").alias("range_no")), fetch, schema)
+                    yield from pa.table(list(map(_as_texts, zip(*records), kinds)), names).to_batches()
+
+    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in zip(names, kinds))
+    texts = spark.range(len(conditions), numPartitions=len(conditions)).mapInArrow(fetch, schema)
     return model.checked_copy(model.project(texts, coerce=True))
 
 
-def _as_text(value: object) -> str | bytes | None:
-    """Connections differ in the Python types that they return, but agree on their text."""
-    return value if value is None or isinstance(value, str | bytes) else str(value)
+def _as_texts(values: Sequence[object], kind: str) -> pa.Array:
+    """Connections differ in the Python types that they return, but agree on their text.
+
+    Arrow converts a column of texts, bytes or whole numbers at once. Others go value by value.
+    """
+    types = set(map(type, values)) - {type(None)}
+    if types == {int}:
+        with suppress(OverflowError):
+            return pa.array(values, pa.int64()).cast("string").cast(kind)
+    if not types <= {str, bytes}:
+        values = [one if one is None or isinstance(one, str | bytes) else str(one) for one in values]
+    return pa.array(values, kind)

@@ -46,6 +46,16 @@ def test_a_divided_query_reads_every_row_once(spark, tmp_path):
         read(Model(columns, filled("id")))
 
 
+def test_a_column_of_mixed_types_keeps_the_text_of_each_value(spark, tmp_path):
+    path, mixed = tmp_path / "crm.sqlite", [2**62 + 1, 1.0, "n/a", None]
+    with closing(sqlite3.connect(path)) as connection, connection:
+        connection.execute("CREATE TABLE notes (id INTEGER, note, unset)")
+        connection.executemany("INSERT INTO notes VALUES (?, ?, NULL)", enumerate(mixed))
+    model = Model({"id": "bigint", "note": "string", "unset": "int"})
+    notes = read_database(spark, partial(sqlite3.connect, path), "SELECT * FROM notes", "id", model, 1)
+    assert bag(notes) == bag([(0, str(2**62 + 1), None), (1, "1.0", None), (2, "n/a", None), (3, None, None)])
+
+
 def test_jdbc_round_trip(spark, embedded_database):
     fans = frame(
         spark, "ID bigint, NAME string, SPEND decimal(18,2)", [(key, "é ", Decimal("1.50")) for key in KEYS]
