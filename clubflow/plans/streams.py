@@ -27,6 +27,7 @@ from clubflow.sinks.outbox import Destination, Outbox
 from clubflow.sinks.payloads import event_request
 from clubflow.sinks.warehouse import Warehouse
 from clubflow.sources.csv_files import csv_records
+from clubflow.sources.csv_splits import BLOCK_BYTES, split_large_contents
 from clubflow.sources.tables import SCHEMAS, read_table, table_path
 from clubflow.sources.ticket_pages import CHAIN, parse_ticket_pages, ticket_records, unusable_pages
 from clubflow.storage import materialized
@@ -151,14 +152,23 @@ def ticket_stream_upsert(
 
 
 def load_parking_files(
-    files: DataFrame, warehouse: Warehouse, time_budget_seconds: float = TIME_BUDGET_SECONDS
+    files: DataFrame,
+    warehouse: Warehouse,
+    time_budget_seconds: float = TIME_BUDGET_SECONDS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> bool:
-    """Load the car parks' exports from a stream of files, unless `parking_register` has them."""
+    """Load the car parks' exports from a stream of files, unless `parking_register` has them.
+
+    A file above `block_bytes` is parsed by several tasks.
+    """
 
     def store(arrived: DataFrame, batch_id: int) -> None:
         if warehouse.exists("parking_register"):
             arrived = arrived.join(warehouse.table("parking_register"), "file_path", "left_anti")
-        with _cached(csv_records(arrived, PARKING_COLUMNS, PARKING_FORMAT)) as records:
+        with (
+            split_large_contents(arrived, PARKING_FORMAT, block_bytes) as pieces,
+            _cached(csv_records(pieces, PARKING_COLUMNS, PARKING_FORMAT)) as records,
+        ):
             good = records.where("problem IS NULL").drop("problem", "raw_fields")
             bad = records.where("problem IS NOT NULL").select("file_path", "problem", "raw_fields")
             run_together(

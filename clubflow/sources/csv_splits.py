@@ -8,13 +8,16 @@ file's blocks then works out which one holds.
 import io
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clubflow.sinks.exports import export_files
 from clubflow.sources.csv_files import CsvFormat
-from clubflow.sources.files import open_file
+from clubflow.sources.files import open_file, read_bytes
+from clubflow.storage import materialized, passing_folder, shared_folder
 from clubflow.tasks import map_partitions
 
 BLOCK_BYTES = 32 * 1024**2
@@ -50,6 +53,28 @@ def split_large_files(files: DataFrame, csv_format: CsvFormat, block_bytes: int
     return _byte_ranges(scanned).repartition(n_blocks).unionByName(small, allowMissingColumns=True)
 
 
+@contextmanager
+def split_large_contents(
+    files: DataFrame, csv_format: CsvFormat, block_bytes: int = BLOCK_BYTES
+) -> Iterator[DataFrame]:
+    """`split_large_files` for a table of `file_path` and `content`, which is what it gives too.
+
+    Large contents lie in the shared folder until the block ends, so that many tasks can read each.
+    """
+    files, n_bytes = files.select("file_path", "content"), F.coalesce(F.length("content"), F.lit(0))
+    large = files.where(n_bytes > block_bytes)
+    if large.isEmpty():
+        yield files
+        return
+    name = F.sha2("content", 256)
+    with passing_folder(f"{shared_folder(files.sparkSession)}/clubflow") as folder:
+        export_files(large.withColumn("file_path", name), folder)
+        uri = F.concat(F.lit(f"{folder}/"), name).alias("uri")
+        with materialized(large.select("file_path", uri, n_bytes.cast("bigint").alias("n_bytes"))) as listing:
+            pieces = read_bytes(split_large_files(listing, csv_format, block_bytes))
+            yield files.where(n_bytes <= block_bytes).unionByName(pieces)
+
+
 def _has_plain_lines(csv_format: CsvFormat) -> bool:
     is_ascii_based = b"a\n".decode(csv_format.encoding, "replace") == "a\n"
     return is_ascii_based and not any("\n" in old + new for old, new in csv_format.replacements)

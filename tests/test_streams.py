@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clubflow.plans import streams
+from clubflow.plans.file_ingest import PARKING_FORMAT
 from clubflow.sinks.outbox import Destination
+from clubflow.sources.csv_splits import split_large_contents
 from clubflow.sources.tables import SCHEMAS
 from clubflow.streaming.replay import inbox_stream
 from clubflow.transport import Response
@@ -138,6 +140,24 @@ def test_a_replayed_or_resent_file_is_loaded_once(warehouse, arrive, monkeypatch
     assert values(warehouse.table("parking_arrivals_rejects"), "raw_fields") == [["1", "2"]]
 
 
+def test_a_large_file_in_a_stream_is_loaded_in_pieces(spark, warehouse, arrive):
+    lines = b"".join(b'%d,2,"two\nlines"\r\n' % number for number in range(300))
+    rows = [
+        ("parking/large.csv", NOON, b"title\n\ntransaction_id,amount,remark\n" + lines + b"short\n"),
+        ("parking/small.csv", NOON, b"\n\namount\n5\n"),
+        ("parking/lost.csv", NOON, None),
+    ]
+    with split_large_contents(frame(spark, SCHEMAS["drop_files"], rows), PARKING_FORMAT, 1000) as pieces:
+        sizes = [len(piece.content or b"") for piece in pieces.collect()]
+    assert len(sizes) == 8 and max(sizes) < 1100
+    streams.load_parking_files(arrive("drop_files", rows), warehouse, block_bytes=1000)
+    assert bag(warehouse.table("parking_register")) == bag(
+        [("parking/large.csv", 300, 1, 600), ("parking/small.csv", 1, 0, 5), ("parking/lost.csv", 0, 0, 0)]
+    )
+    loaded = warehouse.table("parking_arrivals").where("amount = 2").select("transaction_id", "remark")
+    assert bag(loaded) == bag((number, "two\nlines") for number in range(300))
+
+
 def test_a_job_resumes_in_the_warehouse_it_is_given(spark, warehouse, arrive, tmp_path):
     for page_id in (1, 2):
         arrive("ticket_pages", [ticket_page(page_id, [{"_id": page_id}])])
