@@ -107,7 +107,8 @@ def read_archives(files: DataFrame) -> DataFrame:
     the HTTP `status`, `payload`, `payload_digest` (base32 SHA-1) and `problem`. A revisit has no payload
     and the digest that it states. A record with missing segments, a wrong length or digest, or broken
     framing has a problem and no payload. A damaged file gives its records so far, and then a row with
-    just the path and the problem. Null and repeated paths are ignored, and so are repeated segments.
+    just the path and the problem. Null and repeated paths are ignored, and so are repeated segments. A
+    segment without any id is joined with no other, and is reported on its own.
 
     Whole records are never shuffled or stored; for that the files are read twice, the second time
     for their segments.
@@ -119,11 +120,12 @@ def read_archives(files: DataFrame) -> DataFrame:
         for path, headers, block, problem in _stored_records(rows):
             if "warc-segment-number" not in headers:
                 yield _record_row(path, headers, block, problem)
+            elif not _origin(headers):
+                yield _record_row(path, headers, block, "missing_segment")
 
     def segments(rows: Iterator[dict]) -> Iterator[tuple]:
         for path, headers, block, _ in _stored_records(rows):
-            if "warc-segment-number" in headers:
-                origin = headers.get("warc-segment-origin-id") or headers.get("warc-record-id")
+            if "warc-segment-number" in headers and (origin := _origin(headers)):
                 yield origin, whole_number(headers["warc-segment-number"]), path, [*headers.items()], block
 
     in_order = (
@@ -224,6 +226,10 @@ def _stored_records(files: Iterator[dict]) -> Iterator[tuple[str, dict, bytes, s
             yield path, {}, b"", "bad_gzip"
 
 
+def _origin(headers: dict[str, str]) -> str | None:
+    return headers.get("warc-segment-origin-id") or headers.get("warc-record-id")
+
+
 def _reassemble(segments: Iterator[dict]) -> Iterator[tuple]:
     for origin, group in groupby(segments, itemgetter("origin")):
         parts = [next(copies) for _, copies in groupby(group, itemgetter("number"))]

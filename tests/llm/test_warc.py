@@ -109,6 +109,14 @@ def test_foreign_archives_are_reassembled_and_their_damage_is_reported(spark, tm
     )
 
 
+def test_segments_without_ids_are_not_joined_with_strangers(spark, tmp_path):
+    first = record(MESSAGE[:20], Type="response", Segment_Number=1)
+    last = record(MESSAGE[20:], Type="continuation", Segment_Number=2, Segment_Total_Length=len(MESSAGE))
+    write_files(tmp_path, {"a.warc": first + first + last})
+    read = read_archives(frame(spark, "path string", [(f"{tmp_path}/a.warc",)]))
+    assert bag(read.select("payload", "problem")) == bag([(None, "missing_segment")] * 3)
+
+
 @pytest.mark.parametrize(
     "body", [b"3\r\nabc\r\n", b"3\r\nabcd\r\n0\r\n\r\n", b"x\r\n", b"-1\r\n", b"F" * 40 + b"\r\n"]
 )
