@@ -7,6 +7,7 @@ whose id is null or repeated is judged by its own text, like any other. No docum
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from clubflow.llm.tables import read_corpus_table, read_documents
 from clubflow.llm.tokenization import Tokenizer
 from clubflow.llm.toxicity import drop_toxic, fit_toxicity
 from clubflow.session import build_session
-from clubflow.storage import materialize, removing_intermediate_results
+from clubflow.storage import materialize, qualified, removing_intermediate_results, write_once
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +57,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again.
+
+    With a `work_dir` on shared storage the results are kept there, and each stage's scratch tables are
+    removed once it has finished. A later run with that folder goes on after the last finished stage, so
+    other input needs another folder.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        apply = partial(stage, spark, docs, sf_dir)
+        if work_dir is None:
+            docs = materialize(apply())
+        else:
+            with removing_intermediate_results():
+                docs = write_once(spark, f"{qualified(spark, work_dir)}/{name}", apply)
     return docs
 
 
@@ -68,9 +79,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the encoded documents")
+    parser.add_argument("--work-dir", help="keeps the finished stages, so that a run that stopped can go on")
     options = parser.parse_args()
     with removing_intermediate_results():
-        run(build_session(), options.data_dir).write.parquet(options.output)
+        run(build_session(), options.data_dir, work_dir=options.work_dir).write.parquet(options.output)
 
 
 if __name__ == "__main__":
