@@ -3,16 +3,17 @@
 Work goes in waves. Each stored page records which requests follow from it, so what is still to do
 can always be derived from the table alone, and a job that was stopped goes on where it was. Pages
 whose numbers are known in advance spread over all tasks; a chain has to stay in one, and hands over
-to the next wave after a bounded number of pages.
+to the next wave after a bounded number of pages. Within a task the services take turns, so that their
+waits for quota overlap instead of adding up.
 """
 
 import json
 import math
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Generator, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from itertools import islice
+from itertools import count, takewhile
 from operator import attrgetter
 
 from pyspark import TaskContext
@@ -29,7 +30,7 @@ from clubflow.sources.api.pulls import REQUEST_KEY
 from clubflow.sources.tables import SCHEMAS
 from clubflow.storage import exists, materialize_measured, no_rows, qualified, unique_name
 from clubflow.tasks import map_partitions
-from clubflow.transport import Pacer, Quota, Request, Retry, Transport, answered
+from clubflow.transport import Pacer, Quota, Request, Retry, Transport, answered, in_turns
 
 LANDED_SCHEMA = f"""
     {SCHEMAS["vendor_pages"]}, attempt int, error string, settled boolean, params map<string,string>,
@@ -100,7 +101,8 @@ class Fetcher:
             # Ids start from the clock, so they rise from wave to wave and from folder to folder.
             first_id, due = time.time_ns(), requests.where(F.col("state") == _DUE)
             wave = f"{folder}/wave={first_id}"
-            responses = self._fetch(self._spread(due, n_due), run_id, first_id)
+            n_tasks = max(spark.sparkContext.defaultParallelism, n_due // _REQUESTS_PER_TASK)
+            responses = self._fetch(self._spread(due.drop("state"), n_tasks), n_tasks, run_id, first_id)
             responses.write.options(**_KEEP_FINISHED_TASKS).parquet(wave, partitionBy="source")
             is_settled = F.col("state") == _SETTLED
             visited = join_nulls_equal(
@@ -149,49 +151,57 @@ class Fetcher:
                 f"{pull.source} has several dates under the key {pull.request_key!r}; use daily_pulls"
             )
 
-    def _spread(self, pending: DataFrame, n_requests: int) -> DataFrame:
-        """Partition so that no service is called by more tasks than its quota is divided among."""
-        n_cores = pending.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(n_cores, n_requests // _REQUESTS_PER_TASK)
+    def _spread(self, pending: DataFrame, n_tasks: int) -> DataFrame:
+        """Partition so that no service is called by more tasks than its quota is divided among.
+
+        Services with a quota share the same few tasks, because a task that served only one of them would
+        hold a core while it waits. Each task gets its pulls mixed, to have all its services at hand.
+        """
+        n_cores = F.lit(pending.sparkSession.sparkContext.defaultParallelism)
         limits = {service: quota.max_tasks for service, quota in self.quotas.items()}
         n_lanes = self._by_source("int", lambda feed: limits.get(feed.service, n_tasks))
         service = self._by_source("string", lambda feed: feed.service)
-        lane = F.pmod(F.xxhash64(*REQUEST_KEY), n_lanes) + F.pmod(F.xxhash64(service), F.lit(n_tasks))
-        return pending.withColumn("n_tasks", F.lit(n_tasks)).repartitionById(n_tasks, lane.cast("int"))
+        lane = F.pmod(F.xxhash64(*REQUEST_KEY), n_lanes) + F.pmod(F.xxhash64(service), n_cores)
+        task = F.pmod(lane, F.greatest(n_lanes, n_cores)).cast("int")
+        return pending.repartitionById(n_tasks, task).sortWithinPartitions(F.xxhash64(*_PULL), "page_no")
 
-    def _fetch(self, requests: DataFrame, run_id: str, first_id: int) -> DataFrame:
+    def _fetch(self, requests: DataFrame, n_tasks: int, run_id: str, first_id: int) -> DataFrame:
         def fetch(rows: Iterator[dict]) -> Iterator[tuple]:
             pacers = {service: Pacer(self.quotas.get(service)) for service in self.transports}
-            page_id = first_id + TaskContext.get().partitionId()
-            deadline = time.monotonic() + self.wave_seconds
-            for row in rows:
-                for attempts in islice(self._follow(row, pacers), self.pages_per_wave):
-                    for attempt in attempts:
-                        yield page_id, *attempt, run_id
-                        page_id += row["n_tasks"]
-                    if time.monotonic() >= deadline:
-                        return
+            page_ids = count(first_id + TaskContext.get().partitionId(), n_tasks)
+            deadline, in_time = time.monotonic() + self.wave_seconds, True
+
+            def chain(row: dict) -> tuple[Pacer, Iterator[tuple | None]]:
+                pacer = pacers[self.feeds[row["source"]].service]
+                return pacer, self._follow(row, pacer, lambda: in_time)
+
+            for attempt in filter(None, in_turns(map(chain, takewhile(lambda _: in_time, rows)))):
+                yield next(page_ids), *attempt, run_id
+                in_time = time.monotonic() < deadline
 
         return map_partitions(requests, fetch, LANDED_SCHEMA)
 
-    def _follow(self, row: dict, pacers: Mapping[str, Pacer]) -> Iterator[list[tuple]]:
-        """The attempts at one request, and then at each of those that must follow it one by one."""
+    def _follow(self, row: dict, pacer: Pacer, in_time: Callable[[], bool]) -> Iterator[tuple | None]:
+        """The attempts at one request, and then at each of those that must follow it one by one.
+
+        None gives up the turn for a pause. A request that was begun in time gets all its attempts.
+        """
         feed = self.feeds[row["source"]]
         place, visited = Place(row["page_no"], row["page_token"]), set()
-        while place and not place.until and place not in visited:
+        while len(visited) < self.pages_per_wave and in_time():
             visited.add(place)
             if pause := feed.paging.pause_seconds(place):
-                time.sleep(pause)
-            attempts, place = self._ask(feed, row, place, pacers[feed.service])
-            yield attempts
-            if place and feed.paging.waits_for_next_run(place):
+                pacer.hold(pause)
+                yield None
+            place = yield from self._ask(feed, row, place, pacer)
+            if not place or place.until or place in visited or feed.paging.waits_for_next_run(place):
                 return
 
-    def _ask(self, feed: Feed, row: dict, place: Place, pacer: Pacer) -> tuple[list[tuple], Place | None]:
-        """A page table row for each attempt to get one page, and the place that comes after it."""
+    def _ask(self, feed: Feed, row: dict, place: Place, pacer: Pacer) -> Generator[tuple, None, Place | None]:
+        """A page table row for each attempt to get one page. Returns the place that comes after it."""
         key, day, params = row["request_key"], row["request_date"], row["params"]
-        request, attempts = feed.request(key, day, place, dict(params or ())), []
-        for attempt in self.retry:
+        request = feed.request(key, day, place, dict(params or ()))
+        for attempt in count(1):
             pacer.wait()
             response = answered(self.transports[feed.service], request)
             page = feed.usable_page(place, response)
@@ -208,11 +218,13 @@ class Fetcher:
             received = (response.status, tuple(map(response.headers.get, _KEPT_HEADERS)), response.text)
             outcome = (attempt, None if settled else response.error or "unusable body", settled)
             follow = following and (*following, feed.paging.step, feed.paging.waits_for_next_run(following))
-            attempts.append((*asked, *received, *outcome, params, follow))
             # A body that is cut off or holds an error comes with status 200, and is tried again.
-            if settled or not (response.is_transient or response.status == 200):
-                break
-        return attempts, following
+            may_succeed = not settled and (response.is_transient or response.status == 200)
+            if again := may_succeed and attempt < self.retry.attempts:
+                pacer.hold(self.retry.seconds_after(attempt))
+            yield *asked, *received, *outcome, params, follow
+            if not again:
+                return following
 
 
 def landed_pages(spark: SparkSession, folder: str) -> DataFrame:

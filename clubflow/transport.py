@@ -4,8 +4,11 @@ import shutil
 import time
 import urllib.error
 import urllib.request
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import islice
+from operator import attrgetter
 from typing import BinaryIO
 from urllib.parse import urlencode, urlsplit
 
@@ -122,9 +125,12 @@ class Retry:
         """Attempt numbers from 1. Asking for another waits out the delay first."""
         yield 1
         for attempt in range(2, self.attempts + 1):
-            time.sleep(self.first_delay_seconds * 2 ** (attempt - 2))
+            time.sleep(self.seconds_after(attempt - 1))
             yield attempt
 
+    def seconds_after(self, attempt: int) -> float:
+        return self.first_delay_seconds * 2 ** (attempt - 1)
+
 
 @dataclass(frozen=True)
 class Quota:
@@ -147,9 +153,36 @@ class Pacer:
 
     def __init__(self, quota: Quota | None):
         self._interval = quota.task_interval_seconds if quota else 0.0
-        self._last = time.monotonic()
+        self.ready_at = time.monotonic() + self._interval
 
     def wait(self) -> None:
-        if self._interval:
-            time.sleep(max(self._last + self._interval - time.monotonic(), 0))
-            self._last = time.monotonic()
+        if (seconds := self.ready_at - time.monotonic()) > 0:
+            time.sleep(seconds)
+        self.ready_at = time.monotonic() + self._interval
+
+    def hold(self, seconds: float) -> None:
+        """Keep the next request back for at least this long, without waiting now."""
+        self.ready_at = max(self.ready_at, time.monotonic() + seconds)
+
+
+def in_turns(chains: Iterator[tuple[Pacer, Iterator]], look_ahead: int = 10_000) -> Iterator:
+    """The items of all chains, each next one from a chain whose pacer is ready soonest.
+
+    A task thus calls other services while one service's quota holds it back. Chains that share a pacer
+    run one after another, in their order. At most `look_ahead` chains are held at a time.
+    """
+    queues, n_held, ready_at = defaultdict(deque), 0, attrgetter("ready_at")
+    while True:
+        for pacer, chain in islice(chains, look_ahead - n_held):
+            queues[pacer].append(chain)
+            n_held += 1
+        if not queues:
+            return
+        pacer = min(queues, key=ready_at)
+        try:
+            yield next(queues[pacer][0])
+        except StopIteration:
+            queues[pacer].popleft()
+            n_held -= 1
+            if not queues[pacer]:
+                del queues[pacer]

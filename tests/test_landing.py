@@ -9,6 +9,7 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date
 from email.message import Message
+from operator import length_hint
 from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
 
@@ -174,6 +175,45 @@ def test_all_tasks_together_keep_to_a_services_quota(spark, tmp_path):
     assert len(times) == 50 and min(late - early for early, late in zip(times, times[20:])) > 0.9
 
 
+@pytest.mark.parametrize("requests_per_task", [1, 10_000])
+def test_services_wait_for_their_quotas_side_by_side(spark, tmp_path, monkeypatch, requests_per_task):
+    monkeypatch.setattr("clubflow.sources.api.landing._REQUESTS_PER_TASK", requests_per_task)
+    calls = CallLog(tmp_path / "calls")
+
+    def timed(request):
+        calls.add([request.context["source"], time.time()])
+        return serve(request)
+
+    sources = "job_post", "league_people", "social_teams", "ad_audience", "fan_campaigns", "dashboard_groups"
+    quotas = {FEEDS[source].service: Quota(2, 1) for source in sources}
+    fetcher(timed, quotas=quotas).land(pulls_of(spark, *sources, keys="abcdefghij"), str(tmp_path / "pages"))
+    times = [[at for asked, at in calls.entries() if asked == source] for source in sources]
+    for own in times:
+        assert len(own) == 10 and min(late - early for early, late in zip(own, own[4:])) > 1.8
+    assert max(own[0] for own in times) < min(own[-1] for own in times)
+
+
+def test_other_services_are_called_while_one_waits_to_be_tried_again(spark, tmp_path):
+    sources = "job_post", "league_people", "social_teams", "ad_audience", "fan_campaigns", "dashboard_groups"
+    # The wave's time runs out between the attempts, which must not cut them short.
+    busy = fetcher(lambda request: Response(503), retry=Retry(3, 1.5), wave_seconds=1)
+    pages = busy.land(pulls_of(spark, *sources), str(tmp_path / "pages")).pages
+    times = {(page.source, page.attempt): page.fetched_at for page in pages.collect()}
+    assert bag(pages.select("source", "attempt")) == bag((source, n) for source in sources for n in (1, 2, 3))
+    assert all((times[source, 3] - times[source, 1]).total_seconds() > 4.4 for source in sources)
+    assert max(times[source, 1] for source in sources) < min(times[source, 3] for source in sources)
+
+
+def test_chains_in_turns_are_read_only_a_little_ahead_and_lose_nothing():
+    pacers, numbers = [transport.Pacer(None), transport.Pacer(None)], iter(range(20))
+    items = transport.in_turns(((pacers[n % 2], iter([n] * (n % 3))) for n in numbers), look_ahead=4)
+    taken = [next(items)]
+    assert length_hint(numbers) >= 15
+    taken += items
+    for first in (0, 1):
+        assert [n for n in taken if n % 2 == first] == [n for n in range(first, 20, 2) for _ in range(n % 3)]
+
+
 def test_polling_a_ticket_feed_goes_on_from_the_saved_cursor(spark, warehouse):
     def not_beyond_page_3(request):
         return Response(500) if request.params.get("cursor") == "4" else serve(request)
